@@ -76,16 +76,13 @@ def _inspect(
 
 def _with_kinds(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """Add ``kinds``, the kind of each field of an accepted line; null for other lines."""
-    fields = array(f"record._{place}" for place in range(len(csv_format.columns)))
-    kinds = f"""transform({fields}, field -> CASE
+    kinds = f"""transform({csv_format.fields}, field -> CASE
         WHEN field IS NULL THEN {_EMPTY}
         WHEN field RLIKE r'{INTEGER_PATTERN}' AND try_cast(field AS BIGINT) IS NOT NULL
             THEN {_INTEGER}
         WHEN field RLIKE r'{NUMBER_PATTERN}' THEN {_NUMBER}
         ELSE {_TEXT} END)"""
-    record = csv_format.record(f"if({csv_format.is_accepted}, line, NULL)")
-    parsed = lines.withColumn("record", record)
-    return parsed.selectExpr(*lines.columns, f"if(record IS NULL, NULL, {kinds}) AS kinds")
+    return lines.selectExpr("*", f"if({csv_format.is_accepted}, {kinds}, NULL) AS kinds")
 
 
 def _fits(csv_format: CsvFormat, kinds: list[int]) -> str:

@@ -13,7 +13,8 @@ from flowsentry.sources import files
 
 def dialect_options(delimiter: str) -> dict[str, str]:
     """Spark's options for CSV in which quotes are doubled and a backslash is plain text."""
-    return {"sep": delimiter.replace("\\", "\\\\"), "quote": '"', "escape": '"'}
+    quoting = dict.fromkeys(["quote", "escape", "charToEscapeQuoteEscaping"], '"')
+    return {"sep": delimiter.replace("\\", "\\\\"), **quoting}
 
 
 def write_csv(

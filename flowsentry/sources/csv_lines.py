@@ -21,9 +21,10 @@ from flowsentry.sources import files
 from flowsentry.sources.csv_export import dialect_options
 from flowsentry.sources.small import small_frame
 
-# Spark's casts and NUMBER_PATTERN disagree only where a line holds a control character, a Java
-# literal such as "1d" or "0x1p3", or a signed "nan".
+# What Spark would misread: its casts skip control characters, take Java literals such as "1d" or
+# "0x1p3" for numbers and a signed "nan" for none, and its CSV parser ends a line at U+FFFF.
 _MISREAD_BY_CAST = r"[\x00-\x08\x0e-\x1f\x7fdDfFxXnN](?<=[\x00-\x1f\x7f]|[\d.][dDfFxX]|[+-][nN])"
+_MISREAD_BY_PARSER = "￿"
 
 
 @dataclass(frozen=True)
@@ -90,10 +91,15 @@ class CsvFormat:
                         WHEN field_count < {len(self.columns)} THEN 'too_few_fields'
                         ELSE 'too_many_fields' END"""
 
-    def record(self, line: str = "line") -> Column:
-        """An accepted line as a struct of strings ``_0``, ``_1``, ...; empty fields are null."""
-        schema = ", ".join(f"_{place} STRING" for place in range(len(self.columns)))
-        return F.from_csv(F.expr(line), schema, dialect_options(self.delimiter))
+    @property
+    def fields(self) -> str:
+        """A well-formed line as an array of its unquoted fields, with null for an empty one."""
+        pieces = f"""regexp_extract_all(
+            line || {literal(self.delimiter)}, r'({self.field_pattern}){self.delimiter_pattern}')"""
+        return f"""transform({pieces}, piece -> CASE
+            WHEN piece IN ('', '""') THEN NULL
+            WHEN startswith(piece, '"') THEN replace(substr(piece, 2, length(piece) - 2), '""', '"')
+            ELSE piece END)"""
 
     def _is_well_formed(self, repeats: str) -> str:
         field, delimiter = self.field_pattern, self.delimiter_pattern
@@ -147,24 +153,27 @@ def parse_lines(
         f"try_cast(record._{places[name.lower()]} AS {column_type}) AS {quoted(name)}"
         for name, column_type in types.items()
     ]
-    record = csv_format.record(_safe_for_cast(csv_format, numeric)).alias("record")
     accepted = lines.where(csv_format.is_accepted)
-    return accepted.select(*keep, record).selectExpr(*keep, *typed)
+    records = accepted.select(*keep, _record(csv_format, numeric).alias("record"))
+    return records.selectExpr(*keep, *typed)
 
 
-def _safe_for_cast(csv_format: CsvFormat, numeric: Collection[int]) -> str:
-    """``line``, with its numeric fields vetted one by one in the rare case that they need it.
+def _record(csv_format: CsvFormat, numeric: Collection[int]) -> Column:
+    """An accepted line as strings ``_0``, ``_1``, ..., on which a plain cast gives the right value.
 
-    One search per line is several times cheaper than matching every field before its cast.
+    Nearly all lines go through ``from_csv``. The few that Spark would misread are divided and
+    vetted field by field, which for every line would cost several times as much as finding them.
     """
-    delimiter = literal(csv_format.delimiter)
-    each_field = f"({csv_format.field_pattern}){csv_format.delimiter_pattern}"
+    places = range(len(csv_format.columns))
+    schema = ", ".join(f"_{place} STRING" for place in places)
+    parsed = F.from_csv("line", schema, dialect_options(csv_format.delimiter))
     vetted = f"""zip_with(
-        regexp_extract_all(line || {delimiter}, r'{each_field}'),
-        {array(place in numeric for place in range(len(csv_format.columns)))},
+        {csv_format.fields}, {array(place in numeric for place in places)},
         (field, is_numeric) -> CASE
             WHEN NOT is_numeric THEN field
-            WHEN btrim(field, '"') NOT RLIKE r'{NUMBER_PATTERN}' THEN ''
-            ELSE regexp_replace(field, '(?i)[+-]nan', 'nan')
+            WHEN field RLIKE r'{NUMBER_PATTERN}' THEN regexp_replace(field, '(?i)[+-]nan', 'nan')
         END)"""
-    return f"if(line RLIKE r'{_MISREAD_BY_CAST}', array_join({vetted}, {delimiter}), line)"
+    named = ", ".join(f"fields[{place}] AS _{place}" for place in places)
+    misread = f"line RLIKE r'{_MISREAD_BY_CAST}' OR contains(line, '{_MISREAD_BY_PARSER}')"
+    by_hand = f"transform(array({vetted}), fields -> struct({named}))[0]"
+    return F.when(F.expr(misread), F.expr(by_hand)).otherwise(parsed)
