@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 SLICE_ROWS = 384
 
+# Where each task hands on one summary, this bounds how many there are to merge.
+MAX_SCAN_TASKS = 16_384
+
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """A column of arrays of one length as a matrix. Null elements become NaN."""

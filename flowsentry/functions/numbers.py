@@ -11,6 +11,14 @@ NUMBER_PATTERN = r"(?i)\A\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf|i
 INTEGER_PATTERN = r"\A\s*+[+-]?\d++\s*+\z"
 
 INFINITY = "double('infinity')"
+# The smallest double that becomes infinite as a 32-bit float.
+FLOAT32_OVERFLOW = f"{2.0**128 - 2.0**103!r}D"
+
+
+def vetted_double(field: StructField) -> str:
+    """The column as a double, for rows in which it is already known to be a finite number."""
+    cast = "try_cast" if isinstance(field.dataType, StringType) else "CAST"
+    return f"{cast}({quoted(field.name)} AS DOUBLE)"
 
 
 def as_double(field: StructField) -> str:
@@ -40,10 +48,13 @@ def is_non_finite(field: StructField) -> str:
 
 def is_finite(field: StructField, as_float32: bool = False) -> str:
     """True for a finite number; with ``as_float32``, for one that stays finite in 32 bits."""
+    column = quoted(field.name)
     if isinstance(field.dataType, IntegralType):
-        return f"{quoted(field.name)} IS NOT NULL"
-    number = f"float({as_double(field)})" if as_float32 else as_double(field)
-    return f"abs({number}) < {INFINITY}"
+        return f"{column} IS NOT NULL"
+    in_range = f"abs({vetted_double(field)}) < {FLOAT32_OVERFLOW if as_float32 else INFINITY}"
+    if isinstance(field.dataType, StringType):
+        return f"({column} RLIKE r'{NUMBER_PATTERN}' AND {in_range})"
+    return in_range
 
 
 def as_label(field: StructField) -> str:

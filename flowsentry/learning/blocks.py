@@ -9,6 +9,7 @@ they do not depend on how Spark assigns blocks to tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,11 @@ from flowsentry.sources.parquet import read_parquet, write_parquet
 # The most vectors that are collected; beyond this they are first added up on the executors.
 FAN_IN = 128
 
-_BLOCK_COLUMNS = "period int, worker int, inputs binary, labels binary"
+# Bounds what one task of the dealing shuffle has to sort, however many periods there are.
+_BLOCKS_PER_TASK = 16
+
+PACKED_COLUMNS = "inputs binary, labels binary"
+_BLOCK_COLUMNS = f"period int, worker int, {PACKED_COLUMNS}"
 _RESULT_COLUMNS = "team int, worker int, vector binary"
 
 Measure = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
@@ -60,10 +65,8 @@ class Blocks:
 
         def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for worker, inputs, labels in zip(batch["worker"], batch["inputs"], batch["labels"]):
-                    y = np.frombuffer(labels.as_buffer(), np.int8)
-                    x = np.frombuffer(inputs.as_buffer(), precision).reshape(len(y), -1)
-                    yield result(worker.as_py(), measure(worker.as_py(), x, y))
+                for worker, block in zip(batch["worker"].to_pylist(), unpacked(batch, precision)):
+                    yield result(worker, measure(worker, *block))
 
         def added(results: pa.Table) -> np.ndarray:
             vectors = results.sort_by("worker")["vector"]
@@ -78,6 +81,15 @@ class Blocks:
         return added(results.toArrow())
 
 
+def unpacked(
+    batch: pa.RecordBatch, precision: type[np.floating]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The matrix of inputs and the labels in each row of ``PACKED_COLUMNS``, without a copy."""
+    for inputs, labels in zip(batch["inputs"], batch["labels"]):
+        classes = np.frombuffer(labels.as_buffer(), np.int8)
+        yield np.frombuffer(inputs.as_buffer(), precision).reshape(len(classes), -1), classes
+
+
 def deal_blocks(flows: DataFrame, projection: Projection, deal: Deal, path: str) -> list[Blocks]:
     """Write every flow into exactly one block at ``path``, and return the blocks by period."""
     features, precision, schema = projection.features, deal.precision, arrow_schema(_BLOCK_COLUMNS)
@@ -99,14 +111,16 @@ def deal_blocks(flows: DataFrame, projection: Projection, deal: Deal, path: str)
     drawn = flows.selectExpr(
         f"{vector} AS features", "tinyint(label) AS label", f"{deal.key.draw(deal.seed)} AS draw"
     ).selectExpr("features", "label", "xxhash64(draw, features, label) AS draw")
+    dealt = drawn.selectExpr(
+        "*",
+        f"int(pmod(draw, {deal.workers})) AS worker",
+        f"int(pmod(shiftright(draw, 32), {deal.periods})) AS period",
+    )
+    shifts = math.ceil(deal.periods / _BLOCKS_PER_TASK)
     blocks = (
-        drawn.selectExpr(
-            "*",
-            f"int(pmod(draw, {deal.workers})) AS worker",
-            f"int(pmod(shiftright(draw, 32), {deal.periods})) AS period",
-        )
-        .repartitionById(deal.workers, "worker")
-        .groupBy("worker", "period")
+        dealt.selectExpr("*", f"worker * {shifts} + period % {shifts} AS task")
+        .repartitionById(deal.workers * shifts, "task")
+        .groupBy("task", "period")
         .applyInArrow(pack, _BLOCK_COLUMNS)
     )
     write_parquet(blocks, path, ["period"], compression="none")

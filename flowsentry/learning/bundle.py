@@ -41,10 +41,6 @@ class Bundle:
     def features(self) -> tuple[str, ...]:
         return self.projection.features
 
-    def places_in(self, columns: Sequence[str]) -> list[int]:
-        """Where the model's features, in its own order, lie among ``columns``."""
-        return [columns.index(name) for name in self.features]
-
     def log_odds(self, matrix: np.ndarray) -> np.ndarray:
         """ln(p_attack / p_normal) for each row of a matrix of the model's features."""
         scorer = self.network.scorer()

@@ -84,6 +84,9 @@ class TrainingRun:
         return small_frame(spark, self.history, _HISTORY_COLUMNS)
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the state, and before it the bundle if the latest epoch is the best."""
+        if self.best_epoch == self.epochs_trained:
+            self.bundle.save(spark, folder)
         document = {field.name: getattr(self, field.name) for field in fields(self)} | {
             "settings": asdict(self.settings),
             "rows": asdict(self.rows),

@@ -9,21 +9,23 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterator
 from dataclasses import replace
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.functions.batches import in_slices
 from flowsentry.functions.draws import FLOW_ID, RowKey
 from flowsentry.learning.blocks import Blocks, Deal, deal_blocks
 from flowsentry.learning.bundle import Bundle
 from flowsentry.learning.descent import Learner, descend
-from flowsentry.learning.network import Network, cross_entropy
+from flowsentry.learning.network import Network
 from flowsentry.learning.settings import TrainingSettings
 from flowsentry.learning.state import RowCounts, TrainingRun
+from flowsentry.learning.validation import pack_validation_rows, validate
 from flowsentry.operators.pca import Projection, fit_pca
 from flowsentry.schema import LABEL, require_columns
 from flowsentry.session import JobPool
@@ -31,8 +33,6 @@ from flowsentry.sources.files import scratch_folder
 
 log = logging.getLogger(__name__)
 
-_VALIDATION_BLOCK_ROWS = 250_000
-
 
 class MissingClassError(ValueError):
     """New networks and class weights both need normal flows as well as attacks."""
@@ -75,40 +75,30 @@ def train(
         if (saved.settings, saved.rows) != (settings, rows):
             raise ValueError(f"the run saved in {folder} had other settings or other rows")
         run = replace(saved, attempt=saved.attempt + 1)
-    elif start_from is not None:
-        bundle = replace(start_from, key=model_key)
-        run = TrainingRun(settings, rows, bundle, Learner.starting_from(bundle.network))
     else:
-        projection, explained = _fit_projection(train_flows, settings)
-        network = Network.untrained(settings.components, settings.hidden_units, settings.seed)
-        bundle = Bundle(model_key, projection, network)
-        run = TrainingRun(settings, rows, bundle, Learner.starting_from(network), explained)
-
-    def is_due(epoch: int) -> bool:
-        return epoch <= run.last_epoch and (pause_after is None or epoch <= pause_after)
-
-    if not is_due(run.epochs_trained + 1):
+        run = _new_run(train_flows, rows, model_key, settings, start_from)
+    final_epoch = settings.max_epochs if pause_after is None else pause_after
+    if run.epochs_trained >= min(run.last_epoch, final_epoch):
         return run
-    with scratch_folder(spark, "blocks") as scratch, JobPool(spark) as pool:
-        # Under a scaler fitted elsewhere, inputs can be too large to square in 32 bits.
-        precision = np.float32 if start_from is None else np.float64
-        dealing = pool.submit(_validation_blocks, val_flows, run, key, f"{scratch}/val")
-        periods = _training_blocks(train_flows, run, key, precision, f"{scratch}/train")
-        validation = dealing.result()
+
+    with scratch_folder(spark, "blocks") as scratch, JobPool(spark, threads=1) as background:
+        projection = run.bundle.projection
+        packing = background.submit(pack_validation_rows, val_flows, projection, f"{scratch}/val")
+        deal = _plan_deal(run, key, own_scaler=start_from is None)
+        epochs = _train_epochs(run, deal_blocks(train_flows, projection, deal, f"{scratch}/train"))
+        validation = packing.result()
         if start_from is not None and run.starting_val_f1 is None:
-            measures = _validate(run.bundle.network, validation, settings)
+            measures = validate(run.bundle.network, validation, settings)
             run = replace(run, starting_val_f1=measures["val_f1"])
             run.bundle.save(spark, folder)
 
-        ahead = None
-        while is_due(epoch := run.epochs_trained + 1):
-            current = ahead or pool.submit(_train_epoch, run.learner, periods, run, epoch)
-            learner, measures = current.result()
-            # If the next epoch is due whatever this one's F1 is, it need not wait for validation.
-            ahead = is_due(epoch + 1) and pool.submit(_train_epoch, learner, periods, run, epoch + 1)
-            run = run.after_epoch(learner, measures | _validate(learner.network, validation, settings))
-            if run.best_epoch == epoch:
-                run.bundle.save(spark, folder)
+        ordered = deque()
+        while (due := min(run.last_epoch, final_epoch) - run.epochs_trained) > 0:
+            # These epochs are due whatever validation will show, so they need not wait for it.
+            ordered.extend(background.submit(next, epochs) for _ in range(due - len(ordered)))
+            learner, measures = ordered.popleft().result()
+            measures |= validate(learner.network, validation, settings)
+            run = run.after_epoch(learner, measures)
             run.save(spark, folder)
             log.info("model %r: %s", model_key, run.history[-1])
             if on_epoch:
@@ -116,6 +106,22 @@ def train(
     return run
 
 
+def _new_run(
+    train_flows: DataFrame,
+    rows: RowCounts,
+    model_key: str,
+    settings: TrainingSettings,
+    start_from: Bundle | None,
+) -> TrainingRun:
+    if start_from is not None:
+        bundle, explained = replace(start_from, key=model_key), None
+    else:
+        projection, explained = _fit_projection(train_flows, settings)
+        network = Network.untrained(settings.components, settings.hidden_units, settings.seed)
+        bundle = Bundle(model_key, projection, network)
+    return TrainingRun(settings, rows, bundle, Learner.starting_from(bundle.network), explained)
+
+
 def _count_rows(
     train_flows: DataFrame, val_flows: DataFrame, settings: TrainingSettings
 ) -> RowCounts:
@@ -154,33 +160,27 @@ def _fit_projection(train_flows: DataFrame, settings: TrainingSettings) -> tuple
     return Projection.from_row(fit.asDict() | steady), min(sum(fit.variance_ratios), 1.0)
 
 
-def _training_blocks(
-    flows: DataFrame, run: TrainingRun, key: RowKey, precision: type[np.floating], path: str
-) -> list[Blocks]:
+def _plan_deal(run: TrainingRun, key: RowKey, own_scaler: bool) -> Deal:
     settings = run.settings
     workers = settings.workers_for(run.rows.train)
     periods = math.ceil(run.rows.train / (workers * settings.steps_per_sync * settings.batch_size))
-    deal = Deal(workers, periods, key, settings.seed, precision)
-    return deal_blocks(flows, run.bundle.projection, deal, path)
+    # Under a scaler fitted elsewhere, inputs can be too large to square in 32 bits.
+    return Deal(workers, periods, key, settings.seed, np.float32 if own_scaler else np.float64)
 
 
-def _validation_blocks(flows: DataFrame, run: TrainingRun, key: RowKey, path: str) -> Blocks:
-    workers = run.rows.val // _VALIDATION_BLOCK_ROWS + 1
-    deal = Deal(workers, 1, key, run.settings.seed, np.float64)
-    return deal_blocks(flows, run.bundle.projection, deal, path)[0]
-
-
-def _train_epoch(
-    learner: Learner, periods: list[Blocks], run: TrainingRun, epoch: int
-) -> tuple[Learner, dict[str, float]]:
-    """Use every training row once, taking the periods in a new order each epoch."""
-    loss = right = 0.0
-    for period in np.random.default_rng([run.settings.seed, epoch]).permutation(len(periods)):
-        learner, period_loss, period_right = _train_period(
-            learner, periods[period], run.settings, run.class_weights, (epoch, int(period))
-        )
-        loss, right = loss + period_loss, right + period_right
-    return learner, {"loss": loss / run.rows.train, "accuracy": right / run.rows.train}
+def _train_epochs(
+    run: TrainingRun, periods: list[Blocks]
+) -> Iterator[tuple[Learner, dict[str, float]]]:
+    """The epochs that follow ``run``. Each uses every row once, with the periods in a new order."""
+    learner = run.learner
+    for epoch in count(run.epochs_trained + 1):
+        loss = right = 0.0
+        for period in np.random.default_rng([run.settings.seed, epoch]).permutation(len(periods)):
+            learner, period_loss, period_right = _train_period(
+                learner, periods[period], run.settings, run.class_weights, (epoch, int(period))
+            )
+            loss, right = loss + period_loss, right + period_right
+        yield learner, {"loss": loss / run.rows.train, "accuracy": right / run.rows.train}
 
 
 def _train_period(
@@ -202,27 +202,3 @@ def _train_period(
     if not np.isfinite(total).all():
         raise FloatingPointError("training diverged; lower the learning rate")
     return Learner.from_vector(learner.network, total[3:] / rows) if rows else learner, loss, right
-
-
-def _validate(network: Network, blocks: Blocks, settings: TrainingSettings) -> dict[str, float]:
-    """Loss, accuracy and the target class's ratios from one pass over the validation rows."""
-
-    def measure(_worker: int, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        log_odds = in_slices(network.scorer(), inputs)
-        is_target = labels == settings.target_label
-        called_target = (log_odds > 0) == settings.target_label
-        outcomes = np.bincount(2 * is_target + called_target, minlength=4)
-        return np.array([cross_entropy(log_odds, labels).sum(), *outcomes])
-
-    def share(part: float, whole: float) -> float:
-        return part / whole if whole else 0.0
-
-    loss, tn, fp, fn, tp = blocks.total(measure, 5).tolist()
-    rows = tn + fp + fn + tp
-    return {
-        "val_loss": share(loss, rows) + network.penalty(settings.l2_factor),
-        "val_accuracy": share(tp + tn, rows),
-        "val_f1": share(2 * tp, 2 * tp + fp + fn),
-        "val_precision": share(tp, tp + fp),
-        "val_recall": share(tp, tp + fn),
-    }

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField
 
 from flowsentry.functions import numbers, ratios
 from flowsentry.functions.sql import all_of, array, literal, quoted
@@ -104,7 +103,12 @@ def loss_by_feature(
     and not the rows, are unfolded into one row per feature.
     """
     columns, label = model_columns(flows, features)
-    faults = array(map(_fault, columns.values()))
+    faults = f"""zip_with(
+        {array(f"{quoted(field.name)} IS NULL" for field in columns.values())},
+        {array(map(numbers.as_double, columns.values()))},
+        (is_null, number) -> CASE WHEN is_null THEN {_NULL}
+                                  WHEN number IS NULL THEN {_UNREADABLE}
+                                  WHEN abs(number) >= {numbers.INFINITY} THEN {_NON_FINITE} END)"""
     patterns = flows.selectExpr(
         *by,
         f"if({all_of(map(numbers.is_finite, columns.values()))}, NULL, {faults}) AS faults",
@@ -127,15 +131,6 @@ def loss_by_feature(
     )
 
 
-def _fault(field: StructField) -> str:
-    is_null = f"{quoted(field.name)} IS NULL"
-    if isinstance(field.dataType, IntegralType):
-        return f"if({is_null}, {_NULL}, NULL)"
-    return f"""CASE WHEN {is_null} THEN {_NULL}
-                    WHEN {numbers.is_missing(field)} THEN {_UNREADABLE}
-                    WHEN {numbers.is_non_finite(field)} THEN {_NON_FINITE} END"""
-
-
 def split_distribution(flows: DataFrame, by: Sequence[str] = ("dataset",)) -> DataFrame:
     """Rows per group, per ``split`` and per split and label, each with its share of the group."""
     levels = [[*by], [*by, "split"], [*by, "split", LABEL]]

@@ -93,11 +93,7 @@ def clean(
     ``fit_float32`` also drops flows with a value too large for a model's 32-bit input.
     """
     columns, label = model_columns(flows, features)
-    # The filter has vouched for every value, so a plain cast reads it.
-    doubles = [
-        f"try_cast({quoted(field.name)} AS DOUBLE) AS {quoted(name)}"
-        for name, field in columns.items()
-    ]
+    doubles = [f"{numbers.vetted_double(each)} AS {quoted(name)}" for name, each in columns.items()]
     return flows.where(is_clean(flows, features, fit_float32)).selectExpr(
         *map(quoted, keep), *doubles, f"{numbers.as_label(label)} AS {LABEL}"
     )

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsentry.functions.numbers import FLOAT32_OVERFLOW
 from flowsentry.functions.sql import array, literal, quoted
 from flowsentry.schema import FEATURES, require_columns
 from flowsentry.sources.small import computed_once
@@ -20,6 +21,12 @@ def feature_vector(features: Sequence[str]) -> str:
     return f"CAST({array(f'float({quoted(name)})' for name in features)} AS ARRAY<FLOAT>)"
 
 
+def narrowed(feature: str) -> str:
+    """One column as a 32-bit float. Overflow fails the job with an error that names the feature."""
+    column, error = quoted(feature), literal(f"not finite as a 32-bit float: {feature}")
+    return f"if(abs(double({column})) < {FLOAT32_OVERFLOW}, float({column}), raise_error({error}))"
+
+
 def united(feature_lists: Iterable[Sequence[str]]) -> list[str]:
     """Every feature that any of the lists names, once."""
     return list(dict.fromkeys(name for features in feature_lists for name in features))
@@ -33,13 +40,8 @@ def assemble(
     A value that overflows a 32-bit float fails the job with an error that names its feature.
     """
     require_columns(flows, features)
-    too_high, too_low = "array_max(features) >= float('inf')", "array_min(features) = float('-inf')"
-    culprit = f"array_position(features, if({too_high}, array_max(features), array_min(features)))"
-    name = f"element_at({array(map(literal, features))}, int({culprit}))"
-    error = f"raise_error('not finite as a 32-bit float: ' || {name})"
-    checked = F.expr(f"if({too_high} OR {too_low}, {error}, features)")
-    vectors = flows.selectExpr(*keep, f"{feature_vector(features)} AS features")
-    return vectors.select(*keep, checked.alias("features", metadata={"names": list(features)}))
+    vector = F.expr(array(map(narrowed, features)))
+    return flows.select(*keep, vector.alias("features", metadata={"names": list(features)}))
 
 
 def align(

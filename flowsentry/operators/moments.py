@@ -15,15 +15,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flowsentry.functions.batches import arrow_schema, as_matrix, require_finite, row_groups
+from flowsentry.functions.batches import (
+    MAX_SCAN_TASKS,
+    arrow_schema,
+    as_matrix,
+    require_finite,
+    row_groups,
+)
 from flowsentry.operators.features import feature_vector
 from flowsentry.schema import FEATURES, require_columns
 
 _COLUMNS = "dataset string, rows bigint, mean array<double>, scatter array<array<double>>"
 
-# Each task hands on one summary per dataset, so this bounds what one group has to merge.
-MAX_SCAN_TASKS = 16_384
-
 
 @dataclass(frozen=True, eq=False)
 class Moments:

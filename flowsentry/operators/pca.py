@@ -59,6 +59,10 @@ class Projection:
         arrays = {name: getattr(self, name).tolist() for name in self.ARRAYS}
         return {"features": list(self.features), **arrays}
 
+    def places_in(self, columns: Sequence[str]) -> list[int]:
+        """Where the features, in their own order, lie among ``columns``."""
+        return [columns.index(name) for name in self.features]
+
     def standardised(self, matrix: np.ndarray) -> np.ndarray:
         return (matrix - self.scaler_mean) / self.scaler_scale - self.pca_mean
 
@@ -148,7 +152,7 @@ def project(
             matrix = require_finite(as_matrix(batch["features"], len(needed)), needed)
             reduced = np.empty((components, batch.num_rows))
             for dataset, rows in row_groups(batch["dataset"]):
-                own = matrix[rows][:, [needed.index(name) for name in fitted[dataset].features]]
+                own = matrix[rows].take(fitted[dataset].places_in(needed), axis=1)
                 reduced[:, rows] = in_slices(fitted[dataset].components, own).T[:components]
             yield pa.record_batch([*batch.select(carried).columns, *reduced], [*carried, *names])
 

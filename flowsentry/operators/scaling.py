@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 
 from flowsentry.functions.batches import map_summaries
 from flowsentry.functions.sql import array, literal, quoted
-from flowsentry.operators.features import assemble
+from flowsentry.operators.features import narrowed
 from flowsentry.operators.moments import Moments, feature_moments
-from flowsentry.schema import FEATURES
+from flowsentry.schema import FEATURES, require_columns
 from flowsentry.sources.small import join_summary
 
 _COLUMNS = """dataset string, rows bigint, features array<string>,
@@ -53,19 +53,17 @@ def standardise(
 
     The scalers must cover ``features``, in any order. Flows of a dataset without one are left out.
     """
+    require_columns(flows, features)
+    uncovered = "raise_error('the scaler does not cover ' || name)"
+    place = f"int(coalesce(nullif(array_position(features, name), 0), {uncovered}))"
     wanted = array(map(literal, features))
     statistics = scalers.selectExpr(
         "dataset",
-        *(
-            f"transform({wanted}, f -> {name}[int(array_position(features, f)) - 1]) AS _{name}"
-            for name in ("mean", "scale")
-        ),
+        f"transform({wanted}, name -> element_at(mean, {place})) AS _mean",
+        f"transform({wanted}, name -> element_at(scale, {place})) AS _scale",
     )
-    paired = join_summary(flows, statistics, ["dataset"])
-    scaled = "transform(features, (value, place) -> (value - _mean[place]) / _scale[place])"
-    columns = (f"get(_scaled, {place}) AS {quoted(name)}" for place, name in enumerate(features))
-    return (
-        assemble(paired, features, ["dataset", *keep, "_mean", "_scale"])
-        .selectExpr("dataset", *keep, f"{scaled} AS _scaled")
-        .selectExpr("dataset", *keep, *columns)
+    scaled = (
+        f"({narrowed(name)} - get(_mean, {at})) / get(_scale, {at}) AS {quoted(name)}"
+        for at, name in enumerate(features)
     )
+    return join_summary(flows, statistics, ["dataset"]).selectExpr("dataset", *keep, *scaled)

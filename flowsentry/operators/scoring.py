@@ -160,11 +160,12 @@ def _score_with_all(
     for bundle in bundles:
         require_columns(flows, bundle.features, f"model {bundle.key!r}")
     needed = united(bundle.features for bundle in bundles)
+    places = [bundle.projection.places_in(needed) for bundle in bundles]
 
     def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = require_finite(as_matrix(batch["features"], len(needed)), needed)
-            results = [bundle.log_odds(matrix[:, bundle.places_in(needed)]) for bundle in bundles]
+            results = [each.log_odds(matrix.take(own, axis=1)) for each, own in zip(bundles, places)]
             yield from arrange(batch, results)
 
     vectors = flows.selectExpr(*keep, f"{feature_vector(needed)} AS features")
@@ -184,12 +185,13 @@ def _score_by_dataset(
             for dataset, rows in row_groups(batch["dataset"]):
                 if (bundle := models.get(dataset)) is None:
                     continue
-                places = bundle.places_in(needed)
+                flows = matrix[rows]
+                own = flows.take(bundle.projection.places_in(needed), axis=1)
                 if skip_dirty:
-                    finite = np.isfinite(matrix[rows])
-                    rows = rows[finite[:, : len(FEATURES)].all(1) & finite[:, places].all(1)]
-                own = require_finite(matrix[rows][:, places], bundle.features)
-                log_odds[rows] = bundle.log_odds(own)
+                    fit = np.isfinite(flows[:, : len(FEATURES)]).all(1) & np.isfinite(own).all(1)
+                    log_odds[rows[fit]] = bundle.log_odds(own[fit])
+                else:
+                    log_odds[rows] = bundle.log_odds(require_finite(own, bundle.features))
             yield _with_probabilities(batch, log_odds)
 
     return vectors.mapInArrow(score_all, StructType([*vectors.schema[:-1], *_PROBABILITIES]))

@@ -39,7 +39,7 @@ def retained_variance(source_fits: DataFrame, target_flows: DataFrame) -> DataFr
     def compare(row: dict) -> Iterator[dict]:
         target = Moments.from_row(row)
         for source, fit in sources.items():
-            own = [needed.index(name) for name in fit.features]
+            own = fit.places_in(needed)
             centre = fit.standardised(target.mean[own])
             spread = target.scatter[np.ix_(own, own)] / np.outer(fit.scaler_scale, fit.scaler_scale)
             mean_products = spread / target.rows + np.outer(centre, centre)

@@ -81,7 +81,13 @@ def stratified_split(
     Ranking every row would shuffle the whole table. Instead, two passes over the key and class
     columns find the rows at which each class's splits end, and every row is compared with those.
     """
-    ends = _split_ends(flows, shares, by, key, seed)
+    return assign_splits(flows, split_ends(flows, shares, by, key, seed), by, key, seed)
+
+
+def assign_splits(
+    flows: DataFrame, ends: DataFrame, by: Sequence[str], key: RowKey, seed: int
+) -> DataFrame:
+    """Add ``split``, given the ``split_ends`` of the same rows, key and seed."""
     ticket = key.ticket(seed)
     split = f"""CASE WHEN {ticket} <= _train_end THEN 'train'
                      WHEN {ticket} <= _val_end THEN 'val' ELSE 'test' END"""
@@ -89,10 +95,13 @@ def stratified_split(
     return assigned.drop("_train_end", "_val_end")
 
 
-def _split_ends(
+def split_ends(
     flows: DataFrame, shares: Shares, by: Sequence[str], key: RowKey, seed: int
 ) -> DataFrame:
-    """Per class, the tickets of the last training row and of the last row that is no test row."""
+    """Per class, the tickets of the last training row and of the last row that is no test row.
+
+    A histogram of the draws shows which two buckets hold those rows, and only these are sorted.
+    """
     bucket = tapered_bucket(key.draw(seed), [shares.train_end, shares.val_end])
     tickets = flows.selectExpr(*by, f"{bucket} AS {BUCKET}", f"{key.ticket(seed)} AS _ticket")
     deciding_buckets = (

@@ -21,12 +21,13 @@ from flowsentry.functions.draws import (
     with_file_position,
 )
 from flowsentry.operators import audits, cleaning, sampling, splitting
+from flowsentry.operators.splitting import CLASS
 from flowsentry.plans.conversion import convert_dataset
 from flowsentry.schema import FEATURES, SPLITS
 from flowsentry.session import in_parallel
 from flowsentry.sources import files
 from flowsentry.sources.csv_export import read_exported_csv, write_csv
-from flowsentry.sources.parquet import DEFAULT_COMPRESSION, write_parquet
+from flowsentry.sources.parquet import DEFAULT_COMPRESSION, materialize, write_parquet
 from flowsentry.sources.partitions import read_partitions, replace_partitions
 from flowsentry.sources.registry import Dataset
 from flowsentry.sources.small import computed_once, small_frame
@@ -109,10 +110,10 @@ class Preparation:
         files, or ``clean_flows``: one table with a ``dataset`` column and ``row_key``.
         """
         if clean_flows is None:
-            self._from_stored(keys, "clean", SPLITS, partial(self._write_splits, FILE_POSITION))
+            self._from_stored(keys, "clean", SPLITS, self._write_splits)
         else:
             chosen = clean_flows.where(clean_flows.dataset.isin(list(keys)))
-            self._write_splits(row_key, chosen, keys, made_from={})
+            self._write_splits(chosen, keys, made_from={}, row_key=row_key)
 
         partitions, columns = _partitions(keys, SPLITS), "dataset string, split string"
         written = self._written("split", partitions, f"{columns}, label tinyint")
@@ -164,10 +165,15 @@ class Preparation:
         self._write(rows, "clean", _partitions(keys), made_from)
 
     def _write_splits(
-        self, row_key: RowKey, clean_flows: DataFrame, keys: Sequence[str], made_from: dict
+        self, flows: DataFrame, keys: Sequence[str], made_from: dict, row_key: RowKey = FILE_POSITION
     ) -> None:
         shares, seed = self.settings.shares, self.settings.seed
-        rows = splitting.stratified_split(clean_flows, shares, key=row_key, seed=seed)
+        members = flows.select(*CLASS, *row_key.columns)
+        if row_key != FILE_POSITION:
+            # A caller's rows may be cleaned on the fly, so that each pass would read all features.
+            members = materialize(members)
+        ends = splitting.split_ends(members, shares, CLASS, row_key, seed)
+        rows = splitting.assign_splits(flows, ends, CLASS, row_key, seed)
         self._write(rows.drop(*row_key.columns), "split", _partitions(keys, SPLITS), made_from)
 
     def _write(self, rows: DataFrame, table: str, partitions: list[dict], made_from: dict) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsentry.learning.bundle import Bundle, read_bundles
 from flowsentry.plans.training import Splits
 from flowsentry.schema import SPLITS
-from flowsentry.session import in_parallel
+from flowsentry.session import in_parallel, tuned
 from flowsentry.sources.files import new_shared_folder
 from flowsentry.sources.parquet import read_parquet
 from flowsentry.sources.registry import Dataset, load_registry
@@ -22,7 +22,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, name))
+    return read_parquet(tuned(spark), table_path(data_dir, name))
 
 
 def registry(spark: SparkSession, data_dir: str) -> list[Dataset]:
@@ -38,9 +38,8 @@ def bundles(spark: SparkSession, data_dir: str, keys: Sequence[str] | None = Non
 
 
 def splits(spark: SparkSession, data_dir: str) -> Splits:
-    paths = {name: table_path(data_dir, f"{name}_flows") for name in SPLITS}
-    flows = in_parallel(spark, lambda path: read_parquet(spark, path), paths.values())
-    return Splits(*flows, paths=paths)
+    flows = in_parallel(spark, lambda name: table(spark, data_dir, f"{name}_flows"), SPLITS)
+    return Splits(*flows, paths={name: table_path(data_dir, f"{name}_flows") for name in SPLITS})
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -19,6 +19,14 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Spark fuses a stage into one method. For a flow table that method is so long that the JVM needs
+# many seconds to optimise it, and beyond 8,000 bytes never does. These settings make Spark
+# generate many short methods for wide plans; narrow plans stay fused, and no result changes.
+WIDE_TABLE_SETTINGS = {
+    "spark.sql.codegen.maxFields": "32",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,16 +35,27 @@ def build_session(
     builder = SparkSession.builder.appName("flowsentry")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    return tuned(builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give the session those ``WIDE_TABLE_SETTINGS`` for which its owner has chosen no value."""
+    for name, value in WIDE_TABLE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 class JobPool(ThreadPoolExecutor):
     """Threads whose Spark jobs stay in the caller's job group, so they are cancelled with it."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(MAX_CONCURRENT_JOBS)
+    def __init__(self, spark: SparkSession, threads: int = MAX_CONCURRENT_JOBS):
+        super().__init__(threads)
         self._spark = spark
 
+    def __exit__(self, error_type, error, traceback) -> None:
+        self.shutdown(cancel_futures=error is not None)
+
     def submit(self, job: Callable[..., Result], /, *args, **kwargs) -> Future[Result]:
         return super().submit(inheritable_thread_target(self._spark)(job), *args, **kwargs)
 

@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,19 +63,23 @@ def verbatim(path: str) -> str:
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write under a hidden name, then rename, so that no reader sees half a document."""
     file_system, target = locate(spark, path)
+    if is_local := file_system.getScheme() == "file":
+        # Without a checksum file beside it, the document is replaced by one atomic rename.
+        file_system = file_system.getRawFileSystem()
     draft = _hadoop(spark, "fs.Path")(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft)
-    try:
+    with closing(file_system.create(draft)) as stream:
         stream.write(json.dumps(document).encode())
-    finally:
-        stream.close()
+    if not (is_local and file_system.rename(draft, target)):
+        _rename_over(spark, file_system, draft, target)
+
+
+def _rename_over(spark: SparkSession, file_system, source, target) -> None:
+    """On HDFS and object stores, a plain rename refuses a target that exists."""
     rename = _hadoop(spark, "fs.Options$Rename")
     replacing = spark.sparkContext._gateway.new_array(rename, 1)
     replacing[0] = rename.OVERWRITE
-    context = _hadoop(spark, "fs.FileContext")
-    context.getFileContext(file_system.getUri(), file_system.getConf()).rename(
-        draft, target, replacing
-    )
+    open_context = _hadoop(spark, "fs.FileContext").getFileContext
+    open_context(file_system.getUri(), file_system.getConf()).rename(source, target, replacing)
 
 
 def read_json(spark: SparkSession, path: str) -> dict | None:
@@ -83,11 +87,8 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
 
 
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:

@@ -113,7 +113,7 @@ class ScalerFitting(StreamingJob):
     ) -> list[StreamingQuery]:
         statistics = (
             assemble(train_flows, features, ["dataset"])
-            .selectExpr("dataset", "posexplode(features) AS (place, value)")
+            .selectExpr("dataset", "posexplode_outer(features) AS (place, value)")
             .groupBy("dataset", "place")
             .agg(
                 F.count("*").alias("train_rows"),
