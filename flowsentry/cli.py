@@ -1,8 +1,9 @@
-"""The command line: ``python -m flowsentry --root <store> --registry <table> [options]``."""
+"""The command line: ``python -m flowsentry {run,query,list}``."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -10,6 +11,7 @@ from flowsentry.learning.settings import TrainingSettings
 from flowsentry.operators.splitting import Shares
 from flowsentry.plans.preparation import PreparationSettings
 from flowsentry.plans.project import STAGES, run_project
+from flowsentry.queries.catalog import QUERIES
 from flowsentry.session import build_session
 from flowsentry.sources.registry import ALL, load_registry
 from flowsentry.sources.small import MAX_SMALL_ROWS
@@ -27,11 +29,39 @@ _TRAINING_OPTIONS = {
 }
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("flowsentry").setLevel(logging.INFO)
+    options.carry_out(options)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="flowsentry",
-        description="Take CSV exports of network flows to trained and evaluated classifiers.",
+        description="Prepare network flows, and train and evaluate intrusion classifiers.",
     )
+    parser.add_argument("--master", help="Spark master; default: that of spark-submit")
+    commands = parser.add_subparsers(required=True)
+
+    run = commands.add_parser("run", help="take CSV exports to trained and evaluated models")
+    run.set_defaults(carry_out=_run_stages)
+    _add_run_options(run)
+
+    query = commands.add_parser("query", help="run one ready-made query on a folder of tables")
+    query.set_defaults(carry_out=_run_query)
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="see 'flowsentry list'")
+    query.add_argument("--data", required=True, help="the folder of tables")
+    query.add_argument("--output", help="where a query that writes files puts them")
+    query.add_argument("--save", help="a new folder for the whole result, as Parquet")
+    query.add_argument("--show", type=int, default=20, help="rows to print without --save")
+
+    listing = commands.add_parser("list", help="name and describe the ready-made queries")
+    listing.set_defaults(carry_out=_list_queries)
+    return parser
+
+
+def _add_run_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
     add("--root", required=True, help="the store; exports lie in <root>/csv/<csv_folder>")
     add("--registry", required=True, help="the table of datasets: Parquet, or a .json array")
@@ -40,7 +70,6 @@ def build_parser() -> argparse.ArgumentParser:
     add("--source", help="the dataset whose model to train and evaluate; default: --dataset")
     add("--resume", action="store_true", help="reuse finished tables and saved training runs")
     add("--seed", type=int, default=PreparationSettings.seed)
-    add("--master", help="Spark master; default: that of spark-submit")
 
     add = parser.add_argument_group("preparation").add_argument
     add("--features", nargs="+", default=PreparationSettings.features, metavar="COLUMN")
@@ -52,13 +81,9 @@ def build_parser() -> argparse.ArgumentParser:
     add = parser.add_argument_group("training").add_argument
     for name, value_type in _TRAINING_OPTIONS.items():
         add("--" + name.replace("_", "-"), type=value_type, default=getattr(TrainingSettings, name))
-    return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("flowsentry").setLevel(logging.INFO)
+def _run_stages(options: argparse.Namespace) -> None:
     preparation = PreparationSettings(
         features=options.features,
         fit_float32=True,
@@ -70,14 +95,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     chosen = {name: getattr(options, name) for name in _TRAINING_OPTIONS}
     training = TrainingSettings(seed=options.seed, **chosen)
 
-    spark = build_session(options.master)
+    store = Store(build_session(options.master), options.root)
     if options.registry.endswith(".json"):
-        registry = spark.read.json(options.registry, multiLine=True)
+        registry = store.spark.read.json(options.registry, multiLine=True)
     else:
-        registry = spark.read.parquet(options.registry)
+        registry = store.spark.read.parquet(options.registry)
     summaries = run_project(
-        Store(spark, options.root),
-        load_registry(registry),
+        store,
+        load_registry(registry, store.path("csv")),
         stages=options.stages,
         dataset=options.dataset,
         source=options.source,
@@ -88,3 +113,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for stage, summary in summaries.items():
         print(f"{stage}:")
         summary.show(MAX_SMALL_ROWS, truncate=False, vertical=stage == "train")
+
+
+def _run_query(options: argparse.Namespace) -> None:
+    query = QUERIES[options.name]
+    folders = {"output_dir": options.output} if options.output else {}
+    if folders and "output_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} writes no files; --save stores its result")
+    result = query(build_session(options.master), options.data, **folders)
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(options.show)
+
+
+def _list_queries(_options: argparse.Namespace) -> None:
+    width = max(map(len, QUERIES))
+    for name, query in QUERIES.items():
+        print(f"{name:{width}}  {inspect.getdoc(query).splitlines()[0]}")

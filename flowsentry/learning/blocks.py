@@ -27,7 +27,7 @@ from flowsentry.sources.parquet import read_parquet, write_parquet
 FAN_IN = 128
 
 # Bounds what one task of the dealing shuffle has to sort, however many periods there are.
-_BLOCKS_PER_TASK = 16
+BLOCKS_PER_TASK = 16
 
 PACKED_COLUMNS = "inputs binary, labels binary"
 _BLOCK_COLUMNS = f"period int, worker int, {PACKED_COLUMNS}"
@@ -116,7 +116,7 @@ def deal_blocks(flows: DataFrame, projection: Projection, deal: Deal, path: str)
         f"int(pmod(draw, {deal.workers})) AS worker",
         f"int(pmod(shiftright(draw, 32), {deal.periods})) AS period",
     )
-    shifts = math.ceil(deal.periods / _BLOCKS_PER_TASK)
+    shifts = math.ceil(deal.periods / BLOCKS_PER_TASK)
     blocks = (
         dealt.selectExpr("*", f"worker * {shifts} + period % {shifts} AS task")
         .repartitionById(deal.workers * shifts, "task")

@@ -8,7 +8,7 @@ folder of bundles as such a table again.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,12 @@ class Bundle:
         scorer = self.network.scorer()
         return in_slices(lambda part: scorer(self.projection.components(part)), matrix)
 
+    def blind_to(self, feature: str) -> Bundle:
+        """The same model, except that it takes ``feature`` to be at its training mean."""
+        scale = self.projection.scaler_scale.copy()
+        scale[[name == feature for name in self.features]] = np.inf
+        return replace(self, projection=replace(self.projection, scaler_scale=scale))
+
     @classmethod
     def from_row(cls, row: Mapping) -> Bundle:
         if missing := _missing_pieces(row):
@@ -55,7 +61,7 @@ class Bundle:
 
     def to_row(self) -> dict:
         layers = [
-            {name: None if part is None else part.tolist() for name, part in layer._asdict().items()}
+            {name: part.tolist() for name, part in layer._asdict().items() if part is not None}
             for layer in self.network.layers()
         ]
         return {"model_key": self.key, **self.projection.to_row(), "layers": layers}

@@ -65,8 +65,9 @@ def detection_by_attack(raw_flows: DataFrame, bundle: Bundle) -> DataFrame:
         .agg(F.count("*").alias("attack_rows"), F.expr(f"count_if({IS_ALERT}) AS detected_rows"))
     )
     folded = f"translate(trim(attack), '{ascii_uppercase}', '{ascii_lowercase}')"
+    category = F.expr(f"coalesce(nullif({folded}, ''), 'unknown') AS category")
     return (
-        spellings.groupBy("dataset", F.expr(f"coalesce(nullif({folded}, ''), 'unknown') AS category"))
+        spellings.groupBy("dataset", category)
         .agg(*(F.sum(name).alias(name) for name in ("attack_rows", "detected_rows")))
         .selectExpr("*", "detected_rows / attack_rows AS recall_attack")
     )

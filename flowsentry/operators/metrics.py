@@ -67,7 +67,8 @@ def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support of each class, then accuracy and the two averages."""
-    pairs = [(ratio(NORMAL), ratio(ATTACK)) for ratio in (ratios.precision, ratios.recall, ratios.f1)]
+    columns = (ratios.precision, ratios.recall, ratios.f1)
+    pairs = [(ratio(NORMAL), ratio(ATTACK)) for ratio in columns]
     normals, attacks, everyone = ratios.support(NORMAL), ratios.support(ATTACK), ratios.ALL_ROWS
     weighted = (f"{normal} * {normals} + {attack} * {attacks}" for normal, attack in pairs)
     report = {
@@ -84,7 +85,9 @@ def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 
 def threshold_sweep(
-    scores: DataFrame, by: Sequence[str] = (), thresholds_pct: Sequence[int] = DEFAULT_THRESHOLDS_PCT
+    scores: DataFrame,
+    by: Sequence[str] = (),
+    thresholds_pct: Sequence[int] = DEFAULT_THRESHOLDS_PCT,
 ) -> DataFrame:
     """Counts and attack metrics if flows with ``p_attack`` above each threshold raised an alert.
 
@@ -115,6 +118,24 @@ def threshold_sweep(
     )
 
 
+def calibration(scores: DataFrame, by: Sequence[str] = (), bands: int = 10) -> DataFrame:
+    """The mean ``p_attack`` against the true share of attacks, in bands of equal width from 1.
+
+    Class weights and a change of network both pull the two apart, and a score can then no longer
+    be read as the chance of an attack.
+    """
+    band = F.expr(f"int(least(floor(p_attack * {bands}) + 1, {bands})) AS band")
+    return (
+        scores.where(ratios.IS_COUNTABLE)
+        .groupBy(*by, band)
+        .agg(
+            F.count("*").alias("scored_rows"),
+            F.avg("p_attack").alias("mean_p_attack"),
+            F.avg("label").alias("attack_share"),
+        )
+    )
+
+
 def generalisation_gap(counts: DataFrame, source: str, target: str) -> DataFrame:
     """Set each model's F1 on its own dataset against the mean and the worst on the others."""
     pairs = counts.selectExpr(

@@ -121,7 +121,10 @@ def explained_variance(fits: DataFrame) -> DataFrame:
     """Each component's share of the total variance, alone and with the components before it."""
     so_far = "aggregate(slice(variance_ratios, 1, at + 1), 0D, (total, ratio) -> total + ratio)"
     return fits.selectExpr("*", "posexplode(variance_ratios) AS (at, variance_ratio)").selectExpr(
-        "dataset", "at + 1 AS component", "variance_ratio", f"least({so_far}, 1D) AS cumulative_ratio"
+        "dataset",
+        "at + 1 AS component",
+        "variance_ratio",
+        f"least({so_far}, 1D) AS cumulative_ratio",
     )
 
 

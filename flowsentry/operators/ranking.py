@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions.draws import DEFAULT_SEED, FLOW_ID, RowKey, even_bucket
+from flowsentry.functions.sql import array
 
 BUCKET = "_bucket"
 MAX_BUCKETS = 1 << 15
@@ -32,8 +33,8 @@ def quantile_buckets(rows: DataFrame, column: str) -> Bucketizer:
     The edges are fixed once found. They decide only how work is spread, never a result.
     """
     count = bucket_count(rows.sparkSession)
-    shares = ", ".join(f"{step / count}D" for step in range(1, count))
-    quantiles = rows.selectExpr(f"percentile_approx(double({column}), array({shares}), {2 * count})")
+    shares = array(f"{step / count}D" for step in range(1, count))
+    quantiles = rows.selectExpr(f"percentile_approx(double({column}), {shares}, {2 * count})")
     edges = {-math.inf, *(quantiles.first()[0] or [0.0]), math.inf}
     return Bucketizer(splits=sorted(edges), inputCol=column, outputCol=BUCKET)
 

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions import ratios
+from flowsentry.functions.sql import array
 from flowsentry.operators.metrics import confusion_counts
 from flowsentry.operators.ranking import BUCKET, quantile_buckets, running_totals
 
+DEFAULT_BUDGETS = (0.001, 0.01, 0.05)
+
 _CLASS_ROWS = ("normal_rows", "attack_rows")
 
 # Sixteen ranges per power of two: none can hold a million different 32-bit floats.
@@ -36,6 +39,24 @@ def roc_curve(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def alert_thresholds(
+    scores: DataFrame, by: Sequence[str] = (), budgets: Sequence[float] = DEFAULT_BUDGETS
+) -> DataFrame:
+    """The lowest point of ``roc_curve`` whose false-alarm rate stays within each budget.
+
+    Its columns are null if even the highest score breaks the budget, or if no flow is normal.
+    """
+    extremes = {"threshold": "min", "tp": "max", "fp": "max", "tpr": "max", "fpr": "max"}
+
+    def point(budget: float) -> str:
+        within = f"FILTER (WHERE fpr <= {float(budget)!r}D)"
+        fields = ", ".join(f"{pick}({name}) {within} AS {name}" for name, pick in extremes.items())
+        return f"struct({float(budget)!r}D AS max_fpr, {fields})"
+
+    points = roc_curve(scores, by).groupBy(*by).agg(F.expr(array(map(point, budgets))).alias("at"))
+    return points.selectExpr(*by, "inline(at)")
+
+
 def roc_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact share of attack-normal pairs in which the attack scores higher, ties as half.
 

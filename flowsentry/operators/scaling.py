@@ -23,7 +23,7 @@ _COLUMNS = """dataset string, rows bigint, features array<string>,
 
 
 def fit_scalers(flows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """One row per ``dataset``: ``rows``, and arrays ``features``, ``mean``, ``stddev``, ``scale``."""
+    """Per ``dataset``: ``rows``, and the arrays ``features``, ``mean``, ``stddev``, ``scale``."""
 
     def scaler(row: dict) -> Iterator[dict]:
         moments = Moments.from_row(row)

@@ -108,7 +108,9 @@ def score_with_own_model(
     return _score_by_dataset(vectors, usable, needed, skip_dirty=False)
 
 
-def score_raw(raw_flows: DataFrame, bundles: Sequence[Bundle], keep: Sequence[str] = ()) -> DataFrame:
+def score_raw(
+    raw_flows: DataFrame, bundles: Sequence[Bundle], keep: Sequence[str] = ()
+) -> DataFrame:
     """Score uncleaned flows with their dataset's bundle, keeping every row and needing no label.
 
     The probabilities are null if there is no such bundle, or if one of the standard features or of
@@ -165,8 +167,8 @@ def _score_with_all(
     def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = require_finite(as_matrix(batch["features"], len(needed)), needed)
-            results = [each.log_odds(matrix.take(own, axis=1)) for each, own in zip(bundles, places)]
-            yield from arrange(batch, results)
+            inputs = (matrix.take(own, axis=1) for own in places)
+            yield from arrange(batch, [each.log_odds(own) for each, own in zip(bundles, inputs)])
 
     vectors = flows.selectExpr(*keep, f"{feature_vector(needed)} AS features")
     return vectors.mapInArrow(score_all, StructType([*vectors.schema[:-1], *added]))
@@ -175,7 +177,7 @@ def _score_with_all(
 def _score_by_dataset(
     vectors: DataFrame, bundles: Sequence[Bundle], needed: Sequence[str], skip_dirty: bool
 ) -> DataFrame:
-    """``vectors`` has ``features`` as its last column; with ``skip_dirty``, ``FEATURES`` lead it."""
+    """``vectors`` ends in ``features``; with ``skip_dirty``, those start with ``FEATURES``."""
     models = {bundle.key: bundle for bundle in bundles}
 
     def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

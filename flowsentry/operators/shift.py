@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowsentry.functions.batches import map_summaries
 from flowsentry.operators.features import united
@@ -32,7 +33,7 @@ def feature_shift(source_scalers: DataFrame, target_scalers: DataFrame) -> DataF
 
 
 def retained_variance(source_fits: DataFrame, target_flows: DataFrame) -> DataFrame:
-    """The mean squared length of each target's standardised flows, and what a source's axes keep."""
+    """The mean squared length of a target's standardised flows, and what a source's axes keep."""
     sources = projections(source_fits)
     needed = united(projection.features for projection in sources.values())
 
@@ -56,4 +57,4 @@ def retained_variance(source_fits: DataFrame, target_flows: DataFrame) -> DataFr
     columns = """source string, target string, test_rows bigint,
                  mean_square_total double, mean_square_kept double"""
     pairs = map_summaries(feature_moments(target_flows, needed), compare, columns)
-    return pairs.selectExpr("*", "try_divide(mean_square_kept, mean_square_total) AS retained_share")
+    return pairs.withColumn("retained_share", F.try_divide("mean_square_kept", "mean_square_total"))

@@ -1,10 +1,11 @@
-"""Evaluating stored models on the test rows of their own and of other datasets, without refitting."""
+"""Evaluating stored models, without refitting, on their own and on other datasets."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions import ratios
@@ -27,7 +28,8 @@ _MEASURES = ("test_rows", "accuracy", "precision_attack", "recall_attack", "f1_a
 def evaluate(bundles: Sequence[Bundle], flows: DataFrame) -> DataFrame:
     """Metrics and confusion counts per model (``source``) and dataset (``target``), in one scan."""
     counts = roc.confusion_counts_and_auc(_scored_pairs(bundles, flows), PAIR)
-    return metrics.with_attack_metrics(counts, "test_rows").select(*PAIR, *_MEASURES, *ratios.OUTCOMES)
+    measured = metrics.with_attack_metrics(counts, "test_rows")
+    return measured.select(*PAIR, *_MEASURES, *ratios.OUTCOMES)
 
 
 def evaluate_target(
@@ -108,6 +110,26 @@ def estimate_rates(
     )
 
 
+def feature_reliance(bundle: Bundle, test_flows: DataFrame) -> DataFrame:
+    """How much attack F1 a model loses on each dataset when it cannot see one of its features.
+
+    A negative ``f1_loss`` marks a feature that misleads the model on that network. The flows are
+    read once for all features.
+    """
+    blinded = [replace(bundle.blind_to(name), key=name) for name in dict.fromkeys(bundle.features)]
+    scored = _scored_pairs([replace(bundle, key=""), *blinded], test_flows)
+    results = metrics.confusion_counts(scored, PAIR).selectExpr(
+        "target", "source AS feature", f"{ratios.ALL_ROWS} AS test_rows", f"{ratios.f1()} AS f1"
+    )
+    sighted = F.max(F.expr("if(feature = '', f1, NULL)")).over(Window.partitionBy("target"))
+    return (
+        results.withColumn("f1_attack", sighted)
+        .where("feature <> ''")
+        .selectExpr("*", "f1 AS f1_without", "f1_attack - f1 AS f1_loss")
+        .drop("f1")
+    )
+
+
 def record_results(
     table: SnapshotTable, bundles: Sequence[Bundle], flows: DataFrame, revision: int
 ) -> None:

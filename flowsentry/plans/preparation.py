@@ -33,7 +33,12 @@ from flowsentry.sources.registry import Dataset
 from flowsentry.sources.small import computed_once, small_frame
 from flowsentry.sources.store import Store
 
-_CLASSES = {"normal": "label = '0'", "attack": "label = '1'"}
+_DEPENDS_ON = {
+    "raw": ("sample_size", "seed", "compression"),
+    "clean": ("features", "fit_float32", "compression"),
+    **dict.fromkeys(SPLITS, ("shares", "seed", "compression")),
+}
+_CLASS_ROWS = {"normal_rows": "label = '0'", "attack_rows": "label = '1'"}
 
 
 @dataclass(frozen=True)
@@ -66,7 +71,7 @@ class Preparation:
             "dataset", "parquet_rows AS raw_rows", "sample_rows"
         )
         cleaned = self.clean(keys).selectExpr("dataset", "rows_after AS clean_rows")
-        classes = (F.sum(f"{name}_rows").alias(name) for name in _CLASSES)
+        classes = (F.sum(name).alias(name.removesuffix("_rows")) for name in _CLASS_ROWS)
         divided = self.split(keys).groupBy("dataset").pivot("split", SPLITS).agg(*classes)
         return ingested.join(cleaned, "dataset").join(divided, "dataset")
 
@@ -95,7 +100,7 @@ class Preparation:
             "cleaning", keys, [flows.withColumn("stage", F.lit(stage)) for flows, stage in staged]
         )
         conditions = {"rows_before": "stage = 'raw'", "rows_after": "stage = 'clean'"}
-        classes = {f"{name}_rows": f"stage = 'clean' AND {met}" for name, met in _CLASSES.items()}
+        classes = {name: f"stage = 'clean' AND {met}" for name, met in _CLASS_ROWS.items()}
         totals = _tally(counts, _partitions(keys), "dataset string", conditions | classes)
         return audits.with_removed_rows(totals).select(
             "dataset", *conditions, "rows_removed", "pct_removed", *classes
@@ -118,7 +123,7 @@ class Preparation:
         partitions, columns = _partitions(keys, SPLITS), "dataset string, split string"
         written = self._written("split", partitions, f"{columns}, label tinyint")
         counts = self._report("splitting", keys, [written.withColumnRenamed("split", "stage")])
-        conditions = {"total_rows": "true"} | {f"{name}_rows": met for name, met in _CLASSES.items()}
+        conditions = {"total_rows": "true"} | _CLASS_ROWS
         return _tally(counts.withColumnRenamed("stage", "split"), partitions, columns, conditions)
 
     def _ingest_one(self, dataset: Dataset) -> dict:
@@ -130,9 +135,8 @@ class Preparation:
         }
         if not self._can_reuse(key, ["raw"], made_from):
             raw = convert_dataset(store, dataset, settings.compression)
-            drawn = sampling.sample(
-                with_file_position(raw.table), settings.sample_size, (), FILE_POSITION, settings.seed
-            )
+            rows = with_file_position(raw.table)
+            drawn = sampling.sample(rows, settings.sample_size, (), FILE_POSITION, settings.seed)
             write_csv(drawn.drop(*FILE_POSITION.columns), store.folder(key, "sample"))
             sample = read_exported_csv(spark, store.folder(key, "sample"), raw.table.schema)
             counts = {
@@ -151,7 +155,7 @@ class Preparation:
         editions = {key: self.store.edition(key, source) for key in keys}
 
         def run(key: str) -> DataFrame:
-            flows = with_file_position(self.store.read(key, source)).withColumn("dataset", F.lit(key))
+            flows = self.store.read_identified(key, source)
             made_from = {"input": editions[key], **self._settings_of(outputs[0])}
             if not self._can_reuse(key, outputs, made_from):
                 write(flows, [key], made_from)
@@ -165,7 +169,11 @@ class Preparation:
         self._write(rows, "clean", _partitions(keys), made_from)
 
     def _write_splits(
-        self, flows: DataFrame, keys: Sequence[str], made_from: dict, row_key: RowKey = FILE_POSITION
+        self,
+        flows: DataFrame,
+        keys: Sequence[str],
+        made_from: dict,
+        row_key: RowKey = FILE_POSITION,
     ) -> None:
         shares, seed = self.settings.shares, self.settings.seed
         members = flows.select(*CLASS, *row_key.columns)
@@ -189,11 +197,11 @@ class Preparation:
     def _settings_of(self, stage: str) -> dict:
         """The settings on which a stage's table depends."""
         settings = asdict(self.settings) | {"features": list(self.settings.features)}
-        own = {"raw": ["sample_size", "seed"], "clean": ["features", "fit_float32"]}
-        return {name: settings[name] for name in [*own.get(stage, ["shares", "seed"]), "compression"]}
+        return {name: settings[name] for name in _DEPENDS_ON[stage]}
 
     def _can_reuse(self, key: str, stages: Sequence[str], made_from: dict) -> bool:
-        return self.resume and all(self.store.is_up_to_date(key, each, made_from) for each in stages)
+        up_to_date = (self.store.is_up_to_date(key, stage, made_from) for stage in stages)
+        return self.resume and all(up_to_date)
 
     def _written(self, table: str, partitions: list[dict], schema: str) -> DataFrame:
         return read_partitions(self.store.spark, self.store.path(table), partitions, schema)
@@ -202,13 +210,13 @@ class Preparation:
         """Count the rows of tables per dataset, ``stage`` and label, and store that as CSV."""
         parts = (audits.label_counts(table, ["dataset", "stage"]) for table in tables)
         counts = computed_once(reduce(DataFrame.union, parts))
-        folder = self.store.path(f"reports/{name}")
-        replace_partitions(counts.hint("rebalance", "dataset"), folder, _partitions(keys), write_csv)
+        folder, file_per_dataset = self.store.path(f"reports/{name}"), counts.repartition("dataset")
+        replace_partitions(file_per_dataset, folder, _partitions(keys), write_csv)
         return counts
 
 
 def inventory(store: Store, keys: Sequence[str], stages: Sequence[str]) -> DataFrame:
-    """Describe finished tables by reading them: ``columns``, ``stored_rows`` and ``attack_rows``."""
+    """Read finished tables, and count their ``columns``, ``stored_rows`` and ``attack_rows``."""
     tables = [{"dataset": key, "stage": stage} for key in keys for stage in stages]
 
     def labels(table: dict) -> DataFrame:
@@ -219,7 +227,7 @@ def inventory(store: Store, keys: Sequence[str], stages: Sequence[str]) -> DataF
 
     rows = reduce(DataFrame.union, in_parallel(store.spark, labels, tables))
     counts = audits.label_counts(rows, ["dataset", "stage", "columns"])
-    conditions = {"stored_rows": "true", "attack_rows": _CLASSES["attack"]}
+    conditions = {"stored_rows": "true", "attack_rows": _CLASS_ROWS["attack_rows"]}
     return _tally(counts, tables, "dataset string, stage string, columns int", conditions)
 
 

@@ -8,9 +8,8 @@ from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flowsentry.functions.draws import FILE_POSITION, with_file_position
+from flowsentry.functions.draws import FILE_POSITION
 from flowsentry.learning.bundle import BUNDLE_FILE, Bundle
 from flowsentry.learning.settings import TrainingSettings
 from flowsentry.operators import scoring
@@ -68,14 +67,16 @@ def run_project(
 
 def stored_splits(store: Store, key: str) -> Splits:
     """One dataset's finished train, validation and test tables."""
-    tables = (
-        with_file_position(store.read(key, name)).withColumn("dataset", F.lit(key)) for name in SPLITS
-    )
+    tables = (store.read_identified(key, name) for name in SPLITS)
     return Splits(*tables, FILE_POSITION, {name: store.folder(key, name) for name in SPLITS})
 
 
 def _train(
-    store: Store, sources: Sequence[Dataset], settings: TrainingSettings, resume: bool, skip_unfit: bool
+    store: Store,
+    sources: Sequence[Dataset],
+    settings: TrainingSettings,
+    resume: bool,
+    skip_unfit: bool,
 ) -> DataFrame:
     def train_one(source: Dataset) -> DataFrame | None:
         splits, folder = stored_splits(store, source.key), store.folder(source.key, "models")
@@ -102,9 +103,9 @@ def _evaluate(
     bundles = [Bundle.load(store.spark, folder) for folder in folders]
 
     def evaluate_on(target: Dataset) -> DataFrame:
-        flows = store.read(target.key, "test")
+        flows, path = store.read(target.key, "test"), store.folder(target.key, "test")
         usable = scoring.sort_out(bundles, flows.columns)[0] if skip_unfit else bundles
-        return evaluate_target(usable, flows, target.key, target.name, store.folder(target.key, "test"))
+        return evaluate_target(usable, flows, target.key, target.name, path)
 
     results = reduce(DataFrame.union, in_parallel(store.spark, evaluate_on, targets))
     return write_pair_reports(results, store.path("reports/cross"))

@@ -39,6 +39,11 @@ class Splits:
     key: RowKey = FLOW_ID
     paths: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def by_column(cls, flows: DataFrame, key: RowKey = FLOW_ID) -> Splits:
+        """The parts of one table that has a ``split`` column."""
+        return cls(*(flows.where(F.col("split") == name).drop("split") for name in SPLITS), key)
+
     def where(self, condition: Column) -> Splits:
         return replace(self, **{name: getattr(self, name).where(condition) for name in SPLITS})
 
@@ -51,7 +56,11 @@ class Splits:
         return train.unionByName(val, True).unionByName(test, True)
 
     def fit(
-        self, folder: str, model_key: str, settings: TrainingSettings = TrainingSettings(), **options
+        self,
+        folder: str,
+        model_key: str,
+        settings: TrainingSettings = TrainingSettings(),
+        **options,
     ) -> TrainingRun:
         """Train a model, which never sees the test rows, and write its history beside it."""
         run = train(self.train, self.val, folder, model_key, settings, key=self.key, **options)

@@ -54,7 +54,8 @@ IMPACT_BY_DATASET = _impact("dataset")
 IMPACT_BY_ATTACK = _impact("dataset, attack")
 
 _CELLS = ", ".join(
-    f"{{feature: '{name}', is_null: {name} IS NULL, value: {raw_number(name)}}}" for name in FEATURES
+    f"{{feature: '{name}', is_null: {name} IS NULL, value: {raw_number(name)}}}"
+    for name in FEATURES
 )
 LOSS_BY_FEATURE = f"""
     WITH cells AS (

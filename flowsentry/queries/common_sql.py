@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from flowsentry.schema import FEATURES, RAW_TYPES
 
 SPACE = r"[ \t\n\v\f\r]*"
-NUMBER = rf"(?i){SPACE}([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|infinity|inf|nan)){SPACE}"
+DECIMAL = r"(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?"
+NUMBER = f"(?i){SPACE}([+-]?(?:{DECIMAL}|infinity|inf|nan)){SPACE}"
 
 
 def number(text: str) -> str:

@@ -1,4 +1,4 @@
-"""Model input: feature vectors, class weights, scalers, principal axes and shift between datasets."""
+"""Model input: vectors, class weights, scalers, principal axes and shift between datasets."""
 
 from __future__ import annotations
 

@@ -8,7 +8,8 @@ FEATURE_VECTOR = f"[{', '.join(f'{name}::FLOAT' for name in FEATURES)}]"
 
 
 def _values(flows: str) -> str:
-    return f"""(SELECT *, unnest({FEATURE_NAMES}) AS feature, unnest({FEATURE_VECTOR})::DOUBLE AS value
+    return f"""(SELECT *, unnest({FEATURE_NAMES}) AS feature,
+                       unnest({FEATURE_VECTOR})::DOUBLE AS value
                 FROM {flows})"""
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.operators import metrics, roc, run_logs
@@ -63,6 +65,18 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.roc_curve(table(spark, data_dir, "flow_scores"), PAIR)
 
 
+def alert_thresholds(
+    spark: SparkSession, data_dir: str, budgets: Sequence[float] = roc.DEFAULT_BUDGETS
+) -> DataFrame:
+    """The threshold that detects most within each false-alarm budget, per model and dataset."""
+    return roc.alert_thresholds(table(spark, data_dir, "flow_scores"), PAIR, budgets)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's scores on each dataset match the share of real attacks."""
+    return metrics.calibration(table(spark, data_dir, "flow_scores"), PAIR)
+
+
 def epoch_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attack class's validation results for every epoch of every logged run."""
     return run_logs.epoch_metrics(table(spark, data_dir, "epoch_scores"))

@@ -17,7 +17,8 @@ from flowsentry.queries.common_sql import (
 _PAIR = "source_key, target_key"
 _SCORES = countable("flow_scores")
 
-PAIR_COUNTS = f"SELECT {_PAIR}, count(*) AS scored_rows, {CONFUSION_COUNTS} FROM {_SCORES} GROUP BY ALL"
+PAIR_COUNTS = f"""
+    SELECT {_PAIR}, count(*) AS scored_rows, {CONFUSION_COUNTS} FROM {_SCORES} GROUP BY ALL"""
 
 PREDICTIONS = f"""
     SELECT flow_id, {_PAIR}, label,
@@ -92,6 +93,20 @@ ROC_CURVES = f"""
     WINDOW pair AS (PARTITION BY {_PAIR}),
            downwards AS (PARTITION BY {_PAIR} ORDER BY p_attack DESC)"""
 
+ALERT_THRESHOLDS = f"""
+    WITH points AS (SELECT *, unnest([0.001, 0.01, 0.05]::DOUBLE[]) AS max_fpr FROM ({ROC_CURVES}))
+    SELECT {_PAIR}, max_fpr, threshold, tp, fp, tpr, fpr
+    FROM (SELECT DISTINCT {_PAIR}, max_fpr FROM points)
+    LEFT JOIN (SELECT * FROM points WHERE fpr <= max_fpr
+               QUALIFY row_number() OVER (PARTITION BY {_PAIR}, max_fpr ORDER BY threshold) = 1)
+        USING ({_PAIR}, max_fpr)"""
+
+CALIBRATION_BANDS = f"""
+    SELECT {_PAIR}, if(p_attack = 1, 10, floor(p_attack * 10) + 1)::INT AS band,
+           count(*) AS scored_rows, avg(p_attack) AS mean_p_attack,
+           {rows_where("label = 1")} / count(*) AS attack_share
+    FROM {_SCORES} GROUP BY {_PAIR}, band"""
+
 EPOCH_METRICS = f"""
     SELECT run_id, epoch, tn + fp + fn + tp AS val_rows, {ACCURACY} AS val_accuracy,
            {PRECISION} AS val_precision, {RECALL} AS val_recall, {F1} AS val_f1

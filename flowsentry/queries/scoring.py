@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from flowsentry.learning.bundle import Bundle
 from flowsentry.operators import detection, scoring
 from flowsentry.plans import evaluation
-from flowsentry.queries.tables import FLOW_KEYS, bundles, long_name, output_folder, table, table_path
+from flowsentry.queries.tables import (
+    FLOW_KEYS,
+    bundles,
+    long_name,
+    output_folder,
+    table,
+    table_path,
+)
 from flowsentry.sources.parquet import read_parquet, write_parquet
 from flowsentry.sources.snapshots import SnapshotTable
 
@@ -82,6 +89,12 @@ def cross_evaluate_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.estimate_rates(bundles(spark, data_dir), table(spark, data_dir, "test_flows"))
 
 
+def feature_reliance(spark: SparkSession, data_dir: str, model_key: str = "office") -> DataFrame:
+    """Which features carry or mislead one model on each dataset's test rows."""
+    [model] = bundles(spark, data_dir, [model_key])
+    return evaluation.feature_reliance(model, table(spark, data_dir, "test_flows"))
+
+
 def cross_results_upsert(
     spark: SparkSession,
     data_dir: str,

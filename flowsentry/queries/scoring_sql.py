@@ -19,7 +19,8 @@ _CONTEXT = "flow_id, dataset, flow_start_milliseconds, ipv4_src_addr, ipv4_dst_a
 
 # Each layer as a list of units, a unit being its incoming weights and its five numbers.
 _MODELS = f"""
-    SELECT * EXCLUDE (layers), [list_position({FEATURE_NAMES}, name) FOR name IN features] AS places,
+    SELECT * EXCLUDE (layers),
+           [list_position({FEATURE_NAMES}, name) FOR name IN features] AS places,
            [[{{weights: [line[j] FOR line IN l.kernel], bias: l.bias[j], gamma: l.gamma[j],
                beta: l.beta[j], mean: l.moving_mean[j], variance: l.moving_variance[j]}}
              FOR j IN range(1, len(l.bias) + 1)] FOR l IN layers] AS layers

@@ -40,7 +40,7 @@ def convert_csv(
     """Write the accepted lines at ``csv_path`` as a table, and the others to the quarantine.
 
     A column is bigint if all its values are 64-bit integers, else double if all are numbers, else
-    string. Without ``csv_format`` the files must be comma-separated and start with a header.
+    string. Without ``csv_format`` the files must start with a header, which shows the format.
     """
     csv_format = csv_format or CsvFormat.of_files(spark, csv_path)
     lines = read_lines(spark, csv_path)

@@ -21,10 +21,12 @@ from flowsentry.sources import files
 from flowsentry.sources.csv_export import dialect_options
 from flowsentry.sources.small import small_frame
 
+_USUAL_DELIMITERS = ",;\t|"
+
 # What Spark would misread: its casts skip control characters, take Java literals such as "1d" or
 # "0x1p3" for numbers and a signed "nan" for none, and its CSV parser ends a line at U+FFFF.
 _MISREAD_BY_CAST = r"[\x00-\x08\x0e-\x1f\x7fdDfFxXnN](?<=[\x00-\x1f\x7f]|[\d.][dDfFxX]|[+-][nN])"
-_MISREAD_BY_PARSER = "￿"
+_MISREAD_BY_PARSER = "\uffff"
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,17 @@ class CsvFormat:
             raise ValueError(f"not a usable CSV delimiter: {self.delimiter!r}")
 
     @classmethod
-    def of_files(cls, spark: SparkSession, path: str, delimiter: str = ",") -> CsvFormat:
+    def of_header(cls, header: str, delimiter: str | None = None) -> CsvFormat:
+        """Without ``delimiter``, the usual one that the header holds most often is taken."""
+        return cls(header, delimiter or max(_USUAL_DELIMITERS, key=header.count))
+
+    @classmethod
+    def of_files(cls, spark: SparkSession, path: str, delimiter: str | None = None) -> CsvFormat:
         """The format of files that start with a header line."""
         first = read_lines(spark, path).first()
         if first is None:
             raise FileNotFoundError(f"no CSV lines at {path}")
-        return cls(first.line, delimiter)
+        return cls.of_header(first.line, delimiter)
 
     @property
     def columns(self) -> list[str]:

@@ -22,20 +22,29 @@ class Dataset:
     csv_format: CsvFormat
 
 
-def load_registry(table: DataFrame) -> list[Dataset]:
-    """Read a table of dataset, dataset_name, csv_folder, csv_delimiter and csv_header."""
+def load_registry(table: DataFrame, csv_root: str | None = None) -> list[Dataset]:
+    """Read a table of dataset, dataset_name, csv_folder, csv_delimiter and csv_header.
+
+    Only ``dataset`` is required. Name and folder default to it, and without a header the format
+    is taken from the dataset's files below ``csv_root``.
+    """
     rows = sorted(collect_bounded(table, MAX_DATASETS, "datasets"), key=lambda row: row["dataset"])
     if len({row["dataset"] for row in rows}) < len(rows):
         raise ValueError("the registry lists a dataset key twice")
-    return [
-        Dataset(
-            row["dataset"],
-            row["dataset_name"],
-            row["csv_folder"],
-            CsvFormat(row["csv_header"], row["csv_delimiter"]),
-        )
-        for row in rows
-    ]
+
+    def described_by(row: dict) -> Dataset:
+        given = {name: value for name, value in row.items() if value is not None}
+        key, delimiter = given["dataset"], given.get("csv_delimiter")
+        folder = given.get("csv_folder", key)
+        if "csv_header" in given:
+            csv_format = CsvFormat.of_header(given["csv_header"], delimiter)
+        elif csv_root is not None:
+            csv_format = CsvFormat.of_files(table.sparkSession, f"{csv_root}/{folder}", delimiter)
+        else:
+            raise ValueError(f"the registry has no csv_header for {key!r}")
+        return Dataset(key, given.get("dataset_name", key), folder, csv_format)
+
+    return [described_by(row) for row in rows]
 
 
 def choose(registry: Sequence[Dataset], key: str = ALL) -> list[Dataset]:

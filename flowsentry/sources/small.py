@@ -32,10 +32,12 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[dict]:
 
 
 def _local_copy(rows: DataFrame) -> DataFrame | None:
-    table = rows.limit(MAX_SMALL_ROWS + 1).toArrow()
+    # Arrow refuses a null struct whose fields are declared as never null.
+    schema = rows.schema.toNullable()
+    table = rows.to(schema).limit(MAX_SMALL_ROWS + 1).toArrow()
     if table.num_rows > MAX_SMALL_ROWS or table.nbytes > MAX_SMALL_BYTES:
         return None
-    return rows.sparkSession.createDataFrame(table, rows.schema)
+    return rows.sparkSession.createDataFrame(table, schema)
 
 
 def computed_once(summary: DataFrame) -> DataFrame:

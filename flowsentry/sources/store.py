@@ -21,8 +21,10 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flowsentry.functions.draws import with_file_position
 from flowsentry.schema import SPLITS
 from flowsentry.sources import files
 from flowsentry.sources.parquet import read_parquet
@@ -83,6 +85,10 @@ class Store:
     def read(self, key: str, stage: str) -> DataFrame:
         return read_parquet(self.spark, self.folder(key, stage), self.schema(key, stage))
 
+    def read_identified(self, key: str, stage: str) -> DataFrame:
+        """The table with ``dataset`` and the ``FILE_POSITION`` columns, which tell rows apart."""
+        return with_file_position(self.read(key, stage)).withColumn("dataset", F.lit(key))
+
     def _receipt(self, key: str, stage: str) -> dict:
         receipt = files.read_json(self.spark, f"{self.folder(key, stage)}/{_RECEIPT}")
         if receipt is None:

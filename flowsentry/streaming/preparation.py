@@ -70,7 +70,8 @@ class Cleaning(StreamingJob):
             self.audit()
             .join(stored, "dataset", "left")
             .fillna(0, classes)
-            .selectExpr("dataset", "rows_before", "normal_rows + attack_rows AS rows_after", *classes)
+            .select("dataset", "rows_before", *classes)
+            .withColumn("rows_after", F.expr("normal_rows + attack_rows"))
         )
         return audits.with_removed_rows(counts).select(
             "dataset", "rows_before", "rows_after", "rows_removed", "pct_removed", *classes

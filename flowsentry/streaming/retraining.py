@@ -66,7 +66,9 @@ class Retraining(StreamingJob):
         # A quiet hour may bring no attack at all; its flows are then learned from unweighted.
         settings = replace(settings, balance_classes=settings.balance_classes and all(classes))
         current, folder = self.published(), f"{self.folder}/runs/delivery={number}"
-        run = train(delivery, val_flows, folder, current.key, settings, start_from=current, resume=True)
+        run = train(
+            delivery, val_flows, folder, current.key, settings, start_from=current, resume=True
+        )
         if improved := run.best_epoch > 0:
             run.bundle.save(self.spark, self.published_folder)
         return {

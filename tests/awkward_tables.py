@@ -15,7 +15,7 @@ from flowsentry.schema import FEATURES, RAW_TYPES, SPLITS
 
 ODD_NUMBERS = [
     *("1d", "2F", "0x1p3", "0x10", "1_000", "1 2", ".", "-", "e5", "1e", "٣", "\x011", "1\x7f"),
-    *("1 ", "1 ", "infinit", "--1", "\t1 ", "+.5", "5.", "007", "-0", "1E+2", "1e-400"),
+    *("1\u00a0", "1\u2028", "infinit", "--1", "\t1 ", "+.5", "5.", "007", "-0", "1E+2", "1e-400"),
     *("-nan", "+NaN", "INF", "-infinity", "1e400", "1e39", "0.49999999999999994", "-0.5", "1.5"),
     *("127.5", "-128.4", "9223372036854775807", "9223372036854775808", "-9223372036854775808"),
 ]

@@ -1,13 +1,33 @@
-"""Comparing results, and looking at plans."""
+"""Building frames, comparing results, and looking at plans and folders."""
 
 from __future__ import annotations
 
+import csv
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from flowsentry.sources.small import small_frame
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    names = StructType.fromDDL(schema).names
+    return small_frame(spark, (dict(zip(names, row, strict=True)) for row in rows), schema)
+
+
+def spark_frame(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
+
+
+def pandas_frame(table: DataFrame) -> pd.DataFrame:
+    return table.toArrow().to_pandas()
 
 
 def duckdb_result(statement: str, data_dir: str) -> pa.Table:
@@ -21,11 +41,13 @@ def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:
     """The same columns, and the same rows as often, in any order; floats within ``tolerance``."""
-    tables = [each.toArrow() if isinstance(each, DataFrame) else each for each in (actual, expected)]
-    assert tables[0].column_names == tables[1].column_names
-    assert tables[0].num_rows == tables[1].num_rows
-    for got, wanted in zip(*map(_sorted_rows, tables)):
-        assert _close(got, wanted, tolerance), f"{got} differs from {wanted}"
+    got, wanted = (
+        rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)
+    )
+    assert got.column_names == wanted.column_names
+    assert got.num_rows == wanted.num_rows
+    for got_row, wanted_row in zip(_sorted_rows(got), _sorted_rows(wanted)):
+        assert _close(got_row, wanted_row, tolerance), f"{got_row} differs from {wanted_row}"
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
@@ -38,7 +60,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        return len(got) == len(wanted) and all(_close(*two, tolerance) for two in zip(got, wanted))
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
@@ -49,10 +71,27 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in table.collect()), key=repr)
 
 
+def all_pairs_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
+    """The area under the ROC curve by its definition: every attack against every normal flow."""
+    labels, scores = np.array(labels), np.array(scores)
+    gaps = np.subtract.outer(scores[labels == 1], scores[labels == 0])
+    return float(np.mean(np.sign(gaps) + 1) / 2)
+
+
 def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
 def files_below(folder: Path | str) -> dict[str, int]:
     """Every file with the time it was written, to show that a job left a folder alone."""
-    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    found = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path): path.stat().st_mtime_ns for path in found}
+
+
+def csv_records(folder: Path | str) -> list[dict[str, str]]:
+    """The records of all CSV files below ``folder``, as Python's own reader sees them."""
+    records = []
+    for path in sorted(Path(folder).rglob("*.csv")):
+        with path.open(newline="") as lines:
+            records += csv.DictReader(lines)
+    return records

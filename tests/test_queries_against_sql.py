@@ -66,6 +66,8 @@ STATEMENTS = {
     metrics.threshold_sweep: metrics_sql.THRESHOLD_SWEEPS,
     metrics.roc_auc: metrics_sql.ROC_AREAS,
     metrics.roc_curve: metrics_sql.ROC_CURVES,
+    metrics.alert_thresholds: metrics_sql.ALERT_THRESHOLDS,
+    metrics.score_calibration: metrics_sql.CALIBRATION_BANDS,
     metrics.epoch_validation_metrics: metrics_sql.EPOCH_METRICS,
     metrics.early_stopping: metrics_sql.STOPPING_POINTS,
     metrics.select_best_run: metrics_sql.BEST_RUNS,
