@@ -25,7 +25,8 @@ _TRAINING_OPTIONS = {
     "batch_size": int,
     "max_epochs": int,
     "patience": int,
-    "workers": int,
+    "shards": int,
+    "workers_per_shard": int,
 }
 
 

@@ -27,20 +27,20 @@ from flowsentry.sources.parquet import read_parquet, write_parquet
 FAN_IN = 128
 
 # Bounds what one task of the dealing shuffle has to sort, however many periods there are.
-BLOCKS_PER_TASK = 16
+BLOCKS_PER_TASK = 32
 
 PACKED_COLUMNS = "inputs binary, labels binary"
-_BLOCK_COLUMNS = f"period int, worker int, {PACKED_COLUMNS}"
-_RESULT_COLUMNS = "team int, worker int, vector binary"
+_BLOCK_COLUMNS = f"period int, shard int, {PACKED_COLUMNS}"
+_RESULT_COLUMNS = "team int, shard int, vector binary"
 
 Measure = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Deal:
-    """Each of ``workers`` gets one block in each of ``periods``."""
+    """Each of ``shards`` gets one block in each of ``periods``."""
 
-    workers: int
+    shards: int
     periods: int
     key: RowKey
     seed: int
@@ -49,34 +49,34 @@ class Deal:
 
 @dataclass(frozen=True)
 class Blocks:
-    """The blocks of one period, at most one per worker."""
+    """The blocks of one period, at most one per shard."""
 
     table: DataFrame
     deal: Deal
 
     def total(self, measure: Measure, length: int) -> np.ndarray:
-        """Add up ``measure(worker, inputs, labels)``, a vector of ``length``, over the blocks."""
+        """Add up ``measure(shard, inputs, labels)``, a vector of ``length``, over the blocks."""
         precision = self.deal.precision
-        schema = pa.schema({"team": pa.int32(), "worker": pa.int32(), "vector": pa.binary()})
+        schema = pa.schema({"team": pa.int32(), "shard": pa.int32(), "vector": pa.binary()})
 
-        def result(worker: int, vector: np.ndarray) -> pa.RecordBatch:
-            row = [[worker % FAN_IN], [worker], [vector.astype(np.float64).tobytes()]]
+        def result(shard: int, vector: np.ndarray) -> pa.RecordBatch:
+            row = [[shard % FAN_IN], [shard], [vector.astype(np.float64).tobytes()]]
             return pa.record_batch(row, schema=schema)
 
         def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for worker, block in zip(batch["worker"].to_pylist(), unpacked(batch, precision)):
-                    yield result(worker, measure(worker, *block))
+                for shard, block in zip(batch["shard"].to_pylist(), unpacked(batch, precision)):
+                    yield result(shard, measure(shard, *block))
 
         def added(results: pa.Table) -> np.ndarray:
-            vectors = results.sort_by("worker")["vector"]
+            vectors = results.sort_by("shard")["vector"]
             return sum((np.frombuffer(each.as_buffer()) for each in vectors), np.zeros(length))
 
         def add_team(results: pa.Table) -> pa.Table:
             return pa.table(result(results["team"][0].as_py(), added(results)))
 
         results = self.table.mapInArrow(measure_all, _RESULT_COLUMNS)
-        if self.deal.workers > FAN_IN:
+        if self.deal.shards > FAN_IN:
             results = results.groupBy("team").applyInArrow(add_team, _RESULT_COLUMNS)
         return added(results.toArrow())
 
@@ -101,7 +101,7 @@ def deal_blocks(flows: DataFrame, projection: Projection, deal: Deal, path: str)
         inputs = in_slices(projection.components, require_finite(matrix, features))
         block = {
             "period": rows["period"][0].as_py(),
-            "worker": rows["worker"][0].as_py(),
+            "shard": rows["shard"][0].as_py(),
             "inputs": inputs.astype(precision).tobytes(),
             "labels": rows["label"].to_numpy()[order].tobytes(),
         }
@@ -113,13 +113,13 @@ def deal_blocks(flows: DataFrame, projection: Projection, deal: Deal, path: str)
     ).selectExpr("features", "label", "xxhash64(draw, features, label) AS draw")
     dealt = drawn.selectExpr(
         "*",
-        f"int(pmod(draw, {deal.workers})) AS worker",
+        f"int(pmod(draw, {deal.shards})) AS shard",
         f"int(pmod(shiftright(draw, 32), {deal.periods})) AS period",
     )
     shifts = math.ceil(deal.periods / BLOCKS_PER_TASK)
     blocks = (
-        dealt.selectExpr("*", f"worker * {shifts} + period % {shifts} AS task")
-        .repartitionById(deal.workers * shifts, "task")
+        dealt.selectExpr("*", f"shard * {shifts} + period % {shifts} AS task")
+        .repartitionById(deal.shards * shifts, "task")
         .groupBy("task", "period")
         .applyInArrow(pack, _BLOCK_COLUMNS)
     )

@@ -1,8 +1,14 @@
-"""What one worker does with one block of rows: a pass of mini-batch Adam."""
+"""What one task does with one block of rows: a pass of mini-batch Adam.
+
+A task can host several workers, which step together as the devices of one machine would: each
+normalises its own batch, and their gradients are averaged. One numpy call then serves them all,
+where for a single small batch the call costs more than its arithmetic.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +21,8 @@ ADAM_BETA_1 = 0.9
 ADAM_BETA_2 = 0.999
 ADAM_EPSILON = 1e-7
 
-_BATCHES_PER_STRETCH = 64
+# Rows are gathered, and their dropout is drawn, for this many steps at a time.
+_STEPS_PER_STRETCH = 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,33 +53,34 @@ def descend(
     class_weights: tuple[float, float],
     settings: TrainingSettings,
     random: np.random.Generator,
+    workers: int = 1,
 ) -> tuple[Learner, float, int]:
     """Train on every row once, in random order and in the precision of ``inputs``.
 
     Returns the new state, the rows' summed loss with penalty, and how many were classed rightly.
     """
-    precision, size = inputs.dtype, settings.batch_size
+    precision = inputs.dtype
     network = Network(learner.network.widths, learner.network.values.astype(precision))
-    batch_result = Network(network.widths, np.zeros_like(network.values))
-    layers, gradients = network.layers(), batch_result.layers()
-    weights, gradient = network.trainable, batch_result.trainable
-    kernels, kernel_gradient = network.hidden_kernels, batch_result.hidden_kernels
-    moving, observed = network.moving_statistics, batch_result.moving_statistics
+    step_result = Network(network.widths, np.zeros_like(network.values))
+    layers, gradients = network.layers(), step_result.layers()
+    weights, gradient = network.trainable, step_result.trainable
+    kernels, kernel_gradient = network.hidden_kernels, step_result.hidden_kernels
+    moving, observed = network.moving_statistics, step_result.moving_statistics
     first, second = moments = learner.moments.astype(precision)
     steps, loss, right = learner.steps, 0.0, 0
 
-    stretch = size * _BATCHES_PER_STRETCH
+    stretch = settings.batch_size * workers * _STEPS_PER_STRETCH
     for rows in np.split(random.permutation(len(labels)), range(stretch, len(labels), stretch)):
-        x, y = inputs[rows], labels[rows].astype(precision)
+        x, y = inputs.take(rows, axis=0), labels[rows].astype(precision)
         row_weights = np.array(class_weights, precision)[labels[rows]]
         masks = _dropout_masks(len(rows), network, settings.dropout_rate, random)
         log_odds = np.empty(len(rows), precision)
-        for start in range(0, len(rows), size):
-            batch = slice(start, start + size)
-            log_odds[batch] = backpropagate(
-                layers, gradients, x[batch], y[batch], row_weights[batch], [m[batch] for m in masks]
+        for step, batches in _steps(len(rows), settings.batch_size, workers):
+            own_masks = [mask[step] for mask in masks]
+            log_odds[step] = backpropagate(
+                layers, gradients, x[step], y[step], row_weights[step], own_masks, batches
             )
-            loss += settings.l2_factor * float(kernels.dot(kernels)) * len(y[batch])
+            loss += settings.l2_factor * float(kernels.dot(kernels)) * (step.stop - step.start)
             kernel_gradient += 2 * settings.l2_factor * kernels
 
             steps += 1
@@ -86,13 +94,26 @@ def descend(
     return Learner(network, moments, steps), loss, right
 
 
+def _steps(rows: int, batch_size: int, workers: int) -> Iterator[tuple[slice, int]]:
+    """Each step's rows, and the equal batches they make. A last, short batch is a step alone."""
+    in_full_batches = rows - rows % batch_size
+    for start in range(0, in_full_batches, batch_size * workers):
+        stop = min(start + batch_size * workers, in_full_batches)
+        yield slice(start, stop), (stop - start) // batch_size
+    if in_full_batches < rows:
+        yield slice(in_full_batches, rows), 1
+
+
 def _dropout_masks(
     rows: int, network: Network, rate: float, random: np.random.Generator
 ) -> list[np.ndarray]:
     """Per hidden layer, 0 for a dropped unit and for the others the factor that makes up for it."""
-    boost = network.values.dtype.type(1 / (1 - rate))
-    draws = (random.random((rows, units), np.float32) for units in network.widths[1:-1])
-    return [(draw >= rate) * boost for draw in draws]
+    boost, lowest_kept = network.values.dtype.type(1 / (1 - rate)), int(rate * 2**16)
+    masks = []
+    for units in network.widths[1:-1]:
+        draws = random.bit_generator.random_raw(math.ceil(rows * units / 4)).view(np.uint16)
+        masks.append((draws[: rows * units].reshape(rows, units) >= lowest_kept) * boost)
+    return masks
 
 
 def backpropagate(
@@ -102,45 +123,60 @@ def backpropagate(
     labels: np.ndarray,
     row_weights: np.ndarray,
     dropout_masks: list[np.ndarray],
+    batches: int = 1,
 ) -> np.ndarray:
-    """Fill ``gradients`` for one batch's mean weighted cross-entropy; return the rows' log-odds.
+    """Fill ``gradients`` for the rows' mean weighted cross-entropy, and return their log-odds.
 
-    The moving statistics have no gradient. Their places receive the batch's mean and variance.
+    Row ``i`` belongs to batch ``i % batches``. The moving statistics have no gradient; their places
+    receive the batches' average mean and variance.
     """
-    ones = np.ones(len(inputs), inputs.dtype)
-    average = ones / len(inputs)
+    rows, size = len(inputs), len(inputs) // batches
+    # Products with these vectors are much faster than numpy's own sums and means.
+    ones = np.ones(rows, inputs.dtype)
+    within, across, to_sum = ones[:size] / size, ones[:batches] / batches, ones[:batches] * size
+
+    def batch_means(values: np.ndarray) -> np.ndarray:
+        return within.dot(values.reshape(size, -1)).reshape(batches, -1)
+
     signal, trace = inputs, []
     for layer, gradient, mask in zip(layers, gradients, dropout_masks):
         active = signal.dot(layer.kernel)
         active += layer.bias
-        np.maximum(active, 0, out=active)
-        normal = active - average.dot(active, out=gradient.moving_mean)
-        variance = average.dot(normal * normal, out=gradient.moving_variance)
-        shrink = (variance + NORM_EPSILON) ** -0.5
-        normal *= shrink
-        trace.append((layer, gradient, mask, signal, active, normal, shrink))
-        signal = normal * layer.gamma
+        gate = (active > 0).astype(inputs.dtype)
+        active *= gate
+        normal = active.reshape(size, batches, -1)
+        normal -= (mean := batch_means(normal))
+        variance = batch_means(normal * normal)
+        normal *= (shrink := 1 / np.sqrt(variance + NORM_EPSILON))
+        across.dot(mean, out=gradient.moving_mean)
+        across.dot(variance, out=gradient.moving_variance)
+        trace.append((layer, gradient, mask, signal, gate, normal, shrink))
+        signal = normal.reshape(rows, -1) * layer.gamma
         signal += layer.beta
         signal *= mask
 
     logits = signal.dot(layers[-1].kernel) + layers[-1].bias
     log_odds = logits[:, 1] - logits[:, 0]
     error = np.empty_like(logits)
-    error[:, 1] = (probability(log_odds) - labels) * row_weights * average
+    error[:, 1] = (probability(log_odds) - labels) * row_weights / rows
     error[:, 0] = -error[:, 1]
     signal.T.dot(error, out=gradients[-1].kernel)
     ones.dot(error, out=gradients[-1].bias)
 
     kernel_above = layers[-1].kernel
-    for layer, gradient, mask, signal, active, normal, shrink in reversed(trace):
+    for layer, gradient, mask, signal, gate, normal, shrink in reversed(trace):
         error = error.dot(kernel_above.T)
         error *= mask
-        ones.dot(error, out=gradient.beta)
-        ones.dot(error * normal, out=gradient.gamma)
-        # Every row also acts on the others, through the batch's mean and variance.
-        error -= (normal * gradient.gamma + gradient.beta) * average[0]
+        error = error.reshape(normal.shape)
+        offset, slope = batch_means(error), batch_means(error * normal)
+        to_sum.dot(offset, out=gradient.beta)
+        to_sum.dot(slope, out=gradient.gamma)
+        # Every row also acts on the others in its batch, through the batch's mean and variance.
+        error -= offset
+        error -= normal * slope
         error *= layer.gamma * shrink
-        error *= active > 0
+        error = error.reshape(gate.shape)
+        error *= gate
         signal.T.dot(error, out=gradient.kernel)
         ones.dot(error, out=gradient.bias)
         kernel_above = layer.kernel

@@ -2,7 +2,7 @@
 
 Hidden layers are dense -> ReLU -> batch normalisation -> dropout; the last layer is a two-way
 softmax. All numbers of a network lie in flat vectors, so that an optimiser step is a handful of
-vector operations and the copies that workers trained can be averaged by adding them up.
+vector operations and the copies that tasks trained can be averaged by adding them up.
 """
 
 from __future__ import annotations

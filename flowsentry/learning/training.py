@@ -1,8 +1,8 @@
 """Data-parallel training with early stopping.
 
-A Spark job per batch of 32 rows would be all overhead. Instead every worker takes many Adam steps
-on its own block, and the workers' states are averaged between blocks: local SGD (Zinkevich et al.,
-2010; Stich, 2019). The application holds one network and never a flow.
+A Spark job per batch of 32 rows would be all overhead. Instead every shard takes many Adam steps
+on its own block, and the shards' states are averaged between blocks: local SGD (Zinkevich et al.,
+2010; Stich, 2019). The application holds a few networks and never a flow.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import logging
 import math
 from collections import deque
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 from itertools import count
 
@@ -81,18 +82,17 @@ def train(
     if run.epochs_trained >= min(run.last_epoch, final_epoch):
         return run
 
-    with scratch_folder(spark, "blocks") as scratch, JobPool(spark, threads=1) as background:
-        projection = run.bundle.projection
-        packing = background.submit(pack_validation_rows, val_flows, projection, f"{scratch}/val")
-        deal = _plan_deal(run, key, own_scaler=start_from is None)
-        epochs = _train_epochs(run, deal_blocks(train_flows, projection, deal, f"{scratch}/train"))
-        validation = packing.result()
+    deal = _plan_deal(run, key, own_scaler=start_from is None)
+    with (
+        _staged(train_flows, val_flows, run.bundle.projection, deal) as (periods, validation),
+        JobPool(spark, threads=1) as background,
+    ):
         if start_from is not None and run.starting_val_f1 is None:
             measures = validate(run.bundle.network, validation, settings)
             run = replace(run, starting_val_f1=measures["val_f1"])
             run.bundle.save(spark, folder)
 
-        ordered = deque()
+        epochs, ordered = _train_epochs(run, periods), deque()
         while (due := min(run.last_epoch, final_epoch) - run.epochs_trained) > 0:
             # These epochs are due whatever validation will show, so they need not wait for it.
             ordered.extend(background.submit(next, epochs) for _ in range(due - len(ordered)))
@@ -162,10 +162,24 @@ def _fit_projection(train_flows: DataFrame, settings: TrainingSettings) -> tuple
 
 def _plan_deal(run: TrainingRun, key: RowKey, own_scaler: bool) -> Deal:
     settings = run.settings
-    workers = settings.workers_for(run.rows.train)
-    periods = math.ceil(run.rows.train / (workers * settings.steps_per_sync * settings.batch_size))
+    shards = settings.shards_for(run.rows.train)
+    periods = math.ceil(run.rows.train / (shards * settings.block_rows))
     # Under a scaler fitted elsewhere, inputs can be too large to square in 32 bits.
-    return Deal(workers, periods, key, settings.seed, np.float32 if own_scaler else np.float64)
+    return Deal(shards, periods, key, settings.seed, np.float32 if own_scaler else np.float64)
+
+
+@contextmanager
+def _staged(
+    train_flows: DataFrame, val_flows: DataFrame, projection: Projection, deal: Deal
+) -> Iterator[tuple[list[Blocks], DataFrame]]:
+    """The rows as epochs read them: cached, on top of files from which Spark can recover."""
+    spark = train_flows.sparkSession
+    with scratch_folder(spark, "blocks") as scratch, JobPool(spark) as pool, ExitStack() as caches:
+        packing = pool.submit(pack_validation_rows, val_flows, projection, f"{scratch}/val")
+        periods = deal_blocks(train_flows, projection, deal, f"{scratch}/train")
+        for table in (packing.result(), *(blocks.table for blocks in periods)):
+            caches.callback(table.persist().unpersist)
+        yield periods, packing.result()
 
 
 def _train_epochs(
@@ -177,24 +191,22 @@ def _train_epochs(
         loss = right = 0.0
         for period in np.random.default_rng([run.settings.seed, epoch]).permutation(len(periods)):
             learner, period_loss, period_right = _train_period(
-                learner, periods[period], run.settings, run.class_weights, (epoch, int(period))
+                learner, periods[period], run, when=(epoch, int(period))
             )
             loss, right = loss + period_loss, right + period_right
         yield learner, {"loss": loss / run.rows.train, "accuracy": right / run.rows.train}
 
 
 def _train_period(
-    learner: Learner,
-    blocks: Blocks,
-    settings: TrainingSettings,
-    class_weights: tuple[float, float],
-    when: tuple[int, int],
+    learner: Learner, blocks: Blocks, run: TrainingRun, when: tuple[int, int]
 ) -> tuple[Learner, float, float]:
-    """Let every worker descend from ``learner``, and average their states by rows."""
+    """Let every shard descend from ``learner``, and average their states by rows."""
+    settings, weights = run.settings, run.class_weights
+    workers = settings.workers_per_shard_for(run.rows.train)
 
-    def work(worker: int, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        random = np.random.default_rng([settings.seed, *when, worker + 1])
-        trained, loss, right = descend(learner, inputs, labels, class_weights, settings, random)
+    def work(shard: int, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        random = np.random.default_rng([settings.seed, *when, shard + 1])
+        trained, loss, right = descend(learner, inputs, labels, weights, settings, random, workers)
         return np.concatenate([[len(labels), loss, right], trained.to_vector() * len(labels)])
 
     total = blocks.total(work, 3 + len(learner.to_vector()))

@@ -88,20 +88,22 @@ def test_every_row_is_in_one_block_and_copies_spread_out(spark, tmp_path, monkey
     monkeypatch.setattr(blocks, "BLOCKS_PER_TASK", 2)
     flows = made_up_flows.flows(spark, 1500)
     copies = flows.withColumns({name: F.lit(1.0) for name in made_up_flows.FEW_FEATURES})
-    deal = blocks.Deal(workers=5, periods=3, key=FLOW_ID, seed=1, precision=np.float32)
+    deal = blocks.Deal(shards=5, periods=3, key=FLOW_ID, seed=1, precision=np.float32)
     periods = blocks.deal_blocks(copies, untrained_bundle().projection, deal, str(tmp_path))
 
-    def rows_by_worker(worker, _inputs, labels):
-        return np.eye(5)[worker] * len(labels)
+    def rows_by_shard(shard, _inputs, labels):
+        return np.eye(5)[shard] * len(labels)
 
-    sizes = np.array([period.total(rows_by_worker, 5) for period in periods])
+    sizes = np.array([period.total(rows_by_shard, 5) for period in periods])
     assert sizes.sum() == 1500
     assert 60 < sizes.min() <= sizes.max() < 140
 
 
-def test_many_workers_learn_about_as_well_as_one(spark, splits, unbroken, tmp_path):
+@pytest.mark.parametrize(("shards", "each"), [(8, 1), (2, 4)])
+def test_eight_workers_learn_about_as_well_as_one(spark, splits, unbroken, tmp_path, shards, each):
     more_rows = replace(splits, train=made_up_flows.flows(spark, 9600, seed=4))
-    run = more_rows.fit(str(tmp_path), "lab", replace(QUICK, workers=8, steps_per_sync=20))
+    settings = replace(QUICK, shards=shards, workers_per_shard=each, block_rows=640 * each)
+    run = more_rows.fit(str(tmp_path), "lab", settings)
     together, alone = (evaluate([each.bundle], splits.test).first() for each in (run, unbroken))
     assert together.roc_auc > alone.roc_auc - 0.01
 
