@@ -20,6 +20,8 @@ from flowsentry.functions.sql import array
 BUCKET = "_bucket"
 MAX_BUCKETS = 1 << 15
 
+_PROBES_PER_BUCKET = 64
+
 
 def bucket_count(spark: SparkSession) -> int:
     """Enough buckets for even the largest group to spread over all shuffle partitions."""
@@ -27,14 +29,16 @@ def bucket_count(spark: SparkSession) -> int:
     return min(8 * max(partitions, spark.sparkContext.defaultParallelism), MAX_BUCKETS)
 
 
-def quantile_buckets(rows: DataFrame, column: str) -> Bucketizer:
+def quantile_buckets(rows: DataFrame, column: str, about_rows: int) -> Bucketizer:
     """A transformer that adds ``BUCKET``: ranges of ``column`` with about equally many rows.
 
-    The edges are fixed once found. They decide only how work is spread, never a result.
+    As in Spark's own sort, the edges come from a sample of bounded size. They decide only how work
+    is spread, never a result, and are fixed once found, so that retried tasks agree on them.
     """
     count = bucket_count(rows.sparkSession)
+    probes = rows.sample(min(_PROBES_PER_BUCKET * count / max(about_rows, 1), 1.0), DEFAULT_SEED)
     shares = array(f"{step / count}D" for step in range(1, count))
-    quantiles = rows.selectExpr(f"percentile_approx(double({column}), {shares}, {2 * count})")
+    quantiles = probes.selectExpr(f"percentile_approx(double({column}), {shares}, {2 * count})")
     edges = {-math.inf, *(quantiles.first()[0] or [0.0]), math.inf}
     return Bucketizer(splits=sorted(edges), inputCol=column, outputCol=BUCKET)
 
@@ -74,8 +78,8 @@ def number_rows(
     rows: DataFrame, by: Sequence[str], order: str = "flow_id", name: str = "row_id"
 ) -> DataFrame:
     """Number each group's rows 1, 2, ... by a numeric column that is unique and never null."""
-    bucketed = quantile_buckets(rows, order).transform(rows).withColumn("_rows", F.lit(1))
-    counted = running_totals(bucketed, by, [order], ["_rows"])
+    bucketed = quantile_buckets(rows, order, rows.count()).transform(rows)
+    counted = running_totals(bucketed.withColumn("_rows", F.lit(1)), by, [order], ["_rows"])
     return counted.select(*rows.columns, F.col("_rows_so_far").alias(name))
 
 

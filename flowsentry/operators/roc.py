@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions import ratios
+from flowsentry.functions.batches import MAX_SCAN_TASKS
 from flowsentry.functions.sql import array
 from flowsentry.operators.metrics import confusion_counts
 from flowsentry.operators.ranking import BUCKET, quantile_buckets, running_totals
@@ -91,6 +92,7 @@ def roc_auc_approx(
     shares = ",".join(f"{(step + 0.5) / points!r}" for step in range(points))
     sketches = (
         scores.where(ratios.IS_COUNTABLE)
+        .coalesce(MAX_SCAN_TASKS)
         .groupBy(*by, "label")
         .agg(
             F.count("*").alias("rows"),
@@ -118,7 +120,7 @@ def _bucketed_scores(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     counts = countable.groupBy(*by, "p_attack").agg(
         F.expr("count_if(label = 0) AS normal_rows"), F.expr("count_if(label = 1) AS attack_rows")
     )
-    return quantile_buckets(countable, "p_attack").transform(counts)
+    return quantile_buckets(countable, "p_attack", scores.count()).transform(counts)
 
 
 def _area(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from flowsentry.queries import cleaning, features, metrics, scoring, splitting, storage, training
 
 
-def public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     """The functions that the modules themselves define, except those with a leading underscore."""
     return {
         name: member
@@ -23,4 +23,4 @@ def public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]
     }
 
 
-QUERIES = public_functions(storage, cleaning, splitting, features, training, scoring, metrics)
+QUERIES = _public_functions(storage, cleaning, splitting, features, training, scoring, metrics)

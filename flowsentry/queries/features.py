@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.operators import features, pca, scaling, scoring, shift
-from flowsentry.queries.tables import FLOW_KEYS, bundles, output_folder, splits, table
+from flowsentry.queries.tables import FLOW_KEYS, bundles, saved, splits, table
 from flowsentry.schema import FEATURES, LABEL
-from flowsentry.sources.parquet import read_parquet, write_parquet
 
 _CARRIED = ("split", "flow_id", LABEL)
 
@@ -34,8 +33,9 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save each dataset's scaler, and list its mean and scale per feature."""
-    scalers = _saved(scaling.fit_scalers(table(spark, data_dir, "train_flows")), output_dir)
-    return scaling.by_feature(scalers).withColumnRenamed("rows", "train_rows").drop("stddev")
+    scalers = scaling.fit_scalers(table(spark, data_dir, "train_flows"))
+    listed = scaling.by_feature(saved(scalers, output_dir, "scalers"))
+    return listed.withColumnRenamed("rows", "train_rows").drop("stddev")
 
 
 def scaler_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,8 @@ def scaler_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save each dataset's principal axes, and list their loadings."""
-    return pca.loadings(_saved(pca.fit_pca(table(spark, data_dir, "train_flows")), output_dir))
+    fits = pca.fit_pca(table(spark, data_dir, "train_flows"))
+    return pca.loadings(saved(fits, output_dir, "axes"))
 
 
 def pca_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +73,3 @@ def cross_retained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each dataset's test rows survives every dataset's scaler and axes."""
     sources = pca.fit_pca(table(spark, data_dir, "train_flows"))
     return shift.retained_variance(sources, table(spark, data_dir, "test_flows"))
-
-
-def _saved(fits: DataFrame, output_dir: str | None) -> DataFrame:
-    """The saved table can be given to ``standardise`` or ``project`` in a later job."""
-    folder = output_folder(fits.sparkSession, output_dir)
-    write_parquet(fits, folder)
-    return read_parquet(fits.sparkSession, folder, fits.schema)

@@ -15,10 +15,10 @@ from flowsentry.queries.tables import (
     bundles,
     long_name,
     output_folder,
+    saved,
     table,
     table_path,
 )
-from flowsentry.sources.parquet import read_parquet, write_parquet
 from flowsentry.sources.snapshots import SnapshotTable
 
 # Evaluations as (revision, models, table). The last comes twice, as from a scheduler that retries.
@@ -113,10 +113,9 @@ def cross_results_upsert(
 def score_raw_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the uncleaned flows with their dataset's model, and store them by dataset."""
     scored = detection.scored_flows(table(spark, data_dir, "raw_flows"), bundles(spark, data_dir))
-    folder = output_folder(spark, output_dir)
-    write_parquet(scored, folder, ["dataset"])
+    stored = saved(scored, output_dir, "scored_flows", partition_by=["dataset"])
     # Spark reads an empty partition value back as null.
-    return read_parquet(spark, folder, scored.schema).fillna("", "dataset").select(*scored.columns)
+    return stored.fillna("", "dataset").select(*scored.columns)
 
 
 def alerts_by_source_address(spark: SparkSession, data_dir: str) -> DataFrame:

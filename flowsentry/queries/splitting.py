@@ -11,7 +11,14 @@ from flowsentry.operators import audits, ranking, sampling, splitting
 from flowsentry.operators.splitting import CLASS, Shares
 from flowsentry.plans.preparation import Preparation, PreparationSettings
 from flowsentry.queries.cleaning import clean_table
-from flowsentry.queries.tables import FLOW_KEYS, output_folder, registry, splits, table
+from flowsentry.queries.tables import (
+    FLOW_KEYS,
+    output_folder,
+    output_table,
+    registry,
+    splits,
+    table,
+)
 from flowsentry.sources.csv_export import read_exported_csv, write_csv
 from flowsentry.sources.parquet import materialize
 from flowsentry.sources.store import Store
@@ -29,7 +36,8 @@ def sample_n(
 ) -> DataFrame:
     """Write a uniform CSV sample of each size from each dataset, and list their members."""
     drawn = sampling.samples(table(spark, data_dir, "raw_flows"), sizes, ["dataset"], seed=seed)
-    filed, folder = drawn.selectExpr("*", "dataset AS sample_of"), output_folder(spark, output_dir)
+    filed = drawn.selectExpr("*", "dataset AS sample_of")
+    folder = output_table(spark, output_dir, "samples")
     write_csv(filed, folder, ["sample_of", "sample_size"])
     return sampling.sample_slots(read_exported_csv(spark, folder, filed.schema), ["dataset"])
 

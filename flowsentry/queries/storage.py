@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsentry.queries.tables import output_folder, registry, table
+from flowsentry.queries.tables import output_table, registry, saved, table
 from flowsentry.sources.csv_export import read_exported_csv, write_csv
 from flowsentry.sources.exports import rejected_export_lines
-from flowsentry.sources.parquet import DEFAULT_COMPRESSION, read_parquet, write_parquet
+from flowsentry.sources.parquet import DEFAULT_COMPRESSION
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +22,8 @@ def parquet_sink(
     compression: str = DEFAULT_COMPRESSION,
 ) -> DataFrame:
     """Write the raw flows as compressed Parquet, and return what the files hold."""
-    flows, folder = table(spark, data_dir, "raw_flows"), output_folder(spark, output_dir)
-    write_parquet(flows, folder, compression=compression)
-    return read_parquet(spark, folder, flows.schema)
+    flows = table(spark, data_dir, "raw_flows")
+    return saved(flows, output_dir, "flows_parquet", compression=compression)
 
 
 def csv_sink(
@@ -35,7 +34,8 @@ def csv_sink(
     header: bool = False,
 ) -> DataFrame:
     """Export the raw flows as CSV, and return what the files hold: the same rows, exactly."""
-    flows, folder = table(spark, data_dir, "raw_flows"), output_folder(spark, output_dir)
+    flows = table(spark, data_dir, "raw_flows")
+    folder = output_table(spark, output_dir, "flows_csv")
     write_csv(flows, folder, delimiter=delimiter, header=header)
     return read_exported_csv(spark, folder, flows.schema, delimiter, header)
 
@@ -44,9 +44,5 @@ def csv_rejected_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Put the export lines that cannot be converted in quarantine, each with the reason."""
-    lines, folder = table(spark, data_dir, "flow_lines"), output_folder(spark, output_dir)
-    rejected = rejected_export_lines(
-        lines.select("line_id", "dataset", "file_name", "line"), registry(spark, data_dir)
-    )
-    write_parquet(rejected, folder)
-    return read_parquet(spark, folder, rejected.schema)
+    lines = table(spark, data_dir, "flow_lines").select("line_id", "dataset", "file_name", "line")
+    return saved(rejected_export_lines(lines, registry(spark, data_dir)), output_dir, "quarantine")

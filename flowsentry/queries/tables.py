@@ -11,7 +11,7 @@ from flowsentry.plans.training import Splits
 from flowsentry.schema import SPLITS
 from flowsentry.session import in_parallel, tuned
 from flowsentry.sources.files import new_shared_folder
-from flowsentry.sources.parquet import read_parquet
+from flowsentry.sources.parquet import read_parquet, write_parquet
 from flowsentry.sources.registry import Dataset, load_registry
 
 FLOW_KEYS = ("flow_id", "dataset")
@@ -44,3 +44,15 @@ def splits(spark: SparkSession, data_dir: str) -> Splits:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_shared_folder(spark, "output")
+
+
+def output_table(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """A rerun replaces a table whole, so it lies in the caller's folder and is not that folder."""
+    return f"{output_folder(spark, output_dir)}/{name}"
+
+
+def saved(rows: DataFrame, output_dir: str | None, name: str, **options) -> DataFrame:
+    """Write ``rows`` as the Parquet table ``name``, and return what its files hold."""
+    path = output_table(rows.sparkSession, output_dir, name)
+    write_parquet(rows, path, **options)
+    return read_parquet(rows.sparkSession, path, rows.schema)

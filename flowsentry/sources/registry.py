@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.sources.csv_lines import CsvFormat
 from flowsentry.sources.small import collect_bounded
@@ -47,6 +47,13 @@ def load_registry(table: DataFrame, csv_root: str | None = None) -> list[Dataset
     return [described_by(row) for row in rows]
 
 
+def read_registry(spark: SparkSession, path: str, csv_root: str | None = None) -> list[Dataset]:
+    """``load_registry`` from a Parquet table, or from a ``.json`` file that holds an array."""
+    is_json = path.endswith(".json")
+    table = spark.read.json(path, multiLine=True) if is_json else spark.read.parquet(path)
+    return load_registry(table, csv_root)
+
+
 def choose(registry: Sequence[Dataset], key: str = ALL) -> list[Dataset]:
     """The dataset with this key, or every dataset for 'all'. An unknown key is an error."""
     if key == ALL:

@@ -22,7 +22,7 @@ ODD_NUMBERS = [
 ODD_TEXTS = ["", " ", '"', '""', 'a"",""b', "\\", '\\"', "#x", "a;b,c|d", " É ", "İ", "null", "\0"]
 
 # Keys that differ only in case or spaces, look like numbers, or would be special in a path.
-PIPED, UNREGISTERED = "a/../b=c%20 [d]*", "stray"
+PIPED, UNREGISTERED = "a/../b=c%20 [d]*'${spark.master}", "stray"
 ODD_KEYS = [PIPED, "Office", "office ", "007"]
 
 

@@ -149,6 +149,6 @@ def test_written_samples_hold_the_listed_flows_with_all_columns(spark, awkward_t
         expected = ranked.flow_id[(ranked.dataset == dataset) & (ranked.place <= size)]
         assert list(sample.flow_id) == sorted(expected)
         assert list(sample.slot) == list(range(1, len(expected) + 1))
-    records = csv_records(tmp_path / "sample_of=plant" / "sample_size=200")
+    records = csv_records(tmp_path / "samples" / "sample_of=plant" / "sample_size=200")
     assert len(records) == 200
     assert list(records[0]) == ["flow_id", "dataset", *RAW_TYPES]

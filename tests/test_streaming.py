@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from flowsentry.cli import main
 from flowsentry.operators import audits, cleaning, detection, metrics, sampling, scaling
 from flowsentry.queries.tables import bundles, table
 from flowsentry.schema import RAW_TYPES
@@ -103,6 +104,16 @@ def test_each_arriving_export_is_converted_once(spark, tmp_path):
     assert rows_of(job.rejected_lines()) == rejected
 
 
+def test_the_command_line_runs_a_job(spark, small_tables, tmp_path):
+    flows = table(spark, small_tables, "raw_flows")
+    [model] = bundles(spark, small_tables, ["plant"])
+    inbox, saved, folder = (str(tmp_path / name) for name in ("inbox", "model", "job"))
+    flows.write.parquet(inbox)
+    model.save(spark, saved)
+    main(["stream", "alerts", "--input", inbox, "--models", saved, "--folder", folder])
+    assert_same_rows(Alerting(spark, folder).alerts(), detection.alerts(flows, [model]))
+
+
 def test_retraining_publishes_better_models_only(spark, tmp_path):
     job, inbox = Retraining(spark, str(tmp_path / "job")), tmp_path / "inbox"
     val_flows = made_up_flows.flows(spark, 300, seed=1)
