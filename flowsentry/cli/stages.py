@@ -76,4 +76,5 @@ def _run_stages(options: Namespace) -> None:
     )
     for stage, summary in summaries.items():
         print(f"{stage}:")
-        summary.show(MAX_SMALL_ROWS, truncate=False, vertical=stage == "train")
+        ordered = summary.orderBy(summary.columns[:2])
+        ordered.show(MAX_SMALL_ROWS, truncate=False, vertical=stage == "train")

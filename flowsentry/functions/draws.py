@@ -52,13 +52,13 @@ def with_file_position(parquet_table: DataFrame) -> DataFrame:
     )
 
 
-def _between_0_and_1(draw: str) -> str:
+def between_0_and_1(draw: str) -> str:
     return f"({draw} / pow(2, 64) + 0.5D)"
 
 
 def even_bucket(draw: str, buckets: int) -> str:
     """Number ranges of draws of equal width in rising order."""
-    return f"floor({_between_0_and_1(draw)} * {buckets})"
+    return f"floor({between_0_and_1(draw)} * {buckets})"
 
 
 def tapered_bucket(draw: str, marks: Iterable[float]) -> str:
@@ -68,7 +68,7 @@ def tapered_bucket(draw: str, marks: Iterable[float]) -> str:
     rank ``mark * n`` lies about sqrt(n) rows from the mark, so its range holds fewer rows than
     that, while there are only a few hundred ranges for any n.
     """
-    distances = [f"({_between_0_and_1(draw)} - {float(mark)!r}D)" for mark in marks]
+    distances = [f"({between_0_and_1(draw)} - {float(mark)!r}D)" for mark in marks]
     return " + ".join(
         f"floor(8 * signum({distance}) * log1p(abs({distance}) * 1e12))" for distance in distances
     )

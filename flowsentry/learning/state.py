@@ -36,7 +36,7 @@ class TrainingRun:
     """``bundle`` is the best model so far and ``learner`` the latest one.
 
     ``starting_val_f1`` is set when the run began with a trained network, which counts as epoch 0.
-    ``attempt`` counts how often the run was started.
+    ``attempt`` counts how often the run was started, and ``edition`` names its input.
     """
 
     settings: TrainingSettings
@@ -48,6 +48,7 @@ class TrainingRun:
     history: tuple[dict, ...] = ()
     best_epoch: int = 0
     attempt: int = 1
+    edition: str = ""
 
     @property
     def epochs_trained(self) -> int:

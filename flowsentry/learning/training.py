@@ -49,6 +49,7 @@ def train(
     key: RowKey = FLOW_ID,
     start_from: Bundle | None = None,
     resume: bool = False,
+    edition: str = "",
     pause_after: int | None = None,
     on_epoch: Callable[[TrainingRun], None] | None = None,
 ) -> TrainingRun:
@@ -59,6 +60,7 @@ def train(
     :param start_from: a model to train further. It keeps its features, scaler and axes, and its
         network is kept too unless an epoch beats it.
     :param resume: carry on the run saved in ``folder``, if there is one, as if never stopped.
+    :param edition: names this version of the input. A saved run on another one is not resumed.
     :param pause_after: return after this epoch at the latest, to be resumed later.
     :param on_epoch: called with the run's state once each epoch is saved.
     """
@@ -72,12 +74,13 @@ def train(
     if not (rows.train if one_class_will_do else rows.train_normal and rows.train_attack):
         raise MissingClassError(f"the training rows lack a class: {rows}")
 
-    if resume and (saved := TrainingRun.load(spark, folder)):
+    saved = TrainingRun.load(spark, folder) if resume else None
+    if saved and saved.edition == edition:
         if (saved.settings, saved.rows) != (settings, rows):
             raise ValueError(f"the run saved in {folder} had other settings or other rows")
         run = replace(saved, attempt=saved.attempt + 1)
     else:
-        run = _new_run(train_flows, rows, model_key, settings, start_from)
+        run = replace(_new_run(train_flows, rows, model_key, settings, start_from), edition=edition)
     final_epoch = settings.max_epochs if pause_after is None else pause_after
     if run.epochs_trained >= min(run.last_epoch, final_epoch):
         return run

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,14 +53,15 @@ def align(
         columns = ["string(NULL) AS model_key", *keep, "array(float(NULL)) AS features"]
         return flows.selectExpr(*columns).limit(0)
     needed = united(feature_orders.values())
-    models = array(
-        f"struct({literal(key)} AS model_key, {array(map(needed.index, features))} AS places)"
-        for key, features in feature_orders.items()
-    )
+
+    def model_input(key: str, features: Sequence[str]) -> str:
+        values = array(f"get(features, {needed.index(name)})" for name in features)
+        return f"struct({literal(key)} AS model_key, {values} AS features)"
+
     return (
         assemble(flows, needed, keep)
-        .selectExpr("*", f"inline({models})")
-        .selectExpr("model_key", *keep, "transform(places, place -> features[place]) AS features")
+        .selectExpr(*keep, f"{array(starmap(model_input, feature_orders.items()))} AS inputs")
+        .selectExpr("inline_outer(inputs)", *keep)
     )
 
 

@@ -6,18 +6,27 @@ sample of its parts' samples, and a smaller sample is the start of a larger one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsentry.functions.draws import DEFAULT_SEED, FLOW_ID, RowKey, tapered_bucket
+from flowsentry.functions.draws import (
+    DEFAULT_SEED,
+    FLOW_ID,
+    RowKey,
+    between_0_and_1,
+    tapered_bucket,
+)
 from flowsentry.functions.sql import array
 from flowsentry.operators.ranking import BUCKET, bucket_ranks
 from flowsentry.sources.small import join_summary
 
 DEFAULT_SAMPLE_SIZE = 40_000
 
+_SPARE_DEVIATIONS = 4
+
 
 def sample(
     rows: DataFrame,
@@ -27,9 +36,21 @@ def sample(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """``size`` rows of each group without replacement, or all rows of a smaller group."""
+    if not by:
+        return _sample_of_whole(rows, size, key, seed)
     return samples(rows, [size], by, key, seed).drop("sample_size")
 
 
+def _sample_of_whole(rows: DataFrame, size: int, key: RowKey, seed: int) -> DataFrame:
+    """A top-k behind a filter. Without the filter, every task would hand on ``size`` rows."""
+    share = (size + _SPARE_DEVIATIONS * math.sqrt(size) + 1) / max(rows.count(), 1)
+    while True:
+        few_rows = rows.where(f"{between_0_and_1(key.draw(seed))} <= {share!r}D")
+        if share >= 1 or few_rows.count() >= size:
+            return few_rows.orderBy(F.expr(key.draw(seed)), *key.columns).limit(size)
+        share *= 2
+
+
 def samples(
     rows: DataFrame,
     sizes: Sequence[int],

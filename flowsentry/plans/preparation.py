@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -217,15 +218,13 @@ class Preparation:
 
 def inventory(store: Store, keys: Sequence[str], stages: Sequence[str]) -> DataFrame:
     """Read finished tables, and count their ``columns``, ``stored_rows`` and ``attack_rows``."""
-    tables = [{"dataset": key, "stage": stage} for key in keys for stage in stages]
-
-    def labels(table: dict) -> DataFrame:
-        flows = store.read(table["dataset"], table["stage"])
-        table["columns"] = len(flows.columns)
-        marks = {name: F.lit(value) for name, value in table.items()}
-        return cleaning.safe_cast(flows, features=()).withColumns(marks)
-
-    rows = reduce(DataFrame.union, in_parallel(store.spark, labels, tables))
+    tables, parts = [], []
+    for key, stage in product(keys, stages):
+        flows = store.read(key, stage)
+        tables.append({"dataset": key, "stage": stage, "columns": len(flows.columns)})
+        marks = {name: F.lit(value) for name, value in tables[-1].items()}
+        parts.append(cleaning.safe_cast(flows, features=()).withColumns(marks))
+    rows = reduce(DataFrame.union, parts)
     counts = audits.label_counts(rows, ["dataset", "stage", "columns"])
     conditions = {"stored_rows": "true", "attack_rows": _CLASS_ROWS["attack_rows"]}
     return _tally(counts, tables, "dataset string, stage string, columns int", conditions)

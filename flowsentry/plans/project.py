@@ -68,7 +68,8 @@ def run_project(
 def stored_splits(store: Store, key: str) -> Splits:
     """One dataset's finished train, validation and test tables."""
     tables = (store.read_identified(key, name) for name in SPLITS)
-    return Splits(*tables, FILE_POSITION, {name: store.folder(key, name) for name in SPLITS})
+    paths = {name: store.folder(key, name) for name in SPLITS}
+    return Splits(*tables, FILE_POSITION, paths, store.edition(key, "train"))
 
 
 def _train(

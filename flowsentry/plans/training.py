@@ -17,7 +17,7 @@ from flowsentry.operators import metrics, roc, scoring
 from flowsentry.schema import LABEL, SPLITS, require_columns
 from flowsentry.session import in_parallel
 from flowsentry.sources.csv_export import read_exported_csv, write_csv
-from flowsentry.sources.small import computed_once, small_frame
+from flowsentry.sources.small import small_frame
 
 _SUMMARY_COLUMNS = """
     dataset string, dataset_name string, train_file string, val_file string, test_file string,
@@ -31,13 +31,17 @@ _SUMMARY_COLUMNS = """
 
 @dataclass(frozen=True)
 class Splits:
-    """Clean flows for the three purposes. ``paths`` says, for reports, where each came from."""
+    """Clean flows for the three purposes.
+
+    ``paths`` says, for reports, where each came from. ``edition`` changes when they are rewritten.
+    """
 
     train: DataFrame
     val: DataFrame
     test: DataFrame
     key: RowKey = FLOW_ID
     paths: Mapping[str, str] = field(default_factory=dict)
+    edition: str = ""
 
     @classmethod
     def by_column(cls, flows: DataFrame, key: RowKey = FLOW_ID) -> Splits:
@@ -63,7 +67,8 @@ class Splits:
         **options,
     ) -> TrainingRun:
         """Train a model, which never sees the test rows, and write its history beside it."""
-        run = train(self.train, self.val, folder, model_key, settings, key=self.key, **options)
+        options |= {"key": self.key, "edition": self.edition}
+        run = train(self.train, self.val, folder, model_key, settings, **options)
         history = run.history_table(self.train.sparkSession)
         write_csv(history.coalesce(1), f"{folder}/training_history")
         return run
@@ -85,8 +90,7 @@ def train_and_evaluate(
     spark = splits.train.sparkSession
     require_columns(splits.test, [*settings.features, LABEL], "evaluation")
     run = splits.fit(folder, dataset, settings, resume=resume)
-    scored = scoring.score(splits.test, [run.bundle], [LABEL])
-    counts = computed_once(roc.confusion_counts_and_auc(scored))
+    counts = _test_counts(run, splits.test)
     measured = counts.selectExpr(
         f"{ratios.ALL_ROWS} AS test_rows",
         f"{ratios.accuracy()} AS accuracy",
@@ -114,6 +118,15 @@ def read_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return read_exported_csv(spark, f"{folder}/run_summary", _SUMMARY_COLUMNS)
 
 
+def _test_counts(run: TrainingRun, test_flows: DataFrame) -> DataFrame:
+    """One computed row of confusion counts and ``roc_auc``, also if there are no test rows."""
+    scored = scoring.score(test_flows, [run.bundle], [LABEL])
+    found = roc.confusion_counts_and_auc(scored, ["model_key"]).first()
+    counts = found.asDict() if found else dict.fromkeys(ratios.OUTCOMES, 0)
+    columns = "tn bigint, fp bigint, fn bigint, tp bigint, roc_auc double"
+    return small_frame(test_flows.sparkSession, [counts], columns)
+
+
 def _describe(run: TrainingRun) -> dict:
     settings = run.settings
     return {

@@ -25,7 +25,9 @@ _USUAL_DELIMITERS = ",;\t|"
 
 # What Spark would misread: its casts skip control characters, take Java literals such as "1d" or
 # "0x1p3" for numbers and a signed "nan" for none, and its CSV parser ends a line at U+FFFF.
-_MISREAD_BY_CAST = r"[\x00-\x08\x0e-\x1f\x7fdDfFxXnN](?<=[\x00-\x1f\x7f]|[\d.][dDfFxX]|[+-][nN])"
+# The control characters are spelled out, since Java matches such a list faster than ranges.
+_CONTROLS = "".join(rf"\x{code:02x}" for code in (*range(9), *range(14, 32), 127))
+_MISREAD_BY_CAST = rf"[{_CONTROLS}dDfFxXnN](?<=\p{{Cntrl}}|[\d.][dDfFxX]|[+-][nN])"
 _MISREAD_BY_PARSER = "\uffff"
 
 

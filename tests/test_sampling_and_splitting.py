@@ -106,6 +106,13 @@ def test_samples_are_the_rows_with_the_smallest_draws(members):
     assert rows_of(drawn.select("sample_size", "flow_id")) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("spare", [4, -9])
+def test_a_sample_of_a_whole_table_is_exact_even_after_a_short_draw(members, monkeypatch, spare):
+    monkeypatch.setattr(sampling, "_SPARE_DEVIATIONS", spare)
+    expected = ranked_by_sorting(members, CLASS).flow_id.head(100)
+    assert sorted(pandas_frame(sampling.sample(members, 100)).flow_id) == sorted(expected)
+
+
 def test_sampling_shuffles_little_more_than_the_sample(members):
     assert 500 <= sampling.contenders(members, 500, (), FLOW_ID, 42).count() < 600
 

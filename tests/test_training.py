@@ -74,6 +74,12 @@ def test_a_crashed_run_resumes_to_the_same_model(spark, splits, unbroken, tmp_pa
     assert splits.fit(str(tmp_path), "lab", QUICK, resume=True).history == run.history
 
 
+def test_a_run_on_tables_that_were_rewritten_since_is_not_resumed(splits, tmp_path):
+    splits.fit(str(tmp_path), "lab", QUICK, pause_after=1)
+    run = replace(splits, edition="newer").fit(str(tmp_path), "lab", QUICK, resume=True)
+    assert [epoch["attempt"] for epoch in run.history] == [1, 1, 1]
+
+
 def test_patience_is_counted_across_a_restart(spark, splits, tmp_path):
     hopeless = replace(splits, val=splits.val.withColumn("label", F.lit(0)))
     settings = replace(QUICK, max_epochs=60, patience=3)
