@@ -12,7 +12,9 @@ from flowsentry.sources import files
 DEFAULT_COMPRESSION = "snappy"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
     """Read a table. A known ``schema`` saves the job that would look it up."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(files.verbatim(path))

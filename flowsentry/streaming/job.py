@@ -8,15 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flowsentry.session import overridden
 from flowsentry.sources.parquet import DEFAULT_COMPRESSION, read_parquet
 from flowsentry.sources.snapshots import SnapshotTable
 
 
 @dataclass(frozen=True)
 class StreamingJob:
+    """Running totals are few, whatever the traffic, so a few ``state_partitions`` hold them."""
+
     spark: SparkSession
     folder: str
     interval: str | None = None
+    state_partitions: int = 4
 
     def _append(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append to a Parquet table; the file sink's own log makes that exactly once."""
@@ -25,13 +29,20 @@ class StreamingJob:
             name, writer.options(path=f"{self.folder}/{name}", compression=DEFAULT_COMPRESSION)
         )
 
-    def _appended(self, name: str) -> DataFrame:
-        return read_parquet(self.spark, f"{self.folder}/{name}")
+    def _appended(self, name: str, schema: str | None = None) -> DataFrame:
+        """With its ``schema``, a table can be read before anything has arrived."""
+        return read_parquet(self.spark, f"{self.folder}/{name}", schema)
 
     def _upsert(self, name: str, aggregates: DataFrame, keys: Sequence[str]) -> StreamingQuery:
         """Mirror a running aggregation in a table. It emits totals, so a replay does no harm."""
         table = self._snapshots(name)
-        return self._for_each_delivery(name, aggregates, lambda rows, _: table.upsert(rows, keys))
+
+        def store(changed: DataFrame, _delivery: int) -> None:
+            table.upsert(changed, keys)
+
+        # A query fixes its number of state stores as it starts, from the shuffle partitions.
+        with overridden(self.spark, "spark.sql.shuffle.partitions", self.state_partitions):
+            return self._for_each_delivery(name, aggregates, store)
 
     def _snapshots(self, name: str) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.folder}/{name}")

@@ -12,11 +12,13 @@ from flowsentry.functions.draws import DEFAULT_SEED, FLOW_ID, RowKey
 from flowsentry.functions.sql import array, literal
 from flowsentry.operators import audits, cleaning, sampling
 from flowsentry.operators.features import assemble, class_sizes
-from flowsentry.schema import FEATURES
+from flowsentry.schema import FEATURES, RAW_TYPES
 from flowsentry.sources import exports
 from flowsentry.sources.registry import Dataset
 from flowsentry.streaming.job import StreamingJob
 
+_ORIGIN = "dataset string, file_name string"
+
 
 class CsvIngestion(StreamingJob):
     """Converts each arriving export once, into one table with the declared raw schema."""
@@ -28,10 +30,11 @@ class CsvIngestion(StreamingJob):
         return [self._append("flows", flows), self._append("rejected", rejected)]
 
     def flows(self) -> DataFrame:
-        return self._appended("flows")
+        raw_columns = ", ".join(f"{name} {column_type}" for name, column_type in RAW_TYPES.items())
+        return self._appended("flows", f"{_ORIGIN}, {raw_columns}")
 
     def rejected_lines(self) -> DataFrame:
-        return self._appended("rejected")
+        return self._appended("rejected", f"{_ORIGIN}, line string, reason string, field_count int")
 
     def converted_files(self) -> DataFrame:
         """The rows and bytes stored from each export, to check against its sender's figures."""

@@ -82,13 +82,17 @@ def test_running_metrics(spark, awkward_tables, tmp_path):
     counts = metrics.confusion_counts(scores, ["source_key", "target_key"])
     expected = metrics.with_attack_metrics(counts)
     assert_same_rows(job.metrics().select(expected.columns), expected)
+    assert len(list(tmp_path.glob("progress/metrics/state/0/[0-9]*"))) == job.state_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_each_arriving_export_is_converted_once(spark, tmp_path):
     header, line = ";".join(RAW_TYPES).upper(), ";".join("7" for _ in RAW_TYPES)
     datasets = [Dataset(key, key, key, CsvFormat(header, ";")) for key in ("lab", "silent")]
     job, exports = CsvIngestion(spark, str(tmp_path / "job")), tmp_path / "csv" / "lab"
-    exports.mkdir(parents=True)
+    await_all(job.start(str(exports.parent), datasets))
+    assert job.flows().isEmpty()
+    assert job.rejected_lines().isEmpty()
 
     # The broken line is made up for the test.
     (exports / "monday.csv").write_text("\n".join([header, line, line, "cut;short"]))
