@@ -191,19 +191,23 @@ def _train_epochs(
     """The epochs that follow ``run``. Each uses every row once, with the periods in a new order."""
     learner = run.learner
     for epoch in count(run.epochs_trained + 1):
-        loss = right = 0.0
+        tally = np.zeros(3)
         for period in np.random.default_rng([run.settings.seed, epoch]).permutation(len(periods)):
-            learner, period_loss, period_right = _train_period(
-                learner, periods[period], run, when=(epoch, int(period))
-            )
-            loss, right = loss + period_loss, right + period_right
-        yield learner, {"loss": loss / run.rows.train, "accuracy": right / run.rows.train}
+            learner, seen = _train_period(learner, periods[period], run, when=(epoch, int(period)))
+            tally += seen
+        rows, loss, right = tally.tolist()
+        if rows != run.rows.train:
+            raise RuntimeError(f"the training rows changed from {run.rows.train} to {rows:.0f}")
+        yield learner, {"loss": loss / rows, "accuracy": right / rows}
 
 
 def _train_period(
     learner: Learner, blocks: Blocks, run: TrainingRun, when: tuple[int, int]
-) -> tuple[Learner, float, float]:
-    """Let every shard descend from ``learner``, and average their states by rows."""
+) -> tuple[Learner, np.ndarray]:
+    """Let every shard descend from ``learner``, and average their states by rows.
+
+    Also returns the number of rows, their summed loss, and how many were classed rightly.
+    """
     settings, weights = run.settings, run.class_weights
     workers = settings.workers_per_shard_for(run.rows.train)
 
@@ -213,7 +217,9 @@ def _train_period(
         return np.concatenate([[len(labels), loss, right], trained.to_vector() * len(labels)])
 
     total = blocks.total(work, 3 + len(learner.to_vector()))
-    rows, loss, right = total[:3].tolist()
     if not np.isfinite(total).all():
         raise FloatingPointError("training diverged; lower the learning rate")
-    return Learner.from_vector(learner.network, total[3:] / rows) if rows else learner, loss, right
+    tally, states = total[:3], total[3:]
+    if rows := tally[0]:
+        return Learner.from_vector(learner.network, states / rows), tally
+    return learner, tally

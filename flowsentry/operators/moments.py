@@ -14,6 +14,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowsentry.functions.batches import (
     MAX_SCAN_TASKS,
@@ -90,10 +91,13 @@ def feature_moments(flows: DataFrame, features: Sequence[str] = FEATURES) -> Dat
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     def merge(parts: pa.Table) -> pa.Table:
-        rows = (batch.to_pylist()[0] for batch in parts.to_batches(max_chunksize=1))
+        # Summaries leave the shuffle in any order, which would change the last bits.
+        in_order = parts.sort_by("task").to_batches(max_chunksize=1)
+        rows = (batch.to_pylist()[0] for batch in in_order)
         whole = reduce(Moments.merged, map(Moments.from_row, rows))
         return pa.Table.from_pylist([whole.to_row(parts["dataset"][0].as_py())], schema)
 
     vectors = flows.selectExpr("dataset", f"{feature_vector(features)} AS features")
     parts = vectors.coalesce(MAX_SCAN_TASKS).mapInArrow(summarise, _COLUMNS)
-    return parts.groupBy("dataset").applyInArrow(merge, _COLUMNS)
+    numbered = parts.withColumn("task", F.spark_partition_id())
+    return numbered.groupBy("dataset").applyInArrow(merge, _COLUMNS)

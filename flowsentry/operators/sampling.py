@@ -1,7 +1,8 @@
 """Uniform samples of an exact size: the rows with the smallest draws.
 
 The choice depends only on the seed and the rows' keys. The sample of a union is therefore the
-sample of its parts' samples, and a smaller sample is the start of a larger one.
+sample of its parts' samples, and a smaller sample is the start of a larger one. One task sorts each
+sample, so for a large share of a table use a split instead.
 """
 
 from __future__ import annotations

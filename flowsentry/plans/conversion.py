@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 
 from flowsentry.operators.audits import column_profile
 from flowsentry.session import in_parallel
+from flowsentry.sources import files
 from flowsentry.sources.csv_conversion import Conversion, convert_csv
 from flowsentry.sources.parquet import DEFAULT_COMPRESSION
 from flowsentry.sources.registry import Dataset
 from flowsentry.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def convert_dataset(
     store: Store, dataset: Dataset, compression: str = DEFAULT_COMPRESSION
@@ -22,6 +26,8 @@ def convert_dataset(
     """Replace one dataset's raw table and its rejected lines."""
     table, quarantine = store.folder(dataset.key, "raw"), store.folder(dataset.key, "rejected")
     exports = store.exports(dataset)
+    if not files.exists(store.spark, exports):
+        log.warning("dataset %r gets an empty table: there is nothing at %s", dataset.key, exports)
     return convert_csv(store.spark, exports, table, quarantine, dataset.csv_format, compression)
 
 

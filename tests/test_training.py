@@ -12,9 +12,9 @@ from flowsentry.learning import blocks
 from flowsentry.learning.bundle import Bundle
 from flowsentry.learning.state import TrainingRun
 from flowsentry.learning.training import MissingClassError, train
-from flowsentry.operators import metrics, scoring
+from flowsentry.operators import cleaning, metrics, scoring, splitting
 from flowsentry.plans.evaluation import evaluate
-from flowsentry.plans.training import read_run_summary, train_and_evaluate
+from flowsentry.plans.training import Splits, read_run_summary, train_and_evaluate
 from tests import made_up_flows
 from tests.made_up_flows import QUICK, untrained_bundle
 from tests.support import assert_same_rows, csv_records
@@ -74,6 +74,21 @@ def test_a_crashed_run_resumes_to_the_same_model(spark, splits, unbroken, tmp_pa
     assert splits.fit(str(tmp_path), "lab", QUICK, resume=True).history == run.history
 
 
+def test_losing_the_cached_blocks_changes_nothing(spark, splits, unbroken, tmp_path):
+    run = splits.fit(str(tmp_path), "lab", QUICK, on_epoch=lambda _: spark.catalog.clearCache())
+    assert run.history == unbroken.history
+
+
+def test_a_model_can_be_trained_on_rows_that_were_never_stored(spark, tmp_path):
+    raw = made_up_flows.flows(spark, 2000).withColumn("label", F.expr("string(label)"))
+    flows = cleaning.clean(raw, QUICK.features, keep=["flow_id", "dataset"], fit_float32=True)
+    splits = Splits.by_column(splitting.stratified_split(flows))
+    run = splits.of("lab").fit(str(tmp_path), "lab", QUICK)
+    [result] = evaluate([run.bundle], splits.test).collect()
+    assert run.rows.train + run.rows.val + result.test_rows == 2000
+    assert result.roc_auc > 0.95
+
+
 def test_a_run_on_tables_that_were_rewritten_since_is_not_resumed(splits, tmp_path):
     splits.fit(str(tmp_path), "lab", QUICK, pause_after=1)
     run = replace(splits, edition="newer").fit(str(tmp_path), "lab", QUICK, resume=True)
