@@ -15,7 +15,9 @@ from flowsentry.streaming.job import await_all
 from flowsentry.streaming.preparation import Cleaning, CsvIngestion, Sampling, ScalerFitting
 from flowsentry.streaming.retraining import Retraining
 from tests import made_up_flows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
+
+SCORE_COLUMNS = "label int, p_normal double, p_attack double"
 
 
 def forget_last_commit(job):
@@ -108,6 +110,21 @@ def test_each_arriving_export_is_converted_once(spark, tmp_path):
     assert rows_of(job.rejected_lines()) == rejected
 
 
+def test_a_job_with_an_interval_keeps_its_table_current(spark, tmp_path):
+    job, inbox = RunningMetrics(spark, str(tmp_path / "job"), "200 milliseconds"), tmp_path / "in"
+    hit = frame(spark, [("lab", 1, 0.1, 0.9)], f"site string, {SCORE_COLUMNS}")
+    inbox.mkdir()
+    [query] = job.start(spark.readStream.schema(hit.schema).parquet(str(inbox)), by=["site"])
+    try:
+        for hits in (1, 2):
+            hit.write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+            assert rows_of(job.metrics().select("site", "tp")) == [("lab", hits)]
+        assert query.isActive
+    finally:
+        query.stop()
+
+
 def test_the_command_line_runs_a_job(spark, small_tables, tmp_path):
     flows = table(spark, small_tables, "raw_flows")
     [model] = bundles(spark, small_tables, ["plant"])
