@@ -38,14 +38,16 @@ def row_groups(keys: pa.Array) -> Iterator[tuple[object, np.ndarray]]:
     return zip(encoded.dictionary.to_pylist(), positions)
 
 
-def in_slices(compute: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray) -> np.ndarray:
+def in_slices(
+    compute: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray, height: int = SLICE_ROWS
+) -> np.ndarray:
     """Apply a row-wise function to slices of one fixed height, padding the last with zeros.
 
     Slices stay in the processor's cache. And since BLAS adds up in an order that depends on the
     shape, a fixed shape gives a row the same result, to the last bit, in whichever batch it comes.
     """
-    slices = len(matrix) // SLICE_ROWS + 1
-    padded = np.zeros((slices * SLICE_ROWS, matrix.shape[1]), matrix.dtype)
+    slices = len(matrix) // height + 1
+    padded = np.zeros((slices * height, matrix.shape[1]), matrix.dtype)
     padded[: len(matrix)] = matrix
     return np.concatenate([compute(part) for part in np.split(padded, slices)])[: len(matrix)]
 
