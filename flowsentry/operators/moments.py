@@ -16,18 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.functions.batches import (
-    MAX_SCAN_TASKS,
-    arrow_schema,
-    as_matrix,
-    require_finite,
-    row_groups,
-)
+from flowsentry.functions.batches import arrow_schema, as_matrix, require_finite, row_groups
 from flowsentry.operators.features import feature_vector
 from flowsentry.schema import FEATURES, require_columns
 
 _COLUMNS = "dataset string, rows bigint, mean array<double>, scatter array<array<double>>"
 
+# Summaries are merged in two levels, so that a million scan tasks give each merge a thousand.
+_TEAMS = 1_024
+
 
 @dataclass(frozen=True, eq=False)
 class Moments:
@@ -92,12 +89,13 @@ def feature_moments(flows: DataFrame, features: Sequence[str] = FEATURES) -> Dat
 
     def merge(parts: pa.Table) -> pa.Table:
         # Summaries leave the shuffle in any order, which would change the last bits.
-        in_order = parts.sort_by("task").to_batches(max_chunksize=1)
-        rows = (batch.to_pylist()[0] for batch in in_order)
+        in_order = parts.sort_by("task")
+        rows = (batch.to_pylist()[0] for batch in in_order.to_batches(max_chunksize=1))
         whole = reduce(Moments.merged, map(Moments.from_row, rows))
-        return pa.Table.from_pylist([whole.to_row(parts["dataset"][0].as_py())], schema)
+        merged = pa.Table.from_pylist([whole.to_row(parts["dataset"][0].as_py())], schema)
+        return merged.append_column("task", in_order["task"][:1])
 
     vectors = flows.selectExpr("dataset", f"{feature_vector(features)} AS features")
-    parts = vectors.coalesce(MAX_SCAN_TASKS).mapInArrow(summarise, _COLUMNS)
-    numbered = parts.withColumn("task", F.spark_partition_id())
-    return numbered.groupBy("dataset").applyInArrow(merge, _COLUMNS)
+    parts = vectors.mapInArrow(summarise, _COLUMNS).withColumn("task", F.spark_partition_id())
+    teams = parts.groupBy("dataset", F.col("task") % _TEAMS).applyInArrow(merge, parts.schema)
+    return teams.groupBy("dataset").applyInArrow(merge, parts.schema).drop("task")

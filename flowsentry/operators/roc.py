@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions import ratios
-from flowsentry.functions.batches import MAX_SCAN_TASKS
 from flowsentry.functions.sql import array
 from flowsentry.operators.metrics import confusion_counts
 from flowsentry.operators.ranking import BUCKET, quantile_buckets, running_totals
@@ -22,6 +21,9 @@ DEFAULT_BUDGETS = (0.001, 0.01, 0.05)
 
 _CLASS_ROWS = ("normal_rows", "attack_rows")
 
+# Sketches are merged per team of scan tasks, and the teams' quantiles are pooled by their rows.
+_SKETCHES_PER_TEAM = 1_024
+
 # Sixteen ranges per power of two: none can hold a million different 32-bit floats.
 _FLOAT32_BUCKET = "floor(16 * log2(p_attack + 1e-46))"
 
@@ -92,8 +94,8 @@ def roc_auc_approx(
     shares = ",".join(f"{(step + 0.5) / points!r}" for step in range(points))
     sketches = (
         scores.where(ratios.IS_COUNTABLE)
-        .coalesce(MAX_SCAN_TASKS)
-        .groupBy(*by, "label")
+        .withColumn("team", F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_TEAM}"))
+        .groupBy(*by, "label", "team")
         .agg(
             F.count("*").alias("rows"),
             F.percentile_approx(
