@@ -92,11 +92,22 @@ def clean(
 
     ``fit_float32`` also drops flows with a value too large for a model's 32-bit input.
     """
+    kept = flows.where(is_clean(flows, features, fit_float32))
+    return kept.selectExpr(*map(quoted, keep), *_clean_values(flows, features))
+
+
+def with_verdict(
+    flows: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Every flow with ``is_clean``. Where that holds, the other columns are those of ``clean``."""
+    verdict = f"{is_clean(flows, features)} IS TRUE AS is_clean"
+    return flows.selectExpr(*map(quoted, keep), *_clean_values(flows, features), verdict)
+
+
+def _clean_values(flows: DataFrame, features: Sequence[str]) -> list[str]:
     columns, label = model_columns(flows, features)
     doubles = [f"{numbers.vetted_double(each)} AS {quoted(name)}" for name, each in columns.items()]
-    return flows.where(is_clean(flows, features, fit_float32)).selectExpr(
-        *map(quoted, keep), *doubles, f"{numbers.as_label(label)} AS {LABEL}"
-    )
+    return [*doubles, f"{numbers.as_label(label)} AS {LABEL}"]
 
 
 def rejected_flows(

@@ -122,7 +122,7 @@ class CsvFormat:
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """The ``file_name`` and ``line`` of every line at ``path``; none if nothing is there yet.
 
-    An export in a folder may be one file or a folder of parts; ``file_name`` is its name there.
+    Exports may lie at any depth, and ``file_name`` is their path relative to the folder.
     """
     if streaming:
         files.make_folder(spark, path)
@@ -131,7 +131,7 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     reader = spark.readStream if streaming else spark.read
     text = reader.text(files.verbatim(path), recursiveFileLookup=True)
     folder = literal(files.uri_path(spark, path) + "/")
-    export = f"substring_index(substring_index(_metadata.file_path, {folder}, -1), '/', 1)"
+    export = f"substr(_metadata.file_path, instr(_metadata.file_path, {folder}) + length({folder}))"
     name = f"if(contains(_metadata.file_path, {folder}), {export}, _metadata.file_name)"
     return text.selectExpr(f"url_decode(replace({name}, '+', '%2B')) AS file_name", "value AS line")
 

@@ -27,14 +27,17 @@ def read_export_lines(
     return reduce(DataFrame.union, parts)
 
 
-def read_exports(
-    spark: SparkSession, csv_root: str, datasets: Sequence[Dataset], streaming: bool = False
-) -> DataFrame:
+def read_exports(spark: SparkSession, csv_root: str, datasets: Sequence[Dataset]) -> DataFrame:
     """One row per accepted line: ``dataset``, ``file_name`` and the declared raw columns."""
+    return parse_export_lines(read_export_lines(spark, csv_root, datasets), datasets)
+
+
+def parse_export_lines(lines: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """Turn the lines that the format of their ``dataset`` accepts into rows."""
     parts = []
     for csv_format, alike in _by_format(datasets).items():
-        lines = read_export_lines(spark, csv_root, alike, streaming)
-        parts.append(parse_lines(lines, csv_format, RAW_TYPES, keep=["dataset", "file_name"]))
+        own = lines.where(F.col("dataset").isin([dataset.key for dataset in alike]))
+        parts.append(parse_lines(own, csv_format, RAW_TYPES, keep=["dataset", "file_name"]))
     return reduce(DataFrame.union, parts)
 
 

@@ -1,17 +1,20 @@
-"""What the streaming jobs share: their folder, their trigger and their three kinds of sink."""
+"""What the streaming jobs share: their folder, their trigger and their kinds of sink."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowsentry.session import overridden
-from flowsentry.sources.parquet import DEFAULT_COMPRESSION, read_parquet
+from flowsentry.sources import files
+from flowsentry.sources.parquet import DEFAULT_COMPRESSION, read_parquet, write_parquet
 from flowsentry.sources.snapshots import SnapshotTable
 
+_DELIVERED = "delivered.json"
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -33,6 +36,34 @@ class StreamingJob:
         """With its ``schema``, a table can be read before anything has arrived."""
         return read_parquet(self.spark, f"{self.folder}/{name}", schema)
 
+    def _fan_out(
+        self, rows: DataFrame, tables: Mapping[str, Callable[[DataFrame], DataFrame]]
+    ) -> StreamingQuery:
+        """Derive several tables from one reading of each delivery.
+
+        Each delivery has its own partition, which a replay replaces. Readers see it only once all
+        tables have it, so they never stand at different points of the stream.
+        """
+        for name in tables:
+            files.make_folder(self.spark, f"{self.folder}/{name}")
+
+        def store(delivery: DataFrame, number: int) -> None:
+            delivery.persist()
+            try:
+                for name, derive in tables.items():
+                    write_parquet(derive(delivery), f"{self.folder}/{name}/delivery={number}")
+            finally:
+                delivery.unpersist()
+            files.write_json(self.spark, f"{self.folder}/{_DELIVERED}", {"last": number})
+
+        return self._for_each_delivery("deliveries", rows, store)
+
+    def _fanned_out(self, name: str, schema: str | None = None) -> DataFrame:
+        """With its ``schema``, a table can be read before anything has arrived."""
+        delivered = files.read_json(self.spark, f"{self.folder}/{_DELIVERED}") or {"last": -1}
+        rows = self._appended(name, schema and f"{schema}, delivery bigint")
+        return rows.where(f"delivery <= {delivered['last']}").drop("delivery")
+
     def _upsert(self, name: str, aggregates: DataFrame, keys: Sequence[str]) -> StreamingQuery:
         """Mirror a running aggregation in a table. It emits totals, so a replay does no harm."""
         table = self._snapshots(name)

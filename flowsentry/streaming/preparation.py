@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +25,20 @@ class CsvIngestion(StreamingJob):
     """Converts each arriving export once, into one table with the declared raw schema."""
 
     def start(self, csv_root: str, datasets: Sequence[Dataset]) -> list[StreamingQuery]:
-        flows = exports.read_exports(self.spark, csv_root, datasets, streaming=True)
         lines = exports.read_export_lines(self.spark, csv_root, datasets, streaming=True)
-        rejected = exports.rejected_export_lines(lines, datasets)
-        return [self._append("flows", flows), self._append("rejected", rejected)]
+        tables = {
+            "flows": partial(exports.parse_export_lines, datasets=datasets),
+            "rejected": partial(exports.rejected_export_lines, datasets=datasets),
+        }
+        return [self._fan_out(lines, tables)]
 
     def flows(self) -> DataFrame:
         raw_columns = ", ".join(f"{name} {column_type}" for name, column_type in RAW_TYPES.items())
-        return self._appended("flows", f"{_ORIGIN}, {raw_columns}")
+        return self._fanned_out("flows", f"{_ORIGIN}, {raw_columns}")
 
     def rejected_lines(self) -> DataFrame:
-        return self._appended("rejected", f"{_ORIGIN}, line string, reason string, field_count int")
+        columns = f"{_ORIGIN}, line string, reason string, field_count int"
+        return self._fanned_out("rejected", columns)
 
     def converted_files(self) -> DataFrame:
         """The rows and bytes stored from each export, to check against its sender's figures."""
@@ -54,16 +58,21 @@ class Cleaning(StreamingJob):
     def start(
         self, raw_flows: DataFrame, features: Sequence[str] = FEATURES
     ) -> list[StreamingQuery]:
-        clean_flows = cleaning.clean(raw_flows, features, keep=["flow_id", "dataset"])
-        audit = audits.cleaning_impact(raw_flows, ["dataset"], features)
-        return [self._append("flows", clean_flows), self._upsert("audit", audit, ["dataset"])]
+        judged = cleaning.with_verdict(raw_flows, features, keep=["flow_id", "dataset"])
+        counts = F.count("*").alias("rows_before"), F.count_if("is_clean").alias("rows_after")
+        tables = {
+            "flows": lambda delivery: delivery.where("is_clean").drop("is_clean"),
+            "audit": lambda delivery: delivery.groupBy("dataset").agg(*counts),
+        }
+        return [self._fan_out(judged, tables)]
 
     def flows(self) -> DataFrame:
-        return self._appended("flows")
+        return self._fanned_out("flows")
 
     def audit(self) -> DataFrame:
         """Rows seen, kept and removed per dataset, without reading any flows."""
-        return self._snapshots("audit").read()
+        totals = (F.sum(name).alias(name) for name in ("rows_before", "rows_after"))
+        return audits.with_removed_rows(self._fanned_out("audit").groupBy("dataset").agg(*totals))
 
     def verified_audit(self) -> DataFrame:
         """The audit with the kept rows counted from the clean table itself, and per class."""

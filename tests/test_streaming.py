@@ -53,6 +53,14 @@ def test_cleaning(spark, awkward_tables, tmp_path):
     assert_same_rows(job.verified_audit().select(impact.columns), impact)
 
 
+def test_a_delivery_is_hidden_until_all_its_tables_are_written(spark, small_tables, tmp_path):
+    job = Cleaning(spark, str(tmp_path))
+    deliver(job, small_tables, "raw_flows")
+    stored = job.flows().count()
+    job.flows().write.parquet(str(tmp_path / "flows" / "delivery=2"))
+    assert job.flows().count() == stored == sum(row.rows_after for row in job.audit().collect())
+
+
 def test_sampling(spark, awkward_tables, tmp_path):
     job = Sampling(spark, str(tmp_path))
     flows = deliver(job, awkward_tables, "raw_flows", [5, 150])
@@ -97,16 +105,20 @@ def test_each_arriving_export_is_converted_once(spark, tmp_path):
     assert job.rejected_lines().isEmpty()
 
     # The broken line is made up for the test.
-    (exports / "monday.csv").write_text("\n".join([header, line, line, "cut;short"]))
+    for day in ("monday", "tuesday"):
+        (exports / day).mkdir()
+    (exports / "monday/x.csv").write_text("\n".join([header, line, line, "cut;short"]))
     await_all(job.start(str(exports.parent), datasets))
     forget_last_commit(job)
-    (exports / "tuesday.csv").write_text("\n".join([header, "", line]))
-    await_all(job.start(str(exports.parent), datasets))
+    (exports / "tuesday/x.csv").write_text("\n".join([header, "", line]))
+    [query] = job.start(str(exports.parent), datasets)
+    await_all([query])
+    assert query.lastProgress.numInputRows == 3
 
-    converted = [("lab", "monday.csv", 2, 14), ("lab", "tuesday.csv", 1, 7)]
+    converted = [("lab", "monday/x.csv", 2, 14), ("lab", "tuesday/x.csv", 1, 7)]
     assert rows_of(job.converted_files()) == converted
     assert job.flows().columns == ["dataset", "file_name", *RAW_TYPES]
-    rejected = [("lab", "monday.csv", "cut;short", "too_few_fields", 2)]
+    rejected = [("lab", "monday/x.csv", "cut;short", "too_few_fields", 2)]
     assert rows_of(job.rejected_lines()) == rejected
 
 
