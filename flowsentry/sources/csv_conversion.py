@@ -1,32 +1,40 @@
 """Converting CSV exports to Parquet, with column types that hold every value.
 
-The files are read twice. The first pass finds the types and sets rejected lines aside; the second
-writes the table. Neither shuffles.
+The files are read twice. The first pass counts the *shapes* of the lines, in which numbers and text
+are blanked out, and sets rejected lines aside. Shapes are few, so only they are taken apart field
+by field to find the types. The second pass writes the table without a shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN
-from flowsentry.functions.sql import array
+from flowsentry.session import JobPool
 from flowsentry.sources.csv_lines import CsvFormat, parse_lines, read_lines, rejected_lines
-from flowsentry.sources.parquet import DEFAULT_COMPRESSION, read_parquet, write_parquet
+from flowsentry.sources.parquet import (
+    DEFAULT_COMPRESSION,
+    read_parquet,
+    scratch_tables,
+    write_parquet,
+)
+from flowsentry.sources.small import computed_once
 
 # Kinds of value, each of which includes the ones before it, and the types that store them.
 _EMPTY, _INTEGER, _NUMBER, _TEXT = range(4)
 _COLUMN_TYPES = {_EMPTY: "string", _INTEGER: "bigint", _NUMBER: "double", _TEXT: "string"}
 
-_LINES_FOR_FIRST_GUESS = 500
-
 
 @dataclass(frozen=True)
 class Conversion:
+    """``by_file`` has the ``stored_rows`` and ``rejected_lines`` of each ``file_name`` with any."""
+
     table: DataFrame
     rejected_lines: int
+    by_file: DataFrame
 
 
 def convert_csv(
@@ -44,57 +52,58 @@ def convert_csv(
     """
     csv_format = csv_format or CsvFormat.of_files(spark, csv_path)
     lines = read_lines(spark, csv_path)
-    types, rejected = _inspect(lines, csv_format, quarantine_path)
-    rows = parse_lines(lines, csv_format, types)
-    write_parquet(rows, table_path, compression=compression)
-    return Conversion(read_parquet(spark, table_path, rows.schema), rejected)
+    with scratch_tables(spark, "conversion") as store, JobPool(spark) as pool:
+        census = store(_census(lines, csv_format))
+        setting_aside = pool.submit(_set_aside, census, csv_format, quarantine_path)
+        rows = parse_lines(lines, csv_format, _column_types(census, csv_format))
+        write_parquet(rows, table_path, compression=compression)
+        return Conversion(read_parquet(spark, table_path, rows.schema), *setting_aside.result())
+
+
+def _census(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """Count each task's data lines by file: the ``accepted`` by shape, the others as they are."""
+    judged = lines.where(csv_format.is_data).selectExpr(
+        "*", f"{csv_format.is_accepted} AS accepted", "spark_partition_id() AS task"
+    )
+    line = F.when(F.col("accepted"), _shape(csv_format)).otherwise(F.col("line"))
+    return judged.groupBy("task", "file_name", "accepted", line.alias("line")).count()
 
 
-def _inspect(
-    lines: DataFrame, csv_format: CsvFormat, quarantine_path: str
-) -> tuple[dict[str, str], int]:
-    """Check every line: return the column types, and the number of lines put in quarantine.
+def _shape(csv_format: CsvFormat) -> Column:
+    """A shorter ``line`` whose fields are of the same kinds.
 
-    The first lines give a guess, which only saves work. A line that fits the guess can neither be
-    rejected nor widen a type, and one match shows that; only other lines are taken apart.
+    Digits become one zero unless they might overflow 64 bits, and a field is cut short after a
+    character that no number has.
     """
-    places = range(len(csv_format.columns))
-    first = _with_kinds(lines, csv_format).select("kinds").take(_LINES_FOR_FIRST_GUESS)
-    seen = [row.kinds for row in first if row.kinds]
-    guess = [max((kinds[place] for kinds in seen), default=_EMPTY) for place in places]
-
-    findings = Observation()
-    unusual = _with_kinds(lines.where(f"NOT {_fits(csv_format, guess)}"), csv_format).observe(
-        findings,
-        F.expr(f"{array(f'greatest(max(kinds[{at}]), {guess[at]})' for at in places)} AS kinds"),
-        F.expr(f"count_if({csv_format.is_rejected}) AS rejected"),
-    )
-    write_parquet(rejected_lines(unusual.drop("kinds"), csv_format), quarantine_path)
-    types = [_COLUMN_TYPES[kind] for kind in findings.get["kinds"]]
-    return dict(zip(csv_format.columns, types)), findings.get["rejected"]
+    if csv_format.delimiter.isdigit():
+        return F.col("line")
+    ends = f'"{csv_format.delimiter_pattern}'
+    digits = r"(?<![0-9])[0-9]{1,18}+(?![0-9])"
+    text = rf"([^{ends}0-9.+\-\seEinfatyINFATY])[^{ends}]*+"
+    return F.regexp_replace("line", f"{digits}|{text}", r"$1\0")
 
 
-def _with_kinds(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
-    """Add ``kinds``, the kind of each field of an accepted line; null for other lines."""
-    kinds = f"""transform({csv_format.fields}, field -> CASE
+def _column_types(census: DataFrame, csv_format: CsvFormat) -> dict[str, str]:
+    kind = f"""CASE
         WHEN field IS NULL THEN {_EMPTY}
         WHEN field RLIKE r'{INTEGER_PATTERN}' AND try_cast(field AS BIGINT) IS NOT NULL
             THEN {_INTEGER}
         WHEN field RLIKE r'{NUMBER_PATTERN}' THEN {_NUMBER}
-        ELSE {_TEXT} END)"""
-    return lines.selectExpr("*", f"if({csv_format.is_accepted}, {kinds}, NULL) AS kinds")
-
-
-def _fits(csv_format: CsvFormat, kinds: list[int]) -> str:
-    """A condition met only by well-formed lines with no value wider than its column's kind."""
-    if csv_format.delimiter.isalnum() or csv_format.delimiter in "-.":
-        return "false"
-    integer, number = r"-?[0-9]{1,18}+", r"-?[0-9]++\.?[0-9]*+|-?inf|nan"
-    patterns = {
-        _EMPTY: '(?:"")?',
-        _INTEGER: f'(?:{integer}|"{integer}"|)',
-        _NUMBER: f'(?:{number}|"(?:{number})"|)',
-        _TEXT: csv_format.field_pattern,
-    }
-    whole_line = csv_format.delimiter_pattern.join(patterns[kind] for kind in kinds)
-    return rf"(line RLIKE r'\A{whole_line}\z')"
+        ELSE {_TEXT} END"""
+    fields = census.where("accepted").selectExpr(f"posexplode({csv_format.fields}) AS (at, field)")
+    kinds = dict(fields.groupBy("at").agg(F.expr(f"max({kind})")).collect())
+    return {name: _COLUMN_TYPES[kinds.get(at, _EMPTY)] for at, name in enumerate(csv_format.columns)}
+
+
+def _set_aside(census: DataFrame, csv_format: CsvFormat, path: str) -> tuple[int, DataFrame]:
+    """Write the rejected lines to ``path``. Return their number, and the counts by file."""
+    repeated = F.expr("explode(sequence(1, count)) AS copy")
+    rejected = census.where("NOT accepted").select("file_name", "line", repeated).drop("copy")
+    write_parquet(rejected_lines(rejected, csv_format), path)
+    by_file = computed_once(
+        census.groupBy("file_name").agg(
+            F.expr("sum(if(accepted, count, 0)) AS stored_rows"),
+            F.expr("sum(if(accepted, 0, count)) AS rejected_lines"),
+        )
+    )
+    return by_file.agg(F.sum("rejected_lines")).first()[0] or 0, by_file

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,6 +36,17 @@ def write_parquet(
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut lineage with a table in the shared folder, for rows that are costly and read again."""
-    path = files.new_shared_folder(rows.sparkSession, "rows")
+    return _written(rows, files.new_shared_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``materialize``, whose tables are removed when the block ends."""
+    with files.scratch_folder(spark, purpose) as folder:
+        numbers = count()
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     write_parquet(rows, path)
     return read_parquet(rows.sparkSession, path, rows.schema)

@@ -3,18 +3,20 @@
 import csv
 import gzip
 import math
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from flowsentry.queries.common_sql import NUMBER
 from flowsentry.schema import MissingColumnsError
 from flowsentry.sources.csv_conversion import convert_csv
 from flowsentry.sources.csv_export import read_exported_csv, write_csv
 from flowsentry.sources.csv_lines import CsvFormat, parse_lines, read_lines, rejected_lines
 from flowsentry.sources.registry import Dataset, choose, load_registry
-from tests.awkward_tables import ODD_TEXTS
+from tests.awkward_tables import ODD_NUMBERS, ODD_TEXTS
 from tests.support import assert_same_rows, frame, rows_of
 
 FIELDS = st.text('a ,;"\\é#', max_size=5)
@@ -90,6 +92,22 @@ def test_types_follow_from_all_accepted_lines_and_from_no_others(spark, tmp_path
     assert quarantined == [("flows.csv", "x,x,x", "too_few_fields", 3)]
 
 
+@pytest.mark.parametrize("delimiter", [",", "e", "0"])
+def test_one_late_value_decides_the_type_of_its_column(spark, tmp_path, delimiter):
+    values = [*ODD_NUMBERS, "1.5E7", "12345678901234567890", "1" * 18, "fe80::1", 'say "1"']
+    header = delimiter.join("c" * length for length in range(1, len(values) + 1))
+    late = delimiter.join('"' + value.replace('"', '""') + '"' for value in values)
+    lines = [*[delimiter.join("7" * len(values))] * 600, late]
+    conversion = convert(spark, tmp_path, lines, csv_format=CsvFormat(header, delimiter))
+
+    def type_of(value):
+        if re.fullmatch(r"\s*[+-]?\d+\s*", value, re.ASCII) and -(2**63) <= int(value) < 2**63:
+            return "bigint"
+        return "double" if re.fullmatch(NUMBER, value, re.ASCII) else "string"
+
+    assert [kind for _, kind in conversion.table.dtypes] == [type_of(value) for value in values]
+
+
 @pytest.mark.parametrize(("options", "codec"), [({}, "SNAPPY"), ({"compression": "zstd"}, "ZSTD")])
 def test_compression_is_snappy_unless_chosen(spark, tmp_path, options, codec):
     convert(spark, tmp_path, ["a;b", "1;2"], **options)
