@@ -1,16 +1,18 @@
-"""The ``run`` command, which carries out the stages of a project on a store."""
+"""The ``run`` and ``sync`` commands, which carry out the stages of a project on a store."""
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame
+
 from flowsentry.learning.settings import TrainingSettings
 from flowsentry.operators.splitting import Shares
-from flowsentry.plans.preparation import PreparationSettings
+from flowsentry.plans.preparation import Preparation, PreparationSettings
 from flowsentry.plans.project import STAGES, run_project
 from flowsentry.session import build_session
-from flowsentry.sources.registry import ALL, read_registry
+from flowsentry.sources.registry import ALL, Dataset, read_registry
 from flowsentry.sources.small import MAX_SMALL_ROWS
 from flowsentry.sources.store import Store
 
@@ -22,21 +24,34 @@ _TRAINING_OPTIONS = {
     "batch_size": int,
     "max_epochs": int,
     "patience": int,
-    "shards": int,
-    "workers_per_shard": int,
+    "target_label": int,
+    "rows_per_shard": int,
 }
 
 
 def add_commands(new_command: Callable[..., ArgumentParser]) -> None:
     parser = new_command("run", help="take CSV exports to trained and evaluated models")
     parser.set_defaults(carry_out=_run_stages)
+    _add_store_options(parser)
     add = parser.add_argument
-    add("--root", required=True, help="the store; exports lie in <root>/csv/<csv_folder>")
-    add("--registry", required=True, help="the table of datasets: Parquet, or a .json array")
     add("--stages", nargs="+", choices=STAGES, default=STAGES, help="default: all")
     add("--dataset", default=ALL, help="the dataset to prepare and evaluate on; default: all")
     add("--source", help="the dataset whose model to train and evaluate; default: --dataset")
     add("--resume", action="store_true", help="reuse finished tables and saved training runs")
+    add = parser.add_argument_group("training").add_argument
+    for name, value_type in _TRAINING_OPTIONS.items():
+        add("--" + name.replace("_", "-"), type=value_type, default=getattr(TrainingSettings, name))
+
+    parser = new_command("sync", help="prepare again the datasets whose exports have changed")
+    parser.set_defaults(carry_out=_sync)
+    _add_store_options(parser)
+
+
+def _add_store_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--root", required=True, help="the store, which receives all tables, models and reports")
+    add("--exports", help="the folder that holds each dataset's csv_folder; default: <root>/csv")
+    add("--registry", required=True, help="the table of datasets: Parquet, or a .json array")
     add("--seed", type=int, default=PreparationSettings.seed)
 
     add = parser.add_argument_group("preparation").add_argument
@@ -44,29 +59,34 @@ def add_commands(new_command: Callable[..., ArgumentParser]) -> None:
     add("--train-share", type=float, default=Shares.train)
     add("--val-share", type=float, default=Shares.val)
     add("--sample-size", type=int, default=PreparationSettings.sample_size)
+    add("--sample-delimiter", default=PreparationSettings.sample_delimiter)
+    add("--sample-header", action=BooleanOptionalAction, default=PreparationSettings.sample_header)
     add("--compression", default=PreparationSettings.compression)
 
-    add = parser.add_argument_group("training").add_argument
-    for name, value_type in _TRAINING_OPTIONS.items():
-        add("--" + name.replace("_", "-"), type=value_type, default=getattr(TrainingSettings, name))
 
-
-def _run_stages(options: Namespace) -> None:
-    preparation = PreparationSettings(
+def _preparation_settings(options: Namespace) -> PreparationSettings:
+    return PreparationSettings(
         features=options.features,
         fit_float32=True,
         shares=Shares(options.train_share, options.val_share),
         sample_size=options.sample_size,
+        sample_delimiter=options.sample_delimiter,
+        sample_header=options.sample_header,
         seed=options.seed,
         compression=options.compression,
     )
-    chosen = {name: getattr(options, name) for name in _TRAINING_OPTIONS}
-    training = TrainingSettings(seed=options.seed, **chosen)
 
-    store = Store(build_session(options.master), options.root)
+
+def _open_store(options: Namespace) -> tuple[Store, list[Dataset]]:
+    store = Store(build_session(options.master), options.root, options.exports)
+    return store, read_registry(store.spark, options.registry, store.csv_root)
+
+
+def _run_stages(options: Namespace) -> None:
+    chosen = {name: getattr(options, name) for name in _TRAINING_OPTIONS}
+    preparation, training = _preparation_settings(options), TrainingSettings(seed=options.seed, **chosen)
     summaries = run_project(
-        store,
-        read_registry(store.spark, options.registry, store.path("csv")),
+        *_open_store(options),
         stages=options.stages,
         dataset=options.dataset,
         source=options.source,
@@ -76,5 +96,13 @@ def _run_stages(options: Namespace) -> None:
     )
     for stage, summary in summaries.items():
         print(f"{stage}:")
-        ordered = summary.orderBy(summary.columns[:2])
-        ordered.show(MAX_SMALL_ROWS, truncate=False, vertical=stage == "train")
+        _show(summary, vertical=stage == "train")
+
+
+def _sync(options: Namespace) -> None:
+    store, datasets = _open_store(options)
+    _show(Preparation(store, _preparation_settings(options)).sync(datasets))
+
+
+def _show(summary: DataFrame, vertical: bool = False) -> None:
+    summary.orderBy(summary.columns[:2]).show(MAX_SMALL_ROWS, truncate=False, vertical=vertical)

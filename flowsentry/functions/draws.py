@@ -9,47 +9,70 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flowsentry.functions.sql import quoted
+from flowsentry.functions.sql import literal, quoted
 
 DEFAULT_SEED = 42
 
+VALUES_HASH, COPIES, _COPY = "_values", "_copies", "_copy"
+COPIES_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class RowKey:
-    """Columns that together identify a row. Only ``hashed`` enter the draw."""
+    """Columns that together identify a row."""
 
-    hashed: tuple[str, ...]
-    tie_break: tuple[str, ...] = ()
+    columns: tuple[str, ...]
 
-    @property
-    def columns(self) -> tuple[str, ...]:
-        return (*self.hashed, *self.tie_break)
+    def attached_to(self, rows: DataFrame) -> DataFrame:
+        """The rows with this key's columns. Those of ``BY_VALUES`` are worked out if absent."""
+        return with_copy_numbers(rows) if self == BY_VALUES and _COPY not in rows.columns else rows
 
-    def draw(self, seed: int) -> str:
-        return f"xxhash64({int(seed)}L, {', '.join(map(quoted, self.hashed))})"
+    def draw(self, seed: int, purpose: str) -> str:
+        """Draws for different purposes, such as a sample and a split, are independent."""
+        return f"xxhash64({int(seed)}L, {literal(purpose)}, {', '.join(map(quoted, self.columns))})"
 
-    def ticket(self, seed: int) -> str:
+    def ticket(self, seed: int, purpose: str) -> str:
         """A struct that sorts by draw and is different for every row."""
-        return f"struct({self.draw(seed)} AS draw, {', '.join(map(quoted, self.columns))})"
+        columns = ", ".join(map(quoted, self.columns))
+        return f"struct({self.draw(seed, purpose)} AS draw, {columns})"
 
 
 FLOW_ID = RowKey(("flow_id",))
 
-# For tables without a key. Spark gives files a new name whenever it writes them, so the draw
-# uses a file's size instead: writing the same table again leaves every draw as it was.
-FILE_POSITION = RowKey(("_file_size", "_row_index"), tie_break=("_file_path",))
+# For tables without a key: a hash of the row's values, and its number among equal rows. Unlike a
+# place in a file, that stays the same under any parallelism, file size or codec.
+BY_VALUES = RowKey((VALUES_HASH, _COPY))
 
 
-def with_file_position(parquet_table: DataFrame) -> DataFrame:
-    """Add the columns of ``FILE_POSITION`` to a table that was just read from Parquet."""
-    return parquet_table.selectExpr(
-        "*",
-        "_metadata.file_size AS _file_size",
-        "_metadata.row_index AS _row_index",
-        "_metadata.file_path AS _file_path",
-    )
+def values_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. It also covers which are null, since Spark's hash skips those."""
+    columns = [F.col(quoted(name)) for name in rows.columns]
+    return F.xxhash64(*columns, *map(F.isnull, columns)).alias(VALUES_HASH)
+
+
+def with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Add the columns of ``BY_VALUES``. As in any grouping, -0.0 comes back as 0.0."""
+    return copies_of(rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias(COPIES)))
+
+
+def copies_of(counted: DataFrame) -> DataFrame:
+    """Repeat each row as often as its ``COPIES`` say, with the columns of ``BY_VALUES``.
+
+    Equal rows were counted before their shuffle, and a long run of them is written out by many
+    tasks, so a flood of identical flows overloads none.
+    """
+    if VALUES_HASH not in counted.columns:
+        counted = counted.select("*", values_hash(counted.drop(COPIES)))
+    stretch = COPIES_PER_TASK
+    later_starts = F.expr(f"explode(sequence({stretch}L, {COPIES} - 1, {stretch}L))")
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    later = counted.where(F.col(COPIES) > stretch).withColumn(_COPY, later_starts)
+    starts = counted.withColumn(_COPY, F.lit(0)).union(later.repartition(tasks, VALUES_HASH, _COPY))
+    numbers = f"explode(sequence({_COPY}, least({_COPY} + {stretch}, {COPIES}) - 1))"
+    return starts.withColumn(_COPY, F.expr(numbers)).drop(COPIES)
 
 
 def between_0_and_1(draw: str) -> str:

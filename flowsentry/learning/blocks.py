@@ -1,10 +1,10 @@
-"""Rows dealt into blocks, the form in which training reads them again and again.
+"""Rows dealt into shards, the form in which training reads them again and again.
 
 Flows are shuffled once, projected on the principal axes, and written to the shared folder with one
-block per file. An epoch is then a scan without a shuffle, and a lost executor costs only the blocks
-it was working on. A block is a random share of all rows and bounded in size, so no class, dataset
-or group of copies can overload it. Results are computed per block and added in a fixed order, so
-they do not depend on how Spark assigns blocks to tasks.
+packed block per shard. An epoch is then a scan that shuffles no flows, and a lost executor costs
+only the shards it was working on. A shard is a random share of all rows and bounded in size, so no
+class, dataset or group of copies can overload it. Results are computed per shard and added in a
+fixed order, so they do not depend on how Spark assigns shards to tasks.
 """
 
 from __future__ import annotations
@@ -23,25 +23,23 @@ from flowsentry.operators.features import feature_vector
 from flowsentry.operators.pca import Projection
 from flowsentry.sources.parquet import read_parquet, write_parquet
 
-# The most vectors that are collected; beyond this they are first added up on the executors.
+# The most vectors that one task, or the application, adds up.
 FAN_IN = 128
 
-# Bounds what one task of the dealing shuffle has to sort, however many periods there are.
-BLOCKS_PER_TASK = 32
+# Shards are packed into files of about this many rows; that has no bearing on any result.
+ROWS_PER_FILE = 500_000
 
 PACKED_COLUMNS = "inputs binary, labels binary"
-_BLOCK_COLUMNS = f"period int, shard int, {PACKED_COLUMNS}"
-_RESULT_COLUMNS = "team int, shard int, vector binary"
+_BLOCK_COLUMNS = f"shard bigint, {PACKED_COLUMNS}"
+_RESULT_COLUMNS = "team bigint, member bigint, vector binary"
 
 Measure = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Deal:
-    """Each of ``shards`` gets one block in each of ``periods``."""
-
+    rows: int
     shards: int
-    periods: int
     key: RowKey
     seed: int
     precision: type[np.floating]
@@ -49,18 +47,15 @@ class Deal:
 
 @dataclass(frozen=True)
 class Blocks:
-    """The blocks of one period, at most one per shard."""
-
     table: DataFrame
     deal: Deal
 
     def total(self, measure: Measure, length: int) -> np.ndarray:
-        """Add up ``measure(shard, inputs, labels)``, a vector of ``length``, over the blocks."""
-        precision = self.deal.precision
-        schema = pa.schema({"team": pa.int32(), "shard": pa.int32(), "vector": pa.binary()})
+        """Add up ``measure(shard, inputs, labels)``, a vector of ``length``, over the shards."""
+        precision, schema, fan_in = self.deal.precision, arrow_schema(_RESULT_COLUMNS), FAN_IN
 
-        def result(shard: int, vector: np.ndarray) -> pa.RecordBatch:
-            row = [[shard % FAN_IN], [shard], [vector.astype(np.float64).tobytes()]]
+        def result(member: int, vector: np.ndarray) -> pa.RecordBatch:
+            row = [[member // fan_in], [member], [vector.astype(np.float64).tobytes()]]
             return pa.record_batch(row, schema=schema)
 
         def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,15 +64,16 @@ class Blocks:
                     yield result(shard, measure(shard, *block))
 
         def added(results: pa.Table) -> np.ndarray:
-            vectors = results.sort_by("shard")["vector"]
+            vectors = results.sort_by("member")["vector"]
             return sum((np.frombuffer(each.as_buffer()) for each in vectors), np.zeros(length))
 
         def add_team(results: pa.Table) -> pa.Table:
             return pa.table(result(results["team"][0].as_py(), added(results)))
 
-        results = self.table.mapInArrow(measure_all, _RESULT_COLUMNS)
-        if self.deal.shards > FAN_IN:
+        results, members = self.table.mapInArrow(measure_all, _RESULT_COLUMNS), self.deal.shards
+        while members > fan_in:
             results = results.groupBy("team").applyInArrow(add_team, _RESULT_COLUMNS)
+            members = math.ceil(members / fan_in)
         return added(results.toArrow())
 
 
@@ -90,8 +86,8 @@ def unpacked(
         yield np.frombuffer(inputs.as_buffer(), precision).reshape(len(classes), -1), classes
 
 
-def deal_blocks(flows: DataFrame, projection: Projection, deal: Deal, path: str) -> list[Blocks]:
-    """Write every flow into exactly one block at ``path``, and return the blocks by period."""
+def deal_blocks(flows: DataFrame, projection: Projection, deal: Deal, path: str) -> Blocks:
+    """Write every flow into exactly one shard's block at ``path``."""
     features, precision, schema = projection.features, deal.precision, arrow_schema(_BLOCK_COLUMNS)
 
     def pack(rows: pa.Table) -> pa.Table:
@@ -100,29 +96,26 @@ def deal_blocks(flows: DataFrame, projection: Projection, deal: Deal, path: str)
         matrix = as_matrix(rows["features"].combine_chunks(), len(features))[order]
         inputs = in_slices(projection.components, require_finite(matrix, features))
         block = {
-            "period": rows["period"][0].as_py(),
             "shard": rows["shard"][0].as_py(),
             "inputs": inputs.astype(precision).tobytes(),
             "labels": rows["label"].to_numpy()[order].tobytes(),
         }
         return pa.Table.from_pylist([block], schema)
 
-    vector = feature_vector(features)
-    drawn = flows.selectExpr(
-        f"{vector} AS features", "tinyint(label) AS label", f"{deal.key.draw(deal.seed)} AS draw"
-    ).selectExpr("features", "label", "xxhash64(draw, features, label) AS draw")
-    dealt = drawn.selectExpr(
-        "*",
-        f"int(pmod(draw, {deal.shards})) AS shard",
-        f"int(pmod(shiftright(draw, 32), {deal.periods})) AS period",
+    vector, draw = feature_vector(features), deal.key.draw(deal.seed, "training")
+    drawn = (
+        deal.key.attached_to(flows)
+        .selectExpr(f"{vector} AS features", "tinyint(label) AS label", f"{draw} AS draw")
+        .selectExpr("features", "label", "xxhash64(draw, features, label) AS draw")
     )
-    shifts = math.ceil(deal.periods / BLOCKS_PER_TASK)
+    cores = flows.sparkSession.sparkContext.defaultParallelism
+    files = min(deal.shards, max(cores, math.ceil(deal.rows / ROWS_PER_FILE)))
     blocks = (
-        dealt.selectExpr("*", f"shard * {shifts} + period % {shifts} AS task")
-        .repartitionById(deal.shards * shifts, "task")
-        .groupBy("task", "period")
+        drawn.selectExpr("*", f"pmod(draw, {deal.shards}) AS shard")
+        .selectExpr("*", f"int(shard % {files}) AS file")
+        .repartitionById(files, "file")
+        .groupBy("file", "shard")
         .applyInArrow(pack, _BLOCK_COLUMNS)
     )
-    write_parquet(blocks, path, ["period"], compression="none")
-    table = read_parquet(flows.sparkSession, path, blocks.schema)
-    return [Blocks(table.where(f"period = {period}"), deal) for period in range(deal.periods)]
+    write_parquet(blocks, path, compression="none")
+    return Blocks(read_parquet(flows.sparkSession, path, blocks.schema), deal)

@@ -7,8 +7,8 @@ folder of bundles as such a table again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,9 @@ from flowsentry.functions.batches import in_slices
 from flowsentry.learning.network import Layer, Network
 from flowsentry.operators.pca import Projection
 from flowsentry.sources import files
-from flowsentry.sources.small import collect_bounded
+from flowsentry.sources.small import Page, by_page, held_rows
 
 BUNDLE_FILE = "bundle.json"
-MAX_BUNDLES = 1_000
 
 
 class IncompleteBundleError(ValueError):
@@ -46,12 +45,6 @@ class Bundle:
         scorer = self.network.scorer()
         return in_slices(lambda part: scorer(self.projection.components(part)), matrix)
 
-    def blind_to(self, feature: str) -> Bundle:
-        """The same model, except that it takes ``feature`` to be at its training mean."""
-        scale = self.projection.scaler_scale.copy()
-        scale[[name == feature for name in self.features]] = np.inf
-        return replace(self, projection=replace(self.projection, scaler_scale=scale))
-
     @classmethod
     def from_row(cls, row: Mapping) -> Bundle:
         if missing := _missing_pieces(row):
@@ -78,14 +71,40 @@ class Bundle:
 
 
 def read_bundles(table: DataFrame, keys: Sequence[str] | None = None) -> list[Bundle]:
-    """The bundles of a table of stored models: those with the given keys, in that order, or all."""
+    """The bundles of a table of stored models: those with the given keys, in that order, or all.
+
+    They are held in memory together, as a stream needs them. A batch job can take any number of
+    models through ``with_every_bundle`` or ``with_own_bundles``.
+    """
     chosen = table if keys is None else table.where(table.model_key.isin(list(keys)))
-    rows = {row["model_key"]: row for row in collect_bounded(chosen, MAX_BUNDLES, "stored models")}
+    rows = {row["model_key"]: row for row in held_rows(chosen, "model_key")}
     if unknown := [key for key in keys or () if key not in rows]:
         raise ValueError(f"no stored model has the keys {unknown}")
     return [Bundle.from_row(rows[key]) for key in (sorted(rows) if keys is None else keys)]
 
 
+def with_every_bundle(
+    flows: DataFrame, table: DataFrame, job: Callable[[DataFrame, list[Bundle]], DataFrame]
+) -> DataFrame:
+    """The results of ``job(flows, bundles)`` for a table of stored models, a page at a time."""
+    return by_page(table, "model_key", lambda page: job(flows, _bundles_on(page)))
+
+
+def with_own_bundles(
+    flows: DataFrame, table: DataFrame, job: Callable[[DataFrame, list[Bundle]], DataFrame]
+) -> DataFrame:
+    """Likewise, but each flow comes once: with the page on which its dataset's model would be."""
+
+    def run(page: Page) -> DataFrame:
+        return job(flows.where(page.covers("dataset")), _bundles_on(page))
+
+    return by_page(table, "model_key", run)
+
+
+def _bundles_on(page: Page) -> list[Bundle]:
+    return [Bundle.from_row(row) for row in page.rows]
+
+
 def _missing_pieces(row: Mapping) -> list[str]:
     pieces = ("model_key", "features", *Projection.ARRAYS, "layers")
     missing = [piece for piece in pieces if row.get(piece) in (None, [])]

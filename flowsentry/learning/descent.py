@@ -1,14 +1,8 @@
-"""What one task does with one block of rows: a pass of mini-batch Adam.
-
-A task can host several workers, which step together as the devices of one machine would: each
-normalises its own batch, and their gradients are averaged. One numpy call then serves them all,
-where for a single small batch the call costs more than its arithmetic.
-"""
+"""What one task does with one shard of the rows: a pass of mini-batch Adam."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,7 +47,6 @@ def descend(
     class_weights: tuple[float, float],
     settings: TrainingSettings,
     random: np.random.Generator,
-    workers: int = 1,
 ) -> tuple[Learner, float, int]:
     """Train on every row once, in random order and in the precision of ``inputs``.
 
@@ -69,16 +62,17 @@ def descend(
     first, second = moments = learner.moments.astype(precision)
     steps, loss, right = learner.steps, 0.0, 0
 
-    stretch = settings.batch_size * workers * _STEPS_PER_STRETCH
+    stretch = settings.batch_size * _STEPS_PER_STRETCH
     for rows in np.split(random.permutation(len(labels)), range(stretch, len(labels), stretch)):
         x, y = inputs.take(rows, axis=0), labels[rows].astype(precision)
         row_weights = np.array(class_weights, precision)[labels[rows]]
         masks = _dropout_masks(len(rows), network, settings.dropout_rate, random)
         log_odds = np.empty(len(rows), precision)
-        for step, batches in _steps(len(rows), settings.batch_size, workers):
+        for start in range(0, len(rows), settings.batch_size):
+            step = slice(start, min(start + settings.batch_size, len(rows)))
             own_masks = [mask[step] for mask in masks]
             log_odds[step] = backpropagate(
-                layers, gradients, x[step], y[step], row_weights[step], own_masks, batches
+                layers, gradients, x[step], y[step], row_weights[step], own_masks
             )
             loss += settings.l2_factor * float(kernels.dot(kernels)) * (step.stop - step.start)
             kernel_gradient += 2 * settings.l2_factor * kernels
@@ -94,16 +88,6 @@ def descend(
     return Learner(network, moments, steps), loss, right
 
 
-def _steps(rows: int, batch_size: int, workers: int) -> Iterator[tuple[slice, int]]:
-    """Each step's rows, and the equal batches they make. A last, short batch is a step alone."""
-    in_full_batches = rows - rows % batch_size
-    for start in range(0, in_full_batches, batch_size * workers):
-        stop = min(start + batch_size * workers, in_full_batches)
-        yield slice(start, stop), (stop - start) // batch_size
-    if in_full_batches < rows:
-        yield slice(in_full_batches, rows), 1
-
-
 def _dropout_masks(
     rows: int, network: Network, rate: float, random: np.random.Generator
 ) -> list[np.ndarray]:
@@ -123,35 +107,26 @@ def backpropagate(
     labels: np.ndarray,
     row_weights: np.ndarray,
     dropout_masks: list[np.ndarray],
-    batches: int = 1,
 ) -> np.ndarray:
-    """Fill ``gradients`` for the rows' mean weighted cross-entropy, and return their log-odds.
+    """Fill ``gradients`` for one batch's mean weighted cross-entropy, and return its log-odds.
 
-    Row ``i`` belongs to batch ``i % batches``. The moving statistics have no gradient; their places
-    receive the batches' average mean and variance.
+    The moving statistics have no gradient; their places receive the batch's mean and variance.
     """
-    rows, size = len(inputs), len(inputs) // batches
+    rows = len(inputs)
     # Products with these vectors are much faster than numpy's own sums and means.
     ones = np.ones(rows, inputs.dtype)
-    within, across, to_sum = ones[:size] / size, ones[:batches] / batches, ones[:batches] * size
-
-    def batch_means(values: np.ndarray) -> np.ndarray:
-        return within.dot(values.reshape(size, -1)).reshape(batches, -1)
+    shares = ones / rows
 
     signal, trace = inputs, []
     for layer, gradient, mask in zip(layers, gradients, dropout_masks):
-        active = signal.dot(layer.kernel)
-        active += layer.bias
-        gate = (active > 0).astype(inputs.dtype)
-        active *= gate
-        normal = active.reshape(size, batches, -1)
-        normal -= (mean := batch_means(normal))
-        variance = batch_means(normal * normal)
+        normal = signal.dot(layer.kernel)
+        normal += layer.bias
+        normal *= (gate := (normal > 0).astype(inputs.dtype))
+        normal -= shares.dot(normal, out=gradient.moving_mean)
+        variance = shares.dot(normal * normal, out=gradient.moving_variance)
         normal *= (shrink := 1 / np.sqrt(variance + NORM_EPSILON))
-        across.dot(mean, out=gradient.moving_mean)
-        across.dot(variance, out=gradient.moving_variance)
         trace.append((layer, gradient, mask, signal, gate, normal, shrink))
-        signal = normal.reshape(rows, -1) * layer.gamma
+        signal = normal * layer.gamma
         signal += layer.beta
         signal *= mask
 
@@ -167,15 +142,12 @@ def backpropagate(
     for layer, gradient, mask, signal, gate, normal, shrink in reversed(trace):
         error = error.dot(kernel_above.T)
         error *= mask
-        error = error.reshape(normal.shape)
-        offset, slope = batch_means(error), batch_means(error * normal)
-        to_sum.dot(offset, out=gradient.beta)
-        to_sum.dot(slope, out=gradient.gamma)
+        offset = ones.dot(error, out=gradient.beta) / rows
+        slope = ones.dot(error * normal, out=gradient.gamma) / rows
         # Every row also acts on the others in its batch, through the batch's mean and variance.
         error -= offset
         error -= normal * slope
         error *= layer.gamma * shrink
-        error = error.reshape(gate.shape)
         error *= gate
         signal.T.dot(error, out=gradient.kernel)
         ones.dot(error, out=gradient.bias)

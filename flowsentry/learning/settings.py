@@ -9,20 +9,14 @@ from flowsentry.functions.draws import DEFAULT_SEED
 from flowsentry.operators.pca import DEFAULT_COMPONENTS
 from flowsentry.schema import ATTACK, FEATURES, NORMAL
 
-MAX_SHARDS = 4_096
-
-# More workers in a task make a row no cheaper, and with fewer steps an epoch teaches too little.
-_MOST_WORKERS_PER_SHARD = 16
-_FEWEST_STEPS_PER_EPOCH = 200
-
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """The same settings and rows give the same model, on a cluster of any size.
 
-    Training runs in ``shards`` tasks at a time, each with ``workers_per_shard`` workers, and every
-    worker takes batches of ``batch_size``. The shards' networks are averaged whenever each has
-    seen a block of about ``block_rows``, and at the end of every epoch. Training stops after
+    The rows are partitioned at random into shards of about ``rows_per_shard``. In each epoch every
+    shard takes one Adam step per ``batch_size`` rows, and then the shards' networks are averaged.
+    Smaller shards keep more cores busy; larger ones learn more in an epoch. Training stops after
     ``patience`` epochs in which the validation F1 of ``target_label`` has not risen.
     """
 
@@ -38,9 +32,7 @@ class TrainingSettings:
     balance_classes: bool = True
     target_label: int = ATTACK
     seed: int = DEFAULT_SEED
-    shards: int | None = None
-    workers_per_shard: int | None = None
-    block_rows: int = 500_000
+    rows_per_shard: int = 10_000
 
     def __post_init__(self):
         for name in ("features", "hidden_units"):
@@ -56,24 +48,10 @@ class TrainingSettings:
             "patience": self.patience > 0,
             "target_label": self.target_label in (NORMAL, ATTACK),
             "seed": self.seed >= 0,
-            "shards": self.shards is None or 0 < self.shards <= MAX_SHARDS,
-            "workers_per_shard": self.workers_per_shard is None or self.workers_per_shard > 0,
-            "block_rows": self.block_rows > 0,
+            "rows_per_shard": self.rows_per_shard > 0,
         }
         if broken := {name: getattr(self, name) for name, holds in rules.items() if not holds}:
             raise ValueError(f"training settings out of range: {broken}")
 
     def shards_for(self, rows: int) -> int:
-        """Unless set, a power of two near sqrt(rows) / 64: 2 for 10^4 rows, 4,096 for 10^11.
-
-        More shards finish an epoch sooner, but each takes fewer steps in it, so the model learns
-        less per epoch. With this rule both the shards and their rows grow with the data.
-        """
-        suited = 2 ** round(math.log2(max(math.sqrt(rows) / 64, 1)))
-        return self.shards or min(suited, MAX_SHARDS)
-
-    def workers_per_shard_for(self, rows: int) -> int:
-        """Unless set, one for small tables, and more as soon as there are steps to spare."""
-        batches = rows // (self.shards_for(rows) * self.batch_size)
-        suited = max(batches // _FEWEST_STEPS_PER_EPOCH, 1)
-        return self.workers_per_shard or min(suited, _MOST_WORKERS_PER_SHARD)
+        return math.ceil(rows / self.rows_per_shard)

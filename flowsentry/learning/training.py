@@ -1,36 +1,32 @@
 """Data-parallel training with early stopping.
 
-A Spark job per batch of 32 rows would be all overhead. Instead every shard takes many Adam steps
-on its own block, and the shards' states are averaged between blocks: local SGD (Zinkevich et al.,
-2010; Stich, 2019). The application holds a few networks and never a flow.
+A Spark job per batch of 32 rows would be all overhead. Instead every shard takes one Adam step per
+batch of its own rows, and the shards' states are averaged after each epoch: local SGD (Zinkevich
+et al., 2010; Stich, 2019). The application holds a few networks and never a flow.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections import deque
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import nullcontext
 from dataclasses import replace
 from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flowsentry.functions.draws import FLOW_ID, RowKey
-from flowsentry.learning.blocks import Blocks, Deal, deal_blocks
+from flowsentry.learning.blocks import Blocks
 from flowsentry.learning.bundle import Bundle
 from flowsentry.learning.descent import Learner, descend
+from flowsentry.learning.inputs import RowSummary, StagedRows, staged_rows, summarise
 from flowsentry.learning.network import Network
 from flowsentry.learning.settings import TrainingSettings
-from flowsentry.learning.state import RowCounts, TrainingRun
-from flowsentry.learning.validation import pack_validation_rows, validate
-from flowsentry.operators.pca import Projection, fit_pca
-from flowsentry.schema import LABEL, require_columns
+from flowsentry.learning.state import TrainingRun
+from flowsentry.learning.validation import validate
 from flowsentry.session import JobPool
-from flowsentry.sources.files import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +48,8 @@ def train(
     edition: str = "",
     pause_after: int | None = None,
     on_epoch: Callable[[TrainingRun], None] | None = None,
+    summary: RowSummary | None = None,
+    staged: StagedRows | None = None,
 ) -> TrainingRun:
     """Fit scaler, axes and network on clean flows, keeping the epoch with the best validation F1.
 
@@ -63,16 +61,21 @@ def train(
     :param edition: names this version of the input. A saved run on another one is not resumed.
     :param pause_after: return after this epoch at the latest, to be resumed later.
     :param on_epoch: called with the run's state once each epoch is saved.
+    :param summary: that of these rows, if the caller has it already.
+    :param staged: these rows, if the caller has staged them for several runs.
     """
     if start_from is not None:
         components, *hidden_units, _ = start_from.network.widths
         settings = replace(
             settings, features=start_from.features, components=components, hidden_units=hidden_units
         )
-    spark, rows = train_flows.sparkSession, _count_rows(train_flows, val_flows, settings)
+    summary = summary or summarise(train_flows, val_flows, settings.features)
+    spark, rows = train_flows.sparkSession, summary.rows
     one_class_will_do = start_from is not None and not settings.balance_classes
     if not (rows.train if one_class_will_do else rows.train_normal and rows.train_attack):
         raise MissingClassError(f"the training rows lack a class: {rows}")
+    if not rows.val:
+        log.warning("there are no validation rows, so no later epoch can beat the first")
 
     saved = TrainingRun.load(spark, folder) if resume else None
     if saved and saved.edition == edition:
@@ -80,27 +83,26 @@ def train(
             raise ValueError(f"the run saved in {folder} had other settings or other rows")
         run = replace(saved, attempt=saved.attempt + 1)
     else:
-        run = replace(_new_run(train_flows, rows, model_key, settings, start_from), edition=edition)
+        run = replace(_new_run(summary, model_key, settings, start_from), edition=edition)
     final_epoch = settings.max_epochs if pause_after is None else pause_after
     if run.epochs_trained >= min(run.last_epoch, final_epoch):
         return run
 
-    deal = _plan_deal(run, key, own_scaler=start_from is None)
-    with (
-        _staged(train_flows, val_flows, run.bundle.projection, deal) as (periods, validation),
-        JobPool(spark, threads=1) as background,
-    ):
+    # Under a scaler fitted elsewhere, inputs can be too large to square in 32 bits.
+    precision = np.float32 if start_from is None else np.float64
+    own = staged_rows(train_flows, val_flows, rows, run.bundle.projection, settings, key, precision)
+    with nullcontext(staged) if staged else own as staged, JobPool(spark, threads=1) as background:
         if start_from is not None and run.starting_val_f1 is None:
-            measures = validate(run.bundle.network, validation, settings)
+            measures = validate(run.bundle.network, staged.validation, settings)
             run = replace(run, starting_val_f1=measures["val_f1"])
             run.bundle.save(spark, folder)
 
-        epochs, ordered = _train_epochs(run, periods), deque()
+        epochs, ordered = _train_epochs(run, staged.blocks), deque()
         while (due := min(run.last_epoch, final_epoch) - run.epochs_trained) > 0:
             # These epochs are due whatever validation will show, so they need not wait for it.
             ordered.extend(background.submit(next, epochs) for _ in range(due - len(ordered)))
             learner, measures = ordered.popleft().result()
-            measures |= validate(learner.network, validation, settings)
+            measures |= validate(learner.network, staged.validation, settings)
             run = run.after_epoch(learner, measures)
             run.save(spark, folder)
             log.info("model %r: %s", model_key, run.history[-1])
@@ -110,116 +112,43 @@ def train(
 
 
 def _new_run(
-    train_flows: DataFrame,
-    rows: RowCounts,
-    model_key: str,
-    settings: TrainingSettings,
-    start_from: Bundle | None,
+    summary: RowSummary, model_key: str, settings: TrainingSettings, start_from: Bundle | None
 ) -> TrainingRun:
     if start_from is not None:
         bundle, explained = replace(start_from, key=model_key), None
     else:
-        projection, explained = _fit_projection(train_flows, settings)
+        projection, explained = summary.fit(settings)
         network = Network.untrained(settings.components, settings.hidden_units, settings.seed)
         bundle = Bundle(model_key, projection, network)
-    return TrainingRun(settings, rows, bundle, Learner.starting_from(bundle.network), explained)
-
-
-def _count_rows(
-    train_flows: DataFrame, val_flows: DataFrame, settings: TrainingSettings
-) -> RowCounts:
-    """Count the rows, and refuse input on which the settings cannot be carried out."""
-    for flows in (train_flows, val_flows):
-        require_columns(flows, [*settings.features, LABEL], "training")
-    labels = train_flows.selectExpr(LABEL, "true AS trains").union(
-        val_flows.selectExpr(LABEL, "false")
-    )
-    *counts, unlabelled = labels.selectExpr(
-        "count_if(trains AND label = 0)",
-        "count_if(trains AND label = 1)",
-        "count_if(NOT trains)",
-        "count_if((label IN (0, 1)) IS NOT TRUE)",
-    ).first()
-    rows = RowCounts(*counts)
-    if unlabelled:
-        raise ValueError(f"{unlabelled} rows have a label other than 0 or 1; clean them first")
-    if not rows.val:
-        log.warning("there are no validation rows, so no later epoch can beat the first")
-    return rows
-
-
-def _fit_projection(train_flows: DataFrame, settings: TrainingSettings) -> tuple[Projection, float]:
-    """One scaler and one set of axes for all rows, and the share of the variance they keep."""
-    pooled = train_flows.withColumn("dataset", F.lit("all"))
-    fit = fit_pca(pooled, settings.components, settings.features).first()
-    if fit is None:
-        raise ValueError(f"{settings.components} axes need more training rows than that")
-    # The last bits depend on how the table is divided into files, and training would amplify them.
-    steady = {
-        "scaler_mean": [float(f"{value:.10g}") for value in fit.scaler_mean],
-        "scaler_scale": [float(f"{value:.10g}") for value in fit.scaler_scale],
-        "pca_axes": np.round(fit.pca_axes, 7),
-    }
-    return Projection.from_row(fit.asDict() | steady), min(sum(fit.variance_ratios), 1.0)
-
-
-def _plan_deal(run: TrainingRun, key: RowKey, own_scaler: bool) -> Deal:
-    settings = run.settings
-    shards = settings.shards_for(run.rows.train)
-    periods = math.ceil(run.rows.train / (shards * settings.block_rows))
-    # Under a scaler fitted elsewhere, inputs can be too large to square in 32 bits.
-    return Deal(shards, periods, key, settings.seed, np.float32 if own_scaler else np.float64)
-
-
-@contextmanager
-def _staged(
-    train_flows: DataFrame, val_flows: DataFrame, projection: Projection, deal: Deal
-) -> Iterator[tuple[list[Blocks], DataFrame]]:
-    """The rows as epochs read them: cached, on top of files from which Spark can recover."""
-    spark = train_flows.sparkSession
-    with scratch_folder(spark, "blocks") as scratch, JobPool(spark) as pool, ExitStack() as caches:
-        packing = pool.submit(pack_validation_rows, val_flows, projection, f"{scratch}/val")
-        periods = deal_blocks(train_flows, projection, deal, f"{scratch}/train")
-        for table in (packing.result(), *(blocks.table for blocks in periods)):
-            caches.callback(table.persist().unpersist)
-        yield periods, packing.result()
-
-
-def _train_epochs(
-    run: TrainingRun, periods: list[Blocks]
-) -> Iterator[tuple[Learner, dict[str, float]]]:
-    """The epochs that follow ``run``. Each uses every row once, with the periods in a new order."""
+    learner = Learner.starting_from(bundle.network)
+    return TrainingRun(settings, summary.rows, bundle, learner, explained)
+
+
+def _train_epochs(run: TrainingRun, blocks: Blocks) -> Iterator[tuple[Learner, dict[str, float]]]:
+    """The state after each epoch that follows ``run``, with its training loss and accuracy."""
     learner = run.learner
     for epoch in count(run.epochs_trained + 1):
-        tally = np.zeros(3)
-        for period in np.random.default_rng([run.settings.seed, epoch]).permutation(len(periods)):
-            learner, seen = _train_period(learner, periods[period], run, when=(epoch, int(period)))
-            tally += seen
-        rows, loss, right = tally.tolist()
-        if rows != run.rows.train:
-            raise RuntimeError(f"the training rows changed from {run.rows.train} to {rows:.0f}")
-        yield learner, {"loss": loss / rows, "accuracy": right / rows}
-
-
-def _train_period(
-    learner: Learner, blocks: Blocks, run: TrainingRun, when: tuple[int, int]
-) -> tuple[Learner, np.ndarray]:
-    """Let every shard descend from ``learner``, and average their states by rows.
-
-    Also returns the number of rows, their summed loss, and how many were classed rightly.
-    """
-    settings, weights = run.settings, run.class_weights
-    workers = settings.workers_per_shard_for(run.rows.train)
+        learner, measures = _train_epoch(learner, blocks, run, epoch)
+        yield learner, measures
+
+
+def _train_epoch(
+    learner: Learner, blocks: Blocks, run: TrainingRun, epoch: int
+) -> tuple[Learner, dict[str, float]]:
+    """Let every shard descend from ``learner``, and average their states by rows."""
+    settings, weights, components = run.settings, run.class_weights, learner.network.widths[0]
 
     def work(shard: int, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        random = np.random.default_rng([settings.seed, *when, shard + 1])
-        trained, loss, right = descend(learner, inputs, labels, weights, settings, random, workers)
+        random = np.random.default_rng([settings.seed, epoch, shard + 1])
+        leading = np.ascontiguousarray(inputs[:, :components])
+        trained, loss, right = descend(learner, leading, labels, weights, settings, random)
         return np.concatenate([[len(labels), loss, right], trained.to_vector() * len(labels)])
 
     total = blocks.total(work, 3 + len(learner.to_vector()))
     if not np.isfinite(total).all():
         raise FloatingPointError("training diverged; lower the learning rate")
-    tally, states = total[:3], total[3:]
-    if rows := tally[0]:
-        return Learner.from_vector(learner.network, states / rows), tally
-    return learner, tally
+    rows, loss, right = total[:3].tolist()
+    if rows != run.rows.train:
+        raise RuntimeError(f"the training rows changed from {run.rows.train} to {rows:.0f}")
+    averaged = Learner.from_vector(learner.network, total[3:] / rows)
+    return averaged, {"loss": loss / rows, "accuracy": right / rows}

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flowsentry.functions.batches import MAX_SCAN_TASKS, as_matrix, in_slices, require_finite
+from flowsentry.functions.ratios import OUTCOMES
 from flowsentry.learning.blocks import PACKED_COLUMNS, unpacked
 from flowsentry.learning.network import Network, cross_entropy
 from flowsentry.learning.settings import TrainingSettings
@@ -41,13 +42,13 @@ def pack_validation_rows(flows: DataFrame, projection: Projection, path: str) ->
 
 
 def validate(network: Network, packed: DataFrame, settings: TrainingSettings) -> dict[str, float]:
-    """Loss, accuracy and the target class's ratios, from one pass over the validation rows."""
+    """Loss, accuracy and the target class's ratios and counts, from one pass over the rows."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer, totals = network.scorer(), np.zeros(5)
         for batch in batches:
             for inputs, labels in unpacked(batch, np.float64):
-                log_odds = in_slices(scorer, inputs)
+                log_odds = in_slices(scorer, inputs[:, : network.widths[0]])
                 is_target = labels == settings.target_label
                 called_target = (log_odds > 0) == settings.target_label
                 outcomes = np.bincount(2 * is_target + called_target, minlength=4)
@@ -63,6 +64,7 @@ def validate(network: Network, packed: DataFrame, settings: TrainingSettings) ->
         "val_f1": _share(2 * tp, 2 * tp + fp + fn),
         "val_precision": _share(tp, tp + fp),
         "val_recall": _share(tp, tp + fn),
+        **{f"val_{name}": int(rows) for name, rows in zip(OUTCOMES, (tn, fp, fn, tp))},
     }
 
 

@@ -33,13 +33,12 @@ def alerts(raw_flows: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
     return scored_flows(raw_flows, bundles).where(IS_ALERT).drop("prediction")
 
 
-def alerts_by_source_address(raw_flows: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
-    """Scored flows, alerts, the mean score and the hosts alerted on, per source address.
+def alerts_by_source_address(scored: DataFrame) -> DataFrame:
+    """Of ``scored_flows``: the number, alerts, mean score and hosts alerted on, per source address.
 
     Spark counts distinct destinations by shuffling on source and destination together, after
     aggregating on the map side, so a host that floods the network overloads no task.
     """
-    scored = score_raw(raw_flows, bundles, ["ipv4_src_addr", "ipv4_dst_addr"])
     return (
         scored.where("p_attack IS NOT NULL")
         .groupBy("ipv4_src_addr")

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,16 +53,15 @@ def align(
         columns = ["string(NULL) AS model_key", *keep, "array(float(NULL)) AS features"]
         return flows.selectExpr(*columns).limit(0)
     needed = united(feature_orders.values())
-
-    def model_input(key: str, features: Sequence[str]) -> str:
-        values = array(f"get(features, {needed.index(name)})" for name in features)
-        return f"struct({literal(key)} AS model_key, {values} AS features)"
-
-    return (
-        assemble(flows, needed, keep)
-        .selectExpr(*keep, f"{array(starmap(model_input, feature_orders.items()))} AS inputs")
-        .selectExpr("inline_outer(inputs)", *keep)
-    )
+    orders = [
+        {"model_key": key, "places": [needed.index(name) for name in features]}
+        for key, features in feature_orders.items()
+    ]
+    # As one constant, any number of models adds nothing to the generated code.
+    layout = "array<struct<model_key: string, places: array<int>>>"
+    models = F.inline(F.from_json(F.lit(json.dumps(orders)), layout))
+    ordered = F.expr("transform(places, place -> get(features, place)) AS features")
+    return assemble(flows, needed, keep).select("*", models).select("model_key", ordered, *keep)
 
 
 def balanced_weight(all_rows, class_rows):

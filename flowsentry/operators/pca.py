@@ -20,8 +20,7 @@ from flowsentry.functions.batches import (
 from flowsentry.operators.features import feature_vector, united
 from flowsentry.operators.moments import Moments, feature_moments
 from flowsentry.schema import FEATURES, require_columns
-from flowsentry.sources.registry import MAX_DATASETS
-from flowsentry.sources.small import collect_bounded
+from flowsentry.sources.small import Page, by_page
 
 DEFAULT_COMPONENTS = 20
 
@@ -83,6 +82,16 @@ def principal_axes(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum(variances[::-1], 0), axes * signs[:, None]
 
 
+def fit_of(moments: Moments, components: int, features: Sequence[str]) -> dict:
+    """One row of ``fit_pca``, without its dataset."""
+    variances, axes = principal_axes(moments)
+    ratios = variances / variances.sum() if variances.any() else variances
+    centre = np.zeros(len(features))
+    projection = Projection(features, moments.mean, moments.scale, centre, axes[:components])
+    kept = {"variances": variances[:components], "variance_ratios": ratios[:components]}
+    return projection.to_row() | kept
+
+
 def fit_pca(
     flows: DataFrame, components: int = DEFAULT_COMPONENTS, features: Sequence[str] = FEATURES
 ) -> DataFrame:
@@ -94,13 +103,7 @@ def fit_pca(
         raise ValueError(f"cannot find {components} axes among {len(features)} features")
 
     def fit(row: dict) -> Iterator[dict]:
-        moments = Moments.from_row(row)
-        variances, axes = principal_axes(moments)
-        ratios = variances / variances.sum() if variances.any() else variances
-        centre = np.zeros(len(features))
-        projection = Projection(features, moments.mean, moments.scale, centre, axes[:components])
-        kept = {"variances": variances[:components], "variance_ratios": ratios[:components]}
-        yield {"dataset": row["dataset"], **projection.to_row(), **kept}
+        yield {"dataset": row["dataset"], **fit_of(Moments.from_row(row), components, features)}
 
     enough = feature_moments(flows, features).where(f"rows > {components}")
     return map_summaries(enough, fit, _COLUMNS)
@@ -128,10 +131,9 @@ def explained_variance(fits: DataFrame) -> DataFrame:
     )
 
 
-def projections(fits: DataFrame) -> dict[str, Projection]:
-    """The fits by dataset, a few kilobytes each, ready to be sent along with tasks."""
-    rows = collect_bounded(fits, MAX_DATASETS, "fitted datasets")
-    return {row["dataset"]: Projection.from_row(row) for row in rows}
+def projections(fits: Page) -> dict[str, Projection]:
+    """A page of fits by dataset, a few kilobytes each, ready to be sent along with tasks."""
+    return {row["dataset"]: Projection.from_row(row) for row in fits.rows}
 
 
 def project(
@@ -142,9 +144,15 @@ def project(
 ) -> DataFrame:
     """``dataset``, ``keep`` and ``pc_01``, ``pc_02``, ... by the fit of the flow's dataset.
 
-    Flows of a dataset without a fit are left out. Nothing is shuffled.
+    Flows of a dataset without a fit are left out. Nothing is shuffled: the fits go to the tasks
+    a page at a time, and each page reads the flows of its own datasets.
     """
-    fitted = projections(fits)
+    return by_page(fits, "dataset", lambda page: _project(flows, projections(page), components, keep))
+
+
+def _project(
+    flows: DataFrame, fitted: Mapping[str, Projection], components: int, keep: Sequence[str]
+) -> DataFrame:
     needed = united(projection.features for projection in fitted.values())
     require_columns(flows, needed)
     carried = ["dataset", *keep]

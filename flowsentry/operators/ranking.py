@@ -20,6 +20,9 @@ from flowsentry.functions.sql import array
 BUCKET = "_bucket"
 MAX_BUCKETS = 1 << 15
 
+# The purpose of the draws that order a class for its ranks and its splits.
+SHUFFLE = "shuffle"
+
 _PROBES_PER_BUCKET = 64
 
 
@@ -88,7 +91,7 @@ def shuffle_rank(
 ) -> DataFrame:
     """Add the group's size, ``class_rows``, and a pseudo-random ``class_rank`` from 1 to it."""
     bucket = even_bucket("_draw", bucket_count(rows.sparkSession))
-    drawn = rows.selectExpr("*", f"{key.draw(seed)} AS _draw", "1 AS _rows")
+    drawn = rows.selectExpr("*", f"{key.draw(seed, SHUFFLE)} AS _draw", "1 AS _rows")
     counted = running_totals(
         drawn.selectExpr("*", f"{bucket} AS {BUCKET}"), by, ["_draw", *key.columns], ["_rows"]
     )

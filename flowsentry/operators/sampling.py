@@ -14,19 +14,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions.draws import (
+    BY_VALUES,
+    COPIES,
     DEFAULT_SEED,
     FLOW_ID,
+    VALUES_HASH,
     RowKey,
     between_0_and_1,
+    copies_of,
     tapered_bucket,
+    values_hash,
 )
 from flowsentry.functions.sql import array
 from flowsentry.operators.ranking import BUCKET, bucket_ranks
 from flowsentry.sources.small import join_summary
 
 DEFAULT_SAMPLE_SIZE = 40_000
+PURPOSE = "sample"
 
 _SPARE_DEVIATIONS = 4
+_MAX_BROADCAST_HASHES = 1_000_000
 
 
 def sample(
@@ -38,17 +45,33 @@ def sample(
 ) -> DataFrame:
     """``size`` rows of each group without replacement, or all rows of a smaller group."""
     if not by:
-        return _sample_of_whole(rows, size, key, seed)
+        return _sample_of_whole(rows, size, key, seed, rows.count())
     return samples(rows, [size], by, key, seed).drop("sample_size")
 
 
-def _sample_of_whole(rows: DataFrame, size: int, key: RowKey, seed: int) -> DataFrame:
+def sample_without_key(
+    rows: DataFrame, size: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """A sample of a table whose rows are known by their values alone; equal rows each count.
+
+    The draw runs on the rows' hashes, and only the rows that it chooses are shuffled whole.
+    """
+    if (total := rows.count()) <= size:
+        return rows
+    hashed, counted = rows.select("*", values_hash(rows)), F.count("*").alias(COPIES)
+    members = copies_of(hashed.groupBy(VALUES_HASH).agg(counted))
+    chosen = _sample_of_whole(members, size, BY_VALUES, seed, total).groupBy(VALUES_HASH).agg(counted)
+    chosen = F.broadcast(chosen) if size <= _MAX_BROADCAST_HASHES else chosen
+    return copies_of(hashed.join(chosen, VALUES_HASH).distinct()).drop(*BY_VALUES.columns)
+
+
+def _sample_of_whole(rows: DataFrame, size: int, key: RowKey, seed: int, total: int) -> DataFrame:
     """A top-k behind a filter. Without the filter, every task would hand on ``size`` rows."""
-    share = (size + _SPARE_DEVIATIONS * math.sqrt(size) + 1) / max(rows.count(), 1)
+    share = (size + _SPARE_DEVIATIONS * math.sqrt(size) + 1) / max(total, 1)
     while True:
-        few_rows = rows.where(f"{between_0_and_1(key.draw(seed))} <= {share!r}D")
+        few_rows = rows.where(f"{between_0_and_1(key.draw(seed, PURPOSE))} <= {share!r}D")
         if share >= 1 or few_rows.count() >= size:
-            return few_rows.orderBy(F.expr(key.draw(seed)), *key.columns).limit(size)
+            return few_rows.orderBy(F.expr(key.draw(seed, PURPOSE)), *key.columns).limit(size)
         share *= 2
 
 
@@ -69,7 +92,7 @@ def contenders(rows: DataFrame, size: int, by: Sequence[str], key: RowKey, seed:
     A histogram of the draws, which reads only the keys, shows exactly where to cut, so the table
     itself is filtered and never shuffled.
     """
-    bucketed = rows.selectExpr("*", f"{tapered_bucket(key.draw(seed), [0])} AS {BUCKET}")
+    bucketed = rows.selectExpr("*", f"{tapered_bucket(key.draw(seed, PURPOSE), [0])} AS {BUCKET}")
     needed = bucket_ranks(bucketed, by).where(F.col("_first") <= size)
     cuts = needed.groupBy(*by).agg(F.max(BUCKET).alias("_cut"))
     return join_summary(bucketed, cuts, by).where(f"{BUCKET} <= _cut").drop(BUCKET, "_cut")
@@ -81,7 +104,7 @@ def pick(
     """Take the samples from ``contenders`` or earlier samples; a repeated key counts once."""
     if min(sizes) < 0:
         raise ValueError(f"a sample size cannot be negative: {list(sizes)}")
-    by_draw = Window.partitionBy(*by).orderBy(F.expr(key.draw(seed)), *key.columns)
+    by_draw = Window.partitionBy(*by).orderBy(F.expr(key.draw(seed, PURPOSE)), *key.columns)
     is_first_copy = F.rank().over(by_draw) == F.row_number().over(by_draw)
     return (
         few_rows.withColumn("_rank", F.when(is_first_copy, F.dense_rank().over(by_draw)))

@@ -43,6 +43,11 @@ def sort_out(
     return [bundle for bundle in bundles if bundle.key not in refused], refused
 
 
+def missing_features(columns: Collection[str]) -> str:
+    """Over a table of stored models: those of a model's features that are not among ``columns``."""
+    return f"filter(features, name -> name NOT IN ({', '.join(map(literal, columns))}))"
+
+
 def compatibility(bundle_table: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Which stored models fit which flow tables, with everything missing and the rows to read."""
     described = [

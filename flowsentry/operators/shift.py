@@ -6,17 +6,18 @@ are read once, however many sources they are compared with.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.functions.batches import map_summaries
-from flowsentry.operators.features import united
 from flowsentry.operators.moments import Moments, feature_moments
-from flowsentry.operators.pca import projections
+from flowsentry.operators.pca import Projection, projections
 from flowsentry.operators.scaling import by_feature
+from flowsentry.schema import FEATURES
+from flowsentry.sources.small import by_page, computed_once
 
 
 def feature_shift(source_scalers: DataFrame, target_scalers: DataFrame) -> DataFrame:
@@ -32,15 +33,26 @@ def feature_shift(source_scalers: DataFrame, target_scalers: DataFrame) -> DataF
     )
 
 
-def retained_variance(source_fits: DataFrame, target_flows: DataFrame) -> DataFrame:
-    """The mean squared length of a target's standardised flows, and what a source's axes keep."""
-    sources = projections(source_fits)
-    needed = united(projection.features for projection in sources.values())
+def retained_variance(
+    source_fits: DataFrame, target_flows: DataFrame, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """The mean squared length of a target's standardised flows, and what a source's axes keep.
 
+    ``features`` must include those of every fit.
+    """
+    targets = computed_once(feature_moments(target_flows, features))
+    return by_page(
+        source_fits, "dataset", lambda page: _retained(projections(page), targets, features)
+    )
+
+
+def _retained(
+    sources: Mapping[str, Projection], targets: DataFrame, features: Sequence[str]
+) -> DataFrame:
     def compare(row: dict) -> Iterator[dict]:
         target = Moments.from_row(row)
         for source, fit in sources.items():
-            own = fit.places_in(needed)
+            own = fit.places_in(features)
             centre = fit.standardised(target.mean[own])
             spread = target.scatter[np.ix_(own, own)] / np.outer(fit.scaler_scale, fit.scaler_scale)
             mean_products = spread / target.rows + np.outer(centre, centre)
@@ -56,5 +68,5 @@ def retained_variance(source_fits: DataFrame, target_flows: DataFrame) -> DataFr
 
     columns = """source string, target string, test_rows bigint,
                  mean_square_total double, mean_square_kept double"""
-    pairs = map_summaries(feature_moments(target_flows, needed), compare, columns)
+    pairs = map_summaries(targets, compare, columns)
     return pairs.withColumn("retained_share", F.try_divide("mean_square_kept", "mean_square_total"))

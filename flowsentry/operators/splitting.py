@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions.draws import DEFAULT_SEED, FLOW_ID, RowKey, tapered_bucket
-from flowsentry.functions.sql import array
-from flowsentry.operators.ranking import BUCKET, bucket_ranks
+from flowsentry.functions.sql import array, quoted
+from flowsentry.operators.ranking import BUCKET, SHUFFLE, bucket_ranks
 from flowsentry.schema import LABEL
-from flowsentry.sources.small import join_summary
+from flowsentry.sources.parquet import scratch_tables
+from flowsentry.sources.small import computed_once, join_summary
 
 CLASS = ("dataset", LABEL)
 
@@ -88,7 +89,10 @@ def assign_splits(
     flows: DataFrame, ends: DataFrame, by: Sequence[str], key: RowKey, seed: int
 ) -> DataFrame:
     """Add ``split``, given the ``split_ends`` of the same rows, key and seed."""
-    ticket = key.ticket(seed)
+    return _compared_with(ends, flows, by, key.ticket(seed, SHUFFLE))
+
+
+def _compared_with(ends: DataFrame, flows: DataFrame, by: Sequence[str], ticket: str) -> DataFrame:
     split = f"""CASE WHEN {ticket} <= _train_end THEN 'train'
                      WHEN {ticket} <= _val_end THEN 'val' ELSE 'test' END"""
     assigned = join_summary(flows, ends, by, "left").selectExpr("*", f"{split} AS split")
@@ -102,8 +106,13 @@ def split_ends(
 
     A histogram of the draws shows which two buckets hold those rows, and only these are sorted.
     """
-    bucket = tapered_bucket(key.draw(seed), [shares.train_end, shares.val_end])
-    tickets = flows.selectExpr(*by, f"{bucket} AS {BUCKET}", f"{key.ticket(seed)} AS _ticket")
+    bucket = tapered_bucket(key.draw(seed, SHUFFLE), [shares.train_end, shares.val_end])
+    ticket = f"{key.ticket(seed, SHUFFLE)} AS _ticket"
+    return _ends(flows.selectExpr(*by, f"{bucket} AS {BUCKET}", ticket), shares, by)
+
+
+def _ends(tickets: DataFrame, shares: Shares, by: Sequence[str]) -> DataFrame:
+    """``tickets`` needs a ``BUCKET`` that never falls as a group's ``_ticket`` rises."""
     deciding_buckets = (
         bucket_ranks(tickets, by)
         .selectExpr(
@@ -125,6 +134,24 @@ def split_ends(
     )
 
 
+def ordered_split(
+    flows: DataFrame,
+    order: Sequence[str],
+    shares: Shares = Shares(),
+    by: Sequence[str] = ("dataset",),
+) -> DataFrame:
+    """Add ``split`` by position in an ``order`` without ties: 'train' first and 'test' last.
+
+    Only the ordering columns are cut into ranges, and only the ranges at a boundary are sorted.
+    """
+    ticket = f"struct({', '.join(map(quoted, order))})"
+    tickets = flows.selectExpr(*by, f"{ticket} AS _ticket")
+    with scratch_tables(flows.sparkSession, "splitting") as stored:
+        ranged = stored(tickets).repartitionByRange(*by, "_ticket")
+        ranged = stored(ranged.selectExpr("*", f"spark_partition_id() AS {BUCKET}"))
+        return _compared_with(computed_once(_ends(ranged, shares, by)), flows, by, ticket)
+
+
 def stable_split(
     flows: DataFrame, shares: Shares = Shares(), key: RowKey = FLOW_ID, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -132,7 +159,7 @@ def stable_split(
 
     A flow keeps its split as the table grows, and the shares hold up to sampling error.
     """
-    draw = f"shiftrightunsigned({key.draw(seed)}, 2)"
+    draw = f"shiftrightunsigned({key.draw(seed, SHUFFLE)}, 2)"
     split = f"""CASE WHEN {draw} < {int(shares.train_end * 2**62)} THEN 'train'
                      WHEN {draw} < {int(shares.val_end * 2**62)} THEN 'val' ELSE 'test' END"""
     return flows.selectExpr("*", f"{split} AS split")

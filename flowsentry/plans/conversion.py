@@ -13,17 +13,42 @@ from flowsentry.operators.audits import column_profile
 from flowsentry.session import in_parallel
 from flowsentry.sources import files
 from flowsentry.sources.csv_conversion import Conversion, convert_csv
+from flowsentry.sources.csv_export import read_exported_csv, write_csv
 from flowsentry.sources.parquet import DEFAULT_COMPRESSION
 from flowsentry.sources.registry import Dataset
+from flowsentry.sources.small import small_frame
 from flowsentry.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+FILE_REPORT_COLUMNS = "export_path string, skipped boolean, stored_rows bigint, rejected_lines bigint"
+
+
+class MissingExportsError(FileNotFoundError):
+    """A dataset's folder is gone. That is more often a mistake than a wish to empty its tables."""
+
+
+def has_lost_exports(store: Store, dataset: Dataset) -> bool:
+    absent = not files.exists(store.spark, store.exports(dataset))
+    return absent and store.has_rows(dataset.key, "raw")
+
+
+def require_exports(store: Store, datasets: Sequence[Dataset]) -> None:
+    if lost := [store.exports(each) for each in datasets if has_lost_exports(store, each)]:
+        raise MissingExportsError(f"refused to replace stored rows: there is nothing at {lost}")
+
+
+def list_exports(store: Store, dataset: Dataset) -> list[files.StoredFile]:
+    """All files in a dataset's folder, except the markers with which Spark ends a write."""
+    found = files.walk(store.spark, store.exports(dataset))
+    return [each for each in found if each.path.rpartition("/")[2] != "_SUCCESS"]
+
 
 def convert_dataset(
     store: Store, dataset: Dataset, compression: str = DEFAULT_COMPRESSION
 ) -> Conversion:
     """Replace one dataset's raw table and its rejected lines."""
+    require_exports(store, [dataset])
     table, quarantine = store.folder(dataset.key, "raw"), store.folder(dataset.key, "rejected")
     exports = store.exports(dataset)
     if not files.exists(store.spark, exports):
@@ -31,6 +56,25 @@ def convert_dataset(
     return convert_csv(store.spark, exports, table, quarantine, dataset.csv_format, compression)
 
 
+def write_file_report(
+    store: Store, key: str, exports: Sequence[files.StoredFile], conversion: Conversion
+) -> None:
+    """Account for every export, also for an empty one and for one that Spark's readers hide."""
+    for skipped in (each.path for each in exports if each.is_hidden):
+        log.warning("dataset %r: skipped %s, whose name marks it as hidden", key, skipped)
+    rows = ({"file_name": each.path, "skipped": each.is_hidden} for each in exports)
+    listed = small_frame(store.spark, rows, "file_name string, skipped boolean")
+    report = listed.join(conversion.by_file, "file_name", "full").fillna(0).fillna(False)
+    folder = store.folder(key, "reports/ingestion")
+    write_csv(report.withColumnRenamed("file_name", "export_path"), folder)
+
+
+def read_file_report(store: Store, key: str) -> DataFrame:
+    """What the latest ingestion made of each of a dataset's exports."""
+    folder = store.folder(key, "reports/ingestion")
+    return read_exported_csv(store.spark, folder, FILE_REPORT_COLUMNS)
+
+
 def convert_datasets(
     store: Store, datasets: Sequence[Dataset], compression: str = DEFAULT_COMPRESSION
 ) -> DataFrame:

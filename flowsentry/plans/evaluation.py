@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions import ratios
 from flowsentry.functions.draws import DEFAULT_SEED, FLOW_ID, RowKey
-from flowsentry.learning.bundle import Bundle
-from flowsentry.operators import metrics, roc, sampling, scoring
+from flowsentry.learning.bundle import Bundle, with_every_bundle
+from flowsentry.operators import metrics, reliance, roc, sampling, scoring
 from flowsentry.operators.splitting import CLASS
 from flowsentry.schema import LABEL, require_columns
 from flowsentry.session import in_parallel
 from flowsentry.sources.csv_export import write_csv
-from flowsentry.sources.small import computed_once, small_frame
+from flowsentry.sources.partitions import replace_partitions
+from flowsentry.sources.small import computed_once
 from flowsentry.sources.snapshots import SnapshotTable
 
 PAIR = ("source", "target")
 DEFAULT_ROWS_PER_CLASS = 2_000
 
+_FILED_BY = ("model", "dataset")
 _MEASURES = ("test_rows", "accuracy", "precision_attack", "recall_attack", "f1_attack", "roc_auc")
 
 
@@ -54,24 +55,24 @@ def evaluate_target(
     )
 
 
-def cross_evaluate_all(
-    bundles: Sequence[Bundle], test_flows: DataFrame, report_folder: str
+def cross_evaluate_all(models: DataFrame, test_flows: DataFrame, report_folder: str) -> DataFrame:
+    """Evaluate each stored model that fits the table on every dataset in it; list the others."""
+    missing = F.expr(f"explode({scoring.missing_features(test_flows.columns)}) AS missing_feature")
+    write_csv(models.select("model_key", missing), f"{report_folder}/refused")
+
+    def evaluate_usable(flows: DataFrame, bundles: list[Bundle]) -> DataFrame:
+        return evaluate(scoring.sort_out(bundles, flows.columns)[0], flows)
+
+    return write_pair_reports(with_every_bundle(test_flows, models, evaluate_usable), report_folder)
+
+
+def write_pair_reports(
+    results: DataFrame, folder: str, pairs: Sequence[tuple[str, str]] | None = None
 ) -> DataFrame:
-    """Evaluate every model that fits the table on every dataset in it, and list the others."""
-    usable, refused = scoring.sort_out(bundles, test_flows.columns)
-    missing = [
-        {"model_key": key, "missing_feature": name} for key in refused for name in refused[key]
-    ]
-    columns = "model_key string, missing_feature string"
-    listing = small_frame(test_flows.sparkSession, missing, columns)
-    write_csv(listing.coalesce(1), f"{report_folder}/refused")
-    return write_pair_reports(evaluate(usable, test_flows), report_folder)
-
-
-def write_pair_reports(results: DataFrame, folder: str) -> DataFrame:
     """Write each pair's three reports to ``<report>/model=<source>/dataset=<target>``.
 
-    Reports of other pairs stay. Returns the results, which are not computed again.
+    Reports of other pairs stay. Of the ``pairs`` that were asked for, one without a result gets
+    empty reports in place of its earlier ones. Returns the results, which are not computed again.
     """
     results = computed_once(results)
     reports = {
@@ -82,14 +83,18 @@ def write_pair_reports(results: DataFrame, folder: str) -> DataFrame:
 
     def write(name: str) -> None:
         filed = reports[name].selectExpr("*", "source AS model", "target AS dataset")
-        write_csv(filed, f"{folder}/{name}", ["model", "dataset"], partitionOverwriteMode="dynamic")
+        if pairs is None:
+            write_csv(filed, f"{folder}/{name}", _FILED_BY, partitionOverwriteMode="dynamic")
+        else:
+            partitions = [dict(zip(_FILED_BY, pair)) for pair in pairs]
+            replace_partitions(filed, f"{folder}/{name}", partitions, write_csv)
 
     in_parallel(results.sparkSession, write, reports)
     return results
 
 
 def estimate_rates(
-    bundles: Sequence[Bundle],
+    models: DataFrame,
     test_flows: DataFrame,
     rows_per_class: int = DEFAULT_ROWS_PER_CLASS,
     key: RowKey = FLOW_ID,
@@ -99,9 +104,13 @@ def estimate_rates(
 
     The standard error is at most 0.5 / sqrt(rows_per_class), however large the table is.
     """
-    usable, _ = scoring.sort_out(bundles, test_flows.columns)
+
+    def count(flows: DataFrame, bundles: list[Bundle]) -> DataFrame:
+        usable, _ = scoring.sort_out(bundles, flows.columns)
+        return metrics.confusion_counts(_scored_pairs(usable, flows), PAIR)
+
     drawn = sampling.sample(test_flows, rows_per_class, CLASS, key, seed)
-    return metrics.confusion_counts(_scored_pairs(usable, drawn), PAIR).selectExpr(
+    return with_every_bundle(drawn, models, count).selectExpr(
         *PAIR,
         "tn + fp AS sampled_normal",
         "fn + tp AS sampled_attack",
@@ -116,15 +125,13 @@ def feature_reliance(bundle: Bundle, test_flows: DataFrame) -> DataFrame:
     A negative ``f1_loss`` marks a feature that misleads the model on that network. The flows are
     read once for all features.
     """
-    blinded = [replace(bundle.blind_to(name), key=name) for name in dict.fromkeys(bundle.features)]
-    scored = _scored_pairs([replace(bundle, key=""), *blinded], test_flows)
-    results = metrics.confusion_counts(scored, PAIR).selectExpr(
-        "target", "source AS feature", f"{ratios.ALL_ROWS} AS test_rows", f"{ratios.f1()} AS f1"
+    results = reliance.counts_without_each_feature(test_flows, bundle).selectExpr(
+        "dataset AS target", "feature", f"{ratios.ALL_ROWS} AS test_rows", f"{ratios.f1()} AS f1"
     )
-    sighted = F.max(F.expr("if(feature = '', f1, NULL)")).over(Window.partitionBy("target"))
+    sighted = F.max(F.expr("if(feature IS NULL, f1, NULL)")).over(Window.partitionBy("target"))
     return (
         results.withColumn("f1_attack", sighted)
-        .where("feature <> ''")
+        .where("feature IS NOT NULL")
         .selectExpr("*", "f1 AS f1_without", "f1_attack - f1 AS f1_loss")
         .drop("f1")
     )

@@ -6,38 +6,41 @@ it is given and touches no others. Its summary is counted from what was written.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.functions.draws import (
-    DEFAULT_SEED,
-    FILE_POSITION,
-    FLOW_ID,
-    RowKey,
-    with_file_position,
-)
+from flowsentry.functions.draws import BY_VALUES, DEFAULT_SEED, FLOW_ID, RowKey
 from flowsentry.operators import audits, cleaning, sampling, splitting
 from flowsentry.operators.splitting import CLASS
-from flowsentry.plans.conversion import convert_dataset
+from flowsentry.plans import conversion
 from flowsentry.schema import FEATURES, SPLITS
 from flowsentry.session import in_parallel
 from flowsentry.sources import files
 from flowsentry.sources.csv_export import read_exported_csv, write_csv
-from flowsentry.sources.parquet import DEFAULT_COMPRESSION, materialize, write_parquet
+from flowsentry.sources.parquet import DEFAULT_COMPRESSION, scratch_tables, write_parquet
 from flowsentry.sources.partitions import read_partitions, replace_partitions
 from flowsentry.sources.registry import Dataset
 from flowsentry.sources.small import computed_once, small_frame
 from flowsentry.sources.store import Store
 
-_DEPENDS_ON = {
-    "raw": ("sample_size", "seed", "compression"),
-    "clean": ("features", "fit_float32", "compression"),
-    **dict.fromkeys(SPLITS, ("shares", "seed", "compression")),
+log = logging.getLogger(__name__)
+
+TABLES = ("raw", "clean", *SPLITS)
+
+# Per table, the settings that decide its rows, and those that decide only what its files look like.
+_ROWS_DEPEND_ON = {
+    "raw": (),
+    "clean": ("features", "fit_float32"),
+    **dict.fromkeys(SPLITS, ("shares", "seed")),
+}
+_FILES_DEPEND_ON = dict.fromkeys(TABLES, ("compression",)) | {
+    "raw": ("compression", "seed", "sample_size", "sample_delimiter", "sample_header")
 }
 _CLASS_ROWS = {"normal_rows": "label = '0'", "attack_rows": "label = '1'"}
 
@@ -50,6 +53,8 @@ class PreparationSettings:
     fit_float32: bool = False
     shares: splitting.Shares = splitting.Shares()
     sample_size: int = sampling.DEFAULT_SAMPLE_SIZE
+    sample_delimiter: str = ","
+    sample_header: bool = True
     seed: int = DEFAULT_SEED
     compression: str = DEFAULT_COMPRESSION
 
@@ -76,8 +81,32 @@ class Preparation:
         divided = self.split(keys).groupBy("dataset").pivot("split", SPLITS).agg(*classes)
         return ingested.join(cleaned, "dataset").join(divided, "dataset")
 
+    def sync(self, datasets: Sequence[Dataset]) -> DataFrame:
+        """Bring the tables in step with the exports, and return each dataset's action and rows.
+
+        A dataset is 'built' if its exports or the settings changed, and 'kept' if not. It is
+        'refused', and keeps its tables, if it has rows but its export folder is gone.
+        """
+        spark, keys = self.store.spark, [dataset.key for dataset in datasets]
+        actions = dict(zip(keys, in_parallel(spark, self._action_for, datasets)))
+        if outdated := [dataset for dataset in datasets if actions[dataset.key] == "built"]:
+            replace(self, resume=True).prepare(outdated)
+        rows = ({"dataset": key, "action": action} for key, action in actions.items())
+        raw, clean, *splits = (
+            F.expr(f"sum(stored_rows) FILTER (WHERE stage = '{name}') AS {name}_rows")
+            for name in TABLES
+        )
+        attacks = F.expr("sum(attack_rows) FILTER (WHERE stage = 'clean') AS attack_rows")
+        sizes = inventory(self.store, keys, TABLES).groupBy("dataset").agg(raw, clean, attacks, *splits)
+        done = small_frame(spark, rows, "dataset string, action string")
+        return computed_once(done.join(sizes, "dataset"))
+
     def ingest(self, datasets: Sequence[Dataset]) -> DataFrame:
-        """Convert each dataset's exports to a raw table, a CSV sample and its rejected lines."""
+        """Convert each dataset's exports to a raw table, a CSV sample and its rejected lines.
+
+        If a dataset with stored rows has no export folder any more, nothing is written.
+        """
+        conversion.require_exports(self.store, datasets)
         columns = """dataset string, dataset_name string, files bigint,
                      rejected_lines bigint, parquet_rows bigint, sample_rows bigint"""
         spark = self.store.spark
@@ -112,8 +141,8 @@ class Preparation:
     ) -> DataFrame:
         """Write each dataset's three splits, and report their rows per label.
 
-        The input is the stored clean tables, whose rows are told apart by their place in the
-        files, or ``clean_flows``: one table with a ``dataset`` column and ``row_key``.
+        The input is the stored clean tables, whose rows are known by their values, or
+        ``clean_flows``: one table with a ``dataset`` column and ``row_key``.
         """
         if clean_flows is None:
             self._from_stored(keys, "clean", SPLITS, self._write_splits)
@@ -127,28 +156,42 @@ class Preparation:
         conditions = {"total_rows": "true"} | _CLASS_ROWS
         return _tally(counts.withColumnRenamed("stage", "split"), partitions, columns, conditions)
 
+    def _action_for(self, dataset: Dataset) -> str:
+        store, key = self.store, dataset.key
+        if conversion.has_lost_exports(store, dataset):
+            log.warning("dataset %r keeps its tables: %s is missing", key, store.exports(dataset))
+            return "refused"
+        source = _exports_edition(dataset, conversion.list_exports(store, dataset))
+        for stage in TABLES:
+            if not store.is_up_to_date(key, stage, self._made_from(source, stage)):
+                return "built"
+            source = source if stage in SPLITS else store.edition(key, stage)
+        return "kept"
+
     def _ingest_one(self, dataset: Dataset) -> dict:
-        store, settings, spark, key = self.store, self.settings, self.store.spark, dataset.key
-        exports = store.exports(dataset)
-        made_from = {
-            "input": files.extent(spark, exports) | asdict(dataset.csv_format),
-            **self._settings_of("raw"),
-        }
+        store, key = self.store, dataset.key
+        exports = conversion.list_exports(store, dataset)
+        made_from = self._made_from(_exports_edition(dataset, exports), "raw")
         if not self._can_reuse(key, ["raw"], made_from):
-            raw = convert_dataset(store, dataset, settings.compression)
-            rows = with_file_position(raw.table)
-            drawn = sampling.sample(rows, settings.sample_size, (), FILE_POSITION, settings.seed)
-            write_csv(drawn.drop(*FILE_POSITION.columns), store.folder(key, "sample"))
-            sample = read_exported_csv(spark, store.folder(key, "sample"), raw.table.schema)
+            raw = conversion.convert_dataset(store, dataset, self.settings.compression)
+            conversion.write_file_report(store, key, exports, raw)
             counts = {
-                "files": sum(1 for _ in files.entries(spark, exports)),
+                "files": sum(not export.is_hidden for export in exports),
                 "rejected_lines": raw.rejected_lines,
                 "parquet_rows": raw.table.count(),
-                "sample_rows": sample.count(),
+                "sample_rows": self._write_sample(raw.table, store.folder(key, "sample")),
             }
             store.finish(key, "raw", raw.table.schema, made_from, **counts)
         return {"dataset": key, "dataset_name": dataset.name, **store.counts(key, "raw")}
 
+    def _write_sample(self, raw_flows: DataFrame, folder: str) -> int:
+        """Write the sample, and count the records that can be read back from it."""
+        settings = self.settings
+        dialect = {"delimiter": settings.sample_delimiter, "header": settings.sample_header}
+        drawn = sampling.sample_without_key(raw_flows, settings.sample_size, settings.seed)
+        write_csv(drawn, folder, **dialect)
+        return read_exported_csv(self.store.spark, folder, raw_flows.schema, **dialect).count()
+
     def _from_stored(
         self, keys: Sequence[str], source: str, outputs: Sequence[str], write: Callable[..., None]
     ) -> list[DataFrame]:
@@ -156,8 +199,8 @@ class Preparation:
         editions = {key: self.store.edition(key, source) for key in keys}
 
         def run(key: str) -> DataFrame:
-            flows = self.store.read_identified(key, source)
-            made_from = {"input": editions[key], **self._settings_of(outputs[0])}
+            flows = self.store.read_with_dataset(key, source)
+            made_from = self._made_from(editions[key], outputs[0])
             if not self._can_reuse(key, outputs, made_from):
                 write(flows, [key], made_from)
             return flows
@@ -174,16 +217,18 @@ class Preparation:
         flows: DataFrame,
         keys: Sequence[str],
         made_from: dict,
-        row_key: RowKey = FILE_POSITION,
+        row_key: RowKey = BY_VALUES,
     ) -> None:
         shares, seed = self.settings.shares, self.settings.seed
-        members = flows.select(*CLASS, *row_key.columns)
-        if row_key != FILE_POSITION:
-            # A caller's rows may be cleaned on the fly, so that each pass would read all features.
-            members = materialize(members)
-        ends = splitting.split_ends(members, shares, CLASS, row_key, seed)
-        rows = splitting.assign_splits(flows, ends, CLASS, row_key, seed)
-        self._write(rows.drop(*row_key.columns), "split", _partitions(keys, SPLITS), made_from)
+        with scratch_tables(self.store.spark, "splitting") as stored:
+            if row_key == BY_VALUES:
+                flows = members = stored(row_key.attached_to(flows))
+            else:
+                # A caller's rows may be cleaned on the fly, so each pass would read all features.
+                members = stored(flows.select(*CLASS, *row_key.columns))
+            ends = splitting.split_ends(members, shares, CLASS, row_key, seed)
+            rows = splitting.assign_splits(flows, ends, CLASS, row_key, seed)
+            self._write(rows.drop(*row_key.columns), "split", _partitions(keys, SPLITS), made_from)
 
     def _write(self, rows: DataFrame, table: str, partitions: list[dict], made_from: dict) -> None:
         write = partial(write_parquet, compression=self.settings.compression)
@@ -195,10 +240,13 @@ class Preparation:
 
         in_parallel(self.store.spark, finish, partitions)
 
-    def _settings_of(self, stage: str) -> dict:
-        """The settings on which a stage's table depends."""
+    def _made_from(self, source: str | dict, stage: str) -> dict:
+        """All that a stage's table depends on, given the edition of its ``source``."""
         settings = asdict(self.settings) | {"features": list(self.settings.features)}
-        return {name: settings[name] for name in _DEPENDS_ON[stage]}
+        return {
+            "rows": {"input": source, **{name: settings[name] for name in _ROWS_DEPEND_ON[stage]}},
+            "files": {name: settings[name] for name in _FILES_DEPEND_ON[stage]},
+        }
 
     def _can_reuse(self, key: str, stages: Sequence[str], made_from: dict) -> bool:
         up_to_date = (self.store.is_up_to_date(key, stage, made_from) for stage in stages)
@@ -230,6 +278,25 @@ def inventory(store: Store, keys: Sequence[str], stages: Sequence[str]) -> DataF
     return _tally(counts, tables, "dataset string, stage string, columns int", conditions)
 
 
+def ingested_files(store: Store, keys: Sequence[str]) -> DataFrame:
+    """One row per export of the latest ingestion, with its dataset's stored and sampled rows."""
+
+    def report(key: str) -> DataFrame:
+        counts = store.counts(key, "raw")
+        return conversion.read_file_report(store, key).select(
+            F.lit(key).alias("dataset"),
+            "*",
+            F.lit(counts["parquet_rows"]).cast("bigint").alias("dataset_rows"),
+            F.lit(counts["sample_rows"]).cast("bigint").alias("sample_rows"),
+        )
+
+    return reduce(DataFrame.union, map(report, keys))
+
+
+def _exports_edition(dataset: Dataset, exports: Sequence[files.StoredFile]) -> dict:
+    return {"files": files.fingerprint(exports), **asdict(dataset.csv_format)}
+
+
 def _partitions(keys: Sequence[str], splits: Sequence[str] = ()) -> list[dict[str, str]]:
     if not splits:
         return [{"dataset": key} for key in keys]

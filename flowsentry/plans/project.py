@@ -6,16 +6,19 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 
-from flowsentry.functions.draws import FILE_POSITION
+from flowsentry.functions.draws import BY_VALUES
 from flowsentry.learning.bundle import BUNDLE_FILE, Bundle
+from flowsentry.learning.inputs import summarise
 from flowsentry.learning.settings import TrainingSettings
+from flowsentry.learning.state import TrainingRun
 from flowsentry.operators import scoring
 from flowsentry.operators.cleaning import without_label
 from flowsentry.plans.evaluation import evaluate_target, write_pair_reports
-from flowsentry.plans.experiments import trainable_datasets
+from flowsentry.plans.experiments import is_trainable
 from flowsentry.plans.preparation import Preparation, PreparationSettings
 from flowsentry.plans.training import Splits, train_and_evaluate
 from flowsentry.schema import SPLITS
@@ -29,6 +32,10 @@ log = logging.getLogger(__name__)
 STAGES = ("ingest", "clean", "split", "train", "evaluate")
 
 
+class RedrawnSplitError(ValueError):
+    """A model's dataset was split again, so its test rows may be ones that the model learned."""
+
+
 def run_project(
     store: Store,
     registry: Sequence[Dataset],
@@ -67,9 +74,9 @@ def run_project(
 
 def stored_splits(store: Store, key: str) -> Splits:
     """One dataset's finished train, validation and test tables."""
-    tables = (store.read_identified(key, name) for name in SPLITS)
+    tables = (store.read_with_dataset(key, name) for name in SPLITS)
     paths = {name: store.folder(key, name) for name in SPLITS}
-    return Splits(*tables, FILE_POSITION, paths, store.edition(key, "train"))
+    return Splits(*tables, BY_VALUES, paths, store.edition(key, "train"))
 
 
 def _train(
@@ -82,10 +89,12 @@ def _train(
     def train_one(source: Dataset) -> DataFrame | None:
         splits, folder = stored_splits(store, source.key), store.folder(source.key, "models")
         own = replace(settings, features=without_label(store.schema(source.key, "train").names))
-        if skip_unfit and not trainable_datasets(splits, own):
+        summary = summarise(splits.train, splits.val, own.features)
+        if skip_unfit and not is_trainable(summary.rows, own):
             log.warning("dataset %r has too few rows of some kind to train on", source.key)
             return None
-        return train_and_evaluate(splits, folder, source.key, source.name, own, resume)
+        options = {"resume": resume, "summary": summary}
+        return train_and_evaluate(splits, folder, source.key, source.name, own, **options)
 
     summaries = [each for each in in_parallel(store.spark, train_one, sources) if each is not None]
     if not summaries:
@@ -96,6 +105,8 @@ def _train(
 def _evaluate(
     store: Store, sources: Sequence[Dataset], targets: Sequence[Dataset], skip_unfit: bool
 ) -> DataFrame:
+    if redrawn := [each.key for each in sources if each in targets and _is_redrawn(store, each.key)]:
+        raise RedrawnSplitError(f"the splits of {redrawn} have changed; train their models again")
     folders = [store.folder(source.key, "models") for source in sources]
     if skip_unfit:
         folders = [each for each in folders if files.exists(store.spark, f"{each}/{BUNDLE_FILE}")]
@@ -109,4 +120,10 @@ def _evaluate(
         return evaluate_target(usable, flows, target.key, target.name, path)
 
     results = reduce(DataFrame.union, in_parallel(store.spark, evaluate_on, targets))
-    return write_pair_reports(results, store.path("reports/cross"))
+    pairs = list(product((each.key for each in bundles), (each.key for each in targets)))
+    return write_pair_reports(results, store.path("reports/cross"), pairs)
+
+
+def _is_redrawn(store: Store, key: str) -> bool:
+    run = TrainingRun.load(store.spark, store.folder(key, "models"))
+    return run is not None and run.edition != store.edition(key, "train")

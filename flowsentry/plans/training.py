@@ -14,7 +14,7 @@ from flowsentry.learning.settings import TrainingSettings
 from flowsentry.learning.state import TrainingRun
 from flowsentry.learning.training import train
 from flowsentry.operators import metrics, roc, scoring
-from flowsentry.schema import LABEL, SPLITS, require_columns
+from flowsentry.schema import ATTACK, LABEL, SPLITS, require_columns
 from flowsentry.session import in_parallel
 from flowsentry.sources.csv_export import read_exported_csv, write_csv
 from flowsentry.sources.small import small_frame
@@ -80,16 +80,16 @@ def train_and_evaluate(
     dataset: str,
     dataset_name: str | None = None,
     settings: TrainingSettings = TrainingSettings(),
-    resume: bool = False,
+    **options,
 ) -> DataFrame:
     """Train on one dataset's ``splits``, and return the summary row of the run.
 
     ``folder`` receives the bundle, the training state, and as CSV the history, the summary, and
-    the test rows' confusion matrix and per-class report.
+    the test rows' confusion matrix and per-class report. ``options`` are those of ``train``.
     """
     spark = splits.train.sparkSession
     require_columns(splits.test, [*settings.features, LABEL], "evaluation")
-    run = splits.fit(folder, dataset, settings, resume=resume)
+    run = splits.fit(folder, dataset, settings, **options)
     counts = _test_counts(run, splits.test)
     measured = counts.selectExpr(
         f"{ratios.ALL_ROWS} AS test_rows",
@@ -113,6 +113,31 @@ def train_and_evaluate(
     return reports["run_summary"]
 
 
+def target_class_results(run: TrainingRun, test_flows: DataFrame) -> DataFrame:
+    """Counts and ratios with the run's target class as the positive one.
+
+    There is a 'val' row for each epoch's model, and a 'test' row for the model that was kept.
+    """
+    target = run.settings.target_label
+    rows = [
+        {"split": "val", "epoch": epoch["epoch"], **{n: epoch[f"val_{n}"] for n in ratios.OUTCOMES}}
+        for epoch in run.history
+    ]
+    counts = metrics.confusion_counts(scoring.score(test_flows, [run.bundle], [LABEL])).first()
+    tested = dict(zip(ratios.OUTCOMES, counts if target == ATTACK else reversed(counts)))
+    rows.append({"split": "test", "epoch": run.best_epoch, **tested})
+    columns = "split string, epoch int, tn bigint, fp bigint, fn bigint, tp bigint"
+    return small_frame(test_flows.sparkSession, rows, columns).selectExpr(
+        "split",
+        "epoch",
+        f"{target} AS target_label",
+        "tp + fn AS target_rows",
+        "tn + fp AS other_rows",
+        *ratios.OUTCOMES,
+        *ratios.class_ratios("{}_target"),
+    )
+
+
 def read_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The summary row that ``train_and_evaluate`` left in ``folder``."""
     return read_exported_csv(spark, f"{folder}/run_summary", _SUMMARY_COLUMNS)

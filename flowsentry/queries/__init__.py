@@ -1,8 +1,7 @@
 """Ready-made reports and jobs over a folder of the project's tables, described in the README.
 
 Each function takes ``(spark, data_dir)`` and returns a DataFrame. Those that write files also take
-``output_dir``; without it they use a new folder below ``spark.checkpoint.dir``. All of them apply
-``flowsentry.session.tuned`` to the session.
+``output_dir``; without it they use a new folder in the session's warehouse, and log its name.
 
 The ``*_sql`` modules state the same results in DuckDB's SQL, independently of the Spark code. The
 tests compare the two.

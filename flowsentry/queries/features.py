@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsentry.learning.bundle import Bundle, with_every_bundle
 from flowsentry.operators import features, pca, scaling, scoring, shift
-from flowsentry.queries.tables import FLOW_KEYS, bundles, saved, splits, table
+from flowsentry.queries.tables import FLOW_KEYS, models, saved, splits, table
 from flowsentry.schema import FEATURES, LABEL
 
 _CARRIED = ("split", "flow_id", LABEL)
@@ -24,10 +25,13 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test row as the input of each stored model that fits the table."""
-    flows = table(spark, data_dir, "test_flows")
-    usable, _ = scoring.sort_out(bundles(spark, data_dir), flows.columns)
-    orders = {bundle.key: bundle.features for bundle in usable}
-    aligned = features.align(flows, orders, ["flow_id", LABEL])
+
+    def align(flows: DataFrame, bundles: list[Bundle]) -> DataFrame:
+        usable, _ = scoring.sort_out(bundles, flows.columns)
+        orders = {bundle.key: bundle.features for bundle in usable}
+        return features.align(flows, orders, ["flow_id", LABEL])
+
+    aligned = with_every_bundle(table(spark, data_dir, "test_flows"), models(spark, data_dir), align)
     return aligned.select("model_key", "flow_id", "features", LABEL)
 
 

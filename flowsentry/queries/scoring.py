@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsentry.learning.bundle import Bundle
+from flowsentry.learning.bundle import Bundle, with_every_bundle, with_own_bundles
 from flowsentry.operators import detection, scoring
 from flowsentry.plans import evaluation
 from flowsentry.queries.tables import (
     FLOW_KEYS,
     bundles,
     long_name,
+    models,
     output_folder,
     saved,
     table,
@@ -21,31 +22,33 @@ from flowsentry.queries.tables import (
 )
 from flowsentry.sources.snapshots import SnapshotTable
 
-# Evaluations as (revision, models, table). The last comes twice, as from a scheduler that retries.
+# Evaluations as (revision, models, table).
 EVALUATIONS = (
     (1, ("office", "plant"), "val_flows"),
     (2, ("plant", "gadgets"), "test_flows"),
-    (2, ("plant", "gadgets"), "test_flows"),
 )
 
 
 def check_bundle_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored models fit which flow tables, naming every feature that is missing."""
     tables = {name: table(spark, data_dir, name) for name in ("raw_flows", "test_flows")}
-    return scoring.compatibility(table(spark, data_dir, "model_bundles"), tables)
+    return scoring.compatibility(models(spark, data_dir), tables)
 
 
 def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both class probabilities of every test row under every stored model that fits the table."""
-    flows = table(spark, data_dir, "test_flows")
-    usable, _ = scoring.sort_out(bundles(spark, data_dir), flows.columns)
-    scored = scoring.score(flows, usable, FLOW_KEYS)
+
+    def score(flows: DataFrame, page: list[Bundle]) -> DataFrame:
+        return scoring.score(flows, scoring.sort_out(page, flows.columns)[0], FLOW_KEYS)
+
+    scored = with_every_bundle(table(spark, data_dir, "test_flows"), models(spark, data_dir), score)
     return scored.select("model_key", *FLOW_KEYS, "p_normal", "p_attack")
 
 
 def bundle_validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored model's loss and accuracy on its own dataset's present validation rows."""
-    return scoring.validation_loss(table(spark, data_dir, "val_flows"), bundles(spark, data_dir))
+    flows = table(spark, data_dir, "val_flows")
+    return with_own_bundles(flows, models(spark, data_dir), scoring.validation_loss)
 
 
 def model_roundtrip(
@@ -54,8 +57,8 @@ def model_roundtrip(
     """Save a model, load it from the folder alone, and score the validation rows with both."""
     [original], folder = bundles(spark, data_dir, [model_key]), output_folder(spark, output_dir)
     original.save(spark, folder)
-    models = {"p_attack_before": original, "p_attack_after": Bundle.load(spark, folder)}
-    return scoring.score_side_by_side(table(spark, data_dir, "val_flows"), models, FLOW_KEYS)
+    both = {"p_attack_before": original, "p_attack_after": Bundle.load(spark, folder)}
+    return scoring.score_side_by_side(table(spark, data_dir, "val_flows"), both, FLOW_KEYS)
 
 
 def cross_evaluate(
@@ -73,7 +76,7 @@ def cross_evaluate(
         long_name(spark, data_dir, target),
         table_path(data_dir, "test_flows"),
     )
-    return evaluation.write_pair_reports(result, output_folder(spark, output_dir))
+    return evaluation.write_pair_reports(result, output_folder(spark, output_dir), [(source, target)])
 
 
 def cross_evaluate_all_pairs(
@@ -81,12 +84,12 @@ def cross_evaluate_all_pairs(
 ) -> DataFrame:
     """Evaluate every stored model on every dataset's test rows, and write each pair's reports."""
     flows, folder = table(spark, data_dir, "test_flows"), output_folder(spark, output_dir)
-    return evaluation.cross_evaluate_all(bundles(spark, data_dir), flows, folder)
+    return evaluation.cross_evaluate_all(models(spark, data_dir), flows, folder)
 
 
 def cross_evaluate_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every model's detection and false-alarm rates on every dataset from a sample."""
-    return evaluation.estimate_rates(bundles(spark, data_dir), table(spark, data_dir, "test_flows"))
+    return evaluation.estimate_rates(models(spark, data_dir), table(spark, data_dir, "test_flows"))
 
 
 def feature_reliance(spark: SparkSession, data_dir: str, model_key: str = "office") -> DataFrame:
@@ -103,16 +106,15 @@ def cross_results_upsert(
 ) -> DataFrame:
     """Run a series of evaluations into one table of each pair's latest result, and return it."""
     results = SnapshotTable(spark, output_folder(spark, output_dir))
-    stored = bundles(spark, data_dir)
     for revision, model_keys, table_name in evaluations:
-        models = [bundle for bundle in stored if bundle.key in model_keys]
-        evaluation.record_results(results, models, table(spark, data_dir, table_name), revision)
+        chosen = bundles(spark, data_dir, model_keys)
+        evaluation.record_results(results, chosen, table(spark, data_dir, table_name), revision)
     return results.read().withColumnRenamed("revision", "result_round")
 
 
 def score_raw_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the uncleaned flows with their dataset's model, and store them by dataset."""
-    scored = detection.scored_flows(table(spark, data_dir, "raw_flows"), bundles(spark, data_dir))
+    scored = _scored_raw_flows(spark, data_dir)
     stored = saved(scored, output_dir, "scored_flows", partition_by=["dataset"])
     # Spark reads an empty partition value back as null.
     return stored.fillna("", "dataset").select(*scored.columns)
@@ -120,11 +122,15 @@ def score_raw_flows(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def alerts_by_source_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the alerts per source address, to find the hosts behind them."""
-    raw_flows = table(spark, data_dir, "raw_flows")
-    return detection.alerts_by_source_address(raw_flows, bundles(spark, data_dir))
+    return detection.alerts_by_source_address(_scored_raw_flows(spark, data_dir))
 
 
 def detection_by_attack(spark: SparkSession, data_dir: str, model_key: str = "office") -> DataFrame:
     """Which kinds of attack one model detects or misses in each dataset."""
     [model] = bundles(spark, data_dir, [model_key])
     return detection.detection_by_attack(table(spark, data_dir, "raw_flows"), model)
+
+
+def _scored_raw_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw_flows = table(spark, data_dir, "raw_flows")
+    return with_own_bundles(raw_flows, models(spark, data_dir), detection.scored_flows)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsentry.learning.bundle import Bundle, read_bundles
 from flowsentry.plans.training import Splits
 from flowsentry.schema import SPLITS
-from flowsentry.session import in_parallel, tuned
-from flowsentry.sources.files import new_shared_folder
+from flowsentry.session import in_parallel
+from flowsentry.sources.files import new_output_folder
 from flowsentry.sources.parquet import read_parquet, write_parquet
 from flowsentry.sources.registry import Dataset, load_registry
 
@@ -22,7 +22,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_parquet(tuned(spark), table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name))
 
 
 def registry(spark: SparkSession, data_dir: str) -> list[Dataset]:
@@ -33,8 +33,12 @@ def long_name(spark: SparkSession, data_dir: str, key: str) -> str | None:
     return next((each.name for each in registry(spark, data_dir) if each.key == key), None)
 
 
+def models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "model_bundles")
+
+
 def bundles(spark: SparkSession, data_dir: str, keys: Sequence[str] | None = None) -> list[Bundle]:
-    return read_bundles(table(spark, data_dir, "model_bundles"), keys)
+    return read_bundles(models(spark, data_dir), keys)
 
 
 def splits(spark: SparkSession, data_dir: str) -> Splits:
@@ -43,7 +47,7 @@ def splits(spark: SparkSession, data_dir: str) -> Splits:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    return output_dir or new_shared_folder(spark, "output")
+    return output_dir or new_output_folder(spark)
 
 
 def output_table(spark: SparkSession, output_dir: str | None, name: str) -> str:

@@ -18,16 +18,15 @@ MAX_CONCURRENT_JOBS = 8
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-}
-
-# Spark fuses a stage into one method. For a flow table that method is so long that the JVM needs
-# many seconds to optimise it, and beyond 8,000 bytes never does. These settings make Spark
-# generate many short methods for wide plans; narrow plans stay fused, and no result changes.
-WIDE_TABLE_SETTINGS = {
-    "spark.sql.codegen.maxFields": "32",
+    # The JVM never compiles a longer method, so a stage that needs one runs faster unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# Spark fuses a stage into one method, which for a flow table takes the JVM seconds to optimise.
+# Given to ``build_session``, this setting spares short jobs that wait. Long jobs are faster without
+# it, since it also turns off columnar scans of wide tables.
+QUICK_START_SETTINGS = {"spark.sql.codegen.maxFields": "32"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,15 +35,7 @@ def build_session(
     builder = SparkSession.builder.appName("flowsentry")
     if master:
         builder = builder.master(master)
-    return tuned(builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate())
-
-
-def tuned(spark: SparkSession) -> SparkSession:
-    """Give the session those ``WIDE_TABLE_SETTINGS`` for which its owner has chosen no value."""
-    for name, value in WIDE_TABLE_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

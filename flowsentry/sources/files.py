@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+_HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+_DEFAULT_WAREHOUSE = re.compile(r"file:.*/spark-warehouse/?")
+
 
 def _hadoop(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.{name}")
@@ -40,13 +48,39 @@ def entries(spark: SparkSession, folder: str) -> Iterator[str]:
         yield from (name for name in names if not name.startswith(("_", ".")))
 
 
-def extent(spark: SparkSession, folder: str) -> dict[str, int]:
-    """How many files and bytes lie below ``folder``."""
+class StoredFile(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
+    @property
+    def is_hidden(self) -> bool:
+        """Spark's readers pass over such files, and all that lies in such folders."""
+        return any(_HIDDEN.fullmatch(name) for name in self.path.split("/"))
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[StoredFile]:
+    """Every file at any depth, in order and with its path relative to ``folder``."""
     file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return {"files": 0, "bytes": 0}
-    summary = file_system.getContentSummary(location)
-    return {"files": summary.getFileCount(), "bytes": summary.getLength()}
+
+    def below(parent, prefix: str) -> Iterator[StoredFile]:
+        named = {status.getPath().getName(): status for status in file_system.listStatus(parent)}
+        for name, status in sorted(named.items()):
+            if status.isDirectory():
+                yield from below(status.getPath(), f"{prefix}{name}/")
+            else:
+                yield StoredFile(prefix + name, status.getLen(), status.getModificationTime())
+
+    if file_system.exists(location):
+        yield from below(location, "")
+
+
+def fingerprint(listing: Iterable[StoredFile]) -> str:
+    """A digest that changes when a file is added, removed, renamed or written again."""
+    digest = hashlib.sha256()
+    for stored in listing:
+        digest.update(json.dumps(stored).encode())
+    return digest.hexdigest()
 
 
 def uri_path(spark: SparkSession, path: str) -> str:
@@ -103,6 +137,22 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_output_folder(spark: SparkSession) -> str:
+    """An unused path for results, in the session's warehouse.
+
+    Spark's default warehouse lies on one machine's disk, so without another one the shared folder
+    has to do.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if _DEFAULT_WAREHOUSE.fullmatch(warehouse):
+        folder = new_shared_folder(spark, "output")
+        log.warning("no warehouse is set, so results go to %s and may expire there", folder)
+    else:
+        folder = f"{warehouse.rstrip('/')}/flowsentry/output-{uuid.uuid4().hex}"
+        log.info("results go to %s", folder)
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new shared folder for a job's intermediate tables, and remove it afterwards."""

@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsentry.schema import RAW_TYPES
+from flowsentry.sources import files
 from flowsentry.sources.csv_lines import CsvFormat
-from flowsentry.sources.small import collect_bounded
+from flowsentry.sources.small import held_rows
 
 ALL = "all"
-MAX_DATASETS = 1_000
 
 
 @dataclass(frozen=True)
@@ -26,11 +27,9 @@ def load_registry(table: DataFrame, csv_root: str | None = None) -> list[Dataset
     """Read a table of dataset, dataset_name, csv_folder, csv_delimiter and csv_header.
 
     Only ``dataset`` is required. Name and folder default to it, and without a header the format
-    is taken from the dataset's files below ``csv_root``.
+    is taken from the dataset's files below ``csv_root``. A dataset whose folder is missing gets the
+    standard columns, so that it does not keep a job from handling the others.
     """
-    rows = sorted(collect_bounded(table, MAX_DATASETS, "datasets"), key=lambda row: row["dataset"])
-    if len({row["dataset"] for row in rows}) < len(rows):
-        raise ValueError("the registry lists a dataset key twice")
 
     def described_by(row: dict) -> Dataset:
         given = {name: value for name, value in row.items() if value is not None}
@@ -38,13 +37,15 @@ def load_registry(table: DataFrame, csv_root: str | None = None) -> list[Dataset
         folder = given.get("csv_folder", key)
         if "csv_header" in given:
             csv_format = CsvFormat.of_header(given["csv_header"], delimiter)
-        elif csv_root is not None:
+        elif csv_root is None:
+            raise ValueError(f"the registry has no csv_header for {key!r}")
+        elif files.exists(table.sparkSession, f"{csv_root}/{folder}"):
             csv_format = CsvFormat.of_files(table.sparkSession, f"{csv_root}/{folder}", delimiter)
         else:
-            raise ValueError(f"the registry has no csv_header for {key!r}")
+            csv_format = CsvFormat.of_header((delimiter or ",").join(RAW_TYPES), delimiter)
         return Dataset(key, given.get("dataset_name", key), folder, csv_format)
 
-    return [described_by(row) for row in rows]
+    return [described_by(row) for row in held_rows(table, "dataset")]
 
 
 def read_registry(spark: SparkSession, path: str, csv_root: str | None = None) -> list[Dataset]:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +17,8 @@ from flowsentry.sources.parquet import materialize
 
 MAX_SMALL_ROWS = 10_000
 MAX_SMALL_BYTES = 32 << 20
+PAGE_ROWS = 500
+MAX_HELD_BYTES = 512 << 20
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
@@ -23,12 +27,55 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[dict]:
-    """All rows of a table that must be short, such as a registry; an error if it is not."""
-    table = rows.limit(limit + 1).toArrow()
-    if table.num_rows > limit:
-        raise ValueError(f"more than {limit} {what}; handle them in several runs")
-    return table.to_pylist()
+@dataclass(frozen=True)
+class Page:
+    """Consecutive rows of a table in key order. Its pages divide all possible keys among them."""
+
+    rows: list[dict]
+    size_in_bytes: int
+    after: str | None
+    through: str | None
+
+    def covers(self, column: str) -> Column:
+        """Whether a value lies in this page's range of keys. Null lies in the first page's."""
+        key = F.col(column)
+        above = F.lit(True) if self.after is None else key.isNotNull() & (key > self.after)
+        below = F.lit(True) if self.through is None else key.isNull() | (key <= self.through)
+        return above & below
+
+
+def pages(table: DataFrame, key: str) -> Iterator[Page]:
+    """All rows of a table with a unique string ``key``, ``PAGE_ROWS`` at a time; one page at least."""
+    rest, after = table, None
+    while True:
+        fetched = rest.orderBy(key).limit(PAGE_ROWS + 1).toArrow()
+        if len(fetched[key].unique()) < fetched.num_rows:
+            raise ValueError(f"a {key} is listed twice")
+        rows = fetched[:PAGE_ROWS].to_pylist()
+        through = rows[-1][key] if fetched.num_rows > PAGE_ROWS else None
+        yield Page(rows, fetched.nbytes, after, through)
+        if through is None:
+            return
+        table = materialize(table) if after is None else table
+        rest, after = table.where(F.col(key) > through), through
+
+
+def by_page(table: DataFrame, key: str, job: Callable[[Page], DataFrame]) -> DataFrame:
+    """The results of ``job`` for all pages. All but the last are written, which frees their rows."""
+    results = (
+        job(page) if page.through is None else materialize(job(page)) for page in pages(table, key)
+    )
+    return reduce(DataFrame.unionByName, results)
+
+
+def held_rows(table: DataFrame, key: str) -> list[dict]:
+    """A table that is needed all at once, such as a registry; an error if memory would not do."""
+    rows, size = [], 0
+    for page in pages(table, key):
+        if (size := size + page.size_in_bytes) > MAX_HELD_BYTES:
+            raise MemoryError(f"the table by {key} takes over {MAX_HELD_BYTES:,} bytes")
+        rows += page.rows
+    return rows
 
 
 def _local_copy(rows: DataFrame) -> DataFrame | None:

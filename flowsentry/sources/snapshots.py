@@ -9,23 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowsentry.sources import files
-from flowsentry.sources.parquet import read_parquet
+from flowsentry.sources.parquet import read_parquet, write_parquet
 
-_PREFIX = "version-"
-_VERSIONS_KEPT = 3
+_POINTER = "_current.json"
+_SLOTS = 3
 
 
 class SnapshotTable:
-    """Each update is a new numbered folder, and readers take the newest that Spark finished.
+    """Updates take turns in three folders, and a small document names the one to read.
 
-    A writer that dies thus leaves the previous state intact. There must be one writer at a time.
-    It prunes only superseded versions that it wrote itself.
+    A writer that dies thus leaves the previous state intact, and the table takes bounded space
+    however often its job is restarted. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._written: list[str] = []
 
     def read(self) -> DataFrame:
         current = self.current()
@@ -35,19 +34,14 @@ class SnapshotTable:
 
     def current(self, schema: StructType | None = None) -> DataFrame | None:
         """The stored rows, or None before the first update."""
-        for version in reversed(self._versions()):
-            if files.exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
-                return read_parquet(self.spark, self._folder(version), schema)
-        return None
+        version = self._version()
+        return read_parquet(self.spark, self._folder(version), schema) if version else None
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the current ones, the table's content."""
-        folder = self._folder(max(self._versions(), default=0) + 1)
-        rows.write.mode("errorifexists").parquet(folder)
-        self._written.append(folder)
-        if len(self._written) > _VERSIONS_KEPT:
-            file_system, superseded = files.locate(self.spark, self._written.pop(0))
-            file_system.delete(superseded, True)
+        version = self._version() + 1
+        write_parquet(rows, self._folder(version))
+        files.write_json(self.spark, f"{self.path}/{_POINTER}", {"version": version})
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert each row, or replace the stored one with its key. Repeating it changes nothing."""
@@ -61,9 +55,9 @@ class SnapshotTable:
         newest = candidates.groupBy(*keys).agg(F.max_by("row", "is_new").alias("row"))
         self.replace(newest.select("row.*"))
 
-    def _versions(self) -> list[int]:
-        names = files.entries(self.spark, self.path)
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+    def _version(self) -> int:
+        pointer = files.read_json(self.spark, f"{self.path}/{_POINTER}")
+        return pointer["version"] if pointer else 0
 
     def _folder(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version:08d}"
+        return f"{self.path}/slot-{version % _SLOTS}"

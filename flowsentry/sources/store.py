@@ -2,14 +2,14 @@
 
 ::
 
-    csv/<csv_folder>/                    the exports, put there by the capture sites
+    csv/<csv_folder>/                    the exports, unless they have a root of their own
     raw/dataset=<key>/                   Parquet, all columns
     rejected/dataset=<key>/              Parquet, the lines that could not be converted
     sample/dataset=<key>/                CSV
     clean/dataset=<key>/                 Parquet, features and label
     split/dataset=<key>/split=<split>/   Parquet, features and label
     models/dataset=<key>/                bundle, training state and training reports
-    reports/{cleaning,splitting,cross}/  CSV
+    reports/<name>/                      CSV: ingestion, cleaning, splitting and cross
 
 A table counts as finished only once it has a *receipt*, a small document that is written last. It
 records what the table was made from, so a restarted run can tell which tables are up to date.
@@ -17,6 +17,8 @@ records what the table was made from, so a restarted run can tell which tables a
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -24,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowsentry.functions.draws import with_file_position
 from flowsentry.schema import SPLITS
 from flowsentry.sources import files
 from flowsentry.sources.parquet import read_parquet
@@ -40,16 +41,24 @@ class UnfinishedTableError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Store:
-    """Tables are addressed by dataset key and stage: 'raw', 'clean', 'train', 'val' or 'test'."""
+    """Tables are addressed by dataset key and stage: 'raw', 'clean', 'train', 'val' or 'test'.
+
+    Nothing is ever written below ``export_root``, so it can be a read-only bucket.
+    """
 
     spark: SparkSession
     root: str
+    export_root: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    @property
+    def csv_root(self) -> str:
+        return self.export_root.rstrip("/") if self.export_root else self.path("csv")
+
     def exports(self, dataset: Dataset) -> str:
-        return self.path(f"csv/{dataset.csv_folder}")
+        return f"{self.csv_root}/{dataset.csv_folder}"
 
     def folder(self, key: str, stage: str) -> str:
         if stage in SPLITS:
@@ -57,9 +66,13 @@ class Store:
         return partition_folder(self.path(stage), dataset=key)
 
     def finish(self, key: str, stage: str, schema: StructType, made_from: dict, **counts) -> None:
-        """Declare a table whole. Replacing the table later takes the receipt with it."""
+        """Declare a table whole. Replacing the table later takes the receipt with it.
+
+        ``made_from["rows"]``, if it is known, names all that decides which rows the table holds.
+        """
+        origin = json.dumps(made_from.get("rows", uuid.uuid4().hex), sort_keys=True)
         receipt = {
-            "edition": uuid.uuid4().hex,
+            "edition": hashlib.sha256(origin.encode()).hexdigest(),
             "made_from": made_from,
             "counts": counts,
             "schema": schema.jsonValue(),
@@ -72,8 +85,14 @@ class Store:
         except UnfinishedTableError:
             return False
 
+    def has_rows(self, key: str, stage: str) -> bool:
+        try:
+            return not self.read(key, stage).isEmpty()
+        except UnfinishedTableError:
+            return False
+
     def edition(self, key: str, stage: str) -> str:
-        """A token that changes whenever the table is written again."""
+        """A token that changes whenever the table may have got other rows."""
         return self._receipt(key, stage)["edition"]
 
     def counts(self, key: str, stage: str) -> dict[str, int]:
@@ -85,9 +104,8 @@ class Store:
     def read(self, key: str, stage: str) -> DataFrame:
         return read_parquet(self.spark, self.folder(key, stage), self.schema(key, stage))
 
-    def read_identified(self, key: str, stage: str) -> DataFrame:
-        """The table with ``dataset`` and the ``FILE_POSITION`` columns, which tell rows apart."""
-        return with_file_position(self.read(key, stage)).withColumn("dataset", F.lit(key))
+    def read_with_dataset(self, key: str, stage: str) -> DataFrame:
+        return self.read(key, stage).withColumn("dataset", F.lit(key))
 
     def _receipt(self, key: str, stage: str) -> dict:
         receipt = files.read_json(self.spark, f"{self.folder(key, stage)}/{_RECEIPT}")

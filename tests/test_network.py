@@ -8,7 +8,7 @@ import pytest
 
 from flowsentry.learning.descent import Learner, backpropagate, descend
 from flowsentry.learning.network import Network, probability
-from flowsentry.learning.settings import MAX_SHARDS, TrainingSettings
+from flowsentry.learning.settings import TrainingSettings
 
 RANDOM = np.random.default_rng(0)
 INPUTS, LABELS = RANDOM.normal(size=(12, 3)), np.array([0, 0, 1] * 4, np.int8)
@@ -91,35 +91,21 @@ def test_each_batch_is_one_step_of_adam(network):
         assert new.moving_variance == pytest.approx(0.99 * old.moving_variance + 0.01 * variance)
 
 
-def test_workers_in_one_task_give_the_average_of_their_separate_results(network):
-    masks = [(RANDOM.random((len(LABELS), units)) > 0.25) / 0.75 for units in (6, 4)]
-
-    def result_for(rows, batches):
-        result = replace(network, values=np.zeros_like(network.values))
-        data = (INPUTS[rows], LABELS[rows], ROW_WEIGHTS[rows], [mask[rows] for mask in masks])
-        backpropagate(network.layers(), result.layers(), *data, batches)
-        return result.values
-
-    separate = [result_for(slice(worker, None, 3), 1) for worker in range(3)]
-    np.testing.assert_allclose(result_for(slice(None), 3), np.mean(separate, axis=0), atol=1e-12)
-
-
-@pytest.mark.parametrize(("batch_size", "workers", "steps"), [(11, 1, 2), (2, 4, 2), (5, 4, 2)])
-def test_left_over_rows_are_trained_on(network, monkeypatch, batch_size, workers, steps):
+@pytest.mark.parametrize(("batch_size", "steps"), [(11, 2), (2, 6), (5, 3)])
+def test_left_over_rows_are_trained_on(network, monkeypatch, batch_size, steps):
     spy = Mock(wraps=backpropagate)
     monkeypatch.setattr("flowsentry.learning.descent.backpropagate", spy)
     settings, start = TrainingSettings(batch_size=batch_size), Learner.starting_from(network)
-    learner, loss, _ = descend(start, INPUTS, LABELS, CLASS_WEIGHTS, settings, RANDOM, workers)
+    learner, loss, _ = descend(start, INPUTS, LABELS, CLASS_WEIGHTS, settings, RANDOM)
     seen = np.concatenate([call.args[2] for call in spy.call_args_list])
     assert sorted(seen.tolist()) == sorted(INPUTS.tolist())
     assert learner.steps == steps
     assert np.isfinite([loss, *learner.to_vector()]).all()
 
 
-def test_shards_and_workers_grow_with_the_rows():
-    settings, sizes = TrainingSettings(), (1, 10**4, 10**6, 10**15)
-    assert [settings.shards_for(rows) for rows in sizes] == [1, 2, 16, MAX_SHARDS]
-    assert [settings.workers_per_shard_for(rows) for rows in sizes] == [1, 1, 9, 16]
+def test_shards_grow_in_proportion_to_the_rows():
+    sizes = (1, 10_000, 10_001, 4_200_000, 10**12)
+    assert [TrainingSettings().shards_for(rows) for rows in sizes] == [1, 1, 2, 420, 10**8]
 
 
 def test_one_error_names_all_settings_that_are_out_of_range():

@@ -61,3 +61,10 @@ def test_reports_aggregate_before_their_one_shuffle(plan, name):
 )
 def test_no_join_pairs_every_row_with_every_other(plan, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan(name))
+
+
+def test_queries_leave_the_session_alone_and_scan_wide_tables_by_column(spark, small_tables):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    assert "Batched: true" in plan_of(QUERIES["clean_table"](session, small_tables))
+    assert session.conf.getAll == settings

@@ -3,18 +3,21 @@
 import json
 import shutil
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from flowsentry.cli import main
-from flowsentry.plans.preparation import Preparation, PreparationSettings
-from flowsentry.plans.project import run_project
+from flowsentry.plans.conversion import MissingExportsError
+from flowsentry.plans.preparation import Preparation, PreparationSettings, ingested_files
+from flowsentry.plans.project import RedrawnSplitError, run_project
 from flowsentry.queries.catalog import QUERIES
 from flowsentry.schema import SPLITS
+from flowsentry.session import overridden
 from flowsentry.sources.parquet import write_parquet
 from flowsentry.sources.store import Store, UnfinishedTableError
-from tests.made_up_flows import FEW_FEATURES, flow_rows, write_export
+from tests.made_up_flows import FEW_FEATURES, QUICK, flow_rows, write_export
 from tests.support import csv_records, files_below, rows_of
 
 SETTINGS = PreparationSettings(FEW_FEATURES, sample_size=50)
@@ -87,6 +90,78 @@ def test_a_restart_notices_new_exports_and_new_settings(copy):
     assert summary.clean_rows == sum(summary[4:]) == 500
 
 
+def test_samples_and_splits_hold_the_same_rows_in_any_file_layout(spark, prepared, tmp_path):
+    earlier, datasets, _ = prepared
+    store, settings = Store(spark, str(tmp_path), earlier.csv_root), replace(SETTINGS, compression="zstd")
+    with overridden(spark, "spark.sql.files.maxPartitionBytes", 9_000):
+        Preparation(store, settings).ingest(datasets[:1])
+    Preparation(store, settings, resume=True).prepare(datasets[:1])
+    assert len(store.read("north", "raw").inputFiles()) > len(earlier.read("north", "raw").inputFiles())
+    for stage in SPLITS:
+        assert rows_of(store.read("north", stage)) == rows_of(earlier.read("north", stage))
+    ours, theirs = (csv_records(each.folder("north", "sample")) for each in (store, earlier))
+    assert sorted(ours, key=repr) == sorted(theirs, key=repr)
+
+
+def test_a_sync_notices_an_edit_of_equal_length_and_keeps_the_rest(copy):
+    store, datasets = copy
+    export = Path(store.exports(datasets[0])) / "export-1.csv"
+    export.write_text(export.read_text().replace(",0\n", ",1\n"))
+    before = files_below(store.root)
+    north, south = sorted(Preparation(store, SETTINGS).sync(datasets).collect())
+    assert tuple(north) == ("north", "built", 402, 400, 400, 240, 60, 100)
+    assert (south.action, south.clean_rows) == ("kept", 30)
+    changed = before.items() ^ files_below(store.root).items()
+    assert all("dataset=north" in path for path, _ in changed)
+
+
+def test_a_missing_export_folder_wipes_nothing(copy):
+    store, (north, south) = copy
+    mistyped, before = replace(north, csv_folder="nroth"), files_below(store.root)
+    with pytest.raises(MissingExportsError, match="nroth"):
+        Preparation(store, SETTINGS).ingest([south, mistyped])
+    synced = Preparation(store, SETTINGS).sync([mistyped, south])
+    assert rows_of(synced.select("action", "raw_rows")) == [("kept", 32), ("refused", 402)]
+    assert files_below(store.root) == before
+
+
+def test_nested_exports_below_another_root_are_all_accounted_for(spark, tmp_path, caplog):
+    # These exports, the broken line included, are made up for the test.
+    texts = {"day1/x.csv": "1,0\n2,1\ncut", "day1/y.csv": "3,0", "day2/x.csv": "", "_late.csv": "4,1"}
+    for name, text in texts.items():
+        (export := tmp_path / "bucket" / "lab" / name).parent.mkdir(parents=True, exist_ok=True)
+        export.write_text(text)
+    (tmp_path / "sites.json").write_text('[{"dataset": "lab", "csv_header": "in_pkts,label"}]')
+    before, store = files_below(tmp_path / "bucket"), Store(spark, str(tmp_path / "store"))
+    main(
+        [
+            *("sync", "--root", store.root, "--exports", str(tmp_path / "bucket")),
+            *("--registry", str(tmp_path / "sites.json"), "--features", "in_pkts"),
+            *("--sample-delimiter", ";", "--no-sample-header"),
+        ]
+    )
+    assert files_below(tmp_path / "bucket") == before
+    assert rows_of(ingested_files(store, ["lab"]).drop("dataset")) == [
+        ("_late.csv", True, 0, 0, 3, 3),
+        ("day1/x.csv", False, 2, 1, 3, 3),
+        ("day1/y.csv", False, 1, 0, 3, 3),
+        ("day2/x.csv", False, 0, 0, 3, 3),
+    ]
+    assert store.counts("lab", "raw")["files"] == 3 and "skipped _late.csv" in caplog.text
+    assert spark.read.parquet(store.folder("lab", "rejected")).first().file_name == "day1/x.csv"
+    assert rows_of(spark.read.text(store.folder("lab", "sample"))) == [("1;0",), ("2;1",), ("3;0",)]
+
+
+def test_a_model_is_not_evaluated_on_a_redrawn_split_of_its_own_dataset(copy):
+    store, datasets = copy
+    run = partial(run_project, store, datasets, dataset="north", training=QUICK)
+    run(["train"])
+    run(["split", "evaluate"], preparation=replace(SETTINGS, compression="zstd"))
+    with pytest.raises(RedrawnSplitError, match="north"):
+        run(["split", "evaluate"], preparation=replace(SETTINGS, seed=7))
+    assert run(["evaluate"], dataset="south", source="north")["evaluate"].count() == 1
+
+
 def test_cleaning_one_dataset_again_leaves_the_others_alone(copy):
     store, datasets = copy
     untouched = files_below(store.folder("north", "clean"))
@@ -125,6 +200,11 @@ def test_the_command_line_takes_exports_to_evaluated_models(spark, tmp_path, cap
     assert not (tmp_path / "models" / "dataset=tiny").exists()
 
 
+def test_the_command_line_refuses_an_unknown_target_class(tmp_path):
+    with pytest.raises(ValueError, match="target_label"):
+        main(["run", "--root", str(tmp_path), "--registry", "sites.json", "--target-label", "2"])
+
+
 def test_the_command_line_lists_and_runs_queries(spark, small_tables, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -1,18 +1,21 @@
 """Ranks, samples and splits equal what one sort of each whole group would give."""
 
 import math
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from flowsentry.functions.draws import FILE_POSITION, FLOW_ID, with_file_position
+from flowsentry.functions import draws
+from flowsentry.functions.draws import BY_VALUES, FLOW_ID
 from flowsentry.operators import ranking, sampling, splitting
 from flowsentry.operators.splitting import CLASS, Shares
 from flowsentry.queries import splitting as queries
 from flowsentry.queries.tables import table
 from flowsentry.schema import RAW_TYPES
+from flowsentry.session import overridden
 from flowsentry.sources import small
 from tests.support import csv_records, pandas_frame, rows_of, spark_frame
 
@@ -28,8 +31,9 @@ def members(spark):
     return spark_frame(spark, pd.DataFrame({"flow_id": ids, "dataset": datasets, "label": labels}))
 
 
-def ranked_by_sorting(rows, by, seed=42):
-    drawn = pandas_frame(rows.selectExpr("*", f"{FLOW_ID.draw(seed)} AS draw")).sort_values("draw")
+def ranked_by_sorting(rows, by, seed=42, purpose=ranking.SHUFFLE):
+    draw = f"{FLOW_ID.draw(seed, purpose)} AS draw"
+    drawn = pandas_frame(rows.selectExpr("*", draw)).sort_values("draw")
     groups = drawn.groupby(list(by), dropna=False).draw
     return drawn.assign(place=groups.cumcount() + 1, rows=groups.transform("size"))
 
@@ -84,12 +88,38 @@ def test_impossible_shares_are_refused(train, val):
         Shares(train, val)
 
 
-def test_identical_rows_without_a_key_are_split_exactly(spark, tmp_path):
-    copies = spark.range(0, 1000, 1, 4).selectExpr("'lab' AS dataset", "1 AS label")
-    copies.write.mode("overwrite").parquet(str(tmp_path))
-    stored = with_file_position(spark.read.parquet(str(tmp_path)))
-    sizes = splitting.stratified_split(stored, key=FILE_POSITION).groupBy("split").count()
+def test_identical_rows_without_a_key_are_split_exactly_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(draws, "COPIES_PER_TASK", 30)
+    copies = BY_VALUES.attached_to(spark.range(1000).selectExpr("'lab' AS dataset", "1 AS label"))
+    sizes = splitting.stratified_split(copies, key=BY_VALUES).groupBy("split").count()
     assert rows_of(sizes) == [("test", 250), ("train", 600), ("val", 150)]
+    assert max(Counter(copies.selectExpr("spark_partition_id()").collect()).values()) < 400
+
+
+def test_a_sample_without_a_key_counts_every_copy_and_ignores_layout(spark):
+    rows = spark.range(6000).selectExpr("if(id < 4000, NULL, id) AS a", "if(id < 4000, 1, NULL) AS b")
+    drawn = rows_of(sampling.sample_without_key(rows, 300))
+    assert len(drawn) == 300 and 160 < drawn.count((None, 1)) < 240
+    assert len(set(drawn)) == 301 - drawn.count((None, 1))
+    assert rows_of(sampling.sample_without_key(rows.repartition(3), 300)) == drawn
+    assert rows_of(sampling.sample_without_key(rows, 300, seed=7)) != drawn
+
+
+def test_a_sample_is_independent_of_the_split(members):
+    split = by_flow(splitting.stratified_split(members), "split")
+    sampled = Counter(split[row.flow_id] for row in sampling.sample(members, 1000).collect())
+    assert sampled == pytest.approx({"train": 600, "val": 150, "test": 250}, abs=60)
+
+
+def test_an_ordered_split_is_exact_when_most_times_are_tied(members):
+    timed = members.selectExpr("*", "greatest(flow_id % 5, 3) AS time")
+    ordered = pandas_frame(timed).sort_values(["time", "flow_id"])
+    groups = ordered.groupby("dataset", dropna=False).time
+    percent = 100 * (groups.cumcount() + 1)
+    limits = [percent <= share * groups.transform("size") for share in (60, 75)]
+    expected = dict(zip(ordered.flow_id, np.select(limits, ["train", "val"], "test")))
+    with overridden(members.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert by_flow(splitting.ordered_split(timed, ["time", "flow_id"]), "split") == expected
 
 
 def test_a_stable_split_survives_growth_and_follows_the_seed(members):
@@ -100,7 +130,8 @@ def test_a_stable_split_survives_growth_and_follows_the_seed(members):
 
 
 def test_samples_are_the_rows_with_the_smallest_draws(members):
-    ranked, sizes = ranked_by_sorting(members, ["dataset"]), [0, 1, 8, 500]
+    ranked = ranked_by_sorting(members, ["dataset"], purpose=sampling.PURPOSE)
+    sizes = [0, 1, 8, 500]
     expected = {(size, each) for size in sizes for each in ranked.flow_id[ranked.place <= size]}
     drawn = sampling.samples(members.repartition(3), sizes, ["dataset"])
     assert rows_of(drawn.select("sample_size", "flow_id")) == sorted(expected, key=repr)
@@ -109,7 +140,7 @@ def test_samples_are_the_rows_with_the_smallest_draws(members):
 @pytest.mark.parametrize("spare", [4, -9])
 def test_a_sample_of_a_whole_table_is_exact_even_after_a_short_draw(members, monkeypatch, spare):
     monkeypatch.setattr(sampling, "_SPARE_DEVIATIONS", spare)
-    expected = ranked_by_sorting(members, CLASS).flow_id.head(100)
+    expected = ranked_by_sorting(members, CLASS, purpose=sampling.PURPOSE).flow_id.head(100)
     assert sorted(pandas_frame(sampling.sample(members, 100)).flow_id) == sorted(expected)
 
 
@@ -150,7 +181,7 @@ def test_early_and_late_flows_are_split_alike(spark, medium_tables, query):
 def test_written_samples_hold_the_listed_flows_with_all_columns(spark, awkward_tables, tmp_path):
     slots = pandas_frame(queries.sample_n(spark, awkward_tables, str(tmp_path)))
     raw_flows = table(spark, awkward_tables, "raw_flows").select("flow_id", "dataset")
-    ranked = ranked_by_sorting(raw_flows, ["dataset"])
+    ranked = ranked_by_sorting(raw_flows, ["dataset"], purpose=sampling.PURPOSE)
     assert set(slots.dataset) == set(ranked.dataset)
     for (dataset, size), sample in slots.sort_values("slot").groupby(["dataset", "sample_size"]):
         expected = ranked.flow_id[(ranked.dataset == dataset) & (ranked.place <= size)]

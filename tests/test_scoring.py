@@ -1,19 +1,23 @@
 """Saved bundles, scoring with them, and the reports of an evaluation."""
 
 import json
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from flowsentry.learning.bundle import BUNDLE_FILE, Bundle, IncompleteBundleError, read_bundles
+from flowsentry.learning.network import Network, probability
 from flowsentry.operators import scoring
 from flowsentry.plans import evaluation
 from flowsentry.queries import scoring as queries
 from flowsentry.schema import MissingColumnsError
 from tests import made_up_flows
 from tests.made_up_flows import FEW_FEATURES, untrained_bundle
-from tests.support import csv_records, files_below, rows_of
+from tests.support import csv_records, files_below, pandas_frame, rows_of
 
 BUNDLE = untrained_bundle()
 OUTDATED = untrained_bundle("outdated", ("in_bytes", "OUT_BYTES", "in_pkts", "l4_src_port"))
@@ -24,6 +28,10 @@ def flows(spark):
     return made_up_flows.flows(spark, 500)
 
 
+def model_table(bundles):
+    return pa.Table.from_pylist([bundle.to_row() for bundle in bundles])
+
+
 def test_a_saved_bundle_loads_unchanged_and_reads_as_a_table(spark, tmp_path):
     BUNDLE.save(spark, str(tmp_path))
     assert Bundle.load(spark, str(tmp_path)).to_row() == BUNDLE.to_row()
@@ -71,18 +79,37 @@ def test_a_target_that_lacks_features_fails_before_scoring(flows):
     assert refusal.value.missing == ["OUT_BYTES", "l4_src_port", "label"]
 
 
-def test_refused_models_are_listed_and_the_others_go_on(flows, tmp_path):
-    results = evaluation.cross_evaluate_all([OUTDATED, BUNDLE], flows, str(tmp_path))
+def test_refused_models_are_listed_and_the_others_go_on(spark, flows, tmp_path):
+    models = spark.createDataFrame(model_table([OUTDATED, BUNDLE]))
+    results = evaluation.cross_evaluate_all(models, flows, str(tmp_path))
     assert rows_of(results.select("source", "target", "test_rows")) == [("lab", "lab", 500)]
     refused = [tuple(record.values()) for record in csv_records(tmp_path / "refused")]
     assert refused == [("outdated", "OUT_BYTES"), ("outdated", "l4_src_port")]
-    assert evaluation.cross_evaluate_all([OUTDATED], flows, str(tmp_path)).isEmpty()
+    only_outdated = models.where("model_key = 'outdated'")
+    assert evaluation.cross_evaluate_all(only_outdated, flows, str(tmp_path)).isEmpty()
+
+
+def test_any_number_of_stored_models_can_score(spark, tmp_path):
+    keys = [f"site {number}" for number in range(1100)]
+    networks = (Network.untrained(3, (8, 4), seed) for seed in range(len(keys)))
+    stored = [replace(BUNDLE, key=key, network=network) for key, network in zip(keys, networks)]
+    pq.write_table(model_table(stored), tmp_path / "model_bundles.parquet")
+    rows = made_up_flows.flow_rows(4).assign(dataset=[keys[3], keys[700], keys[999], "unknown"])
+    for name in ("test_flows", "val_flows"):
+        rows.to_parquet(tmp_path / f"{name}.parquet")
+
+    scored = pandas_frame(queries.predict_proba(spark, str(tmp_path)))
+    matrix = rows[list(FEW_FEATURES)].to_numpy(np.float32)
+    found = scored.pivot(index="model_key", columns="flow_id", values="p_attack").loc[keys]
+    np.testing.assert_allclose(found, [probability(bundle.log_odds(matrix)) for bundle in stored])
+    losses = queries.bundle_validation_loss(spark, str(tmp_path)).select("model_key", "val_rows")
+    assert rows_of(losses) == [(key, 1) for key in rows.dataset[:3]]
 
 
 def test_a_rerun_replaces_only_the_reports_of_its_own_pair(flows, tmp_path):
     def report(target, rows):
         results = evaluation.evaluate_target([BUNDLE], rows, target)
-        evaluation.write_pair_reports(results, str(tmp_path))
+        evaluation.write_pair_reports(results, str(tmp_path), [(BUNDLE.key, target)])
         return tmp_path / "metrics" / "model=lab" / f"dataset={target}"
 
     north = report("north", flows)
@@ -94,6 +121,16 @@ def test_a_rerun_replaces_only_the_reports_of_its_own_pair(flows, tmp_path):
     assert len(csv_records(tmp_path / "confusion_matrix")) == 4
 
 
+def test_a_rerun_on_an_empty_target_leaves_no_old_reports(spark, small_tables, tmp_path):
+    queries.cross_evaluate(spark, small_tables, reports := str(tmp_path / "reports"))
+    assert len(csv_records(reports)) == 1 + 2 + 5
+    for name in ("model_bundles", "dataset_registry", "test_flows"):
+        stored = pq.read_table(f"{small_tables}/{name}.parquet")
+        pq.write_table(stored[:0] if name == "test_flows" else stored, tmp_path / f"{name}.parquet")
+    assert queries.cross_evaluate(spark, str(tmp_path), reports).isEmpty()
+    assert csv_records(reports) == []
+
+
 def test_reliance_on_a_feature_is_the_loss_from_holding_it_at_its_mean(flows):
     reliance = {row.feature: row for row in evaluation.feature_reliance(BUNDLE, flows).collect()}
     variants = flows

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from flowsentry.session import WIDE_TABLE_SETTINGS, tuned
+from flowsentry.queries.splitting import split_datasets
 from flowsentry.sources import files, small
 from flowsentry.sources.partitions import read_partitions, replace_partitions
 from flowsentry.sources.snapshots import SnapshotTable
@@ -39,17 +39,28 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         files.new_shared_folder(session, "trial")
 
 
-def test_tuning_yields_to_the_owner_of_the_session(spark):
-    chosen, left_open = WIDE_TABLE_SETTINGS
-    session = spark.newSession()
-    session.conf.set(chosen, "77")
-    assert tuned(session).conf.get(chosen) == "77"
-    assert session.conf.get(left_open) == WIDE_TABLE_SETTINGS[left_open]
+def test_results_go_to_the_warehouse_and_no_scratch_table_stays(spark, small_tables):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    warehouse = Path(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:"))
+    scratch, results = set(shared.iterdir()), set(warehouse.glob("flowsentry/*/split"))
+    split_datasets(spark, small_tables).collect()
+    assert set(shared.iterdir()) == scratch
+    assert len(set(warehouse.glob("flowsentry/*/split")) - results) == 1
+
+
+def test_pages_hold_every_row_and_divide_all_keys_among_them(spark, monkeypatch):
+    monkeypatch.setattr(small, "PAGE_ROWS", 2)
+    keys = frame(spark, [(key, 1) for key in (None, "", "a", "b", "c", "d", "z", "é")], COUNTS)
+    pages = list(small.pages(keys.where("dataset IN ('a', 'b', 'd', 'z', '')"), "dataset"))
+    assert [[row["dataset"] for row in page.rows] for page in pages] == [["", "a"], ["b", "d"], ["z"]]
+    covered = [{row.dataset for row in keys.where(page.covers("dataset")).collect()} for page in pages]
+    assert covered == [{None, "", "a"}, {"b", "c", "d"}, {"z", "é"}]
 
 
 def test_long_tables_are_never_cut_short(spark, monkeypatch):
-    with pytest.raises(ValueError, match="more than 2 numbers"):
-        small.collect_bounded(spark.range(3), 2, "numbers")
+    monkeypatch.setattr(small, "MAX_HELD_BYTES", 8)
+    with pytest.raises(MemoryError, match="over 8 bytes"):
+        small.held_rows(spark.range(3), "id")
     monkeypatch.setattr(small, "MAX_SMALL_ROWS", 2)
     kept = small.computed_once(spark.range(9))
     assert kept.inputFiles()
@@ -84,9 +95,8 @@ def test_a_failed_update_leaves_the_previous_rows(spark, tmp_path):
     assert rows_of(SnapshotTable(spark, str(tmp_path)).read()) == [(0,), (1,)]
 
 
-def test_a_writer_prunes_only_its_own_superseded_versions(spark, tmp_path):
-    SnapshotTable(spark, str(tmp_path)).replace(spark.range(1))
-    table = SnapshotTable(spark, str(tmp_path))
-    for _ in range(5):
-        table.replace(spark.range(1))
-    assert sorted(int(folder.name[-1]) for folder in tmp_path.iterdir()) == [1, 4, 5, 6]
+def test_restarts_keep_a_bounded_number_of_versions(spark, tmp_path):
+    for start in range(1, 7):
+        SnapshotTable(spark, str(tmp_path)).replace(spark.range(start))
+    assert SnapshotTable(spark, str(tmp_path)).read().count() == 6
+    assert sum(entry.is_dir() for entry in tmp_path.iterdir()) == 3

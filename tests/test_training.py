@@ -7,9 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowsentry.functions.draws import FLOW_ID
+from flowsentry.functions.draws import BY_VALUES, FLOW_ID
 from flowsentry.learning import blocks
 from flowsentry.learning.bundle import Bundle
+from flowsentry.learning.descent import Learner, descend
+from flowsentry.learning.inputs import staged_rows, summarise
+from flowsentry.learning.network import Network
+from flowsentry.learning.settings import TrainingSettings
 from flowsentry.learning.state import TrainingRun
 from flowsentry.learning.training import MissingClassError, train
 from flowsentry.operators import cleaning, metrics, scoring, splitting
@@ -104,27 +108,46 @@ def test_patience_is_counted_across_a_restart(spark, splits, tmp_path):
     assert (run.best_epoch, run.epochs_trained) == (1, 4)
 
 
-def test_every_row_is_in_one_block_and_copies_spread_out(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
-    monkeypatch.setattr(blocks, "BLOCKS_PER_TASK", 2)
+@pytest.mark.parametrize("key", [FLOW_ID, BY_VALUES])
+def test_every_row_is_in_one_block_and_copies_spread_out(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(blocks, "FAN_IN", 3)
     flows = made_up_flows.flows(spark, 1500)
     copies = flows.withColumns({name: F.lit(1.0) for name in made_up_flows.FEW_FEATURES})
-    deal = blocks.Deal(shards=5, periods=3, key=FLOW_ID, seed=1, precision=np.float32)
-    periods = blocks.deal_blocks(copies, untrained_bundle().projection, deal, str(tmp_path))
+    deal = blocks.Deal(rows=1500, shards=15, key=key, seed=1, precision=np.float32)
+    keyed = copies if key == FLOW_ID else copies.drop("flow_id")
+    dealt = blocks.deal_blocks(keyed, untrained_bundle().projection, deal, str(tmp_path))
 
     def rows_by_shard(shard, _inputs, labels):
-        return np.eye(5)[shard] * len(labels)
+        return np.eye(15)[shard] * len(labels)
 
-    sizes = np.array([period.total(rows_by_shard, 5) for period in periods])
+    sizes = dealt.total(rows_by_shard, 15)
     assert sizes.sum() == 1500
     assert 60 < sizes.min() <= sizes.max() < 140
 
 
-@pytest.mark.parametrize(("shards", "each"), [(8, 1), (2, 4)])
-def test_eight_workers_learn_about_as_well_as_one(spark, splits, unbroken, tmp_path, shards, each):
+def test_every_shard_of_a_large_table_takes_one_step_per_batch(spark, splits, tmp_path):
+    settings = TrainingSettings(features=QUICK.features, components=QUICK.components)
+    large = replace(splits, train=made_up_flows.flows(spark, 120_000, seed=6))
+    summary = summarise(large.train, large.val, settings.features)
+    projection, _ = summary.fit(settings)
+    start = Learner.starting_from(Network.untrained(3, settings.hidden_units, 0))
+
+    def rows_and_steps(shard, inputs, labels):
+        trained, _, _ = descend(start, inputs, labels, (1, 1), settings, np.random.default_rng(0))
+        return np.outer([len(labels), trained.steps], np.eye(12)[shard]).ravel()
+
+    with staged_rows(large.train, large.val, summary.rows, projection, settings, FLOW_ID) as staged:
+        rows, steps = staged.blocks.total(rows_and_steps, 24).reshape(2, 12)
+    assert rows.sum() == 120_000 and rows.min() > 9_000
+    assert steps.tolist() == np.ceil(rows / 32).tolist()
+    run = large.fit(str(tmp_path), "lab", settings, pause_after=1)
+    assert run.learner.steps == pytest.approx(np.average(steps, weights=rows))
+    assert TrainingRun.load(spark, str(tmp_path)).settings.rows_per_shard == 10_000
+
+
+def test_eight_shards_learn_about_as_well_as_one(spark, splits, unbroken, tmp_path):
     more_rows = replace(splits, train=made_up_flows.flows(spark, 9600, seed=4))
-    settings = replace(QUICK, shards=shards, workers_per_shard=each, block_rows=640 * each)
-    run = more_rows.fit(str(tmp_path), "lab", settings)
+    run = more_rows.fit(str(tmp_path), "lab", replace(QUICK, rows_per_shard=1200))
     together, alone = (evaluate([each.bundle], splits.test).first() for each in (run, unbroken))
     assert together.roc_auc > alone.roc_auc - 0.01
 
