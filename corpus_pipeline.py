@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.llm import mixing, near_duplicates, pieces, quality_rules, queries, secret_scan
-from flowsentry.llm.frames import scratch_tables
 from flowsentry.llm.piece_model import read_piece_model
-from flowsentry.sources.parquet import materialize, read_parquet
+from flowsentry.sources.parquet import materialize, read_parquet, scratch_tables
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
