@@ -1,20 +1,17 @@
-"""Running numpy code on bounded slices of a DataFrame, and keeping intermediate tables."""
+"""Running numpy code on bounded slices of a DataFrame, and adding columns without clashes."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowsentry.functions.batches import arrow_schema
 from flowsentry.llm.arrays import bounds_of, changes, list_bounds
-from flowsentry.sources.files import scratch_folder
-from flowsentry.sources.parquet import read_parquet, write_parquet
 
 SLICE_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 256
@@ -102,17 +99,3 @@ def looked_up(rows: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFr
     name = unused_name(rows)
     matches = [F.col(name)[key].eqNullSafe(value) for key, value in keys.items()]
     return rows.join(table.select(F.struct("*").alias(name)), matches, "left"), name
-
-
-@contextmanager
-def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
-    """A function that cuts lineage with a table in the shared folder, kept until the block ends."""
-    with scratch_folder(spark, purpose) as folder:
-        numbers = count()
-
-        def store(rows: DataFrame) -> DataFrame:
-            path = f"{folder}/{next(numbers)}"
-            write_parquet(rows, path)
-            return read_parquet(spark, path, rows.schema)
-
-        yield store

@@ -16,8 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsentry.llm.frames import Store, scratch_tables
-from flowsentry.sources.parquet import materialize
+from flowsentry.llm.frames import Store
+from flowsentry.sources.parquet import materialize, scratch_tables
 
 MIN_SEGMENT_BITS = 8
 

@@ -15,9 +15,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsentry.llm.frames import Store, looked_up, scratch_tables
+from flowsentry.llm.frames import Store, looked_up
 from flowsentry.llm.words import word_count
-from flowsentry.sources.parquet import materialize
+from flowsentry.sources.parquet import materialize, scratch_tables
 
 DRAW_BITS = 60
 BUCKET_BITS = 10

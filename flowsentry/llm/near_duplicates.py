@@ -22,7 +22,7 @@ from flowsentry.llm import frames
 from flowsentry.llm.components import connected_components, relabelled
 from flowsentry.llm.frames import Store, document_id, document_text
 from flowsentry.llm.minhash import PARITY_WORDS, ShingleSets
-from flowsentry.sources.parquet import materialize
+from flowsentry.sources.parquet import materialize, scratch_tables
 
 MAX_BAND_ROWS = 16
 
@@ -64,7 +64,7 @@ def duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity(
     A text without words is linked with nothing. So is a row without an id, which is kept and has
     a null component. Rows that share an id are one node, with the links of all their texts.
     """
-    with frames.scratch_tables(documents.sparkSession, "near-duplicates") as store:
+    with scratch_tables(documents.sparkSession, "near-duplicates") as store:
         sketches = store(_sketches(documents, similarity))
         linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
         sketch = (F.first(name).alias(name) for name in ("size", "parity", "buckets"))

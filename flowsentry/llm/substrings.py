@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from flowsentry.llm import arrays, frames
 from flowsentry.llm.frames import Store, document_id, document_text
 from flowsentry.llm.words import Words, window_hashes
-from flowsentry.sources.parquet import materialize
+from flowsentry.sources.parquet import materialize, scratch_tables
 
 MIN_WORDS = 13
 
@@ -57,7 +57,7 @@ def maximal_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
         raise ValueError("a passage needs at least one word")
     lengths = _Lengths(min_words)
     texts = documents.select(document_id(), "text").where("doc_id IS NOT NULL")
-    with frames.scratch_tables(documents.sparkSession, "substrings") as store:
+    with scratch_tables(documents.sparkSession, "substrings") as store:
         seeds = _with_first_occurrence(_anchors(texts, lengths), ["anchor"], store)
         matches = store(_merged(seeds.withColumn("end", F.col("start") + lengths.anchor)))
         steps = store(_extension_steps(texts, matches, lengths))

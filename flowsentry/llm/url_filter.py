@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.llm import urls
 from flowsentry.llm.components import connected_components, relabelled
-from flowsentry.llm.frames import scratch_tables
-from flowsentry.sources.parquet import materialize
+from flowsentry.sources.parquet import materialize, scratch_tables
 from flowsentry.sources.small import small_frame
 
 ALLOW, BLOCK = "allow", "block"
