@@ -23,7 +23,8 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     def kernel(texts: pa.Array) -> tuple:
         return (model.encode(texts),)
 
-    return with_fields(documents, computed(kernel, [document_text()], "ids array<int>", SLICE_BYTES))
+    ids = computed(kernel, [document_text()], "ids array<int>", SLICE_BYTES)
+    return with_fields(documents, ids)
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:

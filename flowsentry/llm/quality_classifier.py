@@ -153,8 +153,9 @@ def _inverse_document_frequencies(documents: DataFrame) -> np.ndarray:
         holders = np.count_nonzero(term_counts(texts), axis=0)
         return np.arange(TERMS), holders, np.full(TERMS, len(texts))
 
-    parts = frames.generated(documents, kernel, [document_text()], "term long, holders long, n long")
-    smoothed = F.log((F.sum("n") + 1) / (F.sum("holders") + 1)) + 1
+    columns = "term long, holders long, texts long"
+    parts = frames.generated(documents, kernel, [document_text()], columns)
+    smoothed = F.log((F.sum("texts") + 1) / (F.sum("holders") + 1)) + 1
     rarity = np.ones(TERMS, np.float32)
     for term, value in parts.groupBy("term").agg(smoothed).collect():
         rarity[term] = value

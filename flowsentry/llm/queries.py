@@ -132,9 +132,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         matching = F.filter("secrets", lambda secret: secret[field] == value)
         return F.size(matching).cast("bigint").alias(f"n_{value}")
 
+    def span(secret: Column) -> Column:
+        return F.concat_ws(":", secret["kind"], secret["start"], secret["end"])
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.transform(secrets, span), ",")
 
     base = F.filter("secrets", lambda secret: secret["base"])
     return scanned.select(

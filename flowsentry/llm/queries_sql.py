@@ -45,9 +45,11 @@ WORDS_OUTSIDE_REPEATED_WINDOWS = f"""
 WITH parts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 11)) AS start,
-           unnest([array_to_string(words[n:n + 12], ' ') FOR n IN range(1, len(words) - 11)]) AS text
+           unnest([array_to_string(words[n:n + 12], ' ') FOR n IN range(1, len(words) - 11)])
+               AS text
     FROM parts),
-repeated AS (SELECT doc_id, start FROM windows QUALIFY min(doc_id) OVER (PARTITION BY text) < doc_id),
+repeated AS (
+    SELECT doc_id, start FROM windows QUALIFY min(doc_id) OVER (PARTITION BY text) < doc_id),
 removed AS (SELECT doc_id, unnest(range(start, start + 13)) AS place FROM repeated),
 kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text

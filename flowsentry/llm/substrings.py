@@ -68,7 +68,7 @@ def maximal_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
 
 
 def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Cut the ``maximal_repeats`` out of ``text``, and add its former ``n_words`` and ``n_removed``.
+    """Cut the ``maximal_repeats`` out of ``text``; add its former ``n_words``, and ``n_removed``.
 
     A word goes with the white space after it; all else stays as it is, a null text included.
     Repeats are judged on the input, so a passage always survives in its earliest document unless

@@ -124,7 +124,8 @@ def _attribute(
         return first if rule == "first" else last, crossing
     touched = last[crossing] - first[crossing] + 1
     token, section = np.repeat(crossing, touched), arrays.ranges(first[crossing], touched)
-    overlap = np.minimum(ends[token], edges[section + 1]) - np.maximum(starts[token], edges[section])
+    overlap = np.minimum(ends[token], edges[section + 1])
+    overlap -= np.maximum(starts[token], edges[section])
     by_overlap = np.lexsort((section, -overlap, token))
     first[crossing] = section[by_overlap[arrays.bounds_of(touched)[:-1]]]
     return first, crossing

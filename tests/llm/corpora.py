@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import frame
 
+SYLLABLES = ["ka", "lo", "mi", "ne", "su", "ter", "ron"]
 ODD_TEXTS = [
     None,
     "",
@@ -39,7 +40,7 @@ def prose(rng: random.Random, sentences: int) -> str:
     def word() -> str:
         if rng.random() < 0.35:
             return rng.choice(["the", "of", "and", "to", "in"])
-        return "".join(rng.choices(["ka", "lo", "mi", "ne", "su", "ter", "ron"], k=rng.randint(1, 4)))
+        return "".join(rng.choices(SYLLABLES, k=rng.randint(1, 4)))
 
     made = (" ".join(word() for _ in range(rng.randint(6, 14))) for _ in range(sentences))
     return "".join(sentence.capitalize() + rng.choice([". ", ".\n"]) for sentence in made)

@@ -40,7 +40,8 @@ def test_odd_rows_and_fewer_items_than_wanted(spark):
     usable = [(1, b"\xff\xff"), (2, b"\x00\x00"), (3, b"\x0f")]
     table = frame(spark, [*usable, usable[0], (4, None), (5, b""), (None, b"\x01\x01")], CODES)
     table = table.withColumn("distance", F.lit("ignored"))
-    assert rows_of(hamming_search.nearest_codes(table, table)) == nearest_by_scanning(usable, usable, 10)
+    found = hamming_search.nearest_codes(table, table)
+    assert rows_of(found) == nearest_by_scanning(usable, usable, 10)
     assert hamming_search.nearest_codes(table.limit(0), table).count() == 0
     assert hamming_search.nearest_codes(table, table.limit(0)).count() == 0
 

@@ -72,8 +72,8 @@ def test_histograms_choose_what_a_sort_would_and_budgets_are_nested(spark):
 
 
 def test_odd_rows_are_mixed_alike_with_and_without_a_broadcast(spark, monkeypatch):
-    rng = random.Random(1)
-    rows = [(n, "w " * rng.randint(1, 9), rng.choice(["a", "b", None, "unlisted"])) for n in range(90)]
+    rng, sources = random.Random(1), ["a", "b", None, "unlisted"]
+    rows = [(n, "w " * rng.randint(1, 9), rng.choice(sources)) for n in range(90)]
     rows += [rows[0], (None, "no id", "a"), (90, None, "a"), (91, "", "blank")]
     documents = frame(spark, rows, SCHEMA).withColumns({"size": F.lit(-1), "threshold": F.lit("x")})
     weights = weights_of(spark, {"a": 4.0, "b": 1.0, None: 1.0, "blank": 1.0, "absent": 9.0})

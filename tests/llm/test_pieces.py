@@ -14,7 +14,7 @@ from flowsentry.llm.piece_model import read_piece_model
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, stored_texts
 from tests.support import plan_of
 
-FRAGMENTS = st.sampled_from([" ", "  ", "▁", "the", "ing", "a", "=", "-", "\n", "<s>", "é", "😀", "1"])
+FRAGMENTS = st.sampled_from(["  ", "the", "ing", "<s>", *" ▁a=-\né😀1"])
 TEXTS = st.text(max_size=30) | st.lists(FRAGMENTS, max_size=60).map("".join)
 
 

@@ -36,8 +36,9 @@ def test_held_out_documents_are_classed_well(scores, medium_tables):
 
 def test_held_out_labels_and_other_columns_change_no_score(spark, scores, medium_tables, tmp_path):
     labels, documents = (stored_rows(medium_tables, name) for name in ("labels", "documents"))
+    flipped = [row | {"quality": row["quality"] ^ is_held_out(row["doc_id"])} for row in labels]
     tables = {
-        "labels": [row | {"quality": row["quality"] ^ is_held_out(row["doc_id"])} for row in labels],
+        "labels": flipped,
         "documents": [row | {"lang": "xx", "source": "other"} for row in reversed(documents)],
     }
     for name, rows in tables.items():

@@ -71,7 +71,8 @@ def test_a_value_on_the_limit_passes_and_no_limits_keep_all(spark):
 
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     good = prose(random.Random(3), 5)
-    documents = corpus(spark, [good, None]).withColumns({"kept": F.lit("mine"), "_extra_0": F.lit(1)})
+    clashing = {"kept": F.lit("mine"), "_extra_0": F.lit(1)}
+    documents = corpus(spark, [good, None]).withColumns(clashing)
     twice = documents.union(documents)
     assert rows_of(quality_rules.keep_good(twice)) == [(0, good, "mine", 1)] * 2
     judged = quality_rules.judge(twice)
@@ -82,8 +83,8 @@ def test_repeated_rows_clashing_columns_and_empty_tables(spark):
 def test_verdicts_agree_with_the_labels_in_one_scan_without_python(spark, medium_tables):
     verdicts = queries.quality_verdicts(spark, medium_tables)
     assert not re.search("Exchange|Python|Arrow", plan_of(verdicts))
-    judged = by_id(verdicts)
-    labelled = [(row["quality"], judged[row["doc_id"]]) for row in stored_rows(medium_tables, "labels")]
+    judged, labels = by_id(verdicts), stored_rows(medium_tables, "labels")
+    labelled = [(row["quality"], judged[row["doc_id"]]) for row in labels]
     agreement = [row["kept"] == good for good, row in labelled if not row["base_failed"]]
     assert sum(agreement) / len(agreement) > 0.98
     assert not any(row["kept"] and row["base_failed"] for row in judged.values())

@@ -14,7 +14,8 @@ def kept_by_definition(texts, width):
     for doc_id in sorted(texts):
         words = words_of(texts[doc_id])
         windows = [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
-        gone = {at + n for at, window in enumerate(windows) if window in earlier for n in range(width)}
+        starts = [at for at, window in enumerate(windows) if window in earlier]
+        gone = {at + n for at in starts for n in range(width)}
         kept[doc_id] = [word for at, word in enumerate(words) if at not in gone]
         earlier.update(windows)
     return kept
@@ -25,7 +26,8 @@ def tangled_texts(seed):
     rng = random.Random(seed)
     made = [random_words(rng, rng.randrange(1, 120), rng.choice([2, 3, 50])) for _ in range(60)]
     for _ in range(140):
-        pieces = (words[rng.randrange(len(words)) :][: rng.randint(5, 40)] for words in rng.sample(made, 4))
+        tails = (words[rng.randrange(len(words)) :] for words in rng.sample(made, 4))
+        pieces = (tail[: rng.randint(5, 40)] for tail in tails)
         made.append(edited(rng, sum(pieces, []), rng.randrange(3)))
     texts = [rng.choice([" ", "\n", " \t"]).join(words) for words in made] + ODD_TEXTS * 2
     rng.shuffle(texts)
@@ -56,13 +58,13 @@ def test_every_repeat_stands_in_its_source(spark):
 def test_a_passage_in_many_documents_is_one_maximal_repeat_in_each(spark):
     rng = random.Random(2)
     passage = random_words(rng, 60)
-    texts = [" ".join(random_words(rng, 7 + n) + passage + random_words(rng, 9)) for n in range(300)]
-    repeats = rows_of(substrings.maximal_repeats(corpus(spark, texts)))
+    made = [random_words(rng, 7 + n) + passage + random_words(rng, 9) for n in range(300)]
+    repeats = rows_of(substrings.maximal_repeats(corpus(spark, map(" ".join, made))))
     assert sorted(repeats) == [(n, 7 + n, 67 + n, 0, 7) for n in range(1, 300)]
 
 
 def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (2, "x\na b\tc  y\n"), (2, "x\na b\tc  y\n"), (None, "a b c")]
+    rows = [(1, "a b c"), (2, "x\na b\tc  y\n")] * 2 + [(None, "a b c")]
     documents = frame(spark, rows, "doc_id int, text string")
     documents = documents.withColumns({"spans": F.lit("mine"), "n_removed": F.lit("replaced")})
     cut = substrings.remove_repeats(documents, 3).select("doc_id", "text", "spans", "n_removed")
@@ -72,7 +74,8 @@ def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
 
 
 def test_digests_of_the_stored_corpus(spark, medium_tables):
-    found, texts = by_id(queries.repeated_passages(spark, medium_tables)), stored_texts(medium_tables)
+    found = by_id(queries.repeated_passages(spark, medium_tables))
+    texts = stored_texts(medium_tables)
     assert found.keys() == texts.keys()
     for doc_id, kept in kept_by_definition(texts, 13).items():
         assert found[doc_id]["n_words"] - found[doc_id]["n_removed"] == len(kept)

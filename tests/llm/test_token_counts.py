@@ -29,7 +29,8 @@ def attributed_by_definition(offsets, sections, rule):
     for start, end in offsets:
         overlaps = [min(end, b) - max(start, a) for a, b in spans]
         touched = [at for at, overlap in enumerate(overlaps) if overlap > 0]
-        choices = {"first": touched[0], "last": touched[-1], "majority": overlaps.index(max(overlaps))}
+        largest = overlaps.index(max(overlaps))
+        choices = {"first": touched[0], "last": touched[-1], "majority": largest}
         counts[choices[rule]] += 1
         crossing += len(touched) > 1
     return crossing, [dict(start=a, end=b, n_tokens=n) for (a, b), n in zip(spans, counts)]
@@ -63,7 +64,8 @@ def test_fields_are_encoded_as_one_text(spark, tokenizer):
 @pytest.mark.parametrize("pattern", [token_counts.LINE, token_counts.SENTENCE])
 def test_sections_leave_nothing_out(spark, pattern):
     documents = corpus(spark, [*ODD_TEXTS, "One. Two!\n\nThree 3.5\nfour"])
-    for text, sections in documents.select("text", token_counts.sections_of("text", pattern)).collect():
+    divided = documents.select("text", token_counts.sections_of("text", pattern))
+    for text, sections in divided.collect():
         assert "".join(sections or []) == (text or "") and all(sections or [])
     assert len(sections) == 4
 

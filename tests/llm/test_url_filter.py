@@ -13,7 +13,8 @@ PAGES = "page_id long, url string, html string"
 def judged(spark, pages, rules=queries.URL_RULES, redirects=None):
     table = frame(spark, [(at, *page) for at, page in enumerate(pages)], PAGES)
     redirects = redirects and frame(spark, redirects, "url string, target string")
-    verdicts = by_id(url_filter.judge_urls(table, url_filter.rule_table(spark, rules), redirects), "page_id")
+    rules = url_filter.rule_table(spark, rules)
+    verdicts = by_id(url_filter.judge_urls(table, rules, redirects), "page_id")
     return [verdicts[at] for at in range(len(pages))]
 
 
@@ -24,7 +25,7 @@ def canonical(href):
 def test_the_longest_rule_that_fits_decides(spark):
     cases = {
         "https://A.Example.COM/en/1?x#y": ("a.example.com", "/en/1", "example.com/en/", "block"),
-        "http://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://notexample.com/en/1": ("notexample.com", "/en/1", "com/", "allow"),
         "http://example.com/EN/1": ("example.com", "/EN/1", "com/", "allow"),
         "http://example.com?/en/": ("example.com", "", None, "allow"),

@@ -24,15 +24,16 @@ def test_words_of_a_sliced_array_are_found_and_hashed_by_content(texts, skipped)
 
 
 def test_hashes_depend_on_every_byte_and_on_order():
-    variants = ["a" * at + "b" + "a" * (39 - at) for at in range(40)] + ["a" * n for n in range(1, 41)]
+    variants = ["a" * at + "b" + "a" * (39 - at) for at in range(40)]
+    variants += ["a" * length for length in range(1, 41)]
     hashes = Words(pa.array([" ".join(variants)])).hashes()
     assert len(set(hashes)) == len(variants)
     assert window_hashes(hashes[:2], 2)[0] != window_hashes(hashes[1::-1], 2)[0]
 
 
 def test_spark_and_python_agree_on_words(spark):
-    text = F.col("text")
-    rows = by_id(corpus(spark, ODD_TEXTS).withColumns({"n": word_count(text), "s": single_spaced(text)}))
+    derived = {"n": word_count(F.col("text")), "s": single_spaced(F.col("text"))}
+    rows = by_id(corpus(spark, ODD_TEXTS).withColumns(derived))
     for row in rows.values():
         assert (row["n"], row["s"]) == (len(words_of(row["text"])), " ".join(words_of(row["text"])))
 
@@ -50,5 +51,6 @@ def test_a_kernel_gets_slices_of_bounded_size(spark):
 def test_broken_utf8_reaches_python_as_replacement_characters(spark):
     # The bytes are corrupted on purpose for this test.
     documents = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
-    echo = frames.computed(lambda texts: (texts.to_pylist(),), [frames.document_text()], "text string")
+    inputs = [frames.document_text()]
+    echo = frames.computed(lambda texts: (texts.to_pylist(),), inputs, "text string")
     assert frames.with_fields(documents, echo).first().text == "a\ufffdb"
