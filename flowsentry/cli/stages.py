@@ -84,7 +84,8 @@ def _open_store(options: Namespace) -> tuple[Store, list[Dataset]]:
 
 def _run_stages(options: Namespace) -> None:
     chosen = {name: getattr(options, name) for name in _TRAINING_OPTIONS}
-    preparation, training = _preparation_settings(options), TrainingSettings(seed=options.seed, **chosen)
+    training = TrainingSettings(seed=options.seed, **chosen)
+    preparation = _preparation_settings(options)
     summaries = run_project(
         *_open_store(options),
         stages=options.stages,

@@ -147,7 +147,9 @@ def project(
     Flows of a dataset without a fit are left out. Nothing is shuffled: the fits go to the tasks
     a page at a time, and each page reads the flows of its own datasets.
     """
-    return by_page(fits, "dataset", lambda page: _project(flows, projections(page), components, keep))
+    return by_page(
+        fits, "dataset", lambda page: _project(flows, projections(page), components, keep)
+    )
 
 
 def _project(

@@ -60,7 +60,8 @@ def sample_without_key(
         return rows
     hashed, counted = rows.select("*", values_hash(rows)), F.count("*").alias(COPIES)
     members = copies_of(hashed.groupBy(VALUES_HASH).agg(counted))
-    chosen = _sample_of_whole(members, size, BY_VALUES, seed, total).groupBy(VALUES_HASH).agg(counted)
+    drawn = _sample_of_whole(members, size, BY_VALUES, seed, total)
+    chosen = drawn.groupBy(VALUES_HASH).agg(counted)
     chosen = F.broadcast(chosen) if size <= _MAX_BROADCAST_HASHES else chosen
     return copies_of(hashed.join(chosen, VALUES_HASH).distinct()).drop(*BY_VALUES.columns)
 

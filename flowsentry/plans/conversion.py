@@ -21,7 +21,7 @@ from flowsentry.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-FILE_REPORT_COLUMNS = "export_path string, skipped boolean, stored_rows bigint, rejected_lines bigint"
+_REPORT_COLUMNS = "export_path string, skipped boolean, stored_rows bigint, rejected_lines bigint"
 
 
 class MissingExportsError(FileNotFoundError):
@@ -72,7 +72,7 @@ def write_file_report(
 def read_file_report(store: Store, key: str) -> DataFrame:
     """What the latest ingestion made of each of a dataset's exports."""
     folder = store.folder(key, "reports/ingestion")
-    return read_exported_csv(store.spark, folder, FILE_REPORT_COLUMNS)
+    return read_exported_csv(store.spark, folder, _REPORT_COLUMNS)
 
 
 def convert_datasets(

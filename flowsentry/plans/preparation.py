@@ -97,7 +97,8 @@ class Preparation:
             for name in TABLES
         )
         attacks = F.expr("sum(attack_rows) FILTER (WHERE stage = 'clean') AS attack_rows")
-        sizes = inventory(self.store, keys, TABLES).groupBy("dataset").agg(raw, clean, attacks, *splits)
+        stored = inventory(self.store, keys, TABLES)
+        sizes = stored.groupBy("dataset").agg(raw, clean, attacks, *splits)
         done = small_frame(spark, rows, "dataset string, action string")
         return computed_once(done.join(sizes, "dataset"))
 

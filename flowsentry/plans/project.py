@@ -105,7 +105,8 @@ def _train(
 def _evaluate(
     store: Store, sources: Sequence[Dataset], targets: Sequence[Dataset], skip_unfit: bool
 ) -> DataFrame:
-    if redrawn := [each.key for each in sources if each in targets and _is_redrawn(store, each.key)]:
+    on_own_rows = [source.key for source in sources if source in targets]
+    if redrawn := [key for key in on_own_rows if _is_redrawn(store, key)]:
         raise RedrawnSplitError(f"the splits of {redrawn} have changed; train their models again")
     folders = [store.folder(source.key, "models") for source in sources]
     if skip_unfit:

@@ -31,7 +31,8 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
         orders = {bundle.key: bundle.features for bundle in usable}
         return features.align(flows, orders, ["flow_id", LABEL])
 
-    aligned = with_every_bundle(table(spark, data_dir, "test_flows"), models(spark, data_dir), align)
+    test_flows = table(spark, data_dir, "test_flows")
+    aligned = with_every_bundle(test_flows, models(spark, data_dir), align)
     return aligned.select("model_key", "flow_id", "features", LABEL)
 
 

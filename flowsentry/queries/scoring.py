@@ -76,7 +76,8 @@ def cross_evaluate(
         long_name(spark, data_dir, target),
         table_path(data_dir, "test_flows"),
     )
-    return evaluation.write_pair_reports(result, output_folder(spark, output_dir), [(source, target)])
+    folder = output_folder(spark, output_dir)
+    return evaluation.write_pair_reports(result, folder, [(source, target)])
 
 
 def cross_evaluate_all_pairs(

@@ -92,7 +92,8 @@ def _column_types(census: DataFrame, csv_format: CsvFormat) -> dict[str, str]:
         ELSE {_TEXT} END"""
     fields = census.where("accepted").selectExpr(f"posexplode({csv_format.fields}) AS (at, field)")
     kinds = dict(fields.groupBy("at").agg(F.expr(f"max({kind})")).collect())
-    return {name: _COLUMN_TYPES[kinds.get(at, _EMPTY)] for at, name in enumerate(csv_format.columns)}
+    names = enumerate(csv_format.columns)
+    return {name: _COLUMN_TYPES[kinds.get(at, _EMPTY)] for at, name in names}
 
 
 def _set_aside(census: DataFrame, csv_format: CsvFormat, path: str) -> tuple[int, DataFrame]:

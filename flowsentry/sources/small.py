@@ -45,7 +45,7 @@ class Page:
 
 
 def pages(table: DataFrame, key: str) -> Iterator[Page]:
-    """All rows of a table with a unique string ``key``, ``PAGE_ROWS`` at a time; one page at least."""
+    """All rows of a table with a unique ``key``, ``PAGE_ROWS`` at a time; one page at least."""
     rest, after = table, None
     while True:
         fetched = rest.orderBy(key).limit(PAGE_ROWS + 1).toArrow()
@@ -61,7 +61,7 @@ def pages(table: DataFrame, key: str) -> Iterator[Page]:
 
 
 def by_page(table: DataFrame, key: str, job: Callable[[Page], DataFrame]) -> DataFrame:
-    """The results of ``job`` for all pages. All but the last are written, which frees their rows."""
+    """The results of ``job`` for all pages. All but the last are written, to free their rows."""
     results = (
         job(page) if page.through is None else materialize(job(page)) for page in pages(table, key)
     )

@@ -92,11 +92,13 @@ def test_a_restart_notices_new_exports_and_new_settings(copy):
 
 def test_samples_and_splits_hold_the_same_rows_in_any_file_layout(spark, prepared, tmp_path):
     earlier, datasets, _ = prepared
-    store, settings = Store(spark, str(tmp_path), earlier.csv_root), replace(SETTINGS, compression="zstd")
+    store = Store(spark, str(tmp_path), earlier.csv_root)
+    settings = replace(SETTINGS, compression="zstd")
     with overridden(spark, "spark.sql.files.maxPartitionBytes", 9_000):
         Preparation(store, settings).ingest(datasets[:1])
     Preparation(store, settings, resume=True).prepare(datasets[:1])
-    assert len(store.read("north", "raw").inputFiles()) > len(earlier.read("north", "raw").inputFiles())
+    many, few = (each.read("north", "raw").inputFiles() for each in (store, earlier))
+    assert len(many) > len(few)
     for stage in SPLITS:
         assert rows_of(store.read("north", stage)) == rows_of(earlier.read("north", stage))
     ours, theirs = (csv_records(each.folder("north", "sample")) for each in (store, earlier))
@@ -127,7 +129,8 @@ def test_a_missing_export_folder_wipes_nothing(copy):
 
 def test_nested_exports_below_another_root_are_all_accounted_for(spark, tmp_path, caplog):
     # These exports, the broken line included, are made up for the test.
-    texts = {"day1/x.csv": "1,0\n2,1\ncut", "day1/y.csv": "3,0", "day2/x.csv": "", "_late.csv": "4,1"}
+    texts = {"day1/x.csv": "1,0\n2,1\ncut", "day1/y.csv": "3,0", "day2/x.csv": ""}
+    texts["_late.csv"] = "4,1"
     for name, text in texts.items():
         (export := tmp_path / "bucket" / "lab" / name).parent.mkdir(parents=True, exist_ok=True)
         export.write_text(text)

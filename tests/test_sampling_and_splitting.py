@@ -97,7 +97,8 @@ def test_identical_rows_without_a_key_are_split_exactly_by_many_tasks(spark, mon
 
 
 def test_a_sample_without_a_key_counts_every_copy_and_ignores_layout(spark):
-    rows = spark.range(6000).selectExpr("if(id < 4000, NULL, id) AS a", "if(id < 4000, 1, NULL) AS b")
+    mostly_equal = ("if(id < 4000, NULL, id) AS a", "if(id < 4000, 1, NULL) AS b")
+    rows = spark.range(6000).selectExpr(*mostly_equal)
     drawn = rows_of(sampling.sample_without_key(rows, 300))
     assert len(drawn) == 300 and 160 < drawn.count((None, 1)) < 240
     assert len(set(drawn)) == 301 - drawn.count((None, 1))

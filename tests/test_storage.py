@@ -52,8 +52,9 @@ def test_pages_hold_every_row_and_divide_all_keys_among_them(spark, monkeypatch)
     monkeypatch.setattr(small, "PAGE_ROWS", 2)
     keys = frame(spark, [(key, 1) for key in (None, "", "a", "b", "c", "d", "z", "é")], COUNTS)
     pages = list(small.pages(keys.where("dataset IN ('a', 'b', 'd', 'z', '')"), "dataset"))
-    assert [[row["dataset"] for row in page.rows] for page in pages] == [["", "a"], ["b", "d"], ["z"]]
-    covered = [{row.dataset for row in keys.where(page.covers("dataset")).collect()} for page in pages]
+    listed = [[row["dataset"] for row in page.rows] for page in pages]
+    assert listed == [["", "a"], ["b", "d"], ["z"]]
+    covered = [set(dict(keys.where(page.covers("dataset")).collect())) for page in pages]
     assert covered == [{None, "", "a"}, {"b", "c", "d"}, {"z", "é"}]
 
 
