@@ -119,10 +119,18 @@ def _search(
     return reduce(DataFrame.union, finished)
 
 
-def _found_at(searching: DataFrame, index: DataFrame, segments: _Segments, radius: int) -> DataFrame:
-    """The items within a query's bound that this radius is the first to find, each one once."""
+def _found_at(
+    searching: DataFrame, index: DataFrame, segments: _Segments, radius: int
+) -> DataFrame:
+    """The items within a query's bound that this radius is the first to find, each one once.
+
+    Spark does not foresee that a query turns into thousands of probes. Left to itself, it would
+    make them in a few tasks and broadcast them.
+    """
     step = F.col("segment") + segments.count * radius
-    probes = searching.select("*", F.posexplode("query").alias("segment", "value"))
+    tasks = int(searching.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = searching.repartition(tasks, "query")
+    probes = spread.select("*", F.posexplode("query").alias("segment", "value"))
     probes = probes.where(step <= F.col("bound"))
     probes = probes.withColumn("bit", F.lit(segments.widths)[F.col("segment")])
     for still_to_flip in reversed(range(radius)):
@@ -134,7 +142,7 @@ def _found_at(searching: DataFrame, index: DataFrame, segments: _Segments, radiu
     steps = (gap * segments.count + at for at, gap in enumerate(gaps))
     return (
         probes.drop("bit")
-        .join(index, ["segment", "value"])
+        .join(index.hint("merge"), ["segment", "value"])
         .withColumn("distance", sum(gaps))
         .where((F.col("distance") <= F.col("bound")) & (F.least(step, *steps) == step))
         .select("query", "item_id", "distance")
