@@ -2,50 +2,51 @@
 
 This is randomised contraction (Bögeholz, Brand and Todor, 2020, "In-database connected component
 analysis"). Nodes draw ranks, each node joins the lowest-ranked node that it is known to reach, and
-the edges between these leaders form the next, smaller graph. Edges never grow in number, the
-expected number of passes is logarithmic, and no task needs all the neighbours of a node.
+the edges between these leaders form the next, smaller graph, until one share holds what is left.
+Edges never grow in number, the expected number of passes is logarithmic, and a task holds one
+bounded share of the edges at a time, never all the neighbours of a node.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count, islice
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.llm.frames import Store
+from flowsentry.llm.frames import Store, with_summary
 
-BATCHES_AT_ONCE = 50
+EDGES_PER_SHARE = 250_000
 
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
-    """Each ``node`` of the two-column ``edges`` with its ``component``, the least node it reaches.
+    """Each ``node`` of the stored, two-column ``edges`` with its ``component``, its least node.
 
     Edges have no direction and may repeat. Loops and edges with a null end are ignored.
     """
-    edges = edges.toDF("node", "hub")
-    kind = edges.schema["node"].dataType.simpleString()
-    passes = []
+    edges, passes = edges.toDF("node", "hub").where("node != hub"), []
     for number in count():
-        ranks = (F.xxhash64(F.lit(number), end).alias(f"{end}_rank") for end in edges.columns)
-        ranked = edges.where("node != hub").distinct().select("*", *ranks)
-        stars = store(ranked.mapInArrow(_local_stars, f"node {kind}, hub {kind}, rank bigint"))
-        if stars.isEmpty():
+        if (shares := math.ceil(edges.count() / EDGES_PER_SHARE)) <= 1:
             break
-        leaders = store(stars.groupBy("node").agg(F.min_by("hub", "rank").alias("hub")))
-        passes.append(leaders)
-        edges = relabelled(relabelled(stars.drop("rank"), "node", leaders), "hub", leaders)
+        stars = store(_stars(edges.coalesce(shares), partial(F.xxhash64, F.lit(number))))
+        leader = F.min_by("hub", F.xxhash64(F.lit(number), "hub")).alias("hub")
+        passes.append(leaders := store(stars.groupBy("node").agg(leader)))
+        between_leaders = relabelled(relabelled(stars, "node", leaders), "hub", leaders)
+        edges = store(between_leaders.where("node != hub").distinct())
+
+    labels = store(_stars(edges.coalesce(1), rank=F.col))
     if not passes:
-        return stars.select("node", F.col("hub").alias("component"))
-    labels = passes.pop()
-    while passes:
-        labels = store(relabelled(passes.pop(), "hub", labels))
+        return labels.withColumnRenamed("hub", "component")
+    for leaders in reversed(passes):
+        labels = store(relabelled(leaders, "hub", labels))
     least = labels.groupBy("hub").agg(F.min("node").alias("component"))
-    # Joined to a stored table, rather than to an aggregation, a huge component can be split.
-    return store(labels.join(store(least), "hub").select("node", "component"))
+    return store(with_summary(labels, least, "hub").select("node", "component"))
 
 
 def relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -54,20 +55,29 @@ def relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
 
 
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each node of a bounded share of the edges to the lowest-ranked node it reaches there."""
-    while share := list(islice(batches, BATCHES_AT_ONCE)):
-        ends = pa.concat_arrays([batch[end] for end in ("node", "hub") for batch in share])
-        ranks = np.concatenate([batch[end] for end in ("node_rank", "hub_rank") for batch in share])
-        order = np.argsort(ranks)
-        by_rank = ends.take(order).dictionary_encode()
-        numbers = np.empty(len(ends), np.int64)
-        numbers[order] = by_rank.indices
-        nodes = by_rank.dictionary
-        node_ranks = np.empty(len(nodes), np.int64)
-        node_ranks[numbers] = ranks
-        hubs = _least_reachable(len(nodes), *np.split(numbers, 2))
-        yield pa.record_batch({"node": nodes, "hub": nodes.take(hubs), "rank": node_ranks[hubs]})
+def _stars(edges: DataFrame, rank: Callable[[str], Column]) -> DataFrame:
+    """Link each node of a share of the edges to the lowest-ranked node that it reaches there."""
+    limit = EDGES_PER_SHARE
+
+    def by_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = []
+        for batch in batches:
+            share.append(batch)
+            if sum(map(len, share)) >= limit:
+                yield _contracted(pa.concat_batches(share))
+                share = []
+        if share:
+            yield _contracted(pa.concat_batches(share))
+
+    ranked = edges.select("*", rank("node").alias("node_rank"), rank("hub").alias("hub_rank"))
+    return ranked.mapInArrow(by_share, edges.schema.toNullable())
+
+
+def _contracted(edges: pa.RecordBatch) -> pa.RecordBatch:
+    ends, ranks = pa.concat_arrays(edges.columns[:2]), pa.concat_arrays(edges.columns[2:])
+    nodes = ends.take(pc.sort_indices(ranks)).unique()
+    hubs = _least_reachable(len(nodes), *np.split(pc.index_in(ends, nodes).to_numpy(), 2))
+    return pa.record_batch({"node": nodes, "hub": nodes.take(hubs)})
 
 
 def _least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

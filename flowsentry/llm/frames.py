@@ -99,3 +99,14 @@ def looked_up(rows: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFr
     name = unused_name(rows)
     matches = [F.col(name)[key].eqNullSafe(value) for key, value in keys.items()]
     return rows.join(table.select(F.struct("*").alias(name)), matches, "left"), name
+
+
+def with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` to an aggregation by the same ``key``, in a way that lets Spark split hot keys.
+
+    A plain join would run in the aggregation's own stage, whose partitions cannot be split. A
+    null-safe one hashes its keys differently, and so gets a stage of its own.
+    """
+    name = unused_name(rows)
+    same_key = F.col(key).eqNullSafe(F.col(name))
+    return rows.join(summary.withColumnRenamed(key, name), same_key).drop(name)

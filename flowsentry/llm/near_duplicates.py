@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.llm import frames
 from flowsentry.llm.components import connected_components, relabelled
-from flowsentry.llm.frames import Store, document_id, document_text
+from flowsentry.llm.frames import Store, document_id, document_text, with_summary
 from flowsentry.llm.minhash import PARITY_WORDS, ShingleSets
 from flowsentry.sources.parquet import materialize, scratch_tables
 
@@ -91,17 +91,16 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
-def star_edges(members: DataFrame, store: Store) -> DataFrame:
-    """Distinct ``(doc_id, other_id)`` edges from every bucket's members to its centre.
+def star_edges(members: DataFrame) -> DataFrame:
+    """Pair every member of a ``bucket`` with its centre, whose columns start with ``other_``.
 
-    ``members`` has a ``bucket``, its ``population`` and a ``doc_id``. The centre is the member
-    with most company over all its buckets, which is nearest to what the others were copied from.
+    The centre is the member with most ``company`` over all its buckets, which is the one nearest
+    to what the others were copied from.
     """
-    company = F.sum("population").over(Window.partitionBy("doc_id"))
-    central = F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"].alias("other_id")
-    centres = store(members.withColumn("company", company).groupBy("bucket").agg(central))
-    edges = members.join(centres, "bucket").where("doc_id != other_id")
-    return edges.select("doc_id", "other_id").distinct()
+    remoteness = F.struct(-F.col("company"), "doc_id")
+    centres = members.groupBy("bucket").agg(F.min_by(F.struct("*"), remoteness).alias("centre"))
+    centres = _other(centres.select("centre.*"))
+    return members.join(centres, F.expr("bucket = other_bucket AND doc_id != other_id"))
 
 
 def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -128,22 +127,29 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, similarity: Similarity)
 def _components(
     documents: DataFrame, originals: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
-    entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    populations = entries.groupBy("bucket").agg(F.count("*").alias("population"))
-    members = store(entries.join(store(populations.where("population > 1")), "bucket"))
+    members = store(_bucket_members(originals))
     sets = store(_full_sets(documents, members, similarity))
-
-    outlines = sets.drop("shingles")
-    stars = star_edges(members, store).join(outlines, "doc_id").join(_other(outlines), "other_id")
-    links = store(_confirmed(stars.where(_parities_allow(similarity)), sets, similarity))
+    candidates = star_edges(members).where(_parities_allow(similarity))
+    links = store(_confirmed(candidates, sets, similarity))
     components = connected_components(links, store)
 
-    unsettled = store(_unsettled(members, components, store))
-    overlooked = _rare_shingle_pairs(sets.join(unsettled, "doc_id"), similarity, store)
-    missed = store(_confirmed(overlooked, sets, similarity))
+    unsettled = store(_unsettled(sets, members, components))
+    overlooked = _rare_shingle_pairs(unsettled, similarity, store)
+    missed = store(_confirmed(overlooked, unsettled, similarity))
     return components if missed.isEmpty() else connected_components(links.union(missed), store)
 
 
+def _bucket_members(originals: DataFrame) -> DataFrame:
+    """A row for each document and bucket that it shares with others."""
+    entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
+    populations = entries.groupBy("bucket").agg(F.count("*").alias("population"))
+    return (
+        with_summary(entries, populations.where("population > 1"), "bucket")
+        .withColumn("company", F.sum("population").over(Window.partitionBy("doc_id")))
+        .join(originals.select("doc_id", "size", "parity"), "doc_id")
+    )
+
+
 def _other(rows: DataFrame) -> DataFrame:
     """The same rows as the second side of a pair."""
     return rows.toDF(*(f"other_{name.removeprefix('doc_')}" for name in rows.columns))
@@ -157,19 +163,25 @@ def _parities_allow(similarity: Similarity) -> Column:
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = candidates.select("doc_id", "other_id").join(sets, "doc_id")
+    """The candidates that are links, each tested once however often it was proposed."""
+    sets = sets.select("doc_id", "size", "shingles")
+    pairs = candidates.select("doc_id", "other_id").repartition("doc_id").distinct()
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
     linked = similarity.reached(shared, F.col("size"), F.col("other_size"))
-    return pairs.join(_other(sets), "other_id").where(linked).select("doc_id", "other_id")
+    with_sets = pairs.join(sets, "doc_id").join(_other(sets), "other_id")
+    return with_sets.where(linked).select("doc_id", "other_id")
+
 
+def _unsettled(sets: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
+    """The sets, with their ``component``, of all who share a bucket with an untested stranger."""
 
-def _unsettled(members: DataFrame, components: DataFrame, store: Store) -> DataFrame:
-    """The ``doc_id`` and ``component`` of all who share a bucket with an untested stranger."""
-    crowded = members.where("population > 2").withColumn("component", F.col("doc_id"))
-    crowded = relabelled(crowded, "component", components)
-    mixed = crowded.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    unsettled = crowded.join(store(mixed.where("mixed")), "bucket")
-    return unsettled.select("doc_id", "component").distinct()
+    def with_component(rows: DataFrame) -> DataFrame:
+        return relabelled(rows.withColumn("component", F.col("doc_id")), "component", components)
+
+    crowded = members.where("population > 2").select("bucket", "doc_id")
+    is_mixed = (F.min("component") < F.max("component")).alias("mixed")
+    mixed = with_component(crowded).groupBy("bucket").agg(is_mixed).where("mixed")
+    return with_component(sets.join(with_summary(crowded, mixed, "bucket"), "doc_id", "left_semi"))
 
 
 def _rare_shingle_pairs(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
@@ -178,32 +190,29 @@ def _rare_shingle_pairs(sets: DataFrame, similarity: Similarity, store: Store) -
     With shingles ordered from rare to common, two sets have no more in common than what is
     ``left`` of each from their first shared shingle on. So linked sets meet at a rare shingle, and
     a template that many share brings none together (Xiao et al., 2008, "Efficient similarity
-    joins for near duplicate detection"). The members of a shingle's largest component only wait
-    to be found by the others, so a large group of copies is not joined with itself.
+    joins for near duplicate detection"). The component of a shingle's most typical holder, the one
+    with the fewest rarer shingles, only waits to be found by the others. Thus a large group of
+    copies is not joined with itself.
     """
     size, other_size = F.col("size"), F.col("other_size")
     entries = sets.select("doc_id", "component", "size", F.explode("shingles").alias("shingle"))
-    holders = store(entries.groupBy("shingle").count().where("count > 1"))
+    holders = entries.groupBy("shingle").count().where("count > 1")
     left = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle"))
-    entries = entries.join(holders, "shingle").withColumn("left", left.cast("bigint"))
-    rare = store(entries.where(similarity.reached(F.col("left"), size, F.col("left"))))
+    entries = with_summary(entries, holders, "shingle").withColumn("left", left.cast("bigint"))
+    rare = entries.where(similarity.reached(F.col("left"), size, F.col("left")))
+    rare = store(rare.join(sets.select("doc_id", "parity"), "doc_id"))
 
-    groups = rare.groupBy("shingle", "component").agg(
-        F.count("*").alias("members"), F.min("size").alias("size")
-    )
-    contested = groups.groupBy("shingle").agg(
-        F.count("*").alias("components"),
-        F.max_by("component", "members").alias("largest"),
+    contested = rare.groupBy("shingle").agg(
+        (F.min("component") < F.max("component")).alias("contested"),
+        F.min_by("component", size - F.col("left")).alias("typical"),
         F.min("size").alias("least_size"),
     )
-    hopeful = rare.join(store(contested.where("components > 1")), "shingle")
-    hopeful = hopeful.where(similarity.reached(F.col("left"), size, F.col("least_size")))
-    hopeful = store(hopeful.join(sets.select("doc_id", "parity"), "doc_id"))
+    hopeful = with_summary(rare, contested.where("contested"), "shingle")
+    hopeful = store(hopeful.where(similarity.reached(F.col("left"), size, F.col("least_size"))))
     meet = [
         F.expr("shingle = other_shingle"),
-        F.expr("other_component = largest OR other_component < component"),
+        F.expr("other_component = typical OR other_component < component"),
         similarity.reached(F.least("left", "other_left"), size, other_size),
         _parities_allow(similarity),
     ]
-    pairs = hopeful.where("component != largest").join(_other(hopeful), meet)
-    return pairs.select("doc_id", "other_id").distinct()
+    return hopeful.where("component != typical").join(_other(hopeful), meet)

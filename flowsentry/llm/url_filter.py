@@ -35,7 +35,7 @@ def judge_urls(
     rule fits is blocked if a rule blocks one of its aliases and no rule allows one; else allowed.
 
     Aliases come from the pages' canonical links and refresh tags, from the crawler's ``redirects``
-    (``url``, ``target``), and from ``urls.plain_form``. Targets count even if they were not crawled.
+    (``url``, ``target``), and from ``urls.plain_form``. Targets need not have been crawled.
 
     The result has one row per input row, with ``host``, ``path``, the ``rule`` that fits, the least
     address of its ``alias_class``, and what it was ``decided_by``: rule, alias or default. A URL
@@ -44,7 +44,8 @@ def judge_urls(
     """
     url = F.col("url")
     with scratch_tables(pages.sparkSession, "url-filter") as store:
-        crawled = store(pages.select("page_id", url, urls.declared_targets("html").alias("targets")))
+        targets = urls.declared_targets(F.col("html")).alias("targets")
+        crawled = store(pages.select("page_id", url, targets))
         links = crawled.select(url, F.explode("targets").alias("target"))
         if redirects is not None:
             links = links.union(redirects.select(url, "target"))
@@ -52,16 +53,16 @@ def judge_urls(
 
         seen = crawled.select(url).union(links.select(F.explode(F.array("url", "target"))))
         seen = store(_with_best_rule(seen, rules).withColumn("alias_class", urls.address(url)))
-        declared = links.select(urls.address(url), urls.address(F.col("target")))
+        declared = links.withColumns({end: urls.address(F.col(end)) for end in links.columns})
         implied = seen.select("alias_class", urls.plain_form(F.col("alias_class")))
-        classes = connected_components(declared.union(implied), store)
+        classes = connected_components(store(declared.union(implied)), store)
         seen = store(relabelled(seen, "alias_class", classes))
 
         ruled = seen.where("rule IS NOT NULL").groupBy("alias_class")
         inherited = store(ruled.agg(F.bool_or("allowed").alias("alias_allowed")))
         judged = crawled.join(seen.join(inherited, "alias_class", "left"), "url", "left")
         allowed = F.coalesce("allowed", "alias_allowed", F.lit(True))
-        decided_by = F.when(F.isnotnull("allowed"), "rule").when(F.isnotnull("alias_allowed"), "alias")
+        unruled = F.when(F.isnotnull("alias_allowed"), "alias").otherwise("default")
         return materialize(
             judged.select(
                 "page_id",
@@ -70,7 +71,7 @@ def judge_urls(
                 "rule",
                 F.when(allowed, ALLOW).otherwise(BLOCK).alias("verdict"),
                 "alias_class",
-                decided_by.otherwise("default").alias("decided_by"),
+                F.when(F.isnotnull("allowed"), "rule").otherwise(unruled).alias("decided_by"),
             )
         )
 

@@ -2,8 +2,7 @@ import random
 
 import pytest
 
-from flowsentry.llm.components import connected_components
-from flowsentry.session import overridden
+from flowsentry.llm import components
 from flowsentry.sources.parquet import scratch_tables
 from tests.support import frame
 
@@ -24,16 +23,18 @@ def components_by_search(edges):
 
 def components_by_spark(spark, edges, kind="long"):
     with scratch_tables(spark, "test") as store:
-        return dict(connected_components(frame(spark, edges, f"a {kind}, b {kind}"), store).collect())
+        stored = store(frame(spark, edges, f"a {kind}, b {kind}"))
+        return dict(components.connected_components(stored, store).collect())
 
 
-@pytest.mark.parametrize("coalescing", ["true", "false"])
-def test_a_long_path_a_large_star_and_a_random_graph(spark, coalescing):
+@pytest.mark.parametrize("edges_per_share", [10_000, 20])
+def test_a_long_path_a_large_star_and_a_random_graph(spark, monkeypatch, edges_per_share):
+    monkeypatch.setattr(components, "EDGES_PER_SHARE", edges_per_share)
     rng = random.Random(1)
     edges = [(n, n + 1) for n in range(400)] + [(9_999, n) for n in range(1_000, 3_000)]
     edges += [tuple(rng.sample(range(-900, -1), 2)) for _ in range(500)]
-    with overridden(spark, "spark.sql.adaptive.coalescePartitions.enabled", coalescing):
-        assert components_by_spark(spark, edges) == components_by_search(edges)
+    rng.shuffle(edges)
+    assert components_by_spark(spark, edges) == components_by_search(edges)
 
 
 def test_loops_nulls_and_repeats_are_harmless(spark):

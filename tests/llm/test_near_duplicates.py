@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from flowsentry.llm import near_duplicates, queries
 from flowsentry.llm.minhash import ShingleSets
 from flowsentry.llm.near_duplicates import Similarity
-from flowsentry.sources.parquet import scratch_tables
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, random_words, stored_texts, words_of
 from tests.llm.test_components import components_by_search
 from tests.support import frame, rows_of
@@ -25,9 +24,11 @@ def classes_by_all_pairs(texts, similarity):
         sets[doc_id] = {b" ".join(words[at : at + width]) for at in starts}
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
-    overlapping = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
+    groups = set(map(tuple, holders.values()))
     least = components_by_search(
-        (a, b) for a, b in overlapping if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+        (a, b)
+        for a, b in {pair for ids in groups for pair in combinations(ids, 2)}
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     )
     rows = ((n, len(sets[n]), least.get(n, n), least.get(n, n) == n) for n in texts)
     return sorted(rows, key=repr)
@@ -72,10 +73,9 @@ def test_signatures_agree_as_often_as_the_sets_overlap(shared):
 
 
 def test_a_bucket_proposes_one_edge_per_member(spark):
-    rows = [(7, 500, n) for n in range(500)] + [(8, 2, 499), (8, 2, 500)]
-    with scratch_tables(spark, "test") as store:
-        members = frame(spark, rows, "bucket long, population long, doc_id long")
-        edges = near_duplicates.star_edges(members, store).collect()
+    rows = [(7, 500, n) for n in range(499)] + [(7, 502, 499), (8, 502, 499), (8, 2, 500)]
+    members = frame(spark, rows, "bucket long, company long, doc_id long")
+    edges = near_duplicates.star_edges(members).select("doc_id", "other_id").collect()
     assert sorted(edges) == [(n, 499) for n in range(501) if n != 499]
 
 
