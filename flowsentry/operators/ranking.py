@@ -8,14 +8,15 @@ order, which are sorted independently and start from the totals of the buckets b
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions.draws import DEFAULT_SEED, FLOW_ID, RowKey, even_bucket
-from flowsentry.functions.sql import array
+from flowsentry.functions.sql import any_of, array
+from flowsentry.sources.small import join_summary
 
 BUCKET = "_bucket"
 MAX_BUCKETS = 1 << 15
@@ -118,3 +119,21 @@ def bucket_ranks(rows: DataFrame, by: Sequence[str]) -> DataFrame:
             F.sum("count").over(everything).alias("_total"),
         )
     )
+
+
+def tickets_at(tickets: DataFrame, by: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    """Per group, the ``_ticket`` at each of the named ``ranks``, which may refer to ``_total``.
+
+    ``tickets`` needs a ``BUCKET`` that never falls as ``_ticket`` rises. A histogram shows which
+    buckets hold the ranks, and only these are sorted.
+    """
+    wanted = (f"{rank} AS {name}" for name, rank in ranks.items())
+    holds_a_rank = any_of(f"{name} BETWEEN _first AND _last" for name in ranks)
+    deciding_buckets = bucket_ranks(tickets, by).selectExpr("*", *wanted).where(holds_a_rank)
+    place = F.row_number().over(Window.partitionBy(*by, BUCKET).orderBy("_ticket"))
+    return (
+        join_summary(tickets, deciding_buckets, [*by, BUCKET])
+        .withColumn("_rank", F.col("_first") + place - 1)
+        .groupBy(*by)
+        .agg(*(F.expr(f"max(if(_rank = {name}, _ticket, NULL)) AS {name}") for name in ranks))
+    )

@@ -1,8 +1,7 @@
 """Uniform samples of an exact size: the rows with the smallest draws.
 
 The choice depends only on the seed and the rows' keys. The sample of a union is therefore the
-sample of its parts' samples, and a smaller sample is the start of a larger one. One task sorts each
-sample, so for a large share of a table use a split instead.
+sample of its parts' samples, and a smaller sample is the start of a larger one.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from flowsentry.functions.draws import (
     values_hash,
 )
 from flowsentry.functions.sql import array
-from flowsentry.operators.ranking import BUCKET, bucket_ranks
+from flowsentry.operators.ranking import BUCKET, bucket_ranks, tickets_at
 from flowsentry.sources.small import join_summary
 
 DEFAULT_SAMPLE_SIZE = 40_000
@@ -83,8 +82,24 @@ def samples(
     key: RowKey = FLOW_ID,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """One sample per group and size, told apart by ``sample_size``, for the cost of the largest."""
-    return pick(contenders(rows, max(sizes), by, key, seed), sizes, by, key, seed)
+    """One sample per group and size, told apart by ``sample_size``, for the cost of the largest.
+
+    Passes over the keys find each sample's last draw. The rows are only compared with that.
+    """
+    ticket, ends = key.ticket(seed, PURPOSE), {size: f"_end_{size}" for size in _checked(sizes)}
+    bucket = tapered_bucket(key.draw(seed, PURPOSE), [0])
+    tickets = rows.selectExpr(*by, f"{bucket} AS {BUCKET}", f"{ticket} AS _ticket")
+    last = tickets_at(tickets, by, {end: f"least({size}, _total)" for size, end in ends.items()})
+    drawn_for = array(f"if({ticket} <= {end}, {size}, NULL)" for size, end in ends.items())
+    sample_size = F.expr(f"explode({drawn_for}) AS sample_size")
+    drawn = join_summary(rows, last, by).select("*", sample_size).drop(*ends.values())
+    return drawn.where("sample_size IS NOT NULL")
+
+
+def _checked(sizes: Sequence[int]) -> list[int]:
+    if min(sizes) < 0:
+        raise ValueError(f"a sample size cannot be negative: {list(sizes)}")
+    return sorted(set(sizes))
 
 
 def contenders(rows: DataFrame, size: int, by: Sequence[str], key: RowKey, seed: int) -> DataFrame:
@@ -103,13 +118,11 @@ def pick(
     few_rows: DataFrame, sizes: Sequence[int], by: Sequence[str], key: RowKey, seed: int
 ) -> DataFrame:
     """Take the samples from ``contenders`` or earlier samples; a repeated key counts once."""
-    if min(sizes) < 0:
-        raise ValueError(f"a sample size cannot be negative: {list(sizes)}")
     by_draw = Window.partitionBy(*by).orderBy(F.expr(key.draw(seed, PURPOSE)), *key.columns)
     is_first_copy = F.rank().over(by_draw) == F.row_number().over(by_draw)
     return (
         few_rows.withColumn("_rank", F.when(is_first_copy, F.dense_rank().over(by_draw)))
-        .selectExpr("*", f"explode({array(sorted(set(sizes)))}) AS sample_size")
+        .selectExpr("*", f"explode({array(_checked(sizes))}) AS sample_size")
         .where("_rank <= sample_size")
         .drop("_rank")
     )

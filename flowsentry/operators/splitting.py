@@ -6,12 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flowsentry.functions.draws import DEFAULT_SEED, FLOW_ID, RowKey, tapered_bucket
 from flowsentry.functions.sql import array, quoted
-from flowsentry.operators.ranking import BUCKET, SHUFFLE, bucket_ranks
+from flowsentry.operators.ranking import BUCKET, SHUFFLE, tickets_at
 from flowsentry.schema import LABEL
 from flowsentry.sources.parquet import scratch_tables
 from flowsentry.sources.small import computed_once, join_summary
@@ -112,26 +111,8 @@ def split_ends(
 
 
 def _ends(tickets: DataFrame, shares: Shares, by: Sequence[str]) -> DataFrame:
-    """``tickets`` needs a ``BUCKET`` that never falls as a group's ``_ticket`` rises."""
-    deciding_buckets = (
-        bucket_ranks(tickets, by)
-        .selectExpr(
-            "*",
-            f"{_floor_of('_total', shares.train_end)} AS _train_rank",
-            f"{_floor_of('_total', shares.val_end)} AS _val_rank",
-        )
-        .where("_train_rank BETWEEN _first AND _last OR _val_rank BETWEEN _first AND _last")
-    )
-    place = F.row_number().over(Window.partitionBy(*by, BUCKET).orderBy("_ticket"))
-    return (
-        join_summary(tickets, deciding_buckets, [*by, BUCKET])
-        .withColumn("_rank", F.col("_first") + place - 1)
-        .groupBy(*by)
-        .agg(
-            F.expr("max(if(_rank = _train_rank, _ticket, NULL)) AS _train_end"),
-            F.expr("max(if(_rank = _val_rank, _ticket, NULL)) AS _val_end"),
-        )
-    )
+    ends = {"_train_end": shares.train_end, "_val_end": shares.val_end}
+    return tickets_at(tickets, by, {name: _floor_of("_total", end) for name, end in ends.items()})
 
 
 def ordered_split(

@@ -19,7 +19,7 @@ from flowsentry.queries.tables import (
     splits,
     table,
 )
-from flowsentry.sources.csv_export import read_exported_csv, write_csv
+from flowsentry.sources.csv_export import write_csv
 from flowsentry.sources.parquet import materialize
 from flowsentry.sources.store import Store
 
@@ -39,7 +39,7 @@ def sample_n(
     filed = drawn.selectExpr("*", "dataset AS sample_of")
     folder = output_table(spark, output_dir, "samples")
     write_csv(filed, folder, ["sample_of", "sample_size"])
-    return sampling.sample_slots(read_exported_csv(spark, folder, filed.schema), ["dataset"])
+    return sampling.sample_slots(drawn, ["dataset"])
 
 
 def row_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from flowsentry.queries.tables import table
 from flowsentry.schema import RAW_TYPES
 from flowsentry.session import overridden
 from flowsentry.sources import small
-from tests.support import csv_records, pandas_frame, rows_of, spark_frame
+from tests.support import csv_records, pandas_frame, plan_of, rows_of, spark_frame
 
 GROUP_SIZES = {"hot": 6000, "hundred": 100, "ten": 10, "five": 5, "two": 2, "one": 1, None: 7}
 
@@ -145,6 +145,10 @@ def test_a_sample_of_a_whole_table_is_exact_even_after_a_short_draw(members, mon
     assert sorted(pandas_frame(sampling.sample(members, 100)).flow_id) == sorted(expected)
 
 
+def test_sampled_rows_are_not_shuffled(members):
+    assert "Exchange hashpartitioning" not in plan_of(sampling.sample(members, 50, ["dataset"]))
+
+
 def test_sampling_shuffles_little_more_than_the_sample(members):
     assert 500 <= sampling.contenders(members, 500, (), FLOW_ID, 42).count() < 600
 
@@ -189,5 +193,6 @@ def test_written_samples_hold_the_listed_flows_with_all_columns(spark, awkward_t
         assert list(sample.flow_id) == sorted(expected)
         assert list(sample.slot) == list(range(1, len(expected) + 1))
     records = csv_records(tmp_path / "samples" / "sample_of=plant" / "sample_size=200")
-    assert len(records) == 200
+    listed = slots.flow_id[(slots.dataset == "plant") & (slots.sample_size == 200)]
+    assert len(records) == 200 and {int(record["flow_id"]) for record in records} == set(listed)
     assert list(records[0]) == ["flow_id", "dataset", *RAW_TYPES]
