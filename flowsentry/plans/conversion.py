@@ -38,12 +38,6 @@ def require_exports(store: Store, datasets: Sequence[Dataset]) -> None:
         raise MissingExportsError(f"refused to replace stored rows: there is nothing at {lost}")
 
 
-def list_exports(store: Store, dataset: Dataset) -> list[files.StoredFile]:
-    """All files in a dataset's folder, except the markers with which Spark ends a write."""
-    found = files.walk(store.spark, store.exports(dataset))
-    return [each for each in found if each.path.rpartition("/")[2] != "_SUCCESS"]
-
-
 def convert_dataset(
     store: Store, dataset: Dataset, compression: str = DEFAULT_COMPRESSION
 ) -> Conversion:
@@ -60,8 +54,6 @@ def write_file_report(
     store: Store, key: str, exports: Sequence[files.StoredFile], conversion: Conversion
 ) -> None:
     """Account for every export, also for an empty one and for one that Spark's readers hide."""
-    for skipped in (each.path for each in exports if each.is_hidden):
-        log.warning("dataset %r: skipped %s, whose name marks it as hidden", key, skipped)
     rows = ({"file_name": each.path, "skipped": each.is_hidden} for each in exports)
     listed = small_frame(store.spark, rows, "file_name string, skipped boolean")
     report = listed.join(conversion.by_file, "file_name", "full").fillna(0).fillna(False)

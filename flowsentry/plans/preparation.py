@@ -23,6 +23,7 @@ from flowsentry.schema import FEATURES, SPLITS
 from flowsentry.session import in_parallel
 from flowsentry.sources import files
 from flowsentry.sources.csv_export import read_exported_csv, write_csv
+from flowsentry.sources.exports import list_exports
 from flowsentry.sources.parquet import DEFAULT_COMPRESSION, scratch_tables, write_parquet
 from flowsentry.sources.partitions import read_partitions, replace_partitions
 from flowsentry.sources.registry import Dataset
@@ -162,7 +163,7 @@ class Preparation:
         if conversion.has_lost_exports(store, dataset):
             log.warning("dataset %r keeps its tables: %s is missing", key, store.exports(dataset))
             return "refused"
-        source = _exports_edition(dataset, conversion.list_exports(store, dataset))
+        source = _exports_edition(dataset, list_exports(store.spark, store.exports(dataset)))
         for stage in TABLES:
             if not store.is_up_to_date(key, stage, self._made_from(source, stage)):
                 return "built"
@@ -171,7 +172,7 @@ class Preparation:
 
     def _ingest_one(self, dataset: Dataset) -> dict:
         store, key = self.store, dataset.key
-        exports = conversion.list_exports(store, dataset)
+        exports = list_exports(store.spark, store.exports(dataset))
         made_from = self._made_from(_exports_edition(dataset, exports), "raw")
         if not self._can_reuse(key, ["raw"], made_from):
             raw = conversion.convert_dataset(store, dataset, self.settings.compression)

@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions.sql import literal
 from flowsentry.schema import RAW_TYPES
+from flowsentry.sources import files
 from flowsentry.sources.csv_lines import CsvFormat, parse_lines, read_lines
 from flowsentry.sources.registry import Dataset
 
+log = logging.getLogger(__name__)
+
+
+def list_exports(spark: SparkSession, folder: str) -> list[files.StoredFile]:
+    """All files below a folder but Spark's own markers. Those that it will not read are logged."""
+    found = [each for each in files.walk(spark, folder) if basename(each.path) != "_SUCCESS"]
+    for hidden in (each.path for each in found if each.is_hidden):
+        log.warning("skipped %s in %s: its name marks it as hidden", hidden, folder)
+    return found
+
 
 def read_export_lines(
     spark: SparkSession, csv_root: str, datasets: Sequence[Dataset], streaming: bool = False

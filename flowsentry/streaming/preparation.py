@@ -25,6 +25,9 @@ class CsvIngestion(StreamingJob):
     """Converts each arriving export once, into one table with the declared raw schema."""
 
     def start(self, csv_root: str, datasets: Sequence[Dataset]) -> list[StreamingQuery]:
+        """Exports that Spark's readers hide are logged as the job starts."""
+        for dataset in datasets:
+            exports.list_exports(self.spark, f"{csv_root}/{dataset.csv_folder}")
         lines = exports.read_export_lines(self.spark, csv_root, datasets, streaming=True)
         tables = {
             "flows": partial(exports.parse_export_lines, datasets=datasets),

@@ -96,7 +96,7 @@ def test_running_metrics(spark, awkward_tables, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_each_arriving_export_is_converted_once(spark, tmp_path):
+def test_each_arriving_export_is_converted_once(spark, tmp_path, caplog):
     header, line = ";".join(RAW_TYPES).upper(), ";".join("7" for _ in RAW_TYPES)
     datasets = [Dataset(key, key, key, CsvFormat(header, ";")) for key in ("lab", "silent")]
     job, exports = CsvIngestion(spark, str(tmp_path / "job")), tmp_path / "csv" / "lab"
@@ -111,9 +111,10 @@ def test_each_arriving_export_is_converted_once(spark, tmp_path):
     await_all(job.start(str(exports.parent), datasets))
     forget_last_commit(job)
     (exports / "tuesday/x.csv").write_text("\n".join([header, "", line]))
+    (exports / "_late.csv").write_text(line)
     [query] = job.start(str(exports.parent), datasets)
     await_all([query])
-    assert query.lastProgress.numInputRows == 3
+    assert query.lastProgress.numInputRows == 3 and "skipped _late.csv" in caplog.text
 
     converted = [("lab", "monday/x.csv", 2, 14), ("lab", "tuesday/x.csv", 1, 7)]
     assert rows_of(job.converted_files()) == converted
