@@ -83,7 +83,7 @@ def _with_best_rule(seen: DataFrame, rules: DataFrame) -> DataFrame:
     some rule's. So a host with many pages and many rules never pairs them all.
     """
     rules = rules.where(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
-        F.lower("host").alias("domain"),
+        urls.ascii_lower(F.col("host")).alias("domain"),
         F.coalesce("path", F.lit("")).alias("prefix"),
         (F.col("action") == ALLOW).alias("allowed"),
     )

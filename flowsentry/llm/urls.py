@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 # Query parameters that say where a visitor came from, and nothing about the page.
@@ -23,9 +24,13 @@ def _part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, group), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def host(url: Column) -> Column:
     """From the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z lowered; else empty."""
-    return F.translate(_part(url, 1), _UPPER, _LOWER)
+    return ascii_lower(_part(url, 1))
 
 
 def path(url: Column) -> Column:
