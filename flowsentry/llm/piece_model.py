@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from itertools import groupby
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -75,6 +75,8 @@ class PieceModel:
         self.character_ids = np.full(CODE_POINTS, -1, np.int32)
         self.character_ids[list(characters)] = list(characters.values())
 
+        neighbours = {ids[a] * self.size + ids[b] for piece in ids for a, b in pairwise(piece)}
+        self.neighbour_keys = pa.array(sorted(neighbours), pa.int64())
         merges = sorted(
             (ids[piece[:cut]] * self.size + ids[piece[cut:]], at)
             for piece, at in ids.items()
@@ -91,8 +93,10 @@ class PieceModel:
         """The ids of each text. Every distinct word of the slice is worked out once."""
         words, text_bounds = _words(texts)
         distinct = words.dictionary_encode()
-        pieces = self._merged(*self._symbols(distinct.dictionary)).take(distinct.indices)
-        return arrays.list_array(pieces.flatten(), arrays.list_bounds(pieces)[text_bounds])
+        symbols, word_bounds = self._symbols(distinct.dictionary)
+        cuts = self._cuts(symbols, word_bounds)
+        by_word = _joined(self._merged(symbols, np.diff(cuts)), np.searchsorted(cuts, word_bounds))
+        return _joined(by_word.take(distinct.indices), text_bounds)
 
     def decode(self, sequences: pa.Array) -> list[str]:
         """The text of each list of ids. Control ids vanish, and a stray byte becomes U+FFFD."""
@@ -106,21 +110,29 @@ class PieceModel:
         def text_of(first: int, end: int) -> str:
             cuts = [first, *(first + np.flatnonzero(is_control[first:end])), end]
             edges = [edge for edge, _ in groupby(byte_bounds[cuts])]
-            text = "".join(_leniently_decoded(data[a:b]) for a, b in zip(edges, edges[1:]))
+            text = "".join(_leniently_decoded(data[a:b]) for a, b in pairwise(edges))
             leading = first + np.argmin(is_control[first:end]) if text else None
             return text[1:] if text and self.starts_word[ids[leading]] else text
 
-        return [text_of(first, end) for first, end in zip(bounds, bounds[1:])]
+        return [text_of(first, end) for first, end in pairwise(bounds)]
 
     def _symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """One id per character, or per byte of an unknown one, and their number in each word."""
+        """One id per character, or per byte of an unknown one, and the bounds of each word."""
         data, bounds = arrays.utf8_of(pc.replace_substring(words, " ", SPACE))
         leads = arrays.starts_character(data)
         code_points = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
         ids = self.character_ids[code_points][np.cumsum(leads) - 1]
         stays = leads | (ids < 0)
         symbols = np.where(ids < 0, self.byte_ids[data], ids)[stays]
-        return symbols, np.diff(arrays.bounds_of(stays)[bounds])
+        return symbols, arrays.bounds_of(stays)[bounds]
+
+    def _cuts(self, symbols: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
+        """Also cut between characters that no piece joins, which shortens text without spaces."""
+        pairs = np.multiply(symbols[:-1], self.size, dtype=np.int64) + symbols[1:]
+        is_cut = np.ones(len(symbols) + 1, bool)
+        is_cut[1:-1] = pc.invert(pc.is_in(pairs, self.neighbour_keys))
+        is_cut[word_bounds] = True
+        return np.flatnonzero(is_cut)
 
     def _pieces_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair of symbols makes, or ``size`` for none."""
@@ -196,6 +208,11 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(starts, bounds)
 
 
+def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """Concatenate the consecutive lists between each two ``bounds``."""
+    return arrays.list_array(lists.flatten(), arrays.list_bounds(lists)[bounds])
+
+
 def _leniently_decoded(data: np.ndarray) -> str:
     try:
         return str(data, "utf-8")
