@@ -25,6 +25,7 @@ from flowsentry.llm.minhash import PARITY_WORDS, ShingleSets
 from flowsentry.sources.parquet import materialize, scratch_tables
 
 MAX_BAND_ROWS = 16
+MAX_BROADCAST_IDS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,7 @@ def duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of the documents that ``duplicate_classes`` keeps, unchanged."""
-    dropped = duplicate_classes(documents, similarity).where("NOT kept")
+    dropped = _ids_of(duplicate_classes(documents, similarity).where("NOT kept"))
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
@@ -103,6 +104,12 @@ def star_edges(members: DataFrame) -> DataFrame:
     return members.join(centres, F.expr("bucket = other_bucket AND doc_id != other_id"))
 
 
+def _ids_of(stored: DataFrame) -> DataFrame:
+    """Ids by which to filter the corpus. If they prove few, a broadcast spares it a shuffle."""
+    ids = stored.select("doc_id")
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(texts: pa.Array, ids: pa.Array) -> tuple:
         sets = ShingleSets(texts, similarity.shingle_words)
@@ -118,8 +125,7 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, similarity: Similarity)
         sets = ShingleSets(texts, similarity.shingle_words)
         return ids, sets.sizes, sets.parities(), sets.as_lists()
 
-    ids = wanted.select("doc_id").distinct()
-    texts = documents.select(document_id(), "text").join(ids, "doc_id", "left_semi")
+    texts = documents.select(document_id(), "text").join(_ids_of(wanted), "doc_id", "left_semi")
     columns = "doc_id long, size long, parity array<long>, shingles array<long>"
     return frames.generated(texts, spell_out, [document_text(), document_id()], columns)
 
@@ -128,7 +134,7 @@ def _components(
     documents: DataFrame, originals: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
     members = store(_bucket_members(originals))
-    sets = store(_full_sets(documents, members, similarity))
+    sets = store(_full_sets(documents, members.where("bucket = first_bucket"), similarity))
     candidates = star_edges(members).where(_parities_allow(similarity))
     links = store(_confirmed(candidates, sets, similarity))
     components = connected_components(links, store)
@@ -143,9 +149,11 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     """A row for each document and bucket that it shares with others."""
     entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
     populations = entries.groupBy("bucket").agg(F.count("*").alias("population"))
+    own = Window.partitionBy("doc_id")
     return (
         with_summary(entries, populations.where("population > 1"), "bucket")
-        .withColumn("company", F.sum("population").over(Window.partitionBy("doc_id")))
+        .withColumn("company", F.sum("population").over(own))
+        .withColumn("first_bucket", F.min("bucket").over(own))
         .join(originals.select("doc_id", "size", "parity"), "doc_id")
     )
 

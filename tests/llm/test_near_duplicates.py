@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowsentry.llm import near_duplicates, queries
 from flowsentry.llm.minhash import ShingleSets
 from flowsentry.llm.near_duplicates import Similarity
+from flowsentry.session import overridden
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, random_words, stored_texts, words_of
 from tests.llm.test_components import components_by_search
 from tests.support import frame, rows_of
@@ -79,12 +80,18 @@ def test_a_bucket_proposes_one_edge_per_member(spark):
     assert sorted(edges) == [(n, 499) for n in range(501) if n != 499]
 
 
-def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
+@pytest.mark.parametrize("broadcast_ids", [0, 1_000])
+def test_repeated_rows_null_ids_and_clashing_columns(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_IDS", broadcast_ids)
     rows = [(1, "a b"), (1, "a b"), (2, "A B"), (3, None), (4, None), (None, "a b")]
     documents = frame(spark, rows, "doc_id int, text string").withColumn("kept", F.lit("mine"))
-    kept = rows_of(near_duplicates.drop_near_duplicates(documents))
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        kept = rows_of(near_duplicates.drop_near_duplicates(documents))
     assert kept == [(*row, "mine") for row in rows if row[0] != 2]
-    assert near_duplicates.duplicate_classes(documents.limit(0)).count() == 0
+
+
+def test_an_empty_corpus_has_no_classes(spark):
+    assert near_duplicates.duplicate_classes(corpus(spark, [])).count() == 0
 
 
 def test_classes_of_the_stored_corpus(spark, medium_tables):
