@@ -14,7 +14,7 @@ from flowsentry.llm.frames import computed, document_text, with_fields
 from flowsentry.llm.piece_model import PieceModel
 
 # In larger slices, more of the words are repeats that need no merging of their own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
