@@ -45,6 +45,8 @@ def _by_slice(
     for first, end in pairwise(cuts):
         results = kernel(*(column[first:end] for column in columns))
         yield pa.record_batch(list(results), schema=schema)
+    # Workers outlive their tasks, and would otherwise hold on to their peak memory while idle.
+    pa.default_memory_pool().release_unused()
 
 
 def computed(
