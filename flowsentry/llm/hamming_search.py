@@ -1,25 +1,32 @@
 """Exact nearest neighbours of binary codes, by incremental multi-index hashing.
 
-Codes are cut into ``m`` segments, and each segment is a join key. Step ``m * r + s`` of a search
+Codes are cut into ``m`` segments, each the key of a hash table. Step ``m * r + s`` of a search
 looks up all values that differ from the query's segment ``s`` in exactly ``r`` bits. A code that
 steps 0 to ``d`` have not found differs in more than ``d`` bits in all, so a query is finished once
 its steps have reached the distance of its k-th best (Norouzi, Punjani and Fleet, 2014, "Fast exact
-search in Hamming space with multi-index hashing"). Each radius is one join for all open queries.
+search in Hamming space with multi-index hashing").
+
+The tables are divided into pages by the high bits of their keys. For each radius, one shuffle
+brings the open queries to the pages within their reach, and the task that holds a page tries the
+low bits. So the thousands of lookups that a wide radius takes do not travel one by one.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.llm.frames import Store
+from flowsentry.llm.hamming_pages import CELL, search_cells
 from flowsentry.sources.parquet import materialize, scratch_tables
 
 MIN_SEGMENT_BITS = 8
+SLOT_BITS = 12
+ROWS_PER_SHARE = 100_000
 
 
 def sign_code(vector: Column) -> Column:
@@ -73,77 +80,90 @@ def nearest_codes(queries: DataFrame, items: DataFrame, k: int = 10) -> DataFram
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    usable = F.col("id").isNotNull() & (F.length("code") > 0)
+    roles = (
+        table.select("id", "code", F.lit(is_item).alias("is_item"))
+        for table, is_item in ((queries, False), (items, True))
+    )
     with scratch_tables(items.sparkSession, "hamming-search") as store:
-        queries, items = (store(t.select("id", "code").where(usable)) for t in (queries, items))
-        longest = queries.union(items).agg(F.max(F.length("code"))).first()[0] or 1
-        segments = _Segments.suiting(8 * longest, items.count())
-        queries, items = (
-            table.select("id", segments.of(F.col("code"))).toDF(f"{name}_id", name).distinct()
-            for table, name in ((queries, "query"), (items, "item"))
-        )
+        rows = store(reduce(DataFrame.union, roles).where("id IS NOT NULL AND length(code) > 0"))
+        longest, n_items = rows.agg(F.max(F.length("code")), F.count_if("is_item")).first()
+        segments = _Segments.suiting(8 * (longest or 1), n_items)
+        code = segments.of(F.col("code")).alias("code")
+        queries = rows.where("NOT is_item").select(code, F.col("id").alias("query_id"))
+        items = rows.where("is_item").select(code, F.col("id").alias("item_id"))
         # Of many items with one code only the first k can be anyone's neighbours.
-        contenders = _first(items, k, "item", "item_id").drop("rank")
-        index = store(contenders).select("*", F.posexplode("item").alias("segment", "value"))
-        found = _search(queries.select("query").distinct(), index, segments, k, store)
-        answers = queries.join(found, "query")
+        contenders = store(_first_per_code(items.distinct(), k, "item_id").drop("rank"))
+        found = _search(store(queries.select("code").distinct()), contenders, segments, k, store)
+        answers = queries.distinct().join(found, "code")
         return materialize(answers.select("query_id", "rank", "item_id", "distance"))
 
 
-def _first(rows: DataFrame, k: int, group: str, *order: str) -> DataFrame:
-    """The first ``k`` rows of each group. Spark applies the limit before its shuffle as well."""
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+def _first_per_code(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
+    """The first ``k`` rows of each code. Spark applies the limit before its shuffle as well."""
+    rank = F.row_number().over(Window.partitionBy("code").orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _search(
-    codes: DataFrame, index: DataFrame, segments: _Segments, k: int, store: Store
+    codes: DataFrame, items: DataFrame, segments: _Segments, k: int, store: Store
 ) -> DataFrame:
-    """Widen the search until every query's ``bound``, its k-th best distance so far, is covered."""
-    searching = codes.withColumn("bound", F.lit(segments.bits))
-    best, finished = None, []
+    """Widen the search until every query's ``bound``, its k-th best distance so far, is covered.
+
+    A query starts with a stand-in neighbour at the greatest distance, which ``k`` items push out.
+    """
+    no_item, farthest = F.lit(None).cast(items.schema["item_id"].dataType), F.lit(segments.bits)
+    best = codes.withColumns({"item_id": no_item, "distance": farthest})
+    searching, finished = codes.withColumn("bound", farthest), []
     for radius in range(segments.bits // segments.count + 1):
-        found = _found_at(searching, index, segments, radius)
-        found = found if best is None else found.unionByName(best.select(found.columns))
-        ranked = _first(found, k, "query", "distance", "item_id")
-        kth = F.max(F.when(F.col("rank") == k, F.col("distance"))).over(Window.partitionBy("query"))
-        state = searching.join(ranked, "query", "left")
-        state = store(state.withColumn("bound", F.least("bound", kth)))
+        cells = _cells(_on_own_pages(items), _probes(searching, segments, radius), store)
+        search = partial(search_cells, slot_bits=SLOT_BITS, radius=radius, k=k)
+        found = cells.mapInArrow(search, best.schema.toNullable())
+        ranked = _first_per_code(found.union(best), k, "distance", F.asc_nulls_last("item_id"))
+        bound = F.max("distance").over(Window.partitionBy("code"))
+        state = store(ranked.withColumn("bound", bound))
 
         covered = F.col("bound") < segments.count * (radius + 1)
-        finished.append(state.where(covered & F.isnotnull("rank")))
-        best = state.where(~covered & F.isnotnull("rank"))
-        searching = state.where(~covered).where("coalesce(rank, 1) = 1").select("query", "bound")
+        finished.append(state.where(covered & F.isnotnull("item_id")))
+        best = state.where(~covered).select(best.columns)
+        searching = state.where(~covered).where("rank = 1").select("code", "bound")
         if searching.isEmpty():
             break
     return reduce(DataFrame.union, finished)
 
 
-def _found_at(
-    searching: DataFrame, index: DataFrame, segments: _Segments, radius: int
-) -> DataFrame:
-    """The items within a query's bound that this radius is the first to find, each one once.
+def _on_own_pages(rows: DataFrame) -> DataFrame:
+    """Each row once per ``segment``, with the ``prefix`` of its code's value there."""
+    values = rows.select("*", F.posexplode("code").alias("segment", "value"))
+    return values.withColumn("prefix", F.shiftright("value", SLOT_BITS)).drop("value")
+
 
-    Spark does not foresee that a query turns into thousands of probes. Left to itself, it would
-    make them in a few tasks and broadcast them.
+def _probes(searching: DataFrame, segments: _Segments, radius: int) -> DataFrame:
+    """Each query once for every page whose prefix differs from its own in up to ``radius`` bits.
+
+    Bits are flipped from high to low, and bit -1 stands for no further flip.
     """
-    step = F.col("segment") + segments.count * radius
-    tasks = int(searching.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = searching.repartition(tasks, "query")
-    probes = spread.select("*", F.posexplode("query").alias("segment", "value"))
-    probes = probes.where(step <= F.col("bound"))
-    probes = probes.withColumn("bit", F.lit(segments.widths)[F.col("segment")])
-    for still_to_flip in reversed(range(radius)):
-        lower_bits = F.sequence(F.lit(still_to_flip), F.col("bit") - 1)
-        probes = probes.where(F.col("bit") > still_to_flip).withColumn("bit", F.explode(lower_bits))
-        probes = probes.withColumn("value", F.expr("value ^ shiftleft(1L, bit)"))
-
-    gaps = [F.expr(f"bit_count(query[{at}] ^ item[{at}])") for at in range(segments.count)]
-    steps = (gap * segments.count + at for at, gap in enumerate(gaps))
-    return (
-        probes.drop("bit")
-        .join(index.hint("merge"), ["segment", "value"])
-        .withColumn("distance", sum(gaps))
-        .where((F.col("distance") <= F.col("bound")) & (F.least(step, *steps) == step))
-        .select("query", "item_id", "distance")
-    )
+    prefix_bits = [width - SLOT_BITS for width in segments.widths]
+    probes = _on_own_pages(searching).withColumn("bit", F.lit(prefix_bits)[F.col("segment")])
+    for _ in range(min(radius, max(prefix_bits))):
+        probes = probes.withColumn("bit", F.expr("explode(sequence(-1, greatest(bit - 1, -1)))"))
+        probes = probes.withColumn("prefix", F.expr("prefix ^ if(bit < 0, 0, shiftleft(1L, bit))"))
+    return probes.drop("bit")
+
+
+def _cells(entries: DataFrame, probes: DataFrame, store: Store) -> DataFrame:
+    """Bring each page's entries and probes together, in cells of bounded size.
+
+    On a crowded page both are dealt into shares, and each share of the entries meets each share of
+    the probes in a cell of its own.
+    """
+    rows = entries.unionByName(probes, allowMissingColumns=True)
+    sides = {"entry": F.isnotnull("item_id"), "probe": F.isnull("item_id")}
+    needed = (F.ceil(F.count_if(is_of) / ROWS_PER_SHARE).alias(s) for s, is_of in sides.items())
+    crowded = rows.groupBy("segment", "prefix").agg(*needed).where("entry > 1 OR probe > 1")
+    rows = rows.join(store(crowded), ["segment", "prefix"], "left")
+    for side, is_of in sides.items():
+        shares = F.greatest(side, F.lit(1))
+        own, every = F.pmod(F.xxhash64("code", "item_id"), shares), F.sequence(F.lit(0), shares - 1)
+        wanted = F.when(is_of, F.array(own)).otherwise(every)
+        rows = rows.withColumn(f"{side}_share", F.explode(wanted)).drop(side)
+    return rows.repartition(*CELL).sortWithinPartitions(*CELL, F.asc_nulls_last("item_id"))

@@ -5,6 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsentry.llm import hamming_search, queries
+from flowsentry.llm.hamming_pages import CELL
+from flowsentry.session import overridden
+from flowsentry.sources.parquet import materialize
 from tests.llm.corpora import stored_rows
 from tests.support import frame, rows_of
 
@@ -23,8 +26,7 @@ def nearest_by_scanning(asked, items, k):
     return sorted(found, key=repr)
 
 
-@pytest.mark.parametrize("width, k", [(1, 3), (5, 1), (16, 7)])
-def test_clusters_copies_and_outliers_are_searched_exactly(spark, width, k):
+def assert_exact_among_clusters_copies_and_outliers(spark, width, k):
     rng = random.Random(width)
     centre = rng.getrandbits(8 * width)
     near = [centre ^ (1 << rng.randrange(8 * width)) ^ (1 << rng.randrange(8)) for _ in range(100)]
@@ -36,6 +38,34 @@ def test_clusters_copies_and_outliers_are_searched_exactly(spark, width, k):
     assert rows_of(found) == nearest_by_scanning(asked, items, k)
 
 
+@pytest.mark.parametrize("width, k", [(1, 3), (5, 1), (16, 7)])
+def test_codes_of_any_width_are_searched_exactly(spark, width, k):
+    assert_exact_among_clusters_copies_and_outliers(spark, width, k)
+
+
+def test_small_pages_shares_and_batches_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(hamming_search, "SLOT_BITS", 3)
+    monkeypatch.setattr(hamming_search, "ROWS_PER_SHARE", 4)
+    with overridden(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        assert_exact_among_clusters_copies_and_outliers(spark, width=3, k=5)
+
+
+def test_a_page_that_all_rows_share_is_spread_over_small_cells(spark, monkeypatch):
+    monkeypatch.setattr(hamming_search, "ROWS_PER_SHARE", 100)
+    page = spark.range(1_000).selectExpr("array(id) AS code", "0 AS segment", "0L AS prefix", "id")
+    entries = page.withColumnRenamed("id", "item_id")
+    probes = page.where("id < 300").withColumnRenamed("id", "bound")
+    cells = hamming_search._cells(entries, probes, materialize).groupBy(*CELL)
+    sizes = [row[-2:] for row in cells.agg(F.count("item_id"), F.count("bound")).collect()]
+    assert len(sizes) == 10 * 3 and max(map(max, sizes)) < 150
+    assert sum(n_entries * n_probes for n_entries, n_probes in sizes) == 1_000 * 300
+
+
+def test_an_item_that_differs_in_every_bit_is_still_found(spark):
+    asked, items = frame(spark, [(1, b"\x00")], CODES), frame(spark, [(2, b"\xff")], CODES)
+    assert rows_of(hamming_search.nearest_codes(asked, items, k=1)) == [(1, 1, 2, 8)]
+
+
 def test_odd_rows_and_fewer_items_than_wanted(spark):
     usable = [(1, b"\xff\xff"), (2, b"\x00\x00"), (3, b"\x0f")]
     table = frame(spark, [*usable, usable[0], (4, None), (5, b""), (None, b"\x01\x01")], CODES)
