@@ -88,6 +88,7 @@ def nearest_codes(queries: DataFrame, items: DataFrame, k: int = 10) -> DataFram
         rows = store(reduce(DataFrame.union, roles).where("id IS NOT NULL AND length(code) > 0"))
         longest, n_items = rows.agg(F.max(F.length("code")), F.count_if("is_item")).first()
         segments = _Segments.suiting(8 * (longest or 1), n_items)
+        k = min(k, n_items)
         code = segments.of(F.col("code")).alias("code")
         queries = rows.where("NOT is_item").select(code, F.col("id").alias("query_id"))
         items = rows.where("is_item").select(code, F.col("id").alias("item_id"))
