@@ -1,5 +1,6 @@
 """DuckDB SQL that states, by definition, the columns of the corpus queries that SQL can express."""
 
+_TO_LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
 BASE_QUALITY_COUNTS = rf"""
@@ -26,14 +27,13 @@ SELECT doc_id, len(words) AS n_words,
 FROM parts LEFT JOIN covered USING (doc_id)
 """
 
-LONGEST_URL_RULES = """
+LONGEST_URL_RULES = f"""
 WITH rules(domain, prefix) AS (VALUES
     ('com', '/'), ('example.com', '/en/'), ('www.example.com', '/en/'),
     ('net', '/es/'), ('net', '/fr/')),
 parts AS (
     SELECT page_id,
-           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
-                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_TO_LOWER}) AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages)
 SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix)) AS rule
@@ -59,3 +59,58 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
        sha256(coalesce(text, '')) AS kept_sha256
 FROM parts LEFT JOIN kept USING (doc_id)
 """
+
+# Sources fill up in the order of their size per weight. Whichever of them are taken to be full, the
+# others' words per weight come out no higher than the true figure, which is thus the greatest.
+CAPPED_SOURCE_TARGETS = f"""
+WITH sizes AS (SELECT doc_id, source, len({_WORDS}) AS size FROM documents),
+sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+           [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sizes GROUP BY source),
+levels AS (
+    SELECT (3 * sum(source_size) OVER unfilled - 2 * sum(source_size) OVER ())
+           / sum(weight) OVER unfilled AS per_weight
+    FROM sources WINDOW unfilled AS (ORDER BY source_size / weight DESC))
+SELECT doc_id, size, source_size,
+       least(weight * (SELECT max(per_weight) FROM levels), 3 * source_size) AS target
+FROM sizes JOIN sources ON sizes.source IS NOT DISTINCT FROM sources.source
+"""
+
+BASE_SECRET_COUNTS = f"""
+WITH texts AS (SELECT doc_id, coalesce(text, '') AS text FROM documents),
+matches AS (
+    SELECT doc_id,
+           regexp_extract_all(translate(text, {_TO_LOWER}),
+               '(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)', 2)
+               AS assigned,
+           regexp_extract_all(text, 'AKIA[A-Z0-9]+') AS access_keys,
+           regexp_extract_all(text, '[0-9a-f]+') AS hex_runs
+    FROM texts)
+SELECT doc_id, len([found FOR found IN assigned IF length(found) >= 8]) AS n_assign,
+       len([found FOR found IN access_keys IF length(found) >= 16]) AS n_access,
+       len([found FOR found IN hex_runs IF length(found) >= 32]) AS n_hex
+FROM matches
+"""
+
+CLASSES_OF_CLOSE_COPIES = f"""
+WITH RECURSIVE lowered AS (SELECT doc_id, translate(text, {_TO_LOWER}) AS text FROM documents),
+parts AS (SELECT doc_id, {_WORDS} AS words FROM lowered),
+sets AS (
+    SELECT doc_id, list_distinct([array_to_string(words[n + 1:n + 3], ' ')
+                                  FOR n IN range(greatest(len(words) - 2, sign(len(words))))])
+               AS shingles
+    FROM parts),
+entries AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT one.doc_id, other.doc_id AS other_id
+    FROM entries one JOIN entries other USING (shingle)
+    GROUP BY one.doc_id, other.doc_id, one.size, other.size
+    HAVING 100 * count(*) >= 85 * (one.size + other.size - count(*))),
+reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM sets
+    UNION SELECT other_id, origin FROM reached JOIN links USING (doc_id))
+SELECT doc_id, len(shingles) AS n_shingles, min(origin) AS component_id,
+       doc_id = component_id AS kept
+FROM sets JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
