@@ -1,15 +1,23 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents``.
+
+    spark-submit corpus_pipeline.py --data /data/tables --output /data/corpus
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.llm import mixing, near_duplicates, pieces, quality_rules, queries, secret_scan
 from flowsentry.llm.piece_model import read_piece_model
+from flowsentry.session import build_session
+from flowsentry.sources import files
 from flowsentry.sources.parquet import materialize, read_parquet, scratch_tables
 
 
@@ -59,3 +67,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in leading:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, dict]:
+    """Like ``run``, but keep every stage's table in ``output``, so that a stopped run can go on.
+
+    A finished stage leaves a receipt, ``<output>/<stage>.json``, with its ``table``, its ``rows``
+    and a fingerprint of its ``input`` files. It runs again only if those have changed, and then
+    writes a new table beside the old one, which readers may still use. Other settings or another
+    vocabulary need another ``output``. The result is the receipts by stage.
+    """
+    source, receipts = f"{sf_dir}/documents.parquet", {}
+    for name, stage in STAGES:
+        fingerprint = files.fingerprint(files.walk(spark, source))
+        receipt = files.read_json(spark, f"{output}/{name}.json")
+        is_current = receipt is not None and receipt["input"] == fingerprint
+        if not (is_current and files.exists(spark, receipt["table"])):
+            table = f"{output}/{name}-{uuid.uuid4().hex}"
+            stage(spark, read_parquet(spark, source), sf_dir).write.parquet(table)
+            receipt = dict(table=table, rows=read_parquet(spark, table).count(), input=fingerprint)
+            files.write_json(spark, f"{output}/{name}.json", receipt)
+        source, receipts[name] = receipt["table"], receipt
+    return receipts
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="where the stages' tables and receipts go")
+    arguments = parser.parse_args()
+    print(json.dumps(build(build_session(), arguments.data, arguments.output), indent=2))
+
+
+if __name__ == "__main__":
+    main()

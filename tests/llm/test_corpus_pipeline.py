@@ -54,3 +54,33 @@ def test_an_empty_corpus_runs_through(spark, documents, tmp_path):
     documents.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.count() == 0 and {"doc_id", "ids", "n_tokens"} <= set(result.columns)
+
+
+def test_a_build_repeats_only_stages_that_are_unfinished_or_outdated(
+    spark, documents, tmp_path, monkeypatch
+):
+    started = []
+
+    def stage(name):
+        def keep_even_ids(spark, docs, sf_dir):
+            started.append(name)
+            if started == ["first", "second"]:
+                raise InterruptedError
+            return docs.where("doc_id % 2 = 0")
+
+        return name, keep_even_ids
+
+    def build():
+        return corpus_pipeline.build(spark, str(tmp_path), str(tmp_path / "output"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    source = str(tmp_path / "documents.parquet")
+    documents.where("doc_id < 10").write.parquet(source)
+    with pytest.raises(InterruptedError):
+        build()
+    receipts = build()
+    assert build() == receipts and started == ["first", "second", "second"]
+
+    documents.where("doc_id = 10").write.mode("append").parquet(source)
+    assert build()["second"]["rows"] == 6 and started[3:] == ["first", "second"]
+    assert spark.read.parquet(receipts["second"]["table"]).count() == 5
