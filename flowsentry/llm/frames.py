@@ -29,6 +29,15 @@ def document_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for all its uses in ``body``.
+
+    A named column would not do: Spark copies its expression into any filter that it pushes down,
+    and inside a lambda the copy would run again for every word.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def _row_bytes(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         return np.diff(bounds_of(_row_bytes(column.flatten()))[list_bounds(column)])

@@ -7,13 +7,13 @@ shuffle and no Python.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.llm.frames import with_fields
+from flowsentry.llm.frames import let, with_fields
 from flowsentry.llm.words import WORD, single_spaced
 
 REPEAT_WINDOW = 5
@@ -105,15 +105,6 @@ def keep_good(
     return documents.where(_verdict(F.col("text"), thresholds, stop_words)["kept"])
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for all its uses in ``body``.
-
-    A named column would not do: Spark copies its expression into any filter that it pushes down,
-    and inside a lambda the copy would run again for every word.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _verdict(text: Column, thresholds: Sequence[Threshold], stop_words: Sequence[str]) -> Column:
     def of_counts(counts: Column) -> Column:
         broken = (F.when(limit.broken_by(counts), limit.measure) for limit in thresholds)
@@ -125,9 +116,9 @@ def _verdict(text: Column, thresholds: Sequence[Threshold], stop_words: Sequence
         words = F.array_remove(F.split(spaced, " "), "")
         lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(WORD))
         parts = F.struct(words.alias("words"), lines.alias("lines"))
-        return _let(parts, lambda of: _counts(spaced, of["words"], of["lines"], stop_words))
+        return let(parts, lambda of: _counts(spaced, of["words"], of["lines"], stop_words))
 
-    return _let(_let(single_spaced(text), of_spaced), of_counts)
+    return let(let(single_spaced(text), of_spaced), of_counts)
 
 
 def _counts(spaced: Column, words: Column, lines: Column, stop_words: Sequence[str]) -> Column:
@@ -177,9 +168,9 @@ def _repeated_words(words: Column) -> Column:
 
     # Distinct hashes prove that nothing repeats, which spares most texts the sort.
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    repeated = _let(F.sort_array(F.transform(starts, spelled)), repeated_starts)
+    repeated = let(F.sort_array(F.transform(starts, spelled)), repeated_starts)
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
         .when(F.size(F.array_distinct(hashes)) == F.size(words) - REPEAT_WINDOW + 1, 0)
-        .otherwise(_let(repeated, words_covered))
+        .otherwise(let(repeated, words_covered))
     )

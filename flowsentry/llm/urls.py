@@ -7,6 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flowsentry.llm.frames import let
+
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 # Query parameters that say where a visitor came from, and nothing about the page.
@@ -14,7 +16,7 @@ _TRACKING = r"(?<=[?&])(?:utm_[a-z]+|gclid|fbclid|msclkid)=[^&]*&?"
 
 # Comments and scripts match first, so that tags inside them are passed over.
 _HEAD_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*)>)"
-_CANONICAL = r"""(?is)^link.*\srel\s*=\s*["']?\s*canonical\b"""
+_CANONICAL = r"""(?is)^link.*\srel\s*=\s*+["']?\s*canonical\b"""
 _REFRESH = r"""(?is)^meta.*\shttp-equiv\s*=\s*["']?refresh\b"""
 _HREF = r"""(?i)\shref\s*=\s*["']?\s*([^\s"']*)"""
 _REFRESH_URL = r"""(?i)[;,]\s*url\s*=\s*["']?\s*([^\s"']*)"""
@@ -86,12 +88,26 @@ def resolved(reference: Column, base: Column) -> Column:
 
 
 def _without_dot_segments(rooted: Column) -> Column:
-    def descend(so_far: Column, segment: Column) -> Column:
-        return (
-            F.when(segment == ".", so_far)
-            .when(segment == "..", F.regexp_replace(so_far, r"/[^/]*\z", ""))
-            .otherwise(F.concat(so_far, F.lit("/"), segment))
-        )
+    """A name enters a level and ``..`` leaves it, so a name stays if it is its level's last step.
+
+    Sorting the steps by level spares a walk that would copy the path at each of them.
+    """
+
+    def entering(step: Column, names_before: Column) -> Column:
+        return step.withField("level", 2 * names_before + 1 - step["at"])
+
+    def leaving(step: Column, ups_before: Column) -> Column:
+        return step.withField("level", step["at"] - 2 * ups_before)
+
+    def last_of_each_level(steps: Column) -> Column:
+        return F.filter(steps, lambda step, at: ~step.level.eqNullSafe(F.get(steps, at + 1).level))
 
     closed = F.regexp_replace(rooted, r"(/\.\.?)\z", "$1/")
-    return F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), descend)
+    steps = F.transform(
+        F.array_remove(F.split(F.substr(closed, F.lit(2)), "/"), "."),
+        lambda text, at: F.struct(F.lit(0).alias("level"), at.alias("at"), text.alias("text")),
+    )
+    names = F.transform(F.filter(steps, lambda step: step["text"] != ".."), entering)
+    ups = F.transform(F.filter(steps, lambda step: step["text"] == ".."), leaving)
+    last = let(F.sort_array(F.concat(names, ups)), last_of_each_level)
+    return F.concat(F.lit("/"), F.array_join(F.array_remove(last["text"], ".."), "/"))

@@ -1,3 +1,4 @@
+from itertools import product
 from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
@@ -67,12 +68,23 @@ def test_blocks_reach_aliases_unless_a_rule_allows_one(spark):
 
 def test_references_resolve_as_in_the_standard_library(spark):
     references = ["g", "./g", "g/", "/g", "//h/g", "?y", "g?y#s", ".", "..", "../g", "../../../g"]
+    references += map("/".join, product(["g", "h", ".", ".."], repeat=5))
     pairs = [(ref, base) for ref in references for base in ("http://a/b/c/d?q", "https://a")]
     table = frame(spark, pairs, "reference string, base string")
     found = table.select("*", urls.resolved(F.col("reference"), F.col("base"))).collect()
     assert [url for _, _, url in found] == [urljoin(base, ref) for ref, base, _ in found]
 
 
+def test_links_of_a_megabyte_are_followed(spark):
+    deep, padding = "a/" * 200_000, " " * 1_000_000
+    pages = [
+        ("http://a.net/", canonical(f"es/{deep}{deep}")),
+        ("http://b.net/", canonical(deep + "../" * 200_000 + "es/")),
+        ("http://c.net/", f"<link rel={padding}>" + canonical("fr/")),
+    ]
+    assert [row["verdict"] for row in judged(spark, pages)] == ["block"] * 3
+
+
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     pages = frame(spark, [(None, "http://a.net/es/", "")] * 2, PAGES)
     pages = pages.withColumns({"host": F.lit(1), "targets": F.lit(2), "rule": F.lit(3)})
