@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
+from functools import cached_property
 from itertools import groupby, pairwise
 from pathlib import Path
 
@@ -169,29 +171,38 @@ class PieceModel:
             made[beside] = self._pieces_of(symbols[beside], symbols[beside + 1])
         return pa.concat_arrays(done_pieces).take(np.argsort(np.concatenate(done_words)))
 
-    def _merged_by_heap(self, symbols: list[int]) -> list[int]:
-        """The same merges for one word, in time ``n log n``."""
-        following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
-        pairs = []
+    @cached_property
+    def _merges(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """The rank and piece of each pair that makes one, for lookups one at a time."""
+        pairs = (divmod(key, self.size) for key in self.pair_keys[:-1].tolist())
+        outcomes = zip(self.ranks[self.pair_pieces].tolist(), self.pair_pieces.tolist())
+        return dict(zip(pairs, outcomes))
 
-        def offer(left: int, right: int) -> None:
-            if 0 <= left and right < len(symbols):
-                piece = int(self._pieces_of(symbols[left], symbols[right]))
-                if piece < self.size:
-                    parts = symbols[left], symbols[right]
-                    heapq.heappush(pairs, (int(self.ranks[piece]), left, right, parts, piece))
+    def _merged_by_heap(self, word: list[int]) -> list[int]:
+        """The same merges for one word, in time ``n log n``.
 
-        for left in range(len(symbols) - 1):
-            offer(left, left + 1)
+        Its symbols form a ring that None closes, and None also takes the place of merged ones.
+        """
+        symbols, places, merges, pairs = [*word, None], len(word) + 1, self._merges, []
+        following, preceding = array("i", [*range(1, places), 0]), array("i", range(-1, len(word)))
+
+        def offer(left: int) -> None:
+            if merge := merges.get((symbols[left], symbols[following[left]])):
+                heapq.heappush(pairs, merge[0] * places + left)
+
+        for left in range(len(word)):
+            offer(left)
         while pairs:
-            _, left, right, parts, piece = heapq.heappop(pairs)
-            if parts == (symbols[left], symbols[right]):
-                symbols[left], symbols[right] = piece, -1
+            rank, left = divmod(heapq.heappop(pairs), places)
+            right = following[left]
+            merge = merges.get((symbols[left], symbols[right]))
+            if merge and merge[0] == rank:
+                symbols[left], symbols[right] = merge[1], None
                 following[left] = following[right]
                 preceding[following[left]] = left
-                offer(preceding[left], left)
-                offer(left, following[left])
-        return [symbol for symbol in symbols if symbol >= 0]
+                offer(preceding[left])
+                offer(left)
+        return [symbol for symbol in symbols if symbol is not None]
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
