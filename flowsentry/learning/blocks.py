@@ -3,8 +3,8 @@
 Flows are shuffled once, projected on the principal axes, and written to the shared folder with one
 packed block per shard. An epoch is then a scan that shuffles no flows, and a lost executor costs
 only the shards it was working on. A shard is a random share of all rows and bounded in size, so no
-class, dataset or group of copies can overload it. Results are computed per shard and added in a
-fixed order, so they do not depend on how Spark assigns shards to tasks.
+class, dataset or group of copies can overload it. Results are computed per shard and added on the
+executors in a fixed order, so they do not depend on how Spark assigns shards to tasks.
 """
 
 from __future__ import annotations
@@ -23,9 +23,12 @@ from flowsentry.operators.features import feature_vector
 from flowsentry.operators.pca import Projection
 from flowsentry.sources.parquet import read_parquet, write_parquet
 
-# The most vectors that one task, or the application, adds up.
+# The most vectors that one task adds up.
 FAN_IN = 128
 
+# The most vectors that the application fetches; so few are not worth another stage.
+MAX_FETCHED = 2
+
 # Shards are packed into files of about this many rows; that has no bearing on any result.
 ROWS_PER_FILE = 500_000
 
@@ -71,7 +74,7 @@ class Blocks:
             return pa.table(result(results["team"][0].as_py(), added(results)))
 
         results, members = self.table.mapInArrow(measure_all, _RESULT_COLUMNS), self.deal.shards
-        while members > fan_in:
+        while members > MAX_FETCHED:
             results = results.groupBy("team").applyInArrow(add_team, _RESULT_COLUMNS)
             members = math.ceil(members / fan_in)
         return added(results.toArrow())

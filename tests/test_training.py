@@ -125,6 +125,27 @@ def test_every_row_is_in_one_block_and_copies_spread_out(spark, tmp_path, monkey
     assert 60 < sizes.min() <= sizes.max() < 140
 
 
+@pytest.mark.parametrize("shards", [3, 128, 400])
+def test_shard_results_are_added_in_order_before_they_are_fetched(
+    spark, tmp_path, monkeypatch, shards
+):
+    flows = made_up_flows.flows(spark, 8000)
+    deal = blocks.Deal(rows=8000, shards=shards, key=FLOW_ID, seed=1, precision=np.float32)
+    dealt = blocks.deal_blocks(flows, untrained_bundle().projection, deal, str(tmp_path))
+    to_arrow, fetched = type(flows).toArrow, []
+
+    def fetch(rows):
+        fetched.append(to_arrow(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(flows), "toArrow", fetch)
+    vectors = np.random.default_rng(0).normal(size=(shards, 50))
+    total = dealt.total(lambda shard, _inputs, _labels: vectors[shard], 50)
+    assert [table.num_rows for table in fetched] == [1]
+    teams = np.split(vectors, range(blocks.FAN_IN, shards, blocks.FAN_IN))
+    assert total.tolist() == sum(map(sum, teams)).tolist()
+
+
 def test_every_shard_of_a_large_table_takes_one_step_per_batch(spark, splits, tmp_path):
     settings = TrainingSettings(features=QUICK.features, components=QUICK.components)
     large = replace(splits, train=made_up_flows.flows(spark, 120_000, seed=6))
