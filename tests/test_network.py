@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from flowsentry.learning.descent import Learner, backpropagate, descend
+from flowsentry.learning.descent import Learner, Shard, backpropagate, descend, descend_each
 from flowsentry.learning.network import Network, probability
 from flowsentry.learning.settings import TrainingSettings
 
@@ -103,6 +103,34 @@ def test_left_over_rows_are_trained_on(network, monkeypatch, batch_size, steps):
     assert np.isfinite([loss, *learner.to_vector()]).all()
 
 
+def random_shards(lengths, precision=np.float32):
+    randoms = map(np.random.default_rng, range(len(lengths)))
+    return [
+        Shard(each.normal(size=(rows, 20)).astype(precision), each.integers(2, size=rows), each)
+        for rows, each in zip(lengths, randoms)
+    ]
+
+
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+@pytest.mark.parametrize("hidden_units", [(64, 32, 16), (5, 1)])
+def test_a_shard_learns_exactly_the_same_beside_any_others(precision, hidden_units):
+    lengths, settings = [1, 1, 33, 511, 512, 513, 513, 1100, 1090, 40, 1100], TrainingSettings()
+    start = Learner.starting_from(Network.untrained(20, hidden_units, 0))
+    together = descend_each(start, random_shards(lengths, precision), CLASS_WEIGHTS, settings)
+    for shard, (trained, *figures) in zip(random_shards(lengths, precision), together, strict=True):
+        alone, *expected = descend(start, *shard[:2], CLASS_WEIGHTS, settings, shard.random)
+        assert (trained.to_vector().tolist(), figures) == (alone.to_vector().tolist(), expected)
+
+
+def test_shards_share_the_calls_of_their_full_batches(monkeypatch):
+    spy = Mock(wraps=backpropagate)
+    monkeypatch.setattr("flowsentry.learning.descent.backpropagate", spy)
+    start, shards = Learner.starting_from(Network.untrained(20, (4,), 0)), [320] * 7 + [325]
+    results = descend_each(start, random_shards(shards), CLASS_WEIGHTS, TrainingSettings())
+    assert [trained.steps for trained, _, _ in results] == [10] * 7 + [11]
+    assert spy.call_count == 11
+
+
 def test_shards_grow_in_proportion_to_the_rows():
     sizes = (1, 10_000, 10_001, 4_200_000, 10**12)
     assert [TrainingSettings().shards_for(rows) for rows in sizes] == [1, 1, 2, 420, 10**8]
